@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,10 +25,18 @@ def run_configured_batch(
     zone: CuratedZone,
     config: DataFrame,
     clock: datetime | None = None,
+    settings: Iterable[EntitySpec] = (),
     workers: int = DEFAULT_WORKERS,
 ) -> DataFrame:
-    """Batch-load the entities that are due, each into its own target, and report on each."""
-    return _run_due(zone, config, run_clock(clock), lambda due: load_batch(raw, zone, due, workers))
+    """Batch-load the entities that are due, each into its own target, and report on each.
+
+    ``settings`` add what the table cannot say, such as rules or a mapping. Where both speak, the
+    table wins.
+    """
+    now = run_clock(clock)
+    report = load_batch(raw, zone, _due(zone, config, now, settings), workers)
+    _record_run(zone, report, now)
+    return report
 
 
 def run_configured_stream(
@@ -35,22 +44,33 @@ def run_configured_stream(
     zone: CuratedZone,
     config: DataFrame,
     clock: datetime | None = None,
+    settings: Iterable[EntitySpec] = (),
     workers: int = DEFAULT_WORKERS,
 ) -> DataFrame:
-    """Let the entities that are due catch up on their files, and report on each."""
+    """Like ``run_configured_batch``, but incremental entities catch up on their unseen files."""
     now = run_clock(clock)
-    return _run_due(zone, config, now, lambda due: load_stream(raw, zone, due, now, workers=workers))
+    report = load_stream(raw, zone, _due(zone, config, now, settings), now, workers=workers)
+    _record_run(zone, report, now)
+    return report
 
 
-def _run_due(
-    zone: CuratedZone,
-    config: DataFrame,
-    now: datetime,
-    load: Callable[[Sequence[EntitySpec]], DataFrame],
-) -> DataFrame:
-    """Load what is due and record when. An entity that failed or was skipped stays due."""
-    report = load(due_specs(config, now, zone.last_processed.read()))
+def _due(
+    zone: CuratedZone, config: DataFrame, now: datetime, settings: Iterable[EntitySpec]
+) -> list[EntitySpec]:
+    own = {spec.name: spec for spec in settings}
+    return [
+        replace(
+            own.get(spec.name, spec),
+            target=spec.target,
+            incremental=spec.incremental,
+            time_field=spec.time_field,
+        )
+        for spec in due_specs(config, now, zone.last_processed.read())
+    ]
+
+
+def _record_run(zone: CuratedZone, report: DataFrame, now: datetime) -> None:
+    """Note when the entities ran. One that failed or was skipped stays due."""
     done = report.where(F.col("status").isin(LOADED, NO_NEW_DATA))
     if not done.isEmpty():
         zone.last_processed.upsert(done.select("entity", at(now).alias("last_processed_timestamp")))
-    return report

@@ -9,7 +9,6 @@ from landfall.functions.times import month_of
 from landfall.jobs.merge import merge, merge_versions
 from landfall.ledger.postings import money_total
 from landfall.operators.versions import DELETED, LANDED_AT, VERSION_KEY, is_deletion
-from landfall.storage.scratch import materialize
 from landfall.storage.table import Load
 
 _RECORDS = "records"
@@ -34,7 +33,7 @@ def update_balances(load: Load, postings: DataFrame) -> None:
     before = merge_versions(load, versions, _RECORDS)
     after = load.written(_RECORDS)
     differences = _add_up(_contributions(after, 1).unionByName(_contributions(before, -1)))
-    merge(load, materialize(differences, "balance-changes"), _GROUP, _add_up)
+    merge(load, differences, _GROUP, _add_up)
 
 
 def _contributions(records: DataFrame, sign: int) -> DataFrame:

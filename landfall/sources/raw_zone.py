@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from landfall.functions.schemas import find_field, widen
+from landfall.functions.times import from_micros
 from landfall.functions.values import TEXT_KINDS
 from landfall.plans.spec import EntitySpec
 from landfall.sources import csv_files, json_lines
 from landfall.sources.schema_files import SCHEMAS_FOLDER, parse_schema_file, schema_file_path
+from landfall.sources.storage_log import inventory
 from landfall.storage.filesystem import FileSystem, literal_path
 
 _TEXT_FORMATS = {"json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
@@ -79,8 +82,17 @@ class RawZone:
 
     def listing(self, entity: str) -> DataFrame:
         """The entity's data files at any depth, in the columns of ``RawFile``. None is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _as_raw_files(reader.load(literal_path(self.folder(entity))))
+        return self._list(self.folder(entity))
+
+    def inventory(self) -> DataFrame:
+        """The number and size of the data files of each entity that has any, by storage times."""
+        writes = self._list(self.root).select(
+            F.expr(f"substring(path, {len(self.root) + 2})").alias("path"),
+            "size_bytes",
+            from_micros(F.col("file_micros")).alias("landed_at"),
+            F.lit(0).alias("file_id"),
+        )
+        return inventory(writes)
 
     def arrivals(self, entity: str, files_per_batch: int | None = None) -> DataFrame:
         """The listing as a stream, in which each path appears once."""
@@ -129,6 +141,10 @@ class RawZone:
             records.where(is_good).select("record.*"), records.where(~is_good).drop("record")
         )
 
+    def _list(self, folder: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return _as_raw_files(reader.load(literal_path(folder)))
+
     def _read_parquet(
         self,
         entity: str,
@@ -142,14 +158,23 @@ class RawZone:
         else:
             layout = {"recursiveFileLookup": True}
         escaped = [literal_path(path) for path in paths]
-        schema = declared
-        if schema is None:
-            inferred = self.spark.read.options(mergeSchema=True, **layout).parquet(*escaped)
-            schema = widen(known, inferred.schema)
-            if schema == inferred.schema:
-                return inferred
+        schema = declared or widen(known, self._parquet_schema(escaped, layout))
         return self.spark.read.options(**layout).schema(schema).parquet(*escaped)
 
+    def _parquet_schema(self, paths: Sequence[str], layout: dict) -> StructType:
+        """The merged schema of the files' footers.
+
+        Spark cannot merge integers of different widths, so such a set of files is halved until it
+        can. An export changes its types at one point in time, which takes few halvings to find.
+        """
+        try:
+            return self.spark.read.options(mergeSchema=True, **layout).parquet(*paths).schema
+        except Py4JJavaError as error:
+            if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        middle = len(paths) // 2
+        return widen(*(self._parquet_schema(half, layout) for half in (paths[:middle], paths[middle:])))
+
     def _json_schema(self, paths: list[str]) -> StructType:
         unreadable = "_unreadable_line"
         reader = self.spark.read.options(columnNameOfCorruptRecord=unreadable, lineSep="\n")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.frames import local_frame
+from landfall.functions.schemas import conform
 from landfall.functions.times import EPOCH
-from landfall.storage.table import Commit, CuratedTable, Load
+from landfall.storage.table import ROWS, Commit, CuratedTable, Load
 
 
 class ControlTable:
@@ -43,9 +44,13 @@ class ControlTable:
         """Update the entities in ``rows``, insert the new ones and leave the rest."""
         self.table.update("upsert", lambda load: self._upsert(load, rows))
 
-    def _upsert(self, load: Load, rows: DataFrame) -> None:
+    def _upsert(self, load: Load, rows: DataFrame | Sequence[tuple]) -> None:
         load.declare(StructType.fromDDL(self.schema))
-        others = load.read().join(rows, "entity", "left_anti")
+        if isinstance(rows, DataFrame):
+            others = load.read().join(rows, "entity", "left_anti")
+        else:
+            others = load.read().where(~F.col("entity").isin([entity for entity, *_ in rows]))
+            rows = local_frame(self.spark, rows, self.schema)
         # One row per entity: a single file holds them all.
         load.replace(others.unionByName(rows).coalesce(1))
 
@@ -81,47 +86,56 @@ class WatermarkTable(ControlTable):
     def __init__(self, spark: SparkSession, location: str) -> None:
         schema = "entity string, last_watermark timestamp_ntz, request string"
         super().__init__(spark, location, schema)
+        self._last_lookup: tuple[str, frozenset[str], dict[str, Mark]] = ("", frozenset(), {})
 
     def read(self) -> DataFrame:
         return super().read().drop("request")
 
     def upsert(self, rows: DataFrame) -> None:
         """Set watermarks unconditionally. An earlier time makes the next batch load replay."""
-
-        def change(load: Load) -> None:
-            request = F.lit(load.attempt).alias("request")
-            self._upsert(load, rows.select("entity", "last_watermark", request))
-
-        self.table.update("upsert", change)
+        marks = conform(rows, StructType.fromDDL(self.schema))
+        self.table.update(
+            "upsert", lambda load: self._upsert(load, marks.withColumn("request", F.lit(load.attempt)))
+        )
 
     def set(self, watermarks: Mapping[str, datetime]) -> None:
         """Like ``upsert``, for times that the caller holds already."""
+
+        def change(load: Load) -> None:
+            self._upsert(load, [(name, time, load.attempt) for name, time in watermarks.items()])
+
         if watermarks:
-            schema = "entity string, last_watermark timestamp_ntz"
-            self.upsert(local_frame(self.spark, list(watermarks.items()), schema))
+            self.table.update("upsert", change)
 
     def lookup(self, entities: Iterable[str]) -> dict[str, Mark]:
         """The stored marks of the named entities, read in one job."""
-        return _marks(super().read(), entities)
+        self.create_if_missing()
+        return self._marks(self.table.head(), entities)
 
     def catch_up(self, tables: Mapping[str, CuratedTable]) -> None:
         """Copy the watermarks that the entities' loads have published into this table."""
 
         def change(load: Load) -> None:
-            stored = _marks(load.read(), tables)
+            stored = self._marks(load.base, tables)
             behind = []
             for entity, table in tables.items():
                 mark = mark_in_force(stored.get(entity), table.head())
                 if mark != stored.get(entity, Mark()):
                     behind.append((entity, mark.time, mark.request))
             if behind:
-                self._upsert(load, local_frame(self.spark, behind, self.schema))
+                self._upsert(load, behind)
                 load.publish("upsert")
 
-        self.create_if_missing()
         self.table.transact(change)
 
-
-def _marks(rows: DataFrame, entities: Iterable[str]) -> dict[str, Mark]:
-    wanted = rows.where(F.col("entity").isin(list(entities)))
-    return {row.entity: Mark(row.last_watermark or EPOCH, row.request) for row in wanted.collect()}
+    def _marks(self, commit: Commit, entities: Iterable[str]) -> dict[str, Mark]:
+        """Commits never change, so a run that asks the same one twice reads it once."""
+        names = frozenset(entities)
+        if not names or not commit.paths.get(ROWS):
+            return {}
+        attempt, asked, marks = self._last_lookup
+        if attempt != commit.attempt or not names <= asked:
+            rows = self.table.read(as_of=commit.load_id).where(F.col("entity").isin(*names))
+            marks = {r.entity: Mark(r.last_watermark or EPOCH, r.request) for r in rows.collect()}
+            self._last_lookup = commit.attempt, names, marks
+        return {name: marks[name] for name in names if name in marks}

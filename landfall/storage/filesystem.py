@@ -39,7 +39,7 @@ class FileSystem:
 
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, spelled as Spark reports file names."""
-        return self._hadoop.makeQualified(self._path(path)).toString()
+        return self._hadoop.makeQualified(self._path(path)).toString().rstrip("/")
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))

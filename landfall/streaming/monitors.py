@@ -36,11 +36,7 @@ def track_hourly_volume(
 
     def add_batch(load: Load, batch: DataFrame) -> None:
         figures = batch.join(accounts.select("account_id", "account_type"), "account_id", "left")
-        partial = add_up(figures).persist()
-        try:
-            merge(load, partial, keys, add_up)
-        finally:
-            partial.unpersist()
+        merge(load, add_up(figures), keys, add_up)
 
     rows = postings.where(F.col("modified_at") > at(EPOCH)).select(
         "account_id",

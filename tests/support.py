@@ -12,11 +12,52 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall import CuratedZone, EntitySpec, RawZone, run_batch, run_stream
+
 MICROSECOND = timedelta(microseconds=1)
+PLAIN = "id bigint, modified_at timestamp_ntz"
+
+
+class Lake:
+    """A raw zone and a curated zone in a test's own folder."""
+
+    def __init__(self, spark: SparkSession, root: Path) -> None:
+        self.spark = spark
+        self.raw_path, self.curated_path = root / "raw", root / "curated"
+        self.raw_path.mkdir(parents=True)
+        self.raw = RawZone(spark, str(self.raw_path))
+        self.zone = CuratedZone(spark, str(self.curated_path))
+
+    def land(self, folder: str, rows: Iterable[tuple], schema: str = PLAIN, name: str = "") -> Path:
+        return land(self.raw_path / folder, schema, rows, name)
+
+    def land_text(self, path: str, content: str) -> None:
+        land_text(self.raw_path / path, content)
+
+    def batch(self, *settings: EntitySpec) -> dict[str, Row]:
+        return by_entity(run_batch(self.spark, self.raw.root, self.zone.root, settings))
+
+    def stream(self, clock: datetime, *settings: EntitySpec, **options) -> dict[str, Row]:
+        report = run_stream(self.spark, self.raw.root, self.zone.root, clock, settings, **options)
+        return by_entity(report)
+
+    def rows_stream(self, entity: str, schema: str) -> DataFrame:
+        (self.raw_path / entity).mkdir(exist_ok=True)
+        return self.spark.readStream.schema(schema).parquet(self.raw.folder(entity))
+
+    def ids(self, entity: str) -> list[int]:
+        return column(self.zone.table(entity).read(), "id")
+
+    def watermarks(self) -> dict[str, datetime]:
+        return dict(self.zone.watermarks.read().collect())
+
+
+def by_entity(report: DataFrame) -> dict[str, Row]:
+    return {row.entity: row for row in report.collect()}
 
 
 def export_dir(name: str) -> str:
