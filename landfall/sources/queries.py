@@ -36,8 +36,8 @@ def schema_file_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fields that JSON entities send but do not declare, or declare but never send."""
-    lines = json_lines.numbered_lines(read_text_files(spark, sf_dir, "json"))
-    return schema_drift(lines, read_table(spark, sf_dir, "schema_files"))
+    files = read_text_files(spark, sf_dir, "json")
+    return schema_drift(files, read_table(spark, sf_dir, "schema_files"))
 
 
 def scan_declared(spark: SparkSession, sf_dir: str) -> DataFrame:

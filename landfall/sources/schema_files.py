@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from landfall.functions.values import json_as
-from landfall.sources.json_lines import object_keys, with_objects
+from landfall.sources.json_lines import numbered_lines, object_keys, with_objects
 
 log = logging.getLogger(__name__)
 
@@ -72,21 +72,21 @@ def declared_fields(schema_files: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(lines: DataFrame, schema_files: DataFrame) -> DataFrame:
+def schema_drift(json_files: DataFrame, schema_files: DataFrame) -> DataFrame:
     """Compare declared field names with the keys that JSON records really have, ignoring case.
 
     ``undeclared`` fields are dropped by every load, and ``never_seen`` ones always read null.
-    Entities without a usable schema file are left out.
+    Entities without JSON files or without a usable schema file are left out.
     """
+    fields = declared_fields(schema_files).where(F.col("schema_source") == "declared")
     declared = (
-        declared_fields(schema_files)
-        .where(F.col("schema_source") == "declared")
+        fields.join(json_files.select("entity").distinct(), "entity")
         .groupBy("entity", F.lower("field_name").alias("field_name"))
         .agg(F.lit(True).alias("is_declared"))
     )
     names = F.array_distinct(F.transform("keys", lambda key: F.lower(key)))
     seen = (
-        object_keys(lines.join(declared.select("entity"), "entity", "left_semi"))
+        object_keys(numbered_lines(json_files.join(fields, "entity", "left_semi")))
         .select("entity", "landed_at", F.explode(names).alias("field_name"))
         .groupBy("entity", "field_name")
         .agg(
