@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.frames import union_all
-from landfall.functions.times import EPOCH, at, day_of
+from landfall.functions.times import EPOCH, at, day_of, micros, micros_between
 from landfall.operators.keyed import first_per_key
 from landfall.operators.mapping import PROCESSING_TIME
 from landfall.operators.ordered import look_along, max_before, sum_before
@@ -46,6 +47,28 @@ def missed_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def lookback_gains(rows: DataFrame, windows_in_days: Sequence[int]) -> DataFrame:
+    """Per ``entity`` and length of lookback: how many versions nightly runs would load and lose."""
+    behind = micros_between(F.col("modified_at"), F.col("previous_watermark"))
+    outcomes = [
+        F.struct(
+            F.lit(days).alias("lookback_days"),
+            F.count("*").alias("n_versions"),
+            F.count_if(F.col("behind") < micros(timedelta(days=days))).alias("n_loaded"),
+        )
+        for days in windows_in_days
+    ]
+    return (
+        _with_nightly_watermarks(rows, ["entity"])
+        .groupBy("entity", *VERSION_KEY)
+        .agg(F.min(F.when(F.col("modified_at") > at(EPOCH), behind)).alias("behind"))
+        .groupBy("entity")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("entity", F.inline("outcomes"))
+        .withColumn("n_lost", F.col("n_versions") - F.col("n_loaded"))
+    )
+
+
 def load_history(curated: DataFrame) -> DataFrame:
     """What each load added to a curated table. Rows without a stamp count as the first load."""
     loaded_at = F.col(PROCESSING_TIME)

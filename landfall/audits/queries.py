@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.audits.files import freshness, redeliveries, unmatched_files
-from landfall.audits.loads import load_history, missed_versions, nightly_loads, processed_since
+from landfall.audits.loads import (
+    load_history,
+    lookback_gains,
+    missed_versions,
+    nightly_loads,
+    processed_since,
+)
 from landfall.audits.profile import profile_columns
-from landfall.audits.reconcile import landed_by_last_load, orphans, reconcile
+from landfall.audits.reconcile import differing_periods, landed_by_last_load, orphans, reconcile
 from landfall.audits.sizing import hot_keys, lag_quantiles, records_per_period
 from landfall.functions.frames import stack_entities
-from landfall.functions.times import month_of
+from landfall.functions.times import day_of, month_of
 from landfall.operators.snapshots import newest_export
-from landfall.operators.versions import live_records, missing_versions
+from landfall.operators.versions import VERSION_KEY, live_records, missing_versions
 from landfall.plans.watermarks import watermark_of
 from landfall.sources.tables import CHANGE_FEEDS, QUARTER_CLOSE, read_change_feeds, read_table
 
+_MOVE_VALUES = ["item_no", "quantity", "cost", "modified_at"]
+
 
 def rows_since(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many curated stock movements were processed after the entity's stored watermark."""
@@ -42,11 +51,27 @@ def missed_rows_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missed_versions(read_table(spark, sf_dir, "ledger_postings"))
 
 
+def lookback_coverage(
+    spark: SparkSession, sf_dir: str, windows_in_days: Sequence[int] = (0, 1, 3, 7, 14, 30)
+) -> DataFrame:
+    """How many versions of each change feed nightly runs would still lose under each lookback."""
+    rows = read_change_feeds(spark, sf_dir, "landed_at", *VERSION_KEY)
+    return lookback_gains(rows, windows_in_days)
+
+
+def drifted_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days of modification on which the curated stock movements are no faithful copy of raw."""
+    curated = read_table(spark, sf_dir, "curated_moves")
+    raw = landed_by_last_load(read_table(spark, sf_dir, "stock_moves"), curated)
+    days = differing_periods(raw, curated, day_of("modified_at"), [*VERSION_KEY, *_MOVE_VALUES])
+    return days.withColumnRenamed("period", "day")
+
+
 def reconcile_raw_curated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stock movements that the curated table lacks, invents, alters or multiplies."""
     curated = read_table(spark, sf_dir, "curated_moves")
     raw = landed_by_last_load(read_table(spark, sf_dir, "stock_moves"), curated)
-    return reconcile(raw, curated, ["item_no", "quantity", "cost", "modified_at"])
+    return reconcile(raw, curated, _MOVE_VALUES)
 
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.frames import union_all
@@ -53,6 +53,32 @@ def reconcile(raw: DataFrame, curated: DataFrame, columns: Sequence[str]) -> Dat
     )
 
 
+def differing_periods(
+    raw: DataFrame, curated: DataFrame, period: Column, columns: Sequence[str]
+) -> DataFrame:
+    """The periods in which the two sides do not hold the same rows, judged by a checksum.
+
+    Only one sum per period is shuffled, so this is cheap enough to run on a whole table every day.
+    What it finds is where to point ``reconcile`` or a reload.
+    """
+    # A hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*columns, *(F.isnull(name) for name in columns)).cast("decimal(28,0)")
+    stacked = union_all(
+        side.select(period.alias("period"), F.lit(sign).alias("sign"), digest.alias("digest"))
+        for side, sign in ((raw, 1), (curated, -1))
+    )
+    return (
+        stacked.groupBy("period")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("raw_rows"),
+            F.count_if(F.col("sign") < 0).alias("curated_rows"),
+            F.sum(F.col("digest") * F.col("sign")).alias("difference"),
+        )
+        .where(F.col("difference") != 0)
+        .drop("difference")
+    )
+
+
 def orphans(records: DataFrame, known_ids: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that records point to but that do not exist. Null ids pass.
 

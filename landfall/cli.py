@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.concurrency import DEFAULT_WORKERS
+from landfall.functions.frames import local_frame
 from landfall.jobs.batch import run_batch
 from landfall.jobs.configured import run_configured_batch, run_configured_stream
 from landfall.jobs.recovery import recover_watermarks, roll_back, set_watermark
@@ -90,6 +91,12 @@ class Commands:
         """Show the loads of one entity's table."""
         return self.zone.table(self.args.entity, self._spec().target).history().orderBy("load_id")
 
+    def obsolete(self) -> DataFrame:
+        """List the folders of one entity's table that recent loads no longer need."""
+        table = self.zone.table(self.args.entity, self._spec().target)
+        folders = table.obsolete_folders(self.args.keep_loads)
+        return local_frame(self.spark, [(folder,) for folder in folders], "folder string")
+
     def _spec(self, entity: str | None = None) -> EntitySpec:
         name = entity or self.args.entity
         return next((spec for spec in self.settings if spec.name == name), EntitySpec(name))
@@ -105,6 +112,7 @@ _ARGUMENTS = {
     "--config": {"help": "Parquet configuration table; loads what is due instead of every folder"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
     "--workers": {"type": int, "default": DEFAULT_WORKERS, "help": "entities to load at a time"},
+    "--keep-loads": {"type": int, "default": 30, "help": "loads to keep readable (default: 30)"},
     "--max-slices": {"type": int, "help": "stop after this many months"},
 }
 _RUN_ARGUMENTS = ["raw", "curated", "--settings", "--config", "--clock", "--workers"]
@@ -119,6 +127,7 @@ _COMMANDS = {
     Commands.inventory: ["raw"],
     Commands.watermarks: ["curated"],
     Commands.history: ["curated", "entity", "--settings"],
+    Commands.obsolete: ["curated", "entity", "--settings", "--keep-loads"],
 }
 
 

@@ -31,6 +31,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike ``isEmpty`` it does not start a task for every partition."""
+    return bool(rows.select().take(1))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks reads null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

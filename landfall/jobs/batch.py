@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import DEFAULT_WORKERS
+from landfall.functions.frames import has_rows
 from landfall.functions.times import EPOCH
 from landfall.jobs.intake import (
     BATCH,
@@ -89,7 +90,7 @@ def load_increment(
 
     intake = take_in(load, raw, spec, new_files + old_files)
     increment = newer_than(intake.rows, spec.time_field, lower_bound)
-    if not increment.isEmpty():
+    if has_rows(increment):
         if spec.lookback:
             loaded = load.read() if load.has() else None
             increment = unseen(increment, loaded, spec.lookback.keys, spec.lookback.earliest_by)

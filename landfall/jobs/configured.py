@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.concurrency import DEFAULT_WORKERS
+from landfall.functions.frames import has_rows
 from landfall.functions.times import at, run_clock
 from landfall.jobs.batch import load_batch
 from landfall.jobs.report import LOADED, NO_NEW_DATA
@@ -72,5 +73,5 @@ def _due(
 def _record_run(zone: CuratedZone, report: DataFrame, now: datetime) -> None:
     """Note when the entities ran. One that failed or was skipped stays due."""
     done = report.where(F.col("status").isin(LOADED, NO_NEW_DATA))
-    if not done.isEmpty():
+    if has_rows(done):
         zone.last_processed.upsert(done.select("entity", at(now).alias("last_processed_timestamp")))

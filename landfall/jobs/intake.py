@@ -23,6 +23,9 @@ STREAM = "stream"
 # The section of a table that lists the raw files which its loads have read.
 READ_FILES = "read_files"
 _NAMES_PER_TASK = 1_000_000
+# Every load adds a small part to that list and reads all parts, so they are merged now and then.
+_MAX_LIST_PARTS = 30
+_MIN_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 class WrongMode(RuntimeError):
@@ -61,9 +64,12 @@ def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: Sequence[RawFile]
     delivery = raw.read(spec, [file.path for file in files], known)
     load.state["source_schema"] = delivery.rows.schema.jsonValue()
 
-    rows, rejects = delivery.rows, {}
+    # Each task writes a file, so a flood of tiny raw files must not get a flood of tasks.
+    n_bytes = sum(file.size_bytes for file in files)
+    n_tasks = max(raw.spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
+    rows, rejects = delivery.rows.coalesce(n_tasks), {}
     if delivery.bad_records is not None:
-        rejects[BAD_RECORDS] = delivery.bad_records
+        rejects[BAD_RECORDS] = delivery.bad_records.coalesce(n_tasks)
     if spec.rules:
         rows, rejects[QUARANTINE] = split_by_rules(rows, spec.rules)
     return Intake(rows, rejects)
@@ -96,7 +102,11 @@ def files_to_read(
 
 def note_files_read(load: Load, files: Sequence[RawFile], covered_to: datetime = EPOCH) -> None:
     """Record with a load that it has taken all it ever would from these files, up to a time."""
-    if files:
-        names = local_frame(load.table.spark, files, RAW_FILE_SCHEMA)
-        noted = names.withColumn("covered_to", at(covered_to))
+    if not files:
+        return
+    names = local_frame(load.table.spark, files, RAW_FILE_SCHEMA)
+    noted = names.withColumn("covered_to", at(covered_to))
+    if load.has(READ_FILES) and len(load.base.paths[READ_FILES]) >= _MAX_LIST_PARTS:
+        load.replace(load.read(READ_FILES).unionByName(noted).hint("rebalance"), READ_FILES)
+    else:
         load.append(noted.coalesce(1 + len(files) // _NAMES_PER_TASK), READ_FILES)

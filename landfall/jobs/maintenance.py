@@ -9,20 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.schemas import conform
 from landfall.functions.times import floor_div, run_clock
+from landfall.jobs.intake import STREAM
 from landfall.operators.increments import in_period
 from landfall.operators.keyed import collapse_copies, lookup, unseen
-from landfall.operators.mapping import PROCESSING_TIME, stamp
+from landfall.operators.mapping import PROCESSING_TIME, map_columns, stamp
+from landfall.operators.validation import split_by_rules
 from landfall.operators.versions import LANDED_AT, VERSION_KEY, without_superseded
-from landfall.plans.spec import DEFAULT_TIME_FIELD
+from landfall.plans.spec import DEFAULT_TIME_FIELD, EntitySpec
 from landfall.storage.scratch import materialize, materialize_measured
-from landfall.storage.table import Commit, CuratedTable, Load
+from landfall.storage.table import QUARANTINE, Commit, CuratedTable, Load
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def backfill(table: CuratedTable, raw_rows: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -66,6 +68,26 @@ def reload_period(
     return table.update("reload", change)
 
 
+def release_quarantine(table: CuratedTable, spec: EntitySpec, clock: datetime | None = None) -> int:
+    """Check quarantined rows against the spec's present rules, and load those that now pass.
+
+    Returns their number. Use it once missing master data has arrived or a rule has been corrected.
+    The watermark plays no role, so a row is released even if the loads have long passed its time.
+    """
+
+    def work(load: Load) -> int:
+        if not load.has(QUARANTINE):
+            return 0
+        sound, still_broken = split_by_rules(load.read(QUARANTINE).drop("reasons"), spec.rules)
+        released = map_columns(sound, spec.mapping)
+        is_stamped = load.state.get("mode") == STREAM
+        load.append(stamp(released, run_clock(clock)) if is_stamped else released)
+        load.replace(still_broken, QUARANTINE)
+        return load.publish("release").n_rows
+
+    return table.transact(work)
+
+
 def remove_copies(table: CuratedTable) -> DataFrame:
     """Drop the rows that were loaded more than once; returns the kept rows with ``n_removed``."""
 
@@ -100,20 +122,24 @@ def compact(
         if folder_name in load.read().columns:
             raise ValueError(f"the folder name {folder_name} is taken by a column")
         # Straight from the scan this number is a row's place in its files, which a retried task
-        # reproduces. Unlike a hash it also spreads rows that are all alike.
+        # reproduces. Unlike a hash of the values it also spreads rows that are all alike.
         rows = load.read().withColumns(
-            {folder_name: folder_value, "_place": F.monotonically_increasing_id()}
+            {folder_name: folder_value, "_place": F.xxhash64(F.monotonically_increasing_id())}
         )
         n_files = F.greatest(floor_div(F.count("*"), rows_per_file), F.lit(1))
+        earlier = Window.orderBy(folder_name).rowsBetween(Window.unboundedPreceding, -1)
         folders, totals = materialize_measured(
-            rows.groupBy(folder_name).agg(n_files.alias("_n_files")),
+            rows.groupBy(folder_name)
+            .agg(n_files.alias("_n_files"))
+            .withColumn("_first_file", F.coalesce(F.sum("_n_files").over(earlier), F.lit(0))),
             "compaction",
             n_files=F.sum("_n_files"),
         )
+        file_no = F.col("_first_file") + F.pmod("_place", "_n_files")
         dealt = (
             lookup(rows, folders, [folder_name], "inner")
-            .repartition(totals["n_files"] or 1, folder_name, F.pmod("_place", "_n_files"))
-            .drop("_place", "_n_files")
+            .repartitionById(totals["n_files"] or 1, file_no.cast("int"))
+            .drop("_place", "_n_files", "_first_file")
         )
         load.replace(dealt.sortWithinPartitions(folder_name, *sort_by), folders=[folder_name])
 

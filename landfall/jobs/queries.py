@@ -11,22 +11,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.audits.profile import filled_columns
 from landfall.audits.reconcile import landed_by_last_load
+from landfall.functions.frames import local_frame, union_all
 from landfall.functions.times import month_of
 from landfall.jobs.batch import load_batch
 from landfall.jobs.configured import run_configured_batch
-from landfall.jobs.maintenance import backfill, purge_superseded, reload_period, remove_copies
+from landfall.jobs.maintenance import (
+    backfill,
+    purge_superseded,
+    release_quarantine,
+    reload_period,
+    remove_copies,
+)
 from landfall.jobs.report import LOADED, NO_NEW_DATA, raise_on_failure
 from landfall.jobs.slices import load_in_slices
 from landfall.ledger.postings import POSTING_MAPPING, posting_rules
 from landfall.operators.ordered import look_along, sum_before
+from landfall.operators.validation import AbsentFrom
 from landfall.operators.versions import VERSION_KEY
 from landfall.plans.queries import working_zone
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawZone
-from landfall.sources.tables import QUARTER_CLOSE, TABLE_SUFFIX, read_table, table_path
+from landfall.sources.tables import (
+    ENTITY_TABLES,
+    QUARTER_CLOSE,
+    TABLE_SUFFIX,
+    read_table,
+    table_path,
+)
 from landfall.storage.scratch import scratch_folder
-from landfall.storage.table import QUARANTINE, CuratedTable, working_table
+from landfall.storage.table import LOAD_ID, QUARANTINE, CuratedTable, working_table
 from landfall.storage.zone import CuratedZone
 
 _FEBRUARY = datetime(2024, 2, 1)
@@ -37,13 +52,24 @@ def configured_batch_load(
     spark: SparkSession, sf_dir: str, clock: datetime = QUARTER_CLOSE
 ) -> DataFrame:
     """Load the export's entities that the configuration says are due; one row for each that ran."""
-    config = read_table(spark, sf_dir, "entity_config")
-    report = run_configured_batch(_raw(spark, sf_dir), working_zone(spark, sf_dir), config, clock)
+    report = _run_configured(working_zone(spark, sf_dir), sf_dir, clock)
     return report.where(F.col("status").isin(LOADED, NO_NEW_DATA)).select(
         "entity", "target", "mode", "n_rows", "last_watermark"
     )
 
 
+def route_targets(spark: SparkSession, sf_dir: str, clock: datetime = QUARTER_CLOSE) -> DataFrame:
+    """After a configured run, what a reader finds under each target's name: columns and counts."""
+    zone = working_zone(spark, sf_dir)
+    _run_configured(zone, sf_dir, clock)
+    columns = "target string, column_name string, n_rows bigint, n_filled bigint"
+    found = (
+        filled_columns(zone.read_target(target)).withColumn("target", F.lit(str(target)))
+        for target in zone.targets()
+    )
+    return union_all([local_frame(spark, [], columns), *found])
+
+
 def append_to_existing_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated stock movements after one more batch run, which also widens their schema."""
     zone = working_zone(spark, sf_dir)
@@ -91,6 +117,27 @@ def validated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read(QUARANTINE, like=columns).select(*VERSION_KEY, "file_id", "reasons")
 
 
+def release_quarantined_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the journal knowing only the first debtor export, then let later exports clear lines.
+
+    One row per line that was held for an unknown debtor, saying whether it has been ``released``.
+    """
+    exports = read_table(spark, sf_dir, "debtor_snapshots")
+    first_export = exports.where(F.col("landed_at") == exports.select(F.min("landed_at")).scalar())
+
+    def knowing(debtors: DataFrame) -> EntitySpec:
+        unknown = AbsentFrom("debtor_id", debtors, "debtor_id", where="debtor_id IS NOT NULL")
+        return EntitySpec("journal_lines", incremental=False, rules={"unknown_debtor": unknown})
+
+    table = _load(spark, sf_dir, knowing(first_export))
+    release_quarantine(table, knowing(exports))
+    released = table.read(with_origin=True).where(F.col(LOAD_ID) == table.head().load_id)
+    return union_all(
+        rows.select(*VERSION_KEY, "debtor_id", F.lit(is_released).alias("released"))
+        for rows, is_released in ((released, True), (table.read(QUARANTINE), False))
+    )
+
+
 def backfill_missing_versions(
     spark: SparkSession, sf_dir: str, clock: datetime = QUARTER_CLOSE
 ) -> DataFrame:
@@ -133,6 +180,12 @@ def _raw(spark: SparkSession, data_dir: str) -> RawZone:
     return RawZone(spark, data_dir, TABLE_SUFFIX)
 
 
+def _run_configured(zone: CuratedZone, data_dir: str, clock: datetime) -> DataFrame:
+    config = read_table(zone.spark, data_dir, "entity_config")
+    held = config.where(F.col("entity_name").isin(*ENTITY_TABLES))
+    return run_configured_batch(_raw(zone.spark, data_dir), zone, held, clock)
+
+
 def _load(spark: SparkSession, data_dir: str, spec: EntitySpec) -> CuratedTable:
     zone = CuratedZone(spark, scratch_folder(spark, "curated"))
     raise_on_failure(load_batch(_raw(spark, data_dir), zone, [spec]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import EPOCH, at
-from landfall.operators.validation import absent_from
+from landfall.operators.validation import AbsentFrom, Rule
 
 # The source system writes this date where it has none.
 _NO_DATE = "DATE '1900-01-01'"
@@ -28,14 +28,14 @@ POSTING_MAPPING = {
 }
 
 
-def posting_rules(accounts: DataFrame) -> dict[str, Column]:
+def posting_rules(accounts: DataFrame) -> dict[str, Rule]:
     """The rules that send a posting to quarantine. A deletion only needs a modification time."""
     has_values = ~F.col("is_deleted").eqNullSafe(True)
     return {
         "no_time": F.col("modified_at").isNull() | (F.col("modified_at") <= at(EPOCH)),
         "no_amount": has_values & F.col("amount").isNull(),
         "no_date": has_values & F.expr(f"accounting_date IS NULL OR accounting_date <= {_NO_DATE}"),
-        "unknown_account": has_values & absent_from("account_id", accounts, "account_id"),
+        "unknown_account": AbsentFrom("account_id", accounts, "account_id", where=has_values),
     }
 
 

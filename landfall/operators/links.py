@@ -1,8 +1,8 @@
 """Following links from record to record, to any depth and through loops.
 
 Every ``node`` has at most one ``link``. Both operators jump by doubling: after k passes each node
-knows what lies 2^k links ahead. A path of a million links takes twenty passes, each over one row
-per node, and no ancestor and descendant are ever paired up.
+knows what lies 2^k links ahead. A path of a million links takes at most twenty passes, each over
+one row per node, and no ancestor and descendant are ever paired up.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from landfall.functions.frames import union_all
 from landfall.storage.scratch import materialize, materialize_measured
 
+# Jumps that share one shuffle of the known paths. Three make a path four times as long.
+_JUMPS_PER_PASS = 3
+
 
 def trace_to_origin(nodes: DataFrame) -> DataFrame:
     """Follow the path from every node that has a link: ``status``, ``origin`` and ``depth``.
@@ -48,12 +51,14 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
         ahead = union_all([*ended[:-1], paths]).select(
             F.col("node").alias("origin"), F.struct("status", "origin", "depth").alias("ahead")
         )
-        paths = still_open.join(ahead, "origin").select(
-            "node",
-            "ahead.status",
-            "ahead.origin",
-            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-        )
+        paths = still_open
+        for _ in range(_JUMPS_PER_PASS):
+            paths = paths.join(ahead, "origin", "left").select(
+                "node",
+                F.coalesce("status", "ahead.status").alias("status"),
+                F.when(is_open, F.col("ahead.origin")).otherwise(F.col("origin")).alias("origin"),
+                (F.col("depth") + F.when(is_open, F.col("ahead.depth")).otherwise(0)).alias("depth"),
+            )
 
 
 def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

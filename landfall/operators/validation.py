@@ -3,36 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.frames import quoted
 from landfall.functions.times import interval
+from landfall.operators.keyed import lookup
 from landfall.operators.mapping import expression
 
 
-def split_by_rules(
-    rows: DataFrame, rules: Mapping[str, str | Column]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no rule, and the others with the broken rules' names in ``reasons``.
+@dataclass(frozen=True)
+class AbsentFrom:
+    """The rule that a column is null or holds no key of a master table, ``where`` it applies.
 
-    A rule is the condition under which a row breaks it; a null condition breaks nothing.
+    It is checked by an outer join rather than a subquery, because only then can Spark split a hot
+    key when the master table is too large to broadcast.
     """
-    reasons = F.concat_ws(",", *(F.when(expression(rule), name) for name, rule in rules.items()))
-    judged = rows.withColumn("_reasons", reasons)
-    is_sound = F.col("_reasons") == ""
-    return (
-        judged.where(is_sound).drop("_reasons"),
-        judged.where(~is_sound).withColumnRenamed("_reasons", "reasons"),
-    )
 
+    column: str
+    master: DataFrame
+    key: str
+    where: str | Column = "true"
 
-def absent_from(column: str, master: DataFrame, key: str) -> Column:
-    """The rule that a column is null or holds no key of a master table."""
-    # The alias hides the master's other columns, one of which may have the checked column's name.
-    keys = master.select(F.col(key).alias("_master_key")).alias("master")
-    return ~keys.where(F.col("_master_key") == F.col(column).outer()).exists()
+
+# The condition under which a row breaks the rule. A null condition breaks nothing.
+Rule = str | Column | AbsentFrom
 
 
 def ahead_of(time: str, arrival: str, tolerance: timedelta) -> Column:
@@ -41,3 +39,22 @@ def ahead_of(time: str, arrival: str, tolerance: timedelta) -> Column:
     One such row would push the watermark into the future and block every later load.
     """
     return F.col(time) > F.col(arrival) + interval(tolerance)
+
+
+def split_by_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with the broken rules' names in ``reasons``."""
+    judged, broken = rows, []
+    for number, (name, rule) in enumerate(rules.items()):
+        if isinstance(rule, AbsentFrom):
+            is_known = f"_is_known_{number}"
+            keys = rule.master.select(F.col(rule.key).alias(rule.column)).dropna().distinct()
+            judged = lookup(judged, keys.withColumn(is_known, F.lit(True)), [rule.column])
+            broken.append(F.when(expression(rule.where) & F.isnull(is_known), name))
+        else:
+            broken.append(F.when(expression(rule), name))
+    columns = [quoted(name) for name in rows.columns]
+    reasons = F.concat_ws(",", *broken)
+    return (
+        judged.where(reasons == "").select(columns),
+        judged.where(reasons != "").select(*columns, reasons.alias("reasons")),
+    )

@@ -14,6 +14,7 @@ from landfall.plans.watermarks import (
     index_file_times,
     parse_requests,
     preview_increments,
+    rewinds,
     with_watermarks,
 )
 from landfall.sources.storage_log import logged_entities
@@ -56,6 +57,12 @@ def watermark_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_requests(working_zone(spark, sf_dir).watermarks, requests)
 
 
+def watermark_rewinds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that set a watermark back, which explain rows that were loaded twice."""
+    requests = read_table(spark, sf_dir, "watermark_updates")
+    return rewinds(requests, read_table(spark, sf_dir, "entity_watermarks"))
+
+
 def due_entities(spark: SparkSession, sf_dir: str, as_of: datetime = QUARTER_CLOSE) -> DataFrame:
     """The active entities whose refresh period has passed."""
     config = read_table(spark, sf_dir, "entity_config")

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
 from landfall.operators.mapping import ColumnMapping
+from landfall.operators.validation import Rule
 from landfall.storage.zone import Target
 
 DEFAULT_TIME_FIELD = "modified_at"
@@ -46,6 +46,6 @@ class EntitySpec:
     time_field: str = DEFAULT_TIME_FIELD
     file_format: str | None = None
     schema: StructType | None = None
-    rules: Mapping[str, str | Column] = field(default_factory=dict)
+    rules: Mapping[str, Rule] = field(default_factory=dict)
     mapping: ColumnMapping | None = None
     lookback: Lookback | None = None

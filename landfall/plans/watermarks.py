@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.frames import evaluated_once
-from landfall.functions.times import EPOCH, at, parse_watermark_text
+from landfall.functions.times import EPOCH, at, day_of, parse_watermark_text, seconds_between
+from landfall.operators.ordered import look_along, previous_row
 from landfall.storage.control import WatermarkTable
 from landfall.storage.scratch import materialize
 
@@ -70,6 +71,32 @@ def apply_requests(table: WatermarkTable, requests: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(requests: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """The valid requests that set a watermark back, and so make a load append rows again."""
+    in_turn = look_along(
+        parse_requests(requests)
+        .where("is_valid")
+        .withColumn("turn", F.struct("requested_at", "update_id")),
+        ["entity"],
+        "turn",
+        day_of("requested_at"),
+        before=previous_row("watermark"),
+    )
+    previous = F.coalesce("before.watermark", "last_watermark")
+    return (
+        with_watermarks(in_turn, watermarks)
+        .where(F.col("watermark") < previous)
+        .select(
+            "update_id",
+            "entity",
+            "requested_at",
+            previous.alias("previous_watermark"),
+            "watermark",
+            seconds_between(F.col("watermark"), previous).alias("seconds_back"),
+        )
+    )
+
+
 def preview_increments(entities: DataFrame, rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     """What a batch run would do with each entity's rows (``entity``, ``modified_at``)."""
     time, mark = F.col("modified_at"), F.col("last_watermark")

@@ -32,8 +32,8 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return lines.where(is_not_blank("text")).withColumn("line_no", F.col("line_no") + 1)
 
 
-def with_objects(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``object``: the text as a variant if it is one complete JSON object, else null.
+def with_objects(lines: DataFrame, text: str = "text", as_type: str = "variant") -> DataFrame:
+    """Add ``object``: the parsed text if it is one complete JSON object, else null.
 
     If an object repeats a key, its last value counts. Spark offers that only as a session setting,
     which this function switches on.
@@ -47,7 +47,7 @@ def with_objects(lines: DataFrame, text: str = "text") -> DataFrame:
     is_object = F.col(text).rlike(r"^\s*\{")
     return (
         lines.withColumn("sealed", evaluated_once(F.when(is_object, sealed)))
-        .withColumn("object", F.when(is_whole, F.variant_get("sealed", "$[0]", "variant")))
+        .withColumn("object", F.when(is_whole, F.variant_get("sealed", "$[0]", as_type)))
         .drop("sealed")
     )
 
@@ -89,13 +89,13 @@ def rescued_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def object_keys(lines: DataFrame) -> DataFrame:
     """Add ``keys``, the top-level keys of each line that is a JSON object."""
-    return with_objects(lines).select(*lines.columns, F.map_keys(_members()).alias("keys"))
+    return _with_members(lines).select(*lines.columns, F.map_keys("members").alias("keys"))
 
 
 def json_cells(lines: DataFrame) -> DataFrame:
     """One row per top-level key of each JSON object: its ``field_name`` and variant ``value``."""
     kept = [name for name in lines.columns if name != "text"]
-    return with_objects(lines).select(*kept, F.explode(_members()).alias("field_name", "value"))
+    return _with_members(lines).select(*kept, F.explode("members").alias("field_name", "value"))
 
 
 def infer_json_fields(lines: DataFrame) -> DataFrame:
@@ -147,8 +147,9 @@ def child_rows(
     )
 
 
-def _members() -> Column:
-    return F.col("object").cast("map<string, variant>")
+def _with_members(lines: DataFrame) -> DataFrame:
+    objects = with_objects(lines, as_type="map<string, variant>")
+    return objects.withColumnRenamed("object", "members")
 
 
 def _declared_values(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -163,8 +164,7 @@ def _declared_values(lines: DataFrame, schema: StructType) -> DataFrame:
         for name in schema.names
     ]
     return (
-        with_objects(lines)
-        .withColumn("members", _members())
+        _with_members(lines)
         .withColumn("record", evaluated_once(record))
         .withColumn("unfit", F.array_compact(F.array(*unfit)))
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
@@ -18,7 +18,7 @@ from landfall.plans.spec import EntitySpec
 from landfall.sources import csv_files, json_lines
 from landfall.sources.schema_files import SCHEMAS_FOLDER, parse_schema_file, schema_file_path
 from landfall.sources.storage_log import inventory
-from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.filesystem import FileSystem, literal_path, path_of
 
 _TEXT_FORMATS = {"json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
 _COMPRESSION_SUFFIXES = (".gz", ".bz2")
@@ -26,6 +26,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 # Spark's file source ignores files much older than the newest it has seen, and uploads keep the
 # times of their originals.
 _ANY_FILE_AGE = "365000d"
+# Up to this many paths Spark looks up by itself; for more it starts a job with a task per path.
+_FEW_PATHS = 32
 
 
 class RawFile(NamedTuple):
@@ -117,20 +119,20 @@ class RawZone:
         A declared schema wins: other columns are dropped and missing ones read null. Otherwise the
         schema is inferred from all of these files and added to the one ``known`` from earlier runs.
         """
+        folder = self.folder(spec.name)
         declared = spec.schema or self.declared_schema(spec.name)
         file_format = spec.file_format or _format_of(paths)
         if file_format == "parquet":
-            return Delivery(self._read_parquet(spec.name, paths, declared, known))
+            return Delivery(self._read_parquet(folder, paths, declared, known))
 
-        escaped = [literal_path(path) for path in paths]
         origin = (F.lit(spec.name).alias("entity"), F.col("_metadata.file_path").alias("path"))
         if file_format == "json":
-            text = self.spark.read.text(escaped, lineSep="\n")
+            text = _open(self.spark.read.format("text").option("lineSep", "\n"), folder, paths)
             lines = text.select(*origin, F.col("value").alias("text"))
-            schema = declared or _text_schema(spec, known, self._json_schema(escaped))
+            schema = declared or _text_schema(spec, known, self._json_schema(folder, paths))
             records = json_lines.typed_records(lines.where(json_lines.is_not_blank("text")), schema)
         elif file_format == "csv":
-            text = self.spark.read.text(escaped, wholetext=True)
+            text = _open(self.spark.read.format("text").option("wholetext", True), folder, paths)
             files = text.select(*origin, F.col("value").alias("content"))
             schema = declared or _text_schema(spec, known, _csv_schema(files))
             records = csv_files.typed_records(files, schema)
@@ -147,38 +149,52 @@ class RawZone:
 
     def _read_parquet(
         self,
-        entity: str,
+        folder: str,
         paths: Sequence[str],
         declared: StructType | None,
         known: StructType | None,
     ) -> DataFrame:
-        folder = self.folder(entity)
         if _has_column_folders(folder, paths):
             layout = {"basePath": folder}
         else:
             layout = {"recursiveFileLookup": True}
-        escaped = [literal_path(path) for path in paths]
-        schema = declared or widen(known, self._parquet_schema(escaped, layout))
-        return self.spark.read.options(**layout).schema(schema).parquet(*escaped)
+        reader = self.spark.read.format("parquet").options(mergeSchema=True, **layout)
+        schema = declared or widen(known, _parquet_schema(reader, folder, paths))
+        return _open(reader.schema(schema), folder, paths)
 
-    def _parquet_schema(self, paths: Sequence[str], layout: dict) -> StructType:
-        """The merged schema of the files' footers.
-
-        Spark cannot merge integers of different widths, so such a set of files is halved until it
-        can. An export changes its types at one point in time, which takes few halvings to find.
-        """
-        try:
-            return self.spark.read.options(mergeSchema=True, **layout).parquet(*paths).schema
-        except Py4JJavaError as error:
-            if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-        middle = len(paths) // 2
-        return widen(*(self._parquet_schema(half, layout) for half in (paths[:middle], paths[middle:])))
-
-    def _json_schema(self, paths: list[str]) -> StructType:
+    def _json_schema(self, folder: str, paths: Sequence[str]) -> StructType:
         unreadable = "_unreadable_line"
         reader = self.spark.read.options(columnNameOfCorruptRecord=unreadable, lineSep="\n")
-        return reader.json(paths).drop(unreadable).schema
+        return _open(reader.format("json"), folder, paths).drop(unreadable).schema
+
+
+def _open(reader: DataFrameReader, folder: str, paths: Sequence[str]) -> DataFrame:
+    """Read exactly these files of an entity's folder.
+
+    Storage answers one request per named file, but lists a folder in bulk. So files that fill whole
+    subfolders, as a day's delivery does, are opened by folder.
+    """
+    subfolders = sorted({path.rpartition("/")[0] for path in paths})
+    if len(paths) > _FEW_PATHS and folder not in subfolders:
+        rows = reader.load([literal_path(subfolder) for subfolder in subfolders])
+        if sorted(map(path_of, rows.inputFiles())) == sorted(paths):
+            return rows
+    return reader.load([literal_path(path) for path in paths])
+
+
+def _parquet_schema(reader: DataFrameReader, folder: str, paths: Sequence[str]) -> StructType:
+    """The merged schema of the files' footers.
+
+    Spark cannot merge integers of different widths, so such a set of files is halved until it can.
+    An export changes its types at one point in time, which takes few halvings to find.
+    """
+    try:
+        return _open(reader, folder, paths).schema
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+    return widen(*(_parquet_schema(reader, folder, half) for half in halves))
 
 
 def _as_raw_files(binary_files: DataFrame) -> DataFrame:

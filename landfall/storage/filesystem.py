@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,7 @@ def folder_name(name: str) -> str:
     Separators, pattern characters and a leading dot or underscore are percent-encoded, so a name
     can neither leave its zone nor collide with the zone's own folders.
     """
-    if not name:
-        raise ValueError("an entity, schema or table name must not be empty")
-    return re.sub(r"^[._]|[%/:=\\*?\[\]{}]", lambda found: f"%{ord(found[0]):02X}", name)
+    return re.sub(r"^[._]|[%/:=\\*?\[\]{}]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
 
 
 class FileSystem:
@@ -36,6 +35,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
+        self._own_names: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, spelled as Spark reports file names."""
@@ -70,6 +70,14 @@ class FileSystem:
         """Rename a folder. If ``target`` is a folder already, ``source`` ends up inside it."""
         return self._hadoop.rename(self._path(source), self._path(target))
 
+    def new_name(self, prefix: str) -> str:
+        """A folder name that nothing has had before."""
+        name = f"{prefix}{uuid4().hex[:16]}"
+        self._own_names.add(name)
+        return name
+
     def discard(self, path: str) -> None:
-        """Remove a uniquely named folder that the caller created earlier in this run."""
+        """Remove a folder that got its name from ``new_name``. Any other path is refused."""
+        if path.rpartition("/")[2] not in self._own_names:
+            raise ValueError(f"{path} was not created by this run")
         self._hadoop.delete(self._path(path), True)

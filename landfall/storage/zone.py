@@ -48,10 +48,10 @@ class CuratedZone:
             "entity string, last_processed_timestamp timestamp_ntz",
         )
 
-    def entities(self) -> list[str]:
-        """The entities that have a table under their own name."""
-        names = map(unquote, self.fs.folders(self.root)) if self.fs.exists(self.root) else []
-        return [name for name in names if self.table(name).exists()]
+    def entities(self, target: Target | None = None) -> list[str]:
+        """The entities that have been loaded under their own name, or else into a target."""
+        names = map(unquote, self._folders(_target_folder(target) if target else ""))
+        return [name for name in names if self.table(name, target).exists()]
 
     def table(self, entity: str, target: Target | None = None) -> CuratedTable:
         """The table that an entity loads into.
@@ -65,20 +65,31 @@ class CuratedZone:
         """The checkpoint of the stream that feeds an entity's table."""
         return f"{self.root}/_checkpoints/{_table_folder(entity, target)}"
 
+    def targets(self) -> list[Target]:
+        """The targets that anything has been loaded into."""
+        named = (
+            Target(unquote(schema.removesuffix(_SCHEMA_SUFFIX)), unquote(table))
+            for schema in self._folders("")
+            if schema.endswith(_SCHEMA_SUFFIX)
+            for table in self._folders(schema)
+        )
+        return [target for target in named if self.entities(target)]
+
     def read_target(self, target: Target) -> DataFrame:
         """The rows of every entity that has been routed to a target."""
-        folder = f"{self.root}/{_target_folder(target)}"
-        entities = self.fs.folders(folder) if self.fs.exists(folder) else []
-        tables = [self.table(unquote(entity), target) for entity in entities]
-        loaded = [table.read() for table in tables if table.exists()]
-        if not loaded:
+        entities = self.entities(target)
+        if not entities:
             raise MissingTable(f"nothing has been loaded into {target}")
-        return union_all(loaded)
+        return union_all(self.table(entity, target).read() for entity in entities)
 
     def publish_view(self, target: Target) -> None:
-        """Let SQL in this session read the target's present rows as ```schema.table```."""
+        """Let SQL in this session read the target's present rows as the view "schema.table"."""
         self.read_target(target).createOrReplaceTempView(quoted(str(target)))
 
+    def _folders(self, relative: str) -> list[str]:
+        path = f"{self.root}/{relative}"
+        return self.fs.folders(path) if self.fs.exists(path) else []
+
 
 def _target_folder(target: Target) -> str:
     return f"{folder_name(target.schema)}{_SCHEMA_SUFFIX}/{folder_name(target.table)}"

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from landfall import build_session
-from tests.support import Lake
+from tests.odd_export import OddExport
+from tests.support import Lake, export_dir
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_export(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return OddExport(tmp_path_factory.mktemp("export")).write()
+
+
+@pytest.fixture(params=["usual", "odd"])
+def data_dir(request: pytest.FixtureRequest, odd_export: str) -> str:
+    """The folder of an export: a realistic one, and one that the tests build to be awkward."""
+    return odd_export if request.param == "odd" else export_dir("sf0.01")
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, tmp_path)

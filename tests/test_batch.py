@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from landfall import EntitySpec, Lookback, run_batch
 from landfall.functions.times import EPOCH
+from landfall.jobs import intake
 from landfall.jobs.recovery import set_watermark
 from landfall.jobs.slices import load_in_slices
 from landfall.storage.table import BAD_RECORDS, QUARANTINE
@@ -49,6 +50,20 @@ def test_a_loaded_file_is_not_opened_again_unless_it_is_overwritten(lake):
     assert lake.ids("e") == [1, 2, 3, 4]
 
 
+def test_a_flood_of_tiny_files_becomes_few_files(lake, monkeypatch):
+    monkeypatch.setattr(intake, "_MAX_LIST_PARTS", 1)
+    for numbers in (range(400), range(400, 440)):
+        for number in numbers:
+            lake.land("e/day=1", [(number, day(number + 1))])
+        lake.batch()
+
+    table = lake.zone.table("e")
+    assert lake.ids("e") == list(range(440))
+    assert len(table.read(as_of=1).inputFiles()) <= lake.spark.sparkContext.defaultParallelism
+    assert table.read(intake.READ_FILES).count() == 440
+    assert len(table.head().paths[intake.READ_FILES]) == 1
+
+
 def test_no_entity_stops_another(lake):
     odd_name = "o'quell [50%] maß"
     lake.land(odd_name, [(1, day(1))])

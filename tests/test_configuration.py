@@ -9,14 +9,9 @@ from landfall import EntitySpec, Lookback, Target, run_configured_batch, run_con
 from landfall.cli import main
 from landfall.plans.config import due
 from landfall.plans.settings_file import parse_settings
+from tests.odd_export import CONFIG
 from tests.support import MICROSECOND, assert_rows, by_entity, column, day, frame, land_text
 
-CONFIG = """
-    entity_name string, target_schema string, target_table string, refresh_frequency string,
-    last_processed_timestamp timestamp_ntz, is_active boolean, incremental_load boolean,
-    incremental_field string
-"""
-
 
 def row(name, frequency="daily", last_run=None, active=True, incremental=True, table=None):
     return name, "books", table or name, frequency, last_run, active, incremental, None

@@ -24,9 +24,10 @@ FEEDS = """(
 )"""
 
 
-@pytest.fixture
-def data_dir():
-    return export_dir("sf0.1")
+@pytest.fixture(params=["large", "odd"])
+def data_dir(request, odd_export):
+    """Sketches are exact on few rows, so they are also tried on the largest export."""
+    return odd_export if request.param == "odd" else export_dir("sf0.1")
 
 
 def exact(sql, data_dir):
@@ -106,7 +107,8 @@ def area_under_curve(scores, labels):
     return (scores.rank()[labels].sum() - n_late * (n_late + 1) / 2) / (n_late * (~labels).sum())
 
 
-def test_the_lateness_model_beats_the_posting_type_alone(spark, data_dir):
+def test_the_lateness_model_beats_the_posting_type_alone(spark):
+    data_dir = export_dir("sf0.1")
     truth = exact(
         """SELECT rec_id, rec_version, is_late,
             avg(is_late::INT) FILTER (landed_at < '2024-03-01') OVER (PARTITION BY posting_type)
@@ -151,7 +153,8 @@ def test_broken_days_are_flagged_and_quiet_weekends_are_not(spark):
     )
 
 
-def test_the_february_outage_is_among_few_flagged_days(spark, data_dir):
+def test_the_february_outage_is_among_few_flagged_days(spark):
+    data_dir = export_dir("sf0.1")
     days = models.unusual_deliveries(spark, data_dir).toPandas()
     flagged = set(days[days.is_unusual & (days.day == date(2024, 2, 14))].entity)
     assert {"ledger_postings", "journal_lines", "stock_moves"} <= flagged
@@ -172,6 +175,13 @@ def test_renames_are_told_from_fields_that_merely_come_and_go(spark):
     )
 
 
-def test_the_rename_in_the_export_is_found(spark, data_dir):
+def test_the_rename_in_the_export_is_found(spark):
+    data_dir = export_dir("sf0.1")
     found = models.suggest_column_renames(spark, data_dir).select("entity", "old_field", "new_field")
     assert_rows(found, [("carrier's fees", "route", "route_code")])
+
+
+def test_the_models_give_finite_figures_for_an_odd_export(spark, odd_export):
+    assert models.volume_forecast(spark, odd_export).toPandas().predicted_rows.between(0, 400).all()
+    assert models.late_row_model(spark, odd_export).toPandas().score.between(0, 1).all()
+    assert models.unusual_deliveries(spark, odd_export).toPandas().score.dropna().between(0, 99).all()

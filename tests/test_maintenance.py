@@ -4,13 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from landfall import EntitySpec
 from landfall.jobs.maintenance import (
     backfill,
     compact,
     purge_superseded,
+    release_quarantine,
     reload_period,
     remove_copies,
 )
+from landfall.storage.table import QUARANTINE
 from tests.support import MICROSECOND, assert_rows, column, day, frame
 
 VERSION = "rec_id bigint, rec_version bigint, modified_at timestamp_ntz"
@@ -40,6 +43,16 @@ def test_reloading_a_period_twice_gives_the_same_table(spark, table):
         assert_rows(table.read(), kept + [(5, 1, day(5), day(9))] * 2)
 
 
+def test_quarantined_rows_are_released_once_they_pass(lake, table):
+    lake.land("e", [(1, day(1)), (2, day(2)), (3, day(3))])
+    lake.batch(EntitySpec("e", rules={"low": "id < 3"}))
+    corrected = EntitySpec("e", rules={"very_low": "id < 2"})
+
+    assert [release_quarantine(table, corrected) for _ in range(2)] == [1, 0]
+    assert (lake.ids("e"), lake.watermarks()) == ([2, 3], {"e": day(3)})
+    assert_rows(table.read(QUARANTINE), [(1, day(1), "very_low")])
+
+
 def test_copies_are_removed_but_differing_rows_stay(spark, table):
     schema = "id int, place struct<site: string>, processing_time timestamp_ntz"
     hollow = {"site": None}
@@ -64,7 +77,7 @@ def test_compaction_merges_small_folders_and_splits_a_folder_of_identical_rows(l
     assert_rows(table.read(), rows)
     (folder,) = (lake.curated_path / "e" / "rows").glob("load-2-*")
     sizes = [pq.read_metadata(file).num_rows for file in folder.glob("part=7/*.parquet")]
-    assert 1 < len(sizes) <= 7 and max(sizes) < 2000
+    assert len(sizes) == 7 and max(sizes) < 700
     assert len(table.read().inputFiles()) == len(sizes) + 1
 
 

@@ -12,7 +12,7 @@ from landfall.operators.links import roll_up, trace_to_origin
 from landfall.operators.ordered import look_along, max_before, next_row, previous_row, sum_before
 from landfall.operators.proximity import count_nearby
 from landfall.operators.snapshots import changes_between_exports, join_export_in_force
-from landfall.operators.validation import absent_from, split_by_rules
+from landfall.operators.validation import AbsentFrom, split_by_rules
 from tests.support import MICROSECOND, assert_rows, day, frame
 
 FEED = """
@@ -193,6 +193,6 @@ def test_sharing_keys_matches_nulls_and_times(spark, monkeypatch, limit):
 def test_a_rule_can_look_up_a_master_table_with_the_same_column_names(spark):
     master = frame(spark, "id int", [(1,), (None,)])
     rows = frame(spark, "id int", [(1,), (2,), (None,)])
-    sound, broken = split_by_rules(rows, {"unknown": absent_from("id", master, "id"), "big": "id > 1"})
+    sound, broken = split_by_rules(rows, {"unknown": AbsentFrom("id", master, "id"), "big": "id > 1"})
     assert_rows(sound, [(1,)])
     assert_rows(broken, [(2, "unknown,big"), (None, "unknown")])

@@ -6,14 +6,26 @@ from pathlib import Path
 import pytest
 
 import landfall
-from tests.support import assert_matches_sql, export_dir
+from landfall.jobs.queries import route_targets
+from tests.support import assert_matches_sql, assert_rows, run_sql
 
 STATEMENTS = sorted(Path(landfall.__file__).parent.glob("*/sql/*.sql"))
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_query_matches_its_sql(spark, statement):
+def test_query_matches_its_sql(spark, data_dir, statement):
     queries = import_module(f"landfall.{statement.parent.parent.name}.queries")
-    data_dir = export_dir("sf0.01")
     result = getattr(queries, statement.stem)(spark, data_dir)
     assert_matches_sql(result, statement.read_text("utf-8"), data_dir)
+
+
+def test_entities_that_share_a_target_are_read_as_one_table(spark, odd_export):
+    expected = """
+        SELECT 'books.shared', count(*), count(amount)
+        FROM (SELECT amount FROM ledger_postings WHERE modified_at > '2024-03-01'
+              UNION ALL SELECT NULL FROM journal_lines)
+        UNION ALL
+        SELECT '...a/b', count(*), count(place.bin) FROM stock_moves
+    """
+    columns = route_targets(spark, odd_export).where("column_name IN ('amount', 'place.bin')")
+    assert_rows(columns.drop("column_name"), run_sql(expected, odd_export))

@@ -95,6 +95,18 @@ def test_a_rewrite_touches_only_the_files_that_match(spark, table, tmp_path):
     assert sorted(legacy.iterdir()) == sorted(files)
 
 
+def test_obsolete_folders_are_listed_but_never_removed(spark, table):
+    table.append(ids(spark, 1))
+    table.replace(ids(spark, 2))
+    with table.begin() as running:
+        running.append(ids(spark, 3))
+        assert table.obsolete_folders(keep_loads=2) == []
+        (replaced,) = table.obsolete_folders(keep_loads=1)
+    assert "/rows/load-1-" in replaced
+    with pytest.raises(ValueError, match="not created by this run"):
+        CuratedTable(spark, table.location).fs.discard(replaced)
+
+
 def test_a_table_with_columns_in_folder_names_cannot_be_adopted(table, tmp_path):
     land(tmp_path / "legacy" / "year=2024", "id bigint", [(1,)])
     with pytest.raises(ValueError, match="folder names"):

@@ -158,8 +158,7 @@ def test_the_field_report_and_the_loader_agree_on_which_schema_files_count(spark
 @pytest.mark.parametrize(
     ("file_format", "scan"), [("json", queries.scan_json), ("csv", queries.scan_csv)]
 )
-def test_scans_agree_with_the_standard_library(spark, file_format, scan):
-    data_dir = export_dir("sf0.1")
+def test_scans_agree_with_the_standard_library(spark, data_dir, file_format, scan):
     records = [
         (file["entity"], file["file_id"], record)
         for file in plain.text_files(data_dir, file_format)
@@ -176,8 +175,8 @@ def export_objects(data_dir):
                 yield file, line_no, values
 
 
-def test_json_inference_agrees_with_the_standard_library(spark):
-    data_dir, seen = export_dir("sf0.1"), defaultdict(list)
+def test_json_inference_agrees_with_the_standard_library(spark, data_dir):
+    seen = defaultdict(list)
     for file, _, values in export_objects(data_dir):
         for name, value in values.items():
             seen[file["entity"], name].append((file["landed_at"], value))
@@ -196,8 +195,8 @@ def test_json_inference_agrees_with_the_standard_library(spark):
     assert_rows(queries.infer_json_schema(spark, data_dir), expected)
 
 
-def test_csv_inference_agrees_with_the_standard_library(spark):
-    data_dir, seen = export_dir("sf0.1"), defaultdict(list)
+def test_csv_inference_agrees_with_the_standard_library(spark, data_dir):
+    seen = defaultdict(list)
     for file in plain.text_files(data_dir, "csv"):
         header, *records = plain.csv_records(file["content"]) or [[]]
         whole = [record for record in records if len(record) == len(header)]
@@ -218,11 +217,10 @@ def test_csv_inference_agrees_with_the_standard_library(spark):
     assert_rows(queries.infer_csv_schema(spark, data_dir), expected)
 
 
-def test_order_lines_agree_with_the_standard_library(spark):
+def test_order_lines_agree_with_the_standard_library(spark, data_dir):
     def member(value, name):
         return value.get(name) if isinstance(value, dict) else None
 
-    data_dir = export_dir("sf0.1")
     expected = [
         (
             *(file["file_id"], line_no, position),
@@ -238,8 +236,8 @@ def test_order_lines_agree_with_the_standard_library(spark):
     assert_rows(queries.split_json_child_rows(spark, data_dir), expected)
 
 
-def test_schema_drift_agrees_with_the_standard_library(spark):
-    data_dir, seen = export_dir("sf0.01"), defaultdict(lambda: defaultdict(list))
+def test_schema_drift_agrees_with_the_standard_library(spark, data_dir):
+    seen = defaultdict(lambda: defaultdict(list))
     for file, _, values in export_objects(data_dir):
         for name in {name.lower() for name in values}:
             seen[file["entity"]][name].append(file["landed_at"])
@@ -264,3 +262,12 @@ def test_the_declared_scan_drops_and_adds_columns(spark):
         FROM journal_lines
     """
     assert_rows(queries.scan_declared(spark, data_dir), run_sql(expected, data_dir))
+
+
+def test_without_a_schema_file_the_scan_takes_the_stored_columns(spark, odd_export):
+    expected = """
+        SELECT rec_id, rec_version, voucher, debit, credit, status, NULL AS never_delivered,
+            description, modifieddatetime
+        FROM journal_lines
+    """
+    assert_rows(queries.scan_declared(spark, odd_export), run_sql(expected, odd_export))
