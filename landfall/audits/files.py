@@ -67,7 +67,7 @@ def redeliveries(log: DataFrame) -> DataFrame:
 
 
 def freshness(log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AFTER) -> DataFrame:
-    """When each entity last delivered data, how long it has ever been silent, and if it is stale."""
+    """When each entity last delivered data, its longest silence, and whether it is stale."""
     landed_at, previous = F.col("landed_at"), F.col("previous")
     # A write that is not data leaves a null time, which keeps its entity in the report.
     deliveries = (

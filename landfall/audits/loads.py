@@ -18,7 +18,7 @@ from landfall.storage.scratch import materialize
 
 
 def nightly_loads(rows: DataFrame) -> DataFrame:
-    """Per ``entity`` and day of landing: how far a nightly batch run gets and what it passes over."""
+    """Per ``entity`` and day of landing: how far a nightly batch run gets and what it misses."""
     return (
         _with_nightly_watermarks(rows, ["entity"])
         .groupBy("entity", "day", "previous_watermark", "last_watermark")

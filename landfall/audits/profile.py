@@ -55,7 +55,7 @@ def profile_columns(rows: DataFrame, period: Column) -> DataFrame:
 
 
 def filled_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, nested fields counted singly: ``n_rows`` and how many are ``n_filled``."""
+    """One row per column, nested fields counted singly: ``n_rows`` and ``n_filled``."""
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),

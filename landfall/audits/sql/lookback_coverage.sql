@@ -6,11 +6,18 @@ WITH feeds AS (
     UNION ALL
     SELECT 'stock_moves' AS entity, modified_at AS time, rec_id, rec_version, landed_at FROM stock_moves
 ),
+dated AS (
+    SELECT *, landed_at::DATE AS night FROM feeds
+),
+marks AS (
+    SELECT entity, night, greatest(TIMESTAMP '1970-01-01', max(max(time)) OVER (
+        PARTITION BY entity ORDER BY night
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS watermark
+    FROM dated
+    GROUP BY entity, night
+),
 met AS (
-    SELECT *, greatest(TIMESTAMP '1970-01-01', max(time) OVER (
-        PARTITION BY entity ORDER BY landed_at::DATE
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS watermark
-    FROM feeds
+    SELECT * FROM dated JOIN marks USING (entity, night)
 )
 SELECT entity, lookback_days,
     count(DISTINCT (rec_id, rec_version)) AS n_versions,

@@ -1,9 +1,16 @@
 -- The versions of postings none of whose rows a nightly batch run loads.
-WITH met AS (
-    SELECT *, greatest(TIMESTAMP '1970-01-01', max(modified_at) OVER (
-        ORDER BY landed_at::DATE
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS watermark
-    FROM ledger_postings
+WITH dated AS (
+    SELECT *, landed_at::DATE AS night FROM ledger_postings
+),
+marks AS (
+    SELECT night, greatest(TIMESTAMP '1970-01-01', max(max(modified_at)) OVER (
+        ORDER BY night
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS watermark
+    FROM dated
+    GROUP BY night
+),
+met AS (
+    SELECT * FROM dated JOIN marks USING (night)
 )
 SELECT rec_id, rec_version, modified_at, landed_at, watermark,
     CASE

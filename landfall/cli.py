@@ -50,11 +50,11 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Append the files that each entity's checkpoint has not seen."""
-        options = {"clock": self.args.clock, "settings": self.settings, "workers": self.args.workers}
+        options = {"settings": self.settings, "workers": self.args.workers}
         if self.args.config:
             config = self.spark.read.parquet(self.args.config)
-            return run_configured_stream(self.raw, self.zone, config, **options)
-        return run_stream(self.spark, self.raw.root, self.zone.root, **options)
+            return run_configured_stream(self.raw, self.zone, config, self.args.clock, **options)
+        return run_stream(self.spark, self.raw.root, self.zone.root, self.args.clock, **options)
 
     def slices(self) -> DataFrame:
         """Load one entity's long history month by month."""

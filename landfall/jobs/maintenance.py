@@ -19,7 +19,12 @@ from landfall.operators.increments import in_period
 from landfall.operators.keyed import collapse_copies, lookup, unseen
 from landfall.operators.mapping import PROCESSING_TIME, map_columns, stamp
 from landfall.operators.validation import split_by_rules
-from landfall.operators.versions import LANDED_AT, VERSION_KEY, without_superseded
+from landfall.operators.versions import (
+    LANDED_AT,
+    VERSION_KEY,
+    oldest_versions_to_keep,
+    split_superseded,
+)
 from landfall.plans.spec import DEFAULT_TIME_FIELD, EntitySpec
 from landfall.storage.scratch import materialize, materialize_measured
 from landfall.storage.table import QUARANTINE, Commit, CuratedTable, Load
@@ -92,7 +97,7 @@ def remove_copies(table: CuratedTable) -> DataFrame:
     """Drop the rows that were loaded more than once; returns the kept rows with ``n_removed``."""
 
     def work(load: Load) -> DataFrame:
-        kept = materialize(collapse_copies(load.read(), PROCESSING_TIME), "repair")
+        kept = collapse_copies(load.read(), PROCESSING_TIME)
         load.replace(kept.drop("n_removed"))
         load.publish("repair")
         return kept
@@ -101,8 +106,18 @@ def remove_copies(table: CuratedTable) -> DataFrame:
 
 
 def purge_superseded(table: CuratedTable, cutoff: datetime) -> Commit:
-    """Drop the versions that had been replaced before the cut-off. Every record keeps its latest."""
-    return table.update("purge", lambda load: load.replace(without_superseded(load.read(), cutoff)))
+    """Drop the versions that had been replaced before the cut-off. Each record keeps its latest.
+
+    Only the files that hold such versions are rewritten.
+    """
+
+    def change(load: Load) -> None:
+        oldest_kept = materialize(oldest_versions_to_keep(load.read(), cutoff), "purge")
+        files = load.files_with(lambda rows: split_superseded(rows, oldest_kept)[1])
+        kept, _ = split_superseded(load.read(paths=files), oldest_kept)
+        load.rewrite(files, kept)
+
+    return table.update("purge", change)
 
 
 def compact(

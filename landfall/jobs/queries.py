@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.audits.profile import filled_columns
@@ -27,7 +27,6 @@ from landfall.jobs.maintenance import (
 from landfall.jobs.report import LOADED, NO_NEW_DATA, raise_on_failure
 from landfall.jobs.slices import load_in_slices
 from landfall.ledger.postings import POSTING_MAPPING, posting_rules
-from landfall.operators.ordered import look_along, sum_before
 from landfall.operators.validation import AbsentFrom
 from landfall.operators.versions import VERSION_KEY
 from landfall.plans.queries import working_zone
@@ -94,11 +93,13 @@ def sliced_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = EntitySpec("ledger_postings")
     first = load_in_slices(raw, CuratedZone(spark, curated), spec, max_slices=1)
     rest = load_in_slices(raw, CuratedZone(spark, curated), spec)
-    slices = look_along(first.union(rest), ["entity"], "load_id", None, before=sum_before("n_rows"))
+    table = CuratedZone(spark, curated).table(spec.name)
+    stored = table.read(like="rec_id bigint", with_origin=True).groupBy(LOAD_ID).count()
+    slices = first.union(rest).join(stored, F.col("load_id") == F.col(LOAD_ID))
     return slices.select(
         month_of("last_watermark").alias("month"),
         "n_rows",
-        (F.coalesce("before", F.lit(0)) + F.col("n_rows")).alias("total_rows"),
+        F.sum("count").over(Window.partitionBy("entity").orderBy("load_id")).alias("total_rows"),
         "last_watermark",
     )
 

@@ -16,7 +16,7 @@ _GROUP = ["month", "account_id"]
 
 
 def update_balances(load: Load, postings: DataFrame) -> None:
-    """Apply newly landed postings to a table of ``n_records`` and ``balance`` per account and month.
+    """Apply new postings to a table of ``n_records`` and ``balance`` per account and month.
 
     To take back an amount that is revised, moved or deleted, the table also keeps what each record
     contributes now. The change in a balance is what the rewritten records add up to afterwards less

@@ -6,6 +6,7 @@ for a share, the ``n`` rows that it was taken over.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,10 +62,12 @@ def flag_unusual_days(metrics: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
 
     A metric is compared with the median and quartiles of the four weeks before, so a past outage
     does not blur the baseline and a lasting change soon becomes normal. Counts are compared among
-    working days or among weekend days. ``reasons`` lists all metrics beyond the threshold.
+    working days or among weekend days, and may be high on the last day of a month. ``reasons``
+    lists all metrics beyond the threshold.
     """
     is_count = F.col("n").isNull()
-    # On these scales chance alone gives a known spread, which is the least that a baseline can have.
+    has_delivered = is_count & (F.col("value") > 0)
+    # On these scales chance alone gives a known spread, the least that a baseline can have.
     level = F.when(is_count, F.sqrt("value")).otherwise(F.asin(F.sqrt("value")))
     chance = 0.5 / F.sqrt(F.coalesce("n", F.lit(1)))
     recent = (
@@ -72,16 +75,24 @@ def flag_unusual_days(metrics: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
         .orderBy(F.unix_date("day"))
         .rangeBetween(-BASELINE_DAYS, -1)
     )
+
+    def usual(value: Column, statistic: Callable[[Column], Column]) -> Column:
+        # Silence is judged against all days, but a delivery only against other deliveries.
+        when_delivering = statistic(F.when(has_delivered, value)).over(recent)
+        return F.when(has_delivered, when_delivering).otherwise(statistic(value).over(recent))
+
     baseline = _with_silent_days(metrics).withColumns(
         {
-            "quartiles": F.percentile(level, [0.25, 0.5, 0.75]).over(recent),
-            "expected": F.percentile("value", 0.5).over(recent),
-            "n_days": F.count("*").over(recent),
+            "quartiles": usual(level, lambda values: F.percentile(values, [0.25, 0.5, 0.75])),
+            "expected": usual(F.col("value"), lambda values: F.percentile(values, 0.5)),
+            "n_days": usual(F.col("value"), F.count),
         }
     )
     low, middle, high = (F.col("quartiles")[index] for index in range(3))
     score = F.abs(level - middle) / F.greatest((high - low) / _NORMAL_IQR, chance)
-    scored = baseline.withColumn("score", F.when(F.col("n_days") >= MIN_BASELINE, score))
+    is_closing_rush = is_count & (level > middle) & (F.col("day") == F.last_day("day"))
+    is_judged = (F.col("n_days") >= MIN_BASELINE) & ~is_closing_rush
+    scored = baseline.withColumn("score", F.when(is_judged, score))
 
     finding = F.struct("score", "metric", F.col("value").alias("observed"), "expected")
     reasons = F.array_sort(F.collect_list(F.when(F.col("score") >= threshold, F.col("metric"))))

@@ -30,7 +30,7 @@ def volume_forecast(
     first_day: date = date(2024, 3, 18),
     n_days: int = 14,
 ) -> DataFrame:
-    """Each change feed's predicted rows per day, beside the actual ones, to size the nightly run."""
+    """Each change feed's predicted and actual rows per day, to size the nightly run."""
     entities = local_frame(spark, [(name,) for name in CHANGE_FEEDS], "entity string")
     rows = read_change_feeds(spark, sf_dir, "landed_at")
     last_day = first_day + timedelta(days=n_days - 1)

@@ -14,8 +14,8 @@ OVERLAP_DAYS = 7
 PAUSE_DAYS = 31
 MIN_SCORE = 0.4
 
-# What each kind of evidence counts for. None is enough by itself to reach ``MIN_SCORE`` with room
-# to spare: unrelated fields often share a shape, and related ones may share no value.
+# What each kind of evidence counts for. Any two can reach ``MIN_SCORE``, but none alone:
+# unrelated fields often share a shape, and related ones may share no value.
 _WEIGHTS = {"name_similarity": 0.35, "shape_similarity": 0.3, "value_similarity": 0.35}
 _FIELD = ["entity", "field_name"]
 
@@ -48,6 +48,9 @@ def suggest_renames(cells: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     )
 
     overlap = F.least("old.share", "new.share")
+    similarities = {
+        name: F.sum(F.when(F.col("evidence") == name, overlap).otherwise(0)) for name in _WEIGHTS
+    }
     candidates = (
         old.join(new, ["entity", "evidence", "feature", "day"])
         .where("old.first_seen_at < new.first_seen_at AND old.last_seen_at < new.last_seen_at")
@@ -58,12 +61,7 @@ def suggest_renames(cells: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
             F.col("old.last_seen_at").alias("old_last_seen_at"),
             F.col("new.first_seen_at").alias("new_first_seen_at"),
         )
-        .agg(
-            *(
-                F.round(F.sum(F.when(F.col("evidence") == name, overlap).otherwise(0)), 4).alias(name)
-                for name in _WEIGHTS
-            )
-        )
+        .agg(*(F.round(similarity, 4).alias(name) for name, similarity in similarities.items()))
         .withColumn("score", F.round(sum(F.col(name) * w for name, w in _WEIGHTS.items()), 4))
         .where(F.col("score") >= min_score)
     )

@@ -11,6 +11,8 @@ from landfall.functions.times import day_of
 
 # A day with less than this part of its weekday's median is an outage, not a pattern to learn.
 _OUTAGE_SHARE = 0.2
+# An effect within this many standard errors of none is taken for noise.
+_MIN_STANDARD_ERRORS = 2
 
 
 def daily_volumes(rows: DataFrame, entities: DataFrame, first: date, last: date) -> DataFrame:
@@ -26,7 +28,7 @@ def forecast(volumes: DataFrame, first_day: date) -> DataFrame:
     """Add ``predicted_rows`` to the days from ``first_day`` on, learning only from earlier days.
 
     The prediction is a weekday's usual volume, times a linear trend, times an uplift on the last
-    day of a month. Trend and uplift are shrunk towards none as far as the evidence for them is weak.
+    day of a month. Trend and uplift are shrunk towards none where the evidence is weak.
     """
     entity = Window.partitionBy("entity")
     weekday = Window.partitionBy("entity", F.dayofweek("day"))
@@ -40,19 +42,23 @@ def forecast(volumes: DataFrame, first_day: date) -> DataFrame:
         .withColumn("usual", F.avg("ordinary").over(weekday))
         .withColumn("relative", F.try_divide("ordinary", "usual"))
     )
-    slope = F.regr_slope("relative", days_ahead).over(entity) * _credibility(
-        F.regr_r2("relative", days_ahead).over(entity), F.count("relative").over(entity)
-    )
+    fit = F.regr_r2("relative", days_ahead).over(entity)
+    freedom = F.greatest(F.count("relative").over(entity) - 2, F.lit(0))
+    slope = _shrunk(F.regr_slope("relative", days_ahead).over(entity), 1 - fit, fit * freedom)
     trend = 1 + slope * (days_ahead - F.regr_avgx("relative", days_ahead).over(entity))
     expected = levels.withColumn("expected", F.col("usual") * F.coalesce(trend, F.lit(1)))
 
     excess = F.when(is_month_end, F.try_divide(known, "expected") - 1)
-    uplift = F.when(is_month_end, F.sum(excess).over(entity) / (F.count(excess).over(entity) + 1))
+    mean_excess = F.avg(excess).over(entity)
+    evidence = mean_excess * mean_excess * F.count(excess).over(entity)
+    daily_noise = F.variance("relative").over(entity)
+    uplift = F.when(is_month_end, _shrunk(mean_excess, daily_noise, evidence))
     predicted = F.greatest(F.col("expected") * (1 + F.coalesce(uplift, F.lit(0))), F.lit(0.0))
-    return expected.select(*volumes.columns, predicted.alias("predicted_rows")).where(days_ahead >= 0)
+    predictions = expected.select(*volumes.columns, predicted.alias("predicted_rows"))
+    return predictions.where(days_ahead >= 0)
 
 
-def _credibility(r_squared: Column, n: Column) -> Column:
-    """The part of a fitted slope that is not explained by noise: 1 - 1/t², and never below 0."""
-    noise = F.try_divide(1 - r_squared, r_squared * F.greatest(n - 2, F.lit(0)))
-    return F.greatest(1 - noise, F.lit(0.0))
+def _shrunk(effect: Column, noise: Column, signal: Column) -> Column:
+    """An effect less what chance could explain; ``signal / noise`` is its squared t statistic."""
+    credibility = 1 - _MIN_STANDARD_ERRORS**2 * F.try_divide(noise, signal)
+    return effect * F.greatest(credibility, F.lit(0.0))

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DatetimeType, NumericType, TimestampNTZType
 
 from landfall.functions.frames import quoted
 from landfall.functions.times import at
 
-# The most keys that are sent to every executor; beyond that both sides are shuffled.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most that keys sent to every executor may weigh; beyond that both sides are shuffled.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a key of numbers and times takes up in a hash table. Other values add their own length.
+_BYTES_PER_KEY = 64
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -43,11 +45,17 @@ def sharing_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     and if it is small its keys are broadcast, so that the table is not shuffled at all.
     """
     leading = F.col(keys[0])
-    n_rows, *bounds = changes.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    lengths = (
+        F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0))
+        for key in keys
+        if not isinstance(changes.schema[key].dataType, (NumericType, DatetimeType))
+    )
+    weight = F.sum(sum(lengths, F.lit(_BYTES_PER_KEY)))
+    n_bytes, *bounds = changes.agg(weight, F.min(leading), F.max(leading)).first()
     is_time = isinstance(changes.schema[keys[0]].dataType, TimestampNTZType)
     low, high = (at(bound) if is_time and bound else F.lit(bound) for bound in bounds)
     wanted = changes.select([F.col(key).alias(f"_{key}") for key in keys])
-    wanted = F.broadcast(wanted) if n_rows <= MAX_BROADCAST_KEYS else wanted.distinct()
+    wanted = F.broadcast(wanted) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else wanted.distinct()
     return stored.where(leading.between(low, high) | leading.isNull()).join(
         wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_semi"
     )

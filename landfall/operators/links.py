@@ -40,6 +40,7 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
     )
 
     is_open = F.col("status").isNull()
+    links_jumped = F.when(is_open, F.col("ahead.depth")).otherwise(0)
     ended = []
     while True:
         paths, counts = materialize_measured(paths, "paths", n_open=F.count_if(is_open))
@@ -57,7 +58,7 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
                 "node",
                 F.coalesce("status", "ahead.status").alias("status"),
                 F.when(is_open, F.col("ahead.origin")).otherwise(F.col("origin")).alias("origin"),
-                (F.col("depth") + F.when(is_open, F.col("ahead.depth")).otherwise(0)).alias("depth"),
+                (F.col("depth") + links_jumped).alias("depth"),
             )
 
 

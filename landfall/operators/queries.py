@@ -14,7 +14,12 @@ from landfall.operators.snapshots import (
     newest_export,
     without_repeats,
 )
-from landfall.operators.versions import VERSION_KEY, column_changes, live_records, validity_intervals
+from landfall.operators.versions import (
+    VERSION_KEY,
+    column_changes,
+    live_records,
+    validity_intervals,
+)
 from landfall.plans.watermarks import watermark_of
 from landfall.sources.tables import read_table
 from landfall.storage.table import stored_copy
@@ -44,7 +49,7 @@ def current_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stored table of when each version of a posting was valid, to read the ledger as of a time."""
+    """A stored table of when each version was valid, to read the ledger as of any time."""
     intervals = validity_intervals(read_table(spark, sf_dir, "ledger_postings")).select(
         *VERSION_KEY, "account_id", "amount", "valid_from", "valid_to", "is_current"
     )

@@ -137,15 +137,25 @@ def missing_versions(history: DataFrame) -> DataFrame:
     ).where(F.col("first_missing") <= F.col("last_missing"))
 
 
-def without_superseded(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """The history less the rows that a higher version had replaced before the cut-off."""
-    oldest_kept = (
-        history.where(F.col(LANDED_AT) < at(cutoff))
-        .groupBy(RECORD)
-        .agg(F.max(VERSION).alias("_oldest_kept"))
+def oldest_versions_to_keep(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per record with anything to purge, its highest version at the cut-off: ``oldest_kept``."""
+    had_landed = F.col(LANDED_AT) < at(cutoff)
+    return (
+        history.groupBy(RECORD)
+        .agg(
+            F.max(F.when(had_landed, F.col(VERSION))).alias("oldest_kept"),
+            F.min(VERSION).alias("oldest"),
+        )
+        .where(F.col("oldest") < F.col("oldest_kept"))
+        .drop("oldest")
     )
+
+
+def split_superseded(history: DataFrame, oldest_kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep and the rows to purge, given ``oldest_versions_to_keep``."""
+    judged = lookup(history, oldest_kept.toDF(RECORD, "_oldest_kept"), [RECORD])
     is_kept = F.col("_oldest_kept").isNull() | (F.col(VERSION) >= F.col("_oldest_kept"))
-    return lookup(history, oldest_kept, [RECORD]).where(is_kept).drop("_oldest_kept")
+    return judged.where(is_kept).drop("_oldest_kept"), judged.where(~is_kept).drop("_oldest_kept")
 
 
 def _version_block(history: DataFrame) -> Column | None:

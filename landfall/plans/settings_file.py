@@ -27,7 +27,7 @@ from landfall.storage.zone import Target
 
 
 def parse_settings(text: str) -> list[EntitySpec]:
-    """The specs in a settings file. Keys are those of ``EntitySpec``; an unknown one is an error."""
+    """The specs in a settings file. Keys are those of ``EntitySpec``; any other is an error."""
     specs = []
     for name, settings in json.loads(text).items():
         try:

@@ -15,7 +15,7 @@ from landfall.storage.scratch import materialize
 
 
 def with_watermarks(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """Add each ``entity``'s ``last_watermark``; on a ``first_run``, without one, it is the epoch."""
+    """Add each ``entity``'s ``last_watermark``: the epoch on a ``first_run``, without one."""
     stored = F.col("last_watermark")
     return rows.join(watermarks.select("entity", "last_watermark"), "entity", "left").withColumns(
         {"last_watermark": F.coalesce(stored, at(EPOCH)), "first_run": stored.isNull()}

@@ -90,21 +90,24 @@ def infer_csv_fields(files: DataFrame) -> DataFrame:
 def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``records`` and lower-cased ``header``, in which a repeated name is null."""
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
     first_record = _without_return(F.get("records", 0))
-    names = F.transform(_fields(first_record), lambda c: F.lower(F.coalesce(_unquoted(c), F.lit(""))))
+
+    def as_name(cell: Column) -> Column:
+        return F.lower(F.coalesce(_unquoted(cell), F.lit("")))
 
     def first_use(name: Column, index: Column) -> Column:
         return F.when(F.array_position("names", name) == index + 1, name)
 
     return (
-        files.withColumn("records", evaluated_once(F.regexp_extract_all(content, F.lit(_RECORD), 0)))
-        .withColumn("names", names)
+        files.withColumn("records", evaluated_once(records))
+        .withColumn("names", F.transform(_fields(first_record), as_name))
         .withColumn("header", F.transform("names", first_use))
     )
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0, with its ``text`` and still quoted ``fields``."""
+    """One row per record, the header being number 0: its ``text`` and still quoted ``fields``."""
     return (
         files.select("*", F.posexplode("records").alias("record_no", "line"))
         .withColumn("text", _without_return(F.col("line")))

@@ -26,7 +26,7 @@ def is_not_blank(text: str) -> Column:
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Split each file's ``content`` into ``line_no`` and ``text``; blank lines only take a number."""
+    """Split each file's ``content`` into ``line_no`` and ``text``, leaving out blank lines."""
     kept = [name for name in files.columns if name != "content"]
     lines = files.select(*kept, F.posexplode(F.split("content", "\n")).alias("line_no", "text"))
     return lines.where(is_not_blank("text")).withColumn("line_no", F.col("line_no") + 1)
@@ -42,11 +42,11 @@ def with_objects(lines: DataFrame, text: str = "text", as_type: str = "variant")
     # The parser stops after the first value and ignores the rest. Inside an array that ends in the
     # text's own hash, anything after the object breaks the parse or displaces the hash.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
     is_object = F.col(text).rlike(r"^\s*\{")
     return (
-        lines.withColumn("sealed", evaluated_once(F.when(is_object, sealed)))
+        lines.withColumn("sealed", evaluated_once(F.when(is_object, F.try_parse_json(sealed))))
         .withColumn("object", F.when(is_whole, F.variant_get("sealed", "$[0]", as_type)))
         .drop("sealed")
     )
@@ -60,7 +60,8 @@ def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     unfit = F.concat_ws(",", F.transform("unfit", lambda name: F.concat(F.lit("unfit_"), name)))
     reasons = F.when(F.col("members").isNull(), "not_an_object").otherwise(unfit)
-    return _declared_values(lines, schema).select(*lines.columns, "record", reasons.alias("reasons"))
+    records = _declared_values(lines, schema)
+    return records.select(*lines.columns, "record", reasons.alias("reasons"))
 
 
 def rescued_records(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -48,14 +48,14 @@ def scan_declared(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every JSON record under the common fields, with the ``reasons`` a load would refuse it for."""
+    """Every JSON record under the common fields, with any ``reasons`` to set it aside."""
     lines = json_lines.numbered_lines(read_text_files(spark, sf_dir, "json"))
     records = json_lines.typed_records(lines, StructType.fromDDL(TEXT_RECORD))
     return records.select("entity", "file_id", "record.*", "reasons")
 
 
 def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every CSV record under the common fields, with the ``reasons`` a load would refuse it for."""
+    """Every CSV record under the common fields, with any ``reasons`` to set it aside."""
     files = read_text_files(spark, sf_dir, "csv")
     records = csv_files.typed_records(files, StructType.fromDDL(TEXT_RECORD))
     return records.select("entity", "file_id", "record.*", "reasons")
@@ -73,7 +73,7 @@ def infer_csv_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_json_child_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lines of the purchase orders as a stored child table that traces back to file and line."""
+    """The purchase order lines as a stored child table that traces back to file and line."""
     orders = read_text_files(spark, sf_dir, "json").where(F.col("entity") == "purchase_orders")
     order_lines = json_lines.child_rows(
         json_lines.numbered_lines(orders.select("file_id", "content")),

@@ -50,8 +50,8 @@ class Delivery:
 
 
 def file_names(listing: DataFrame) -> list[RawFile]:
-    """Fetch a listing in order to plan a scan of it. Only names are fetched, never content."""
-    return sorted(RawFile(*row) for row in listing.select(*RawFile._fields).collect())
+    """Fetch a listing in order to scan it; Spark holds the same names to plan any scan."""
+    return sorted(RawFile(*row) for row in _in_one_wave(listing).collect())
 
 
 class RawZone:
@@ -64,7 +64,7 @@ class RawZone:
         self.suffix = suffix
 
     def entities(self) -> list[str]:
-        """The top-level folders other than the schemas folder. Raises if the zone is unreachable."""
+        """The top-level folders but that of the schemas. Raises if the zone is unreachable."""
         folders = (name for name in self.fs.folders(self.root) if name != SCHEMAS_FOLDER)
         return [name.removesuffix(self.suffix) for name in folders if name.endswith(self.suffix)]
 
@@ -145,7 +145,7 @@ class RawZone:
 
     def _list(self, folder: str) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _as_raw_files(reader.load(literal_path(folder)))
+        return _in_one_wave(_as_raw_files(reader.load(literal_path(folder))))
 
     def _read_parquet(
         self,
@@ -205,6 +205,11 @@ def _as_raw_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _in_one_wave(listing: DataFrame) -> DataFrame:
+    """Spark plans tasks by file size, and so would spend one on each large file's name."""
+    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
+
+
 def _format_of(paths: Sequence[str]) -> str:
     def by_suffix(path: str) -> str:
         if path.endswith(_COMPRESSION_SUFFIXES):

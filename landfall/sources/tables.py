@@ -23,7 +23,7 @@ CHANGE_FEEDS = {
 # All entities whose rows the export holds.
 ENTITY_TABLES = (*CHANGE_FEEDS, "debtor_snapshots", "ledger_accounts")
 
-# The default as-of time of the ready-made queries: the first nightly run after the exported quarter.
+# The default as-of time of the ready-made queries: the night after the exported quarter.
 QUARTER_CLOSE = datetime(2024, 4, 1)
 
 

@@ -93,10 +93,12 @@ class WatermarkTable(ControlTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Set watermarks unconditionally. An earlier time makes the next batch load replay."""
-        marks = conform(rows, StructType.fromDDL(self.schema))
-        self.table.update(
-            "upsert", lambda load: self._upsert(load, marks.withColumn("request", F.lit(load.attempt)))
-        )
+
+        def change(load: Load) -> None:
+            marks = conform(rows, StructType.fromDDL(self.schema))
+            self._upsert(load, marks.withColumn("request", F.lit(load.attempt)))
+
+        self.table.update("upsert", change)
 
     def set(self, watermarks: Mapping[str, datetime]) -> None:
         """Like ``upsert``, for times that the caller holds already."""

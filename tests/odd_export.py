@@ -19,7 +19,9 @@ from landfall.functions.times import EPOCH
 from tests.support import MICROSECOND, day, land
 
 _BOUNDARIES = [day(-3), day(32), day(46), day(61), datetime(2024, 3, 10, 2, 30), day(92), day(93)]
-_FEED = "rec_id bigint, rec_version bigint, {}, {} timestamp_ntz, landed_at timestamp_ntz, file_id bigint"
+_FEED = """
+    rec_id bigint, rec_version bigint, {}, {} timestamp_ntz, landed_at timestamp_ntz, file_id bigint
+"""
 _MOVE = "item_no string, quantity int, cost decimal(18,2), place struct<{}>, lot_no string"
 _PLACE = "site: string, warehouse: string"
 CONFIG = """
@@ -36,7 +38,10 @@ _JSON_LINES = [
     '{"lines": [null, 1, {"qty": "1", "item_no": "a"}], "supplier": []}',
     '{"id": 3, "lines": [{"qty": 2}], "supplier": {"code": "007"}}\r',
 ]
-_CSV_RECORDS = ["", "1", "x,1,,", '"2",1e1,,"a,""b""\nc"', " 3,,,", "4,1,2024-13-01 00:00:00,", ",,,,"]
+_CSV_RECORDS = [
+    *("", "1", "x,1,,", " 3,,,", "4,1,2024-13-01 00:00:00,", ",,,,"),
+    '"2",1e1,,"a,""b""\nc"',
+]
 _PATHS = ["loose", "/x", "empty/", "schemas/x", "Schemas/x", "a/_b/c", "a/.tmp", "A/x", "o'x/1"]
 _WATERMARK_TEXTS = [
     *(None, "", "soon", "2024-02-30", "2024-03-10T24:00:00", "2024-01-01T00:00:00.1234567"),
@@ -97,7 +102,8 @@ class OddExport:
                 *(self._text(), voucher(), self._any(*range(14))),
                 self._any(date(1900, 1, 1), date(2024, 1, 31), date(2024, 2, 1)),
                 *(self._text(), self._money(), self._any("", "-", "a--b-c", " -x")),
-                *(self._any(self.chance.randrange(130)), self._text(), self._any(False, False, True)),
+                self._any(self.chance.randrange(130)),
+                *(self._text(), self._any(False, False, True)),
             )
 
         def line() -> tuple:
@@ -109,8 +115,8 @@ class OddExport:
 
         def move() -> tuple:
             place = {"site": self._text(), "warehouse": None, "bin": self._text()}
-            serials = self._any([], ["s", None])
-            return self._text(), self._any(-1, 2**31 - 1), self._money(), self._any(place), "l", serials
+            quantity, serials = self._any(-1, 2**31 - 1), self._any([], ["s", None])
+            return self._text(), quantity, self._money(), self._any(place), "l", serials
 
         postings = """company string, voucher string, account_id bigint, accounting_date date,
             posting_type string, amount decimal(18,2), dimensions string, corrects_id bigint,
@@ -118,13 +124,17 @@ class OddExport:
         lines = """voucher string, debtor_id bigint, account_id bigint, debit decimal(18,2),
             credit decimal(18,2), currency string, due_date date, status int, description string,
             is_deleted boolean"""
-        self._table("ledger_postings", _FEED.format(postings, "modified_at"), self._versions(posting))
+        self._table(
+            "ledger_postings", _FEED.format(postings, "modified_at"), self._versions(posting)
+        )
         self._table("journal_lines", _FEED.format(lines, "modifieddatetime"), self._versions(line))
 
         moves = self._versions(move)
         columns = _MOVE.format(f"{_PLACE}, bin: string") + ", serials array<string>"
         with_layouts = [(*row, 1 + (row[-2] > day(41)) + (row[-2] > day(72))) for row in moves]
-        self._table("stock_moves", _FEED.format(columns, "modified_at") + ", layout int", with_layouts)
+        self._table(
+            "stock_moves", _FEED.format(columns, "modified_at") + ", layout int", with_layouts
+        )
 
         copied = self.chance.choices(moves, k=350) + self._versions(move)[:40]
         self._table(
@@ -140,7 +150,7 @@ class OddExport:
             "ledger_accounts",
             "account_id bigint, parent_id bigint, account_type string,"
             " modified_at timestamp_ntz, landed_at timestamp_ntz",
-            [(n, parent, self._text(), self._any(day(2)), day(40)) for n, parent in enumerate(parents)],
+            [(*link, self._text(), self._any(day(2)), day(40)) for link in enumerate(parents)],
         )
         debtors = [
             (
@@ -166,7 +176,8 @@ class OddExport:
         paths = [*_PATHS, "stock_moves/1.parquet", "stock_moves/_2.parquet", "journal_lines/3.csv"]
         self._table(
             "landing_files",
-            "file_id bigint, path string, size_bytes bigint, checksum string, landed_at timestamp_ntz",
+            "file_id bigint, path string, size_bytes bigint, checksum string,"
+            " landed_at timestamp_ntz",
             [
                 (n, self.chance.choice(paths), n % 3 * 2**19, self._any("x", "X"), self._time())
                 for n in range(200)
@@ -178,17 +189,20 @@ class OddExport:
             landed = self._time()
             good = json.dumps({"id": number, "amount": 1.005, "modified_at": f"{landed}+01:00"})
             lines = "\n".join([*self.chance.sample(_JSON_LINES, 5), good])
-            files.append((number, self.chance.choice(["purchase_orders", "it's"]), "json", landed, lines))
+            entity = self.chance.choice(["purchase_orders", "it's"])
+            files.append((number, entity, "json", landed, lines))
             records = [*self.chance.sample(_CSV_RECORDS, 3), f'{number},.5,{landed},""']
             content = "\r\n".join(["\N{BYTE ORDER MARK}ID,amount,modified_at,note", *records])
             files.append((number + 1, "statements", "csv", landed, content))
         self._table(
             "text_files",
-            "file_id bigint, entity string, file_format string, landed_at timestamp_ntz, content string",
+            "file_id bigint, entity string, file_format string, landed_at timestamp_ntz,"
+            " content string",
             files,
         )
 
-        declared = StructType.fromDDL("Id bigint not null, note string, tags map<string, int>").json()
+        fields = "Id bigint not null, note string, tags map<string, int>"
+        declared = StructType.fromDDL(fields).json()
         contents = {"purchase_orders": declared, "statements": declared, "it's": declared[:-1]}
         self._table(
             "schema_files",
@@ -211,7 +225,7 @@ class OddExport:
         self._table(
             "entity_watermarks",
             "entity string, last_watermark timestamp_ntz",
-            [("ledger_postings", day(61)), ("stock_moves", None), ("A", EPOCH), ("retired", day(1))],
+            [("ledger_postings", day(61)), ("stock_moves", None), ("A", EPOCH), ("gone", day(1))],
         )
         self._table(
             "watermark_updates",

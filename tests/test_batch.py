@@ -225,7 +225,8 @@ def test_text_entities_load_without_any_settings(lake):
 
     for entity in ("j", "c"):
         assert_rows(lake.zone.table(entity).read(), [(1, day(1), None), (2, day(2), True)])
-    assert column(lake.zone.table("j").read(BAD_RECORDS), "reasons") == ["not_an_object", "unfit_id"]
+    bad_lines = lake.zone.table("j").read(BAD_RECORDS)
+    assert column(bad_lines, "reasons") == ["not_an_object", "unfit_id"]
     assert_rows(
         lake.zone.table("c").read(BAD_RECORDS).drop("path"),
         [("c", "9", "field_count"), ("c", "false,never,3", "unfit_modified_at")],

@@ -62,7 +62,8 @@ def test_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir):
 
 def test_every_hot_key_is_found_and_no_cold_one(spark, data_dir):
     truth = exact(
-        f"""SELECT entity, key AS key_value, count(*) / sum(count(*)) OVER (PARTITION BY entity) AS share
+        f"""SELECT entity, key AS key_value,
+            count(*) / sum(count(*)) OVER (PARTITION BY entity) AS share
         FROM {FEEDS} GROUP BY entity, key QUALIFY key IS NOT NULL""",
         data_dir,
     )
@@ -96,8 +97,8 @@ def test_the_forecast_follows_growth_and_ignores_outages_and_the_days_it_predict
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(84)]
     rows = [("e", d, 0 if n in (40, 41) or n >= 70 else volume(n)) for n, d in enumerate(days)]
     rows += [("silent", d, 0) for d in days]
-    predictions = forecast(frame(spark, "entity string, day date, actual_rows bigint", rows), days[70])
-    for row in predictions.collect():
+    volumes = frame(spark, "entity string, day date, actual_rows bigint", rows)
+    for row in forecast(volumes, days[70]).collect():
         truth = volume(days.index(row.day)) if row.entity == "e" else 0
         assert row.predicted_rows == pytest.approx(truth, rel=0.03)
 
@@ -126,7 +127,8 @@ def test_the_lateness_model_beats_the_posting_type_alone(spark):
 
 def test_null_and_unseen_values_get_scores(spark):
     schema = "kind string, is_late boolean"
-    model = LatenessModel.fit(frame(spark, schema, [(None, True), ("a", False)] * 50), {"k": "kind"})
+    labelled = frame(spark, schema, [(None, True), ("a", False)] * 50)
+    model = LatenessModel.fit(labelled, {"k": "kind"})
     unlabelled = frame(spark, "kind string", [(None,), ("a",), ("unseen",)])
     scores = dict(model.score(unlabelled).collect())
     assert scores["a"] < scores["unseen"] == 0.5 < scores[None]
@@ -171,17 +173,22 @@ def test_renames_are_told_from_fields_that_merely_come_and_go(spark):
     schema = "entity string, landed_at timestamp_ntz, field_name string, value string"
     assert_rows(
         suggest_renames(frame(spark, schema, cells)).select("old_field", "mapping"),
-        [("cust_no", "coalesce(`CustomerNo`, `cust_no`)"), ("colour", "coalesce(`tint`, `colour`)")],
+        [
+            ("cust_no", "coalesce(`CustomerNo`, `cust_no`)"),
+            ("colour", "coalesce(`tint`, `colour`)"),
+        ],
     )
 
 
 def test_the_rename_in_the_export_is_found(spark):
     data_dir = export_dir("sf0.1")
-    found = models.suggest_column_renames(spark, data_dir).select("entity", "old_field", "new_field")
-    assert_rows(found, [("carrier's fees", "route", "route_code")])
+    found = models.suggest_column_renames(spark, data_dir)
+    expected = [("carrier's fees", "route", "route_code")]
+    assert_rows(found.select("entity", "old_field", "new_field"), expected)
 
 
 def test_the_models_give_finite_figures_for_an_odd_export(spark, odd_export):
     assert models.volume_forecast(spark, odd_export).toPandas().predicted_rows.between(0, 400).all()
     assert models.late_row_model(spark, odd_export).toPandas().score.between(0, 1).all()
-    assert models.unusual_deliveries(spark, odd_export).toPandas().score.dropna().between(0, 99).all()
+    days = models.unusual_deliveries(spark, odd_export).toPandas()
+    assert days.score.dropna().between(0, 99).all()

@@ -55,10 +55,10 @@ def test_watermark_spellings(spark):
     )
 )
 def test_any_instant_survives_text_and_microseconds(spark, instants):
-    rows = [
-        (utc, utc.replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(minutes=m))).isoformat())
-        for utc, m in instants
-    ]
+    rows = []
+    for utc, minutes in instants:
+        offset = timedelta(minutes=minutes)
+        rows.append((utc, (utc + offset).replace(tzinfo=timezone(offset)).isoformat()))
     parsed = frame(spark, "utc timestamp_ntz, text string", rows).select(
         parse_watermark_text(F.col("text")).alias("from_text"),
         from_micros(to_micros(F.col("utc"))).alias("from_micros"),
@@ -76,9 +76,13 @@ def test_seconds_are_rounded_down_in_both_directions(spark):
     ("data_type", "fitting", "unfit"),
     [
         ("bigint", {"-7": -7, "007": 7}, [" 7", "7\n", "7.0", "1e3", "9223372036854775808"]),
-        ("decimal(5,2)", {"1.005": Decimal("1.01"), "-1e2": Decimal(-100)}, ["999.995", "NaN", "."]),
+        ("decimal(5,2)", {"1.005": Decimal("1.01"), "-1e2": -100}, ["999.995", "NaN", "."]),
         ("boolean", {"TRUE": True, "false": False}, ["yes", "1", "t"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-02", "2024-02-29 00:00:00"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-02", "2024-02-29 00:00:00"],
+        ),
         ("timestamp_ntz", {"2024-03-10 02:30:00.123456789": IN_CLOCK_CHANGE}, ["2024-03-10"]),
     ],
 )
@@ -92,7 +96,9 @@ def test_text_converts_strictly(spark, data_type, fitting, unfit):
 @pytest.mark.usefixtures("spark")
 def test_widening_adds_fields_and_keeps_the_stored_spelling():
     stored = StructType.fromDDL("Id int, n bigint, parts array<struct<a: smallint>>, gone date")
-    delivered = StructType.fromDDL("new binary, id bigint, n int, parts array<struct<b: date, A: int>>")
+    delivered = StructType.fromDDL(
+        "new binary, id bigint, n int, parts array<struct<b: date, A: int>>"
+    )
     expected = "Id bigint, n bigint, parts array<struct<a: int, b: date>>, gone date, new binary"
     assert widen(stored, delivered) == StructType.fromDDL(expected)
 

@@ -11,7 +11,12 @@ from landfall import EntitySpec
 from landfall.jobs.merge import apply_new_files, current_rows, merge_versions
 from landfall.ledger.balances import update_balances
 from landfall.storage import table as storage
-from landfall.streaming.monitors import file_register, track_bursts, track_files, track_hourly_volume
+from landfall.streaming.monitors import (
+    file_register,
+    track_bursts,
+    track_files,
+    track_hourly_volume,
+)
 from landfall.streaming.versions import append_distinct_versions, keep_current_records
 from landfall.streaming.vouchers import match_vouchers, voucher_matches
 from tests.support import MICROSECOND, assert_rows, day, frame
@@ -98,8 +103,8 @@ def test_a_merge_rewrites_only_the_files_of_its_keys_and_takes_new_columns(spark
     first = frame(spark, schema, [(number, 1, day(1)) for number in range(800)])
     table.update("merge", lambda load: merge_versions(load, first))
     files_before = set(table.read().inputFiles())
-    recent = [(number, 2, day(2), "new") for number in range(790, 810)]
-    table.update("merge", lambda load: merge_versions(load, frame(spark, f"{schema}, x string", recent)))
+    recent = frame(spark, f"{schema}, x string", [(n, 2, day(2), "new") for n in range(790, 810)])
+    table.update("merge", lambda load: merge_versions(load, recent))
 
     assert len(files_before) == 8
     assert len(files_before - set(table.read().inputFiles())) == 1
@@ -138,7 +143,8 @@ def test_a_late_write_joins_two_bursts_at_exactly_the_gap(feed, table):
     def writes(*times):
         return [(0, "e/f", 10, None, time) for time in times]
 
-    feed(track_bursts, WRITE, writes(start, start, start + HOUR, apart), [], writes(start + 30 * MINUTE))
+    on_time, late = writes(start, start, start + HOUR, apart), writes(start + 30 * MINUTE)
+    feed(track_bursts, WRITE, on_time, [], late)
     assert_rows(table.read(), [("e", start, start + HOUR, 4, 40), ("e", apart, apart, 1, 10)])
 
 

@@ -121,7 +121,7 @@ def test_the_export_in_force_is_found_to_the_microsecond(spark):
 
 
 def tangled_links():
-    """A long chain, a broken one, a self-link, a long loop with a long tail, and a random tangle."""
+    """A long chain, a broken one, a self-link, a long loop with a long tail, and a tangle."""
     chance = random.Random(3)
     links = {node: node - 1 for node in range(1, 70)} | {0: None, 100: 999, 101: 100, 110: 110}
     links |= {200 + n: 200 + (n + 1) % 19 for n in range(19)}
@@ -161,7 +161,9 @@ def test_rolling_up_counts_each_node_once(spark, links):
 
 def test_counting_nearby_events_equals_a_range_join(spark):
     chance = random.Random(4)
-    events = [(chance.choice("ab"), chance.randrange(-80, 80), chance.randrange(4)) for _ in range(60)]
+    events = [
+        (chance.choice("ab"), chance.randrange(-80, 80), chance.randrange(4)) for _ in range(60)
+    ]
     probes = [(key, time) for key in "abc" for time in range(-90, 90)] + [("a", 0)]
     expected = []
     for key, time in probes:
@@ -179,9 +181,9 @@ def test_counting_nearby_events_equals_a_range_join(spark):
     assert_rows(counted, expected)
 
 
-@pytest.mark.parametrize("limit", [0, keyed.MAX_BROADCAST_KEYS], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("limit", [0, keyed.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
 def test_sharing_keys_matches_nulls_and_times(spark, monkeypatch, limit):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
     schema = "hour timestamp_ntz, kind string"
     shared = [(None, "a"), (day(2), None), (day(3), "b")]
     stored = frame(spark, schema, [*shared, (day(1), "a"), (day(2), "a"), (None, None)])
@@ -193,6 +195,7 @@ def test_sharing_keys_matches_nulls_and_times(spark, monkeypatch, limit):
 def test_a_rule_can_look_up_a_master_table_with_the_same_column_names(spark):
     master = frame(spark, "id int", [(1,), (None,)])
     rows = frame(spark, "id int", [(1,), (2,), (None,)])
-    sound, broken = split_by_rules(rows, {"unknown": AbsentFrom("id", master, "id"), "big": "id > 1"})
+    rules = {"unknown": AbsentFrom("id", master, "id"), "big": "id > 1"}
+    sound, broken = split_by_rules(rows, rules)
     assert_rows(sound, [(1,)])
     assert_rows(broken, [(2, "unknown,big"), (None, "unknown")])

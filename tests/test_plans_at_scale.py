@@ -7,7 +7,7 @@ from landfall import EntitySpec
 from landfall.audits import queries as audits
 from landfall.ledger import queries as ledger
 from landfall.operators import queries as operators
-from landfall.operators.versions import without_superseded
+from landfall.operators.versions import oldest_versions_to_keep, split_superseded
 from landfall.storage.table import ROWS, Load
 from tests.support import day, executed_plan, export_dir
 
@@ -50,7 +50,8 @@ def test_a_hot_record_is_split_across_tasks_in_a_join_with_its_own_summary(spark
         F.col("id").alias("rec_version"),
         F.expr("TIMESTAMP_NTZ '2024-01-01'").alias("landed_at"),
     )
-    assert "skew=true" in executed_plan(without_superseded(history, day(2)))
+    kept, _ = split_superseded(history, oldest_versions_to_keep(history, day(2)))
+    assert "skew=true" in executed_plan(kept)
 
 
 @pytest.mark.parametrize(

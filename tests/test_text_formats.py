@@ -247,7 +247,8 @@ def test_schema_drift_agrees_with_the_standard_library(spark, data_dir):
     for entity, fields in seen.items():
         if schema := parse_schema_file(entity, contents.get(f"schemas/{entity}_schema.json", "")):
             declared = {name.lower() for name in schema.names}
-            expected += [(entity, name, "never_seen", 0, None, None) for name in declared - {*fields}]
+            for name in declared - fields.keys():
+                expected.append((entity, name, "never_seen", 0, None, None))
             for name, times in fields.items():
                 finding = "matched" if name in declared else "undeclared"
                 expected.append((entity, name, finding, len(times), min(times), max(times)))

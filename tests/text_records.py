@@ -75,7 +75,8 @@ def typed(values: dict | None) -> tuple | None:
     if values is None:
         return None
     raw = [values.get(name) for name in FIELDS]
-    record = tuple(read(value) for read, value in zip((as_long, as_amount, as_time, as_string), raw))
+    readers = (as_long, as_amount, as_time, as_string)
+    record = tuple(read(value) for read, value in zip(readers, raw))
     return record if raw.count(None) == record.count(None) else None
 
 
