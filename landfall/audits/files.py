@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import at, day_of, interval, seconds_between
+from landfall.functions.times import at, interval, seconds_between, slot_of
 from landfall.operators.keyed import lookup
 from landfall.operators.ordered import look_along, max_before
 from landfall.sources.storage_log import data_file_writes, entity_writes
@@ -76,7 +76,7 @@ def freshness(log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AF
         .distinct()
     )
     gaps = look_along(
-        deliveries, ["entity"], "landed_at", day_of("landed_at"), previous=max_before("landed_at")
+        deliveries, ["entity"], "landed_at", slot_of("landed_at"), previous=max_before("landed_at")
     )
     last = F.max(landed_at)
     return gaps.groupBy("entity").agg(

@@ -94,5 +94,5 @@ def orphans(records: DataFrame, known_ids: Mapping[str, DataFrame]) -> DataFrame
         pointers.where(F.col("missing_id").isNotNull())
         .groupBy("column_name", "missing_id")
         .agg(F.count("*").alias("n_records"), F.min(LANDED_AT).alias("first_landed_at"))
-        .join(known, ["column_name", "missing_id"], "left_anti")
+        .join(known.distinct(), ["column_name", "missing_id"], "left_anti")
     )

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, TimestampType
 # The watermark of an entity that has never been loaded.
 EPOCH = datetime(1970, 1, 1)
 
+HOUR = timedelta(hours=1)
 MICROS_PER_SECOND = 1_000_000
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -80,6 +81,11 @@ def from_micros(value: Column) -> Column:
     return at(EPOCH) + interval(timedelta(microseconds=1)) * value
 
 
+def slot_of(time: str, length: timedelta = HOUR) -> Column:
+    """The number of the hour, or other slot of time, in which a time column lies."""
+    return floor_div(to_micros(F.col(time)), micros(length))
+
+
 def day_of(time: str) -> Column:
     """The calendar day of a time column."""
     return F.col(time).cast("date")

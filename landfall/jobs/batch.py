@@ -82,7 +82,7 @@ def load_increment(
     if not raw.has_folder(spec.name):
         return
     lower_bound = max(EPOCH, mark.time - spec.lookback.window) if spec.lookback else mark.time
-    new_files, old_files = files_to_read(load, raw.listing(spec.name), lower_bound)
+    new_files, old_files = files_to_read(load, raw.listing(spec), lower_bound)
     if new_files or load.base.load_id:
         outcome.status = NO_NEW_DATA
     if not new_files and not old_files:
@@ -111,7 +111,7 @@ def load_in_full(
 
     An empty folder means that the export has not come, and leaves the table alone.
     """
-    files = file_names(raw.listing(spec.name)) if raw.has_folder(spec.name) else []
+    files = file_names(raw.listing(spec)) if raw.has_folder(spec.name) else []
     if not files:
         return
     for section in (ROWS, QUARANTINE, BAD_RECORDS, READ_FILES):

@@ -61,7 +61,7 @@ def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: Sequence[RawFile]
     """Read files and check their rows. The schema is kept with the load for the next run."""
     saved = load.state.get("source_schema")
     known = StructType.fromJson(saved) if saved else None
-    delivery = raw.read(spec, [file.path for file in files], known)
+    delivery = raw.read(spec, files, known)
     load.state["source_schema"] = delivery.rows.schema.jsonValue()
 
     # Each task writes a file, so a flood of tiny raw files must not get a flood of tasks.

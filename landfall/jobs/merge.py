@@ -30,7 +30,7 @@ def apply_new_files(
 
     def work(load: Load) -> Commit | None:
         require_mode(load.base, MERGE)
-        files = files_to_read(load, raw.listing(spec.name))[0] if raw.has_folder(spec.name) else []
+        files = files_to_read(load, raw.listing(spec))[0] if raw.has_folder(spec.name) else []
         if not files:
             return None
         load.state["mode"] = MERGE

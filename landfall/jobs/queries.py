@@ -184,7 +184,10 @@ def _raw(spark: SparkSession, data_dir: str) -> RawZone:
 def _run_configured(zone: CuratedZone, data_dir: str, clock: datetime) -> DataFrame:
     config = read_table(zone.spark, data_dir, "entity_config")
     held = config.where(F.col("entity_name").isin(*ENTITY_TABLES))
-    return run_configured_batch(_raw(zone.spark, data_dir), zone, held, clock)
+    report = run_configured_batch(_raw(zone.spark, data_dir), zone, held, clock)
+    for target in zone.targets():
+        zone.publish_view(target)
+    return report
 
 
 def _load(spark: SparkSession, data_dir: str, spec: EntitySpec) -> CuratedTable:

@@ -37,7 +37,7 @@ def load_in_slices(
     with table.begin() as planning:
         claim_for_batch(planning, spec)
         mark = mark_in_force(stored, planning.base)
-        new_files, old_files = files_to_read(planning, raw.listing(spec.name), mark.time)
+        new_files, old_files = files_to_read(planning, raw.listing(spec), mark.time)
         files_by_month = _files_by_month(planning, raw, spec, new_files + old_files, mark)
 
     months = sorted(files_by_month)

@@ -34,6 +34,7 @@ class EntitySpec:
         incremental: If false, every run replaces the table with all that is in the folder.
         time_field: The column that holds the modification time, in any case.
         file_format: ``parquet``, ``json`` or ``csv``; by default told from the file names.
+        file_pattern: Which file names are data, if the folder also holds manifests or the like.
         schema: The schema to read under; by default the schema file's, or else inferred.
         rules: Conditions that send a row to quarantine, by the name to report.
         mapping: Renames and transformations on the way to the table.
@@ -45,6 +46,7 @@ class EntitySpec:
     incremental: bool = True
     time_field: str = DEFAULT_TIME_FIELD
     file_format: str | None = None
+    file_pattern: str = "*"
     schema: StructType | None = None
     rules: Mapping[str, Rule] = field(default_factory=dict)
     mapping: ColumnMapping | None = None

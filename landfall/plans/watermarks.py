@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.frames import evaluated_once
-from landfall.functions.times import EPOCH, at, day_of, parse_watermark_text, seconds_between
+from landfall.functions.times import EPOCH, at, parse_watermark_text, seconds_between, slot_of
 from landfall.operators.ordered import look_along, previous_row
 from landfall.storage.control import WatermarkTable
 from landfall.storage.scratch import materialize
@@ -79,7 +79,7 @@ def rewinds(requests: DataFrame, watermarks: DataFrame) -> DataFrame:
         .withColumn("turn", F.struct("requested_at", "update_id")),
         ["entity"],
         "turn",
-        day_of("requested_at"),
+        slot_of("requested_at"),
         before=previous_row("watermark"),
     )
     previous = F.coalesce("before.watermark", "last_watermark")

@@ -52,13 +52,18 @@ def with_objects(lines: DataFrame, text: str = "text", as_type: str = "variant")
     )
 
 
-def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def typed_records(lines: DataFrame, schema: StructType, closed: bool = False) -> DataFrame:
     """Add ``record``, each line under the schema, and ``reasons``, empty unless the line is bad.
 
-    Keys match exactly. A line is bad if it is not a JSON object or a declared field holds a value
-    that does not fit; absent and null fields are fine, and other keys are dropped.
+    Keys match exactly. A line is bad if it is not a JSON object or a field holds a value that does
+    not fit; absent and null fields are fine. Other keys are dropped, or count as unfit if the
+    schema is ``closed``.
     """
-    unfit = F.concat_ws(",", F.transform("unfit", lambda name: F.concat(F.lit("unfit_"), name)))
+    names = F.col("unfit")
+    if closed:
+        others = F.map_filter("members", lambda key, v: ~key.isin(schema.names) & json_is_filled(v))
+        names = F.concat(names, F.map_keys(others))
+    unfit = F.concat_ws(",", F.transform(names, lambda name: F.concat(F.lit("unfit_"), name)))
     reasons = F.when(F.col("members").isNull(), "not_an_object").otherwise(unfit)
     records = _declared_values(lines, schema)
     return records.select(*lines.columns, "record", reasons.alias("reasons"))

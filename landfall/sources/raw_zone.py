@@ -3,31 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from landfall.functions.schemas import find_field, widen
 from landfall.functions.times import from_micros
-from landfall.functions.values import TEXT_KINDS
 from landfall.plans.spec import EntitySpec
-from landfall.sources import csv_files, json_lines
+from landfall.sources.formats import Delivery, FileSet
 from landfall.sources.schema_files import SCHEMAS_FOLDER, parse_schema_file, schema_file_path
 from landfall.sources.storage_log import inventory
-from landfall.storage.filesystem import FileSystem, literal_path, path_of
+from landfall.storage.filesystem import FileSystem, literal_path
 
-_TEXT_FORMATS = {"json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
-_COMPRESSION_SUFFIXES = (".gz", ".bz2")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # Spark's file source ignores files much older than the newest it has seen, and uploads keep the
 # times of their originals.
 _ANY_FILE_AGE = "365000d"
-# Up to this many paths Spark looks up by itself; for more it starts a job with a task per path.
-_FEW_PATHS = 32
 
 
 class RawFile(NamedTuple):
@@ -41,14 +33,6 @@ class RawFile(NamedTuple):
 RAW_FILE_SCHEMA = "path string, size_bytes bigint, file_micros bigint"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """What some raw files hold. Text files may also hold records that cannot be read."""
-
-    rows: DataFrame
-    bad_records: DataFrame | None = None
-
-
 def file_names(listing: DataFrame) -> list[RawFile]:
     """Fetch a listing in order to scan it; Spark holds the same names to plan any scan."""
     return sorted(RawFile(*row) for row in _in_one_wave(listing).collect())
@@ -75,6 +59,7 @@ class RawZone:
         return f"{self.root}/{entity}{self.suffix}"
 
     def has_folder(self, entity: str) -> bool:
+        """Whether an entity's folder exists, even if it is empty."""
         return self.fs.exists(self.folder(entity))
 
     def declared_schema(self, entity: str) -> StructType | None:
@@ -82,9 +67,9 @@ class RawZone:
         path = f"{self.root}/{schema_file_path(entity)}"
         return parse_schema_file(entity, self.fs.read_text(path)) if self.fs.exists(path) else None
 
-    def listing(self, entity: str) -> DataFrame:
+    def listing(self, spec: EntitySpec) -> DataFrame:
         """The entity's data files at any depth, in the columns of ``RawFile``. None is opened."""
-        return self._list(self.folder(entity))
+        return self._list(self.folder(spec.name), spec.file_pattern)
 
     def inventory(self) -> DataFrame:
         """The number and size of the data files of each entity that has any, by storage times."""
@@ -96,105 +81,35 @@ class RawZone:
         )
         return inventory(writes)
 
-    def arrivals(self, entity: str, files_per_batch: int | None = None) -> DataFrame:
+    def arrivals(self, spec: EntitySpec, files_per_batch: int | None = None) -> DataFrame:
         """The listing as a stream, in which each path appears once."""
         reader = (
             self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE_SCHEMA)
             .options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+            .option("pathGlobFilter", spec.file_pattern)
         )
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _as_raw_files(reader.load(literal_path(self.folder(entity))))
+        return _as_raw_files(reader.load(literal_path(self.folder(spec.name))))
 
     def scan(self, spec: EntitySpec) -> Delivery:
         """Everything that has landed for an entity."""
-        return self.read(spec, [file.path for file in file_names(self.listing(spec.name))])
+        return self.read(spec, file_names(self.listing(spec)))
 
     def read(
-        self, spec: EntitySpec, paths: Sequence[str], known: StructType | None = None
+        self, spec: EntitySpec, files: Sequence[RawFile], known: StructType | None = None
     ) -> Delivery:
-        """Read some of an entity's files.
-
-        A declared schema wins: other columns are dropped and missing ones read null. Otherwise the
-        schema is inferred from all of these files and added to the one ``known`` from earlier runs.
-        """
-        folder = self.folder(spec.name)
+        """Some of an entity's files, given the schema that is ``known`` from earlier runs."""
+        paths = [file.path for file in sorted(files, key=lambda file: file.file_micros)]
         declared = spec.schema or self.declared_schema(spec.name)
-        file_format = spec.file_format or _format_of(paths)
-        if file_format == "parquet":
-            return Delivery(self._read_parquet(folder, paths, declared, known))
-
-        origin = (F.lit(spec.name).alias("entity"), F.col("_metadata.file_path").alias("path"))
-        if file_format == "json":
-            text = _open(self.spark.read.format("text").option("lineSep", "\n"), folder, paths)
-            lines = text.select(*origin, F.col("value").alias("text"))
-            schema = declared or _text_schema(spec, known, self._json_schema(folder, paths))
-            records = json_lines.typed_records(lines.where(json_lines.is_not_blank("text")), schema)
-        elif file_format == "csv":
-            text = _open(self.spark.read.format("text").option("wholetext", True), folder, paths)
-            files = text.select(*origin, F.col("value").alias("content"))
-            schema = declared or _text_schema(spec, known, _csv_schema(files))
-            records = csv_files.typed_records(files, schema)
-        else:
-            raise ValueError(f"unknown file format {file_format!r}")
-        is_good = F.col("reasons") == ""
-        return Delivery(
-            records.where(is_good).select("record.*"), records.where(~is_good).drop("record")
-        )
-
-    def _list(self, folder: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return _in_one_wave(_as_raw_files(reader.load(literal_path(folder))))
-
-    def _read_parquet(
-        self,
-        folder: str,
-        paths: Sequence[str],
-        declared: StructType | None,
-        known: StructType | None,
-    ) -> DataFrame:
-        if _has_column_folders(folder, paths):
-            layout = {"basePath": folder}
-        else:
-            layout = {"recursiveFileLookup": True}
-        reader = self.spark.read.format("parquet").options(mergeSchema=True, **layout)
-        schema = declared or widen(known, _parquet_schema(reader, folder, paths))
-        return _open(reader.schema(schema), folder, paths)
-
-    def _json_schema(self, folder: str, paths: Sequence[str]) -> StructType:
-        unreadable = "_unreadable_line"
-        reader = self.spark.read.options(columnNameOfCorruptRecord=unreadable, lineSep="\n")
-        return _open(reader.format("json"), folder, paths).drop(unreadable).schema
-
-
-def _open(reader: DataFrameReader, folder: str, paths: Sequence[str]) -> DataFrame:
-    """Read exactly these files of an entity's folder.
-
-    Storage answers one request per named file, but lists a folder in bulk. So files that fill whole
-    subfolders, as a day's delivery does, are opened by folder.
-    """
-    subfolders = sorted({path.rpartition("/")[0] for path in paths})
-    if len(paths) > _FEW_PATHS and folder not in subfolders:
-        rows = reader.load([literal_path(subfolder) for subfolder in subfolders])
-        if sorted(map(path_of, rows.inputFiles())) == sorted(paths):
-            return rows
-    return reader.load([literal_path(path) for path in paths])
-
-
-def _parquet_schema(reader: DataFrameReader, folder: str, paths: Sequence[str]) -> StructType:
-    """The merged schema of the files' footers.
+        folder = self.folder(spec.name)
+        file_set = FileSet(self.spark, spec.name, folder, paths, spec.time_field, declared, known)
+        return file_set.read(spec.file_format)
 
-    Spark cannot merge integers of different widths, so such a set of files is halved until it can.
-    An export changes its types at one point in time, which takes few halvings to find.
-    """
-    try:
-        return _open(reader, folder, paths).schema
-    except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
-    return widen(*(_parquet_schema(reader, folder, half) for half in halves))
+    def _list(self, folder: str, pattern: str = "*") -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        return _in_one_wave(_as_raw_files(reader.format("binaryFile").load(literal_path(folder))))
 
 
 def _as_raw_files(binary_files: DataFrame) -> DataFrame:
@@ -208,49 +123,3 @@ def _as_raw_files(binary_files: DataFrame) -> DataFrame:
 def _in_one_wave(listing: DataFrame) -> DataFrame:
     """Spark plans tasks by file size, and so would spend one on each large file's name."""
     return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
-
-
-def _format_of(paths: Sequence[str]) -> str:
-    def by_suffix(path: str) -> str:
-        if path.endswith(_COMPRESSION_SUFFIXES):
-            path = path.rpartition(".")[0]
-        return _TEXT_FORMATS.get(path.rpartition(".")[2].lower(), "parquet")
-
-    formats = set(map(by_suffix, paths))
-    if len(formats) != 1:
-        raise ValueError(f"expected files of one format, found {sorted(formats)}")
-    return formats.pop()
-
-
-def _has_column_folders(folder: str, paths: Sequence[str]) -> bool:
-    """Whether all files lie in the same ``name=value`` folders, which then give columns.
-
-    In a mixed layout Spark's own discovery would silently leave out the other files.
-    """
-    layouts = {
-        tuple(part.partition("=")[0] if "=" in part else None for part in subfolders)
-        for subfolders in (path.removeprefix(folder).split("/")[1:-1] for path in paths)
-    }
-    return len(layouts) == 1 and all(next(iter(layouts)) or [None])
-
-
-def _csv_schema(files: DataFrame) -> StructType:
-    columns = csv_files.infer_csv_fields(files).select("field_name", "inferred_type").collect()
-    return StructType([StructField(name, TEXT_KINDS[kind]) for name, kind in sorted(columns)])
-
-
-def _text_schema(spec: EntitySpec, known: StructType | None, inferred: StructType) -> StructType:
-    """The schema for text files without a declared one.
-
-    Text carries no types, and a guess from one day's files may differ from the next day's. So
-    known columns keep their types, and the modification time is a timestamp whatever it looks like.
-    """
-    known = known or StructType()
-    added = [
-        StructField(field.name, TimestampNTZType())
-        if field.name.lower() == spec.time_field.lower()
-        else field
-        for field in inferred
-        if find_field(known, field.name) is None
-    ]
-    return StructType(known.fields + added)

@@ -82,7 +82,7 @@ def load_stream(
             outcome.status = NO_NEW_DATA
         if raw.has_folder(spec.name):
             checkpoint = zone.checkpoint(spec.name, spec.target)
-            drain(raw.arrivals(spec.name, files_per_batch), checkpoint, on_batch)
+            drain(raw.arrivals(spec, files_per_batch), checkpoint, on_batch)
         if outcome.ran:
             outcome.last_watermark = now
 
@@ -100,7 +100,7 @@ def hand_over_to_stream(raw: RawZone, zone: CuratedZone, spec: EntitySpec) -> No
     """
     table = zone.table(spec.name, spec.target)
     require_mode(table.head(), BATCH)
-    drain(raw.arrivals(spec.name), zone.checkpoint(spec.name, spec.target), lambda *_: None)
+    drain(raw.arrivals(spec), zone.checkpoint(spec.name, spec.target), lambda *_: None)
     table.update("handover", lambda load: load.state.update(mode=STREAM))
 
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.times import EPOCH, at, floor_div, from_micros, interval, micros, to_micros
+from landfall.functions.times import EPOCH, HOUR, at, from_micros, interval, micros, slot_of
 from landfall.jobs.merge import merge
 from landfall.ledger.postings import money_total
 from landfall.operators.versions import is_deletion, is_late
@@ -28,7 +28,6 @@ def track_hourly_volume(
 ) -> None:
     """Keep counts and the gross amount per hour of modification and account type."""
     keys = ["hour_start", "account_type"]
-    hour = micros(timedelta(hours=1))
 
     def add_up(figures: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("n_rows", "n_deletions", "n_late"))
@@ -40,7 +39,7 @@ def track_hourly_volume(
 
     rows = postings.where(F.col("modified_at") > at(EPOCH)).select(
         "account_id",
-        from_micros(floor_div(to_micros(F.col("modified_at")), hour) * hour).alias("hour_start"),
+        from_micros(slot_of("modified_at") * micros(HOUR)).alias("hour_start"),
         F.lit(1).alias("n_rows"),
         is_deletion(postings).cast("int").alias("n_deletions"),
         is_late().cast("int").alias("n_late"),
@@ -96,8 +95,7 @@ def track_bursts(
     """
 
     def add_batch(load: Load, batch: DataFrame) -> None:
-        slot = floor_div(to_micros(F.col("first_landed_at")), micros(gap))
-        slots = _spans(batch.withColumn("span", slot))
+        slots = _spans(batch.withColumn("span", slot_of("first_landed_at", gap)))
         load.declare(slots.schema)
         reach = batch.select(F.min("first_landed_at") - interval(gap)).scalar()
         files = load.files_with(lambda bursts: bursts.where(F.col("last_landed_at") >= reach))

@@ -13,6 +13,7 @@ from landfall.functions.times import EPOCH
 from landfall.jobs import intake
 from landfall.jobs.recovery import set_watermark
 from landfall.jobs.slices import load_in_slices
+from landfall.sources.formats import RESCUED_TEXT
 from landfall.storage.table import BAD_RECORDS, QUARANTINE
 from tests.support import MICROSECOND, PLAIN, assert_rows, column, day
 
@@ -54,7 +55,8 @@ def test_a_flood_of_tiny_files_becomes_few_files(lake, monkeypatch):
     monkeypatch.setattr(intake, "_MAX_LIST_PARTS", 1)
     for numbers in (range(400), range(400, 440)):
         for number in numbers:
-            lake.land("e/day=1", [(number, day(number + 1))])
+            schema = PLAIN if number >= 100 else "id int, modified_at timestamp_ntz"
+            lake.land("e/day=1", [(number, day(number + 1))], schema, f"{number:03}.parquet")
         lake.batch()
 
     table = lake.zone.table("e")
@@ -213,26 +215,54 @@ def test_a_full_refresh_replaces_the_table_and_can_turn_incremental(lake):
     assert lake.ids("e") == [2, 3, 4]
 
 
-def test_text_entities_load_without_any_settings(lake):
+def test_text_entities_load_without_any_settings_and_lose_nothing(lake):
     # The broken records are made up for the test.
     lake.land_text("j/1.json", '{"id": 1, "modified_at": "2024-01-01T01:00:00+01:00"}\n{"id": \n')
-    lake.land_text("c/1.csv", "ID,modified_at\r\n1,2024-01-01 00:00:00\r\n9\r\n")
+    lake.land_text("c/1.csv", "ID,modified_at,ok\r\n1,2024-01-01 00:00:00,\r\n9\r\n")
     lake.batch()
+    retyped = {
+        "j": '{"id": 3.5, "modified_at": "2024-01-03 00:00:00"}',
+        "c": ",2024-01-03 00:00:00,3.5",
+    }
     lake.land_text("j/2.json", '{"id": 2, "modified_at": "2024-01-02 00:00:00", "ok": true}\n')
-    lake.land_text("j/3.json", '{"id": "three", "modified_at": "2024-01-03 00:00:00"}')
-    lake.land_text("c/2.csv", "ok,modified_at,id\nTRUE,2024-01-02T00:00:00Z,2\nfalse,never,3")
+    lake.land_text("j/3.json", retyped["j"] + '\n{"modified_at": "never"}')
+    lake.land_text("c/2.csv", "ok,modified_at,id\nTRUE,2024-01-02T00:00:00Z,2\n,never,4")
+    lake.land_text("c/3.csv", f"ok,modified_at,id\n{retyped['c']}")
     lake.batch()
 
-    for entity in ("j", "c"):
-        assert_rows(lake.zone.table(entity).read(), [(1, day(1), None), (2, day(2), True)])
-    bad_lines = lake.zone.table("j").read(BAD_RECORDS)
-    assert column(bad_lines, "reasons") == ["not_an_object", "unfit_id"]
+    for entity, unreadable in (("j", "not_an_object"), ("c", "field_count")):
+        table = lake.zone.table(entity)
+        assert_rows(
+            table.read().select("id", "modified_at", "ok", RESCUED_TEXT),
+            [
+                (1, day(1), None, None),
+                (2, day(2), True, None),
+                (None, day(3), None, retyped[entity]),
+            ],
+        )
+        assert column(table.read(BAD_RECORDS), "reasons") == [unreadable, "unfit_modified_at"]
+
+
+def test_inferred_json_keeps_nested_values_and_keys_in_another_case(lake):
+    lake.land_text("j/1.json", '{"id": 1, "box": {"a": 1}}')
+    lake.stream(day(1))
+    lake.land_text("j/2.json", '{"id": 2, "box": [{"b": "x"}]}\n{"ID": 3}')
+    lake.stream(day(2))
     assert_rows(
-        lake.zone.table("c").read(BAD_RECORDS).drop("path"),
-        [("c", "9", "field_count"), ("c", "false,never,3", "unfit_modified_at")],
+        lake.zone.table("j").read().selectExpr("id", "to_json(box) AS box", RESCUED_TEXT),
+        [(1, '{"a":1}', None), (2, '[{"b":"x"}]', None), (None, None, '{"ID": 3}')],
     )
 
 
+def test_under_a_declared_schema_unfit_records_are_set_aside_once(lake):
+    spec = EntitySpec("c", schema=StructType.fromDDL(PLAIN), file_pattern="*.csv")
+    lake.land_text("c/manifest.json", '{"files": 1}')
+    lake.land_text("c/1.csv", "id,modified_at,other\n1,2024-01-01 00:00:00,x\n#2,,x")
+    assert [lake.batch(spec)["c"].n_set_aside for _ in range(2)] == [1, 0]
+    assert_rows(lake.zone.table("c").read(), [(1, day(1))])
+    assert_rows(lake.zone.table("c").read(BAD_RECORDS).drop("path"), [("c", "#2,,x", "unfit_id")])
+
+
 def test_slices_resume_and_end_like_a_single_run(lake):
     spec = EntitySpec("e", rules={"negative": "id < 0"})
     lake.land("e", [(1, day(32) - MICROSECOND), (2, day(32)), (9, None), (-1, day(1))])

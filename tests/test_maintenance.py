@@ -81,6 +81,16 @@ def test_compaction_merges_small_folders_and_splits_a_folder_of_identical_rows(l
     assert len(table.read().inputFiles()) == len(sizes) + 1
 
 
+def test_compaction_sorts_within_files(lake, table):
+    table.append(lake.spark.range(0, 3000, 1, 5).selectExpr("id % 2 AS kind", "hash(id) AS value"))
+    compact(table, "part", F.col("kind"), sort_by=["value"])
+    files = list((lake.curated_path / "e" / "rows").glob("load-2-*/part=*/*.parquet"))
+    assert len(files) == 2
+    for file in files:
+        values = pq.ParquetFile(file).read()["value"].to_pylist()
+        assert values == sorted(values)
+
+
 def test_loading_goes_on_after_maintenance(lake, table):
     lake.land("e", [(1, day(1))])
     lake.batch()
