@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from landfall.sources.schema_files import SCHEMAS_FOLDER, parse_schema_file, sch
 from landfall.sources.storage_log import inventory
 from landfall.storage.filesystem import FileSystem, literal_path
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # Spark's file source ignores files much older than the newest it has seen, and uploads keep the
 # times of their originals.
@@ -49,6 +52,8 @@ class RawZone:
 
     def entities(self) -> list[str]:
         """The top-level folders but that of the schemas. Raises if the zone is unreachable."""
+        if not self.fs.sees_all_names():
+            log.warning("Folders and files with non-ASCII names will be missed; set LANG=C.UTF-8")
         folders = (name for name in self.fs.folders(self.root) if name != SCHEMAS_FOLDER)
         return [name.removesuffix(self.suffix) for name in folders if name.endswith(self.suffix)]
 

@@ -22,17 +22,22 @@ def path_of(file_uri: str) -> str:
 def folder_name(name: str) -> str:
     """A name from data or configuration as one harmless path segment.
 
-    Separators, pattern characters and a leading dot or underscore are percent-encoded, so a name
-    can neither leave its zone nor collide with the zone's own folders.
+    Separators, pattern characters, anything beyond ASCII and a leading dot or underscore are
+    percent-encoded, so a name can neither leave its zone nor collide with the zone's own folders.
     """
-    return re.sub(r"^[._]|[%/:=\\*?\[\]{}]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
+
+    def encoded(found: re.Match) -> str:
+        return "".join(f"%{byte:02X}" for byte in found[0].encode("utf-8"))
+
+    return re.sub(r"^[._]|[%/:=\\*?\[\]{}]|[^ -~]", encoded, name) or "%"
 
 
 class FileSystem:
     """The Hadoop file system behind a location, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
         self._own_names: set[str] = set()
@@ -41,7 +46,13 @@ class FileSystem:
         """The path with its scheme and authority, spelled as Spark reports file names."""
         return self._hadoop.makeQualified(self._path(path)).toString().rstrip("/")
 
+    def sees_all_names(self) -> bool:
+        """False on a local disk under a JVM without a UTF-8 locale, which hides non-ASCII names."""
+        encoding = self._jvm.System.getProperty("sun.jnu.encoding")
+        return self._hadoop.getUri().getScheme() != "file" or encoding == "UTF-8"
+
     def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
     def folders(self, path: str) -> list[str]:
