@@ -13,11 +13,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.catalog import purpose, ready_made_queries
 from landfall.concurrency import DEFAULT_WORKERS
-from landfall.functions.frames import local_frame
+from landfall.functions.frames import local_frame, quoted
+from landfall.functions.schemas import find_field
+from landfall.functions.times import as_utc
 from landfall.jobs.batch import run_batch
 from landfall.jobs.configured import run_configured_batch, run_configured_stream
+from landfall.jobs.maintenance import compact, release_quarantine
 from landfall.jobs.recovery import recover_watermarks, roll_back, set_watermark
 from landfall.jobs.report import FAILED
 from landfall.jobs.slices import load_in_slices
@@ -26,6 +31,8 @@ from landfall.plans.spec import EntitySpec
 from landfall.session import build_session
 from landfall.sources.raw_zone import RawZone
 from landfall.storage.filesystem import FileSystem
+from landfall.storage.scratch import write_measured
+from landfall.storage.table import CuratedTable
 from landfall.storage.zone import CuratedZone
 from landfall.streaming.ingest import hand_over_to_stream, run_stream
 
@@ -79,6 +86,23 @@ class Commands:
         """Rebuild the watermarks of the named entities from their curated rows."""
         return recover_watermarks(self.zone, [self._spec(name) for name in self.args.entities])
 
+    def release(self) -> DataFrame:
+        """Load one entity's quarantined rows that pass its present rules."""
+        if all(spec.name != self.args.entity for spec in self.settings):
+            raise SystemExit("release needs --settings for the entity, or every row would pass")
+        release_quarantine(self._table(), self._spec())
+        return self.history()
+
+    def compact(self) -> DataFrame:
+        """Rewrite one entity's table into few files per month of a column."""
+        table = self._table()
+        column = find_field(table.read().schema, self.args.column)
+        if column is None:
+            raise SystemExit(f"the table has no column {self.args.column}")
+        day = as_utc(F.col(quoted(column.name)), column.dataType).cast("date")
+        compact(table, f"{column.name}_month", F.trunc(day, "month"), [quoted(column.name)])
+        return self.history()
+
     def inventory(self) -> DataFrame:
         """List the entities of a raw zone with the number and size of their files."""
         return self.raw.inventory().orderBy("entity")
@@ -89,14 +113,27 @@ class Commands:
 
     def history(self) -> DataFrame:
         """Show the loads of one entity's table."""
-        return self.zone.table(self.args.entity, self._spec().target).history().orderBy("load_id")
+        return self._table().history().orderBy("load_id")
 
     def obsolete(self) -> DataFrame:
         """List the folders of one entity's table that recent loads no longer need."""
-        table = self.zone.table(self.args.entity, self._spec().target)
-        folders = table.obsolete_folders(self.args.keep_loads)
+        folders = self._table().obsolete_folders(self.args.keep_loads)
         return local_frame(self.spark, [(folder,) for folder in folders], "folder string")
 
+    def queries(self) -> DataFrame:
+        """List the ready-made audits, controls and models."""
+        rows = [(name, purpose(query)) for name, query in ready_made_queries().items()]
+        return local_frame(self.spark, rows, "query string, purpose string")
+
+    def query(self) -> DataFrame:
+        """Run a ready-made query on an export and write its result as Parquet."""
+        result = ready_made_queries()[self.args.name](self.spark, self.args.export)
+        written = [(self.args.output, write_measured(result, self.args.output)["n_rows"])]
+        return local_frame(self.spark, written, "output string, n_rows bigint")
+
+    def _table(self) -> CuratedTable:
+        return self.zone.table(self.args.entity, self._spec().target)
+
     def _spec(self, entity: str | None = None) -> EntitySpec:
         name = entity or self.args.entity
         return next((spec for spec in self.settings if spec.name == name), EntitySpec(name))
@@ -108,6 +145,10 @@ _ARGUMENTS = {
     "entity": {"help": "name of the entity's folder"},
     "entities": {"nargs": "+", "help": "names of the entities' folders"},
     "time": {"help": "a date, or a date and time in ISO 8601"},
+    "column": {"help": "a date or time column"},
+    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the queries command"},
+    "export": {"help": "folder that holds the tables as <table>.parquet"},
+    "output": {"help": "a folder that does not exist yet"},
     "--settings": {"help": "JSON file with per-entity settings"},
     "--config": {"help": "Parquet configuration table; loads what is due instead of every folder"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
@@ -124,10 +165,14 @@ _COMMANDS = {
     Commands.set_watermark: ["curated", "entity", "time"],
     Commands.roll_back: ["curated", "entity", "--settings"],
     Commands.recover_watermarks: ["curated", "entities", "--settings"],
+    Commands.release: ["curated", "entity", "--settings"],
+    Commands.compact: ["curated", "entity", "column", "--settings"],
     Commands.inventory: ["raw"],
     Commands.watermarks: ["curated"],
     Commands.history: ["curated", "entity", "--settings"],
     Commands.obsolete: ["curated", "entity", "--settings", "--keep-loads"],
+    Commands.queries: [],
+    Commands.query: ["name", "export", "output"],
 }
 
 

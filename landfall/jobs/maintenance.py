@@ -84,6 +84,9 @@ def release_quarantine(table: CuratedTable, spec: EntitySpec, clock: datetime |
         if not load.has(QUARANTINE):
             return 0
         sound, still_broken = split_by_rules(load.read(QUARANTINE).drop("reasons"), spec.rules)
+        if spec.lookback:
+            loaded = load.read() if load.has() else None
+            sound = unseen(sound, loaded, spec.lookback.keys, spec.lookback.earliest_by)
         released = map_columns(sound, spec.mapping)
         is_stamped = load.state.get("mode") == STREAM
         load.append(stamp(released, run_clock(clock)) if is_stamped else released)

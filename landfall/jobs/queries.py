@@ -29,7 +29,6 @@ from landfall.jobs.slices import load_in_slices
 from landfall.ledger.postings import POSTING_MAPPING, posting_rules
 from landfall.operators.validation import AbsentFrom
 from landfall.operators.versions import VERSION_KEY
-from landfall.plans.queries import working_zone
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawZone
 from landfall.sources.tables import (
@@ -38,6 +37,7 @@ from landfall.sources.tables import (
     TABLE_SUFFIX,
     read_table,
     table_path,
+    working_zone,
 )
 from landfall.storage.scratch import scratch_folder
 from landfall.storage.table import LOAD_ID, QUARANTINE, CuratedTable, working_table

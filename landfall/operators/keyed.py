@@ -75,12 +75,10 @@ def collapse_copies(rows: DataFrame, loaded_at: str) -> DataFrame:
 
     The earliest is kept, and a null time, from before rows were stamped, is earliest of all.
     """
-    all_stamped = F.count(loaded_at) == F.count("*")
+    earliest = F.when(F.count(loaded_at) == F.count("*"), F.min(loaded_at))
+    kept_time = [earliest.alias(loaded_at)] if loaded_at in rows.columns else []
     return (
         rows.groupBy(*(quoted(name) for name in rows.columns if name != loaded_at))
-        .agg(
-            F.when(all_stamped, F.min(loaded_at)).alias(loaded_at),
-            (F.count("*") - 1).alias("n_removed"),
-        )
+        .agg((F.count("*") - 1).alias("n_removed"), *kept_time)
         .select(*map(quoted, rows.columns), "n_removed")
     )

@@ -23,20 +23,9 @@ from landfall.sources.tables import (
     QUARTER_CLOSE,
     read_change_feeds,
     read_table,
-    table_path,
+    working_zone,
 )
-from landfall.storage.filesystem import FileSystem
-from landfall.storage.scratch import scratch_folder
 from landfall.storage.table import stored_copy
-from landfall.storage.zone import CuratedZone
-
-
-def working_zone(spark: SparkSession, data_dir: str) -> CuratedZone:
-    """A new curated zone that starts from the export's watermarks, if it has any."""
-    zone = CuratedZone(spark, scratch_folder(spark, "curated"))
-    if FileSystem(spark, data_dir).exists(table_path(data_dir, "entity_watermarks")):
-        zone.watermarks.upsert(read_table(spark, data_dir, "entity_watermarks"))
-    return zone
 
 
 def watermark_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ class CuratedZone:
     def entities(self, target: Target | None = None) -> list[str]:
         """The entities that have been loaded under their own name, or else into a target."""
         names = map(unquote, self._folders(_target_folder(target) if target else ""))
-        return [name for name in names if self.table(name, target).exists()]
+        return [name for name in names if self.table(name, target).head().schema()]
 
     def table(self, entity: str, target: Target | None = None) -> CuratedTable:
         """The table that an entity loads into.

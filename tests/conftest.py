@@ -12,9 +12,12 @@ from tests.support import Lake, export_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """One session for all tests. Its zone has daylight saving, which no result may depend on."""
+    """One session for all tests, which retries a failed task as a cluster would.
+
+    Its zone has daylight saving, which no result may depend on.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

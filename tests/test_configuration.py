@@ -71,11 +71,18 @@ def test_settings_files():
             parse_settings(mistake)
 
 
-def test_the_command_line(lake, tmp_path, capsys):
-    def call(*arguments):
-        status = main(arguments)
+@pytest.fixture
+def call(capsys):
+    """Run a command, and give its exit status and the rows that it printed."""
+
+    def run(*arguments):
+        status = main([str(argument) for argument in arguments])
         return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
+    return run
+
+
+def test_loading_and_recovering_from_the_command_line(lake, tmp_path, call):
     raw, curated, settings = lake.raw.root, lake.zone.root, tmp_path / "settings.json"
     lake.land("e", [(1, day(2))], "id bigint, changed timestamp_ntz")
     land_text(settings, '{"e": {"time_field": "changed"}}')
@@ -90,3 +97,29 @@ def test_the_command_line(lake, tmp_path, capsys):
         0,
         [{"entity": "e", "last_watermark": "2023-05-01 00:00:00"}],
     )
+
+
+def test_a_table_from_its_first_slice_to_streaming(lake, tmp_path, call):
+    raw, curated = lake.raw.root, lake.zone.root
+    strict, lenient = tmp_path / "strict.json", tmp_path / "lenient.json"
+    land_text(strict, '{"e": {"rules": {"even": "id % 2 = 0"}}}')
+    land_text(lenient, '{"e": {}}')
+    lake.land("e", [(1, day(1)), (2, day(2)), (3, day(40))])
+
+    assert len(call("slices", raw, curated, "e", "--settings", strict)[1]) == 2
+    with pytest.raises(SystemExit, match="needs --settings"):
+        call("release", curated, "e")
+    call("release", curated, "e", "--settings", lenient)
+    call("compact", curated, "e", "modified_at")
+    assert len(call("obsolete", curated, "e", "--keep-loads", 1)[1]) == 4
+    assert call("recover-watermarks", curated, "e")[1][0]["last_watermark"] == str(day(40))
+    call("hand-over", raw, curated, "e")
+    lake.land("e", [(4, None)])
+    assert call("stream", raw, curated, "--clock", "2024-03-01T01:00:00+01:00")[0] == 0
+    assert (lake.ids("e"), lake.watermarks()) == ([1, 2, 3, 4], {"e": datetime(2024, 3, 1)})
+
+
+def test_ready_made_queries_from_the_command_line(spark, odd_export, tmp_path, call):
+    assert all(row["purpose"].endswith(".") for row in call("queries")[1])
+    _, (written,) = call("query", "version_gaps", odd_export, tmp_path / "gaps")
+    assert written["n_rows"] == spark.read.parquet(written["output"]).count() > 0

@@ -62,11 +62,17 @@ def test_copies_are_removed_but_differing_rows_stay(spark, table):
     assert_rows(table.read(), [(1, None, None), (1, hollow, day(2))])
 
 
+def test_copies_are_removed_from_a_table_without_stamps(spark, table):
+    table.append(frame(spark, "id int", [(1,), (1,), (None,)]))
+    assert_rows(remove_copies(table), [(1, 1), (None, 0)])
+
+
 def test_a_purge_keeps_what_was_current_at_the_cutoff(spark, table):
     kept = [(1, 2, None, day(2)), (1, 2, None, day(9)), (1, 3, None, day(5)), (2, 1, None, day(9))]
     table.append(frame(spark, RAW, [*kept, (1, 1, None, day(1)), (1, 1, None, day(9))]))
-    purge_superseded(table, day(5))
-    assert_rows(table.read(), kept)
+    for _ in range(2):
+        purge_superseded(table, day(5))
+        assert_rows(table.read(), kept)
 
 
 def test_compaction_merges_small_folders_and_splits_a_folder_of_identical_rows(lake, table):

@@ -3,6 +3,8 @@
 from threading import Barrier
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from landfall import EntitySpec, load_batch
 from landfall.concurrency import in_parallel
@@ -52,6 +54,19 @@ def test_a_crash_before_the_watermark_table_is_updated_doubles_nothing(lake, mon
     assert (lake.ids("e"), lake.watermarks()) == ([1, 2], {"e": day(20)})
 
 
+def test_a_task_that_dies_while_writing_is_retried_without_double_counting(lake):
+    @F.udf("bigint", useArrow=False)
+    def dies_once(value):
+        if value == 2900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return value
+
+    lake.land("e", [(number, day(21)) for number in range(3, 3000)])
+    outcome = lake.batch(EntitySpec("e", mapping={"id": dies_once("id")}))["e"]
+    assert (outcome.n_rows, outcome.last_watermark) == (2998, day(21))
+    assert lake.ids("e") == list(range(1, 3000))
+
+
 def test_two_runs_that_write_side_by_side_append_once(lake):
     both_about_to_write = Barrier(2, timeout=120)
 
@@ -82,7 +97,7 @@ def test_runs_roll_back_one_by_one_and_load_again(lake):
     assert roll_back(lake.zone, "e") == 2
     assert (lake.ids("e"), lake.watermarks()) == ([1], {"e": day(10)})
     assert roll_back(lake.zone, "e") == 1
-    assert (lake.ids("e"), lake.watermarks()) == ([], {"e": EPOCH})
+    assert (lake.zone.entities(), lake.watermarks()) == ([], {"e": EPOCH})
     with pytest.raises(NothingToRollBack):
         roll_back(lake.zone, "e")
 
@@ -90,6 +105,15 @@ def test_runs_roll_back_one_by_one_and_load_again(lake):
     assert (lake.ids("e"), lake.watermarks()) == ([1, 2], {"e": day(20)})
 
 
+def test_a_rollback_also_takes_back_the_types_of_a_bad_first_run(lake):
+    lake.land("typed", [("1", day(1))], "id string, modified_at timestamp_ntz", "all.parquet")
+    lake.batch()
+    roll_back(lake.zone, "typed")
+    lake.land("typed", [(1, day(1))], name="all.parquet")
+    lake.batch()
+    assert lake.ids("typed") == [1]
+
+
 def test_a_rollback_does_not_undo_later_changes(lake):
     lake.zone.table("e").append(frame(lake.spark, PLAIN, [(5, day(1))]))
     with pytest.raises(NothingToRollBack, match="changed since"):

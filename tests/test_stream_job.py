@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from landfall import EntitySpec
 from landfall.functions.times import EPOCH
+from landfall.storage.table import Load
 from landfall.streaming.ingest import hand_over_to_stream
+from landfall.streaming.rescue import load_json_with_rescue
 from landfall.streaming.sink import apply_once, drain, drain_into
 from tests.support import PLAIN, assert_rows, day
 
@@ -80,6 +83,33 @@ def test_a_batch_that_is_offered_again_is_not_applied_again(lake):
     assert lake.ids("e") == [1, 2]
 
 
+def test_rescue_completes_a_batch_that_stopped_between_two_tables(lake, monkeypatch):
+    files, schema = "entity string, content string", StructType.fromDDL("id bigint")
+    # The cut-off line is made up for the test.
+    lake.land("files", [("a", '{"id": 1}\n{"id"'), ("b", '{"id": 2, "more": 3}')], files)
+    publish = Load.publish
+
+    def fail_for_b(load, operation):
+        if load.table.location.endswith("/b"):
+            raise InterruptedError
+        return publish(load, operation)
+
+    def run():
+        checkpoint = lake.zone.checkpoint("files")
+        load_json_with_rescue(lake.rows_stream("files", files), schema, lake.zone, checkpoint)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Load, "publish", fail_for_b)
+        run()
+    assert lake.zone.entities() == ["a"]
+    run()
+
+    columns = ["id", "rescued_data", "corrupt_text"]
+    a, b = (lake.zone.table(entity).read().select(columns) for entity in "ab")
+    assert_rows(a, [(1, None, None), (None, None, '{"id"')])
+    assert_rows(b, [(2, '{"more":3}', None)])
+
+
 def test_the_two_jobs_share_a_table_only_by_handover(lake):
     lake.land("e", [(1, day(5)), (9, None)])
     lake.batch()
