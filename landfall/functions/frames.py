@@ -36,6 +36,11 @@ def has_rows(rows: DataFrame) -> bool:
     return bool(rows.select().take(1))
 
 
+def in_one_wave(listing: DataFrame) -> DataFrame:
+    """A file listing in one task per core. Spark plans by file size, even to fetch only names."""
+    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks reads null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next stage then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Looking up named files takes a task apiece, up to this many. The default is 10,000.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

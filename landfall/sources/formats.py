@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, VariantType
 
+from landfall.functions.frames import in_one_wave
 from landfall.functions.schemas import find_field, widen
 from landfall.functions.values import TEXT_KINDS
 from landfall.sources import csv_files, json_lines
-from landfall.storage.filesystem import literal_path, path_of
+from landfall.storage.filesystem import literal_path
 
 # Under an inferred schema: the text of a record in which some value did not fit its column.
 RESCUED_TEXT = "_rescued_text"
@@ -28,6 +30,8 @@ _COMPRESSION_SUFFIXES = (".gz", ".bz2")
 _JSON_KINDS = {**TEXT_KINDS, "struct": VariantType(), "array": VariantType()}
 # Up to this many paths Spark looks up by itself; for more it starts a job with a task per path.
 _FEW_PATHS = 32
+# An entity's top folder may hold its whole history, and is only listed again for this many files.
+_MANY_PATHS = 1_000
 
 
 @dataclass(frozen=True)
@@ -82,19 +86,28 @@ class FileSet:
     def _reader(self, source: str) -> DataFrameReader:
         return self.spark.read.format(source).option("recursiveFileLookup", True)
 
-    def _open(self, reader: DataFrameReader) -> DataFrame:
-        """Read exactly these files.
+    @cached_property
+    def _roots(self) -> Sequence[str]:
+        """What to hand to a reader: the files, or their folders if these hold nothing else.
 
-        Storage answers one request per named file, but lists a folder in bulk. So files that fill
-        whole subfolders, as a day's delivery does, are opened by folder.
+        Storage answers one request per named file, but lists a folder in bulk. A first load and a
+        day's own subfolder are therefore opened by folder.
         """
-        subfolders = sorted({path.rpartition("/")[0] for path in self.paths})
-        side_by_side = len({subfolder.count("/") for subfolder in subfolders}) == 1
-        if len(self.paths) > _FEW_PATHS and side_by_side and self.folder not in subfolders:
-            rows = _load(reader, subfolders)
-            if sorted(map(path_of, rows.inputFiles())) == sorted(self.paths):
-                return rows
-        return _load(reader, self.paths)
+        folders = sorted({path.rpartition("/")[0] for path in self.paths})
+        side_by_side = len({folder.count("/") for folder in folders}) == 1
+        worth_a_look = _MANY_PATHS if self.folder in folders else _FEW_PATHS
+        if len(self.paths) > worth_a_look and side_by_side and self._fill(folders):
+            return folders
+        return self.paths
+
+    def _fill(self, folders: Sequence[str]) -> bool:
+        return in_one_wave(_load(self._reader("binaryFile"), folders)).count() == len(self.paths)
+
+    def _open(self, reader: DataFrameReader) -> DataFrame:
+        """Read exactly these files, even if another one lands beside them meanwhile."""
+        rows = _load(reader, self._roots)
+        is_exact = self._roots is self.paths or self._fill(self._roots)
+        return rows if is_exact else _load(reader, self.paths)
 
     def _open_text(self, column: str, **options: object) -> DataFrame:
         return self._open(self._reader("text").options(**options)).select(
@@ -125,8 +138,7 @@ class FileSet:
         """
         paths = part or self.paths
         try:
-            rows = _load(reader, part) if part else self._open(reader)
-            return rows.schema
+            return _load(reader, part or self._roots).schema
         except Py4JJavaError as error:
             if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.frames import in_one_wave
 from landfall.functions.times import from_micros
 from landfall.plans.spec import EntitySpec
 from landfall.sources.formats import Delivery, FileSet
@@ -38,7 +39,7 @@ RAW_FILE_SCHEMA = "path string, size_bytes bigint, file_micros bigint"
 
 def file_names(listing: DataFrame) -> list[RawFile]:
     """Fetch a listing in order to scan it; Spark holds the same names to plan any scan."""
-    return sorted(RawFile(*row) for row in _in_one_wave(listing).collect())
+    return sorted(RawFile(*row) for row in in_one_wave(listing).collect())
 
 
 class RawZone:
@@ -114,7 +115,7 @@ class RawZone:
 
     def _list(self, folder: str, pattern: str = "*") -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return _in_one_wave(_as_raw_files(reader.format("binaryFile").load(literal_path(folder))))
+        return in_one_wave(_as_raw_files(reader.format("binaryFile").load(literal_path(folder))))
 
 
 def _as_raw_files(binary_files: DataFrame) -> DataFrame:
@@ -123,8 +124,3 @@ def _as_raw_files(binary_files: DataFrame) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.unix_micros("modificationTime").alias("file_micros"),
     )
-
-
-def _in_one_wave(listing: DataFrame) -> DataFrame:
-    """Spark plans tasks by file size, and so would spend one on each large file's name."""
-    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)

@@ -13,7 +13,7 @@ from landfall.functions.times import EPOCH
 from landfall.jobs import intake
 from landfall.jobs.recovery import set_watermark
 from landfall.jobs.slices import load_in_slices
-from landfall.sources.formats import RESCUED_TEXT
+from landfall.sources.formats import RESCUED_TEXT, FileSet
 from landfall.storage.table import BAD_RECORDS, QUARANTINE
 from tests.support import MICROSECOND, PLAIN, assert_rows, column, day
 
@@ -66,6 +66,20 @@ def test_a_flood_of_tiny_files_becomes_few_files(lake, monkeypatch):
     assert len(table.head().paths[intake.READ_FILES]) == 1
 
 
+def test_a_file_that_lands_while_its_folder_is_being_opened_waits_its_turn(lake, monkeypatch):
+    for number in range(40):
+        lake.land("e/today", [(number, day(1))])
+    fill = FileSet._fill
+
+    def land_after_the_check(file_set, folders):
+        is_filled = fill(file_set, folders)
+        lake.land("e/today", [(99, day(2))], name="straggler.parquet")
+        return is_filled
+
+    monkeypatch.setattr(FileSet, "_fill", land_after_the_check)
+    assert [lake.stream(day(3))["e"].n_rows for _ in range(2)] == [40, 1]
+
+
 def test_no_entity_stops_another(lake):
     odd_name = "o'quell [50%] maß"
     lake.land(odd_name, [(1, day(1))])
