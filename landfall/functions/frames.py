@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A cluster that grows on demand has next to no cores when a run starts.
+_MIN_WAVE = 200
+
 
 def quoted(name: str) -> str:
     """Quote a column name that came from data, so that dots and spaces in it are literal."""
@@ -37,8 +40,9 @@ def has_rows(rows: DataFrame) -> bool:
 
 
 def in_one_wave(listing: DataFrame) -> DataFrame:
-    """A file listing in one task per core. Spark plans by file size, even to fetch only names."""
-    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
+    """A file listing in few tasks. Spark plans by file size, even to fetch only names."""
+    n_cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.coalesce(max(n_cores, _MIN_WAVE))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

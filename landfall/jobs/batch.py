@@ -60,11 +60,9 @@ def load_batch(
     stored = zone.watermarks.lookup(spec.name for spec in specs)
 
     def load_entity(spec: EntitySpec, outcome: Outcome) -> None:
-        if spec.incremental:
-            work = partial(load_increment, raw, spec, stored.get(spec.name), outcome)
-        else:
-            work = partial(load_in_full, raw, spec, None, outcome)
-        zone.table(spec.name, spec.target).transact(work)
+        step = load_increment if spec.incremental else load_in_full
+        table = zone.table(spec.name, spec.target)
+        table.transact(partial(step, raw, spec, stored.get(spec.name), outcome))
 
     outcomes = run_isolated(zone.spark, specs, load_entity, workers)
     moved = [spec for spec, outcome in zip(specs, outcomes) if spec.incremental and outcome.ran]
@@ -105,7 +103,12 @@ def load_increment(
 
 
 def load_in_full(
-    raw: RawZone, spec: EntitySpec, clock: datetime | None, outcome: Outcome, load: Load
+    raw: RawZone,
+    spec: EntitySpec,
+    stored: Mark | None,
+    outcome: Outcome,
+    load: Load,
+    clock: datetime | None = None,
 ) -> None:
     """Replace an entity's table with all that is in its folder, stamped if there is a clock.
 
@@ -120,7 +123,8 @@ def load_in_full(
     intake = take_in(load, raw, spec, files)
     if has_time_field(intake.rows, spec.time_field):
         # Should the entity become incremental, it goes on from here instead of starting over.
-        append_and_advance(load, spec, intake.rows, Mark(), clock).store_in(load)
+        start = Mark(request=stored.request if stored else None)
+        append_and_advance(load, spec, intake.rows, start, clock).store_in(load)
     else:
         _append_mapped(load, spec, intake.rows, clock)
     intake.set_aside(load)

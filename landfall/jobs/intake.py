@@ -20,12 +20,18 @@ from landfall.storage.table import BAD_RECORDS, QUARANTINE, Commit, Load
 BATCH = "batch"
 STREAM = "stream"
 
+# Where a load keeps the schema of the raw files for the next run.
+SOURCE_SCHEMA = "source_schema"
+
 # The section of a table that lists the raw files which its loads have read.
 READ_FILES = "read_files"
 _NAMES_PER_TASK = 1_000_000
 # Every load adds a small part to that list and reads all parts, so they are merged now and then.
 _MAX_LIST_PARTS = 30
-_MIN_BYTES_PER_TASK = 32 * 1024 * 1024
+
+# Small raw files are bundled until a task has this much to read.
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_FILES_PER_TASK = 1_000
 
 
 class WrongMode(RuntimeError):
@@ -59,14 +65,17 @@ def require_mode(commit: Commit, mode: str) -> None:
 
 def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: Sequence[RawFile]) -> Intake:
     """Read files and check their rows. The schema is kept with the load for the next run."""
-    saved = load.state.get("source_schema")
+    saved = load.state.get(SOURCE_SCHEMA)
     known = StructType.fromJson(saved) if saved else None
     delivery = raw.read(spec, files, known)
-    load.state["source_schema"] = delivery.rows.schema.jsonValue()
+    load.state[SOURCE_SCHEMA] = delivery.rows.schema.jsonValue()
 
     # Each task writes a file, so a flood of tiny raw files must not get a flood of tasks.
-    n_bytes = sum(file.size_bytes for file in files)
-    n_tasks = max(raw.spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
+    n_tasks = max(
+        raw.spark.sparkContext.defaultParallelism,
+        sum(file.size_bytes for file in files) // _BYTES_PER_TASK,
+        len(files) // _FILES_PER_TASK,
+    )
     rows, rejects = delivery.rows.coalesce(n_tasks), {}
     if delivery.bad_records is not None:
         rejects[BAD_RECORDS] = delivery.bad_records.coalesce(n_tasks)

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.jobs.batch import append_and_advance, claim_for_batch, publish_batch
-from landfall.jobs.intake import files_to_read, note_files_read, take_in
+from landfall.jobs.intake import SOURCE_SCHEMA, files_to_read, note_files_read, take_in
 from landfall.jobs.report import Outcome, as_report
 from landfall.operators.increments import in_period, newer_than, utc_time
+from landfall.operators.validation import split_by_rules
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawFile, RawZone
 from landfall.storage.control import Mark, mark_in_force
 from landfall.storage.filesystem import path_of
-from landfall.storage.table import ConcurrentLoad, Load
+from landfall.storage.table import FILE, ConcurrentLoad, Load
 from landfall.storage.zone import CuratedZone
 
 
@@ -49,6 +51,7 @@ def load_in_slices(
             if load.load_id != load_id:
                 raise ConcurrentLoad(f"{table.location} changed between two slices; start again")
             claim_for_batch(load, spec)
+            load.state[SOURCE_SCHEMA] = planning.state[SOURCE_SCHEMA]
             rows = take_in(load, raw, spec, files_by_month[month]).rows
             in_month = rows.where(in_period(rows, spec.time_field, *_month_bounds(month)))
             mark = append_and_advance(
@@ -68,11 +71,14 @@ def _files_by_month(
 ) -> dict[date, list[RawFile]]:
     if not files:
         return {}
-    rows = newer_than(take_in(load, raw, spec, files).rows, spec.time_field, mark.time)
+    # The file is noted before the rules, which may join other tables.
+    unchecked = take_in(load, raw, replace(spec, rules={}), files).rows
+    sound, _ = split_by_rules(unchecked.withColumn(FILE, F.input_file_name()), spec.rules)
+    rows = newer_than(sound, spec.time_field, mark.time)
     month = F.trunc(utc_time(rows, spec.time_field).cast("date"), "month")
     by_path = {file.path: file for file in files}
     by_month = defaultdict(list)
-    for first_day, uri in rows.select(month, F.input_file_name()).distinct().collect():
+    for first_day, uri in rows.select(month, FILE).distinct().collect():
         by_month[first_day].append(by_path[path_of(uri)])
     return by_month
 

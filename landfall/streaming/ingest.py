@@ -68,7 +68,8 @@ def load_stream(
     def load_entity(spec: EntitySpec, outcome: Outcome) -> None:
         table = zone.table(spec.name, spec.target)
         if not spec.incremental:
-            table.transact(partial(load_in_full, raw, spec, now, outcome))
+            mark = stored.get(spec.name)
+            table.transact(partial(load_in_full, raw, spec, mark, outcome, clock=now))
             return
 
         def on_batch(arrivals: DataFrame, batch_id: int) -> None:

@@ -13,9 +13,10 @@ from landfall.functions.times import EPOCH
 from landfall.jobs import intake
 from landfall.jobs.recovery import set_watermark
 from landfall.jobs.slices import load_in_slices
+from landfall.operators.validation import AbsentFrom
 from landfall.sources.formats import RESCUED_TEXT, FileSet
 from landfall.storage.table import BAD_RECORDS, QUARANTINE
-from tests.support import MICROSECOND, PLAIN, assert_rows, column, day
+from tests.support import MICROSECOND, PLAIN, assert_rows, column, day, frame
 
 
 def test_only_rows_strictly_above_the_watermark_load(lake):
@@ -215,6 +216,7 @@ def test_a_lookback_catches_late_rows_and_loads_each_key_once(lake):
 
 def test_a_full_refresh_replaces_the_table_and_can_turn_incremental(lake):
     spec = EntitySpec("e", incremental=False)
+    set_watermark(lake.zone, "e", "2023-01-01")
     lake.land("e", [(1, "gone")], "id bigint, note string", name="export.parquet")
     lake.batch(spec)
     lake.land("e", [(2, None), (3, day(3))], name="export.parquet")
@@ -222,7 +224,7 @@ def test_a_full_refresh_replaces_the_table_and_can_turn_incremental(lake):
 
     assert (refreshed.mode, refreshed.n_rows, refreshed.last_watermark) == ("full", 2, None)
     assert_rows(lake.zone.table("e").read(), [(2, None), (3, day(3))])
-    assert lake.watermarks() == {}
+    assert lake.watermarks() == {"e": datetime(2023, 1, 1)}
 
     lake.land("e", [(4, day(4))])
     lake.batch()
@@ -289,3 +291,14 @@ def test_slices_resume_and_end_like_a_single_run(lake):
     assert lake.batch(spec)["e"].status == "no_new_data"
     assert lake.ids("e") == [1, 2, 3, 4]
     assert column(lake.zone.table("e").read(QUARANTINE), "id") == [-1]
+
+
+def test_text_is_sliced_under_one_schema_and_with_rules_that_look_things_up(lake):
+    known = frame(lake.spark, "id bigint", [(1,), (2,)])
+    spec = EntitySpec("e", rules={"unknown": AbsentFrom("id", known, "id")})
+    lake.land_text("e/old one.csv", "id,rate,modified_at\n9,1,2023-12-01 00:00:00")
+    lake.land_text("e/1.csv", "id,rate,modified_at\n1,1,2024-01-01 00:00:00")
+    lake.land_text("e/2.csv", "id,rate,modified_at\n2,1.5,2024-02-01 00:00:00")
+
+    assert column(load_in_slices(lake.raw, lake.zone, spec), "n_rows") == [1, 1]
+    assert column(lake.zone.table("e").read(), "rate") == [1.0, 1.5]
