@@ -1,9 +1,17 @@
-"""Laws that hold however the rows are cut into deliveries."""
+"""Laws that hold however rows are delivered and whatever operators do in between."""
 
+import random
+from contextlib import suppress
+from datetime import timedelta
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import MICROSECOND, Lake, day
+from landfall import CuratedZone, EntitySpec, Lookback, load_batch
+from landfall.functions.times import EPOCH
+from landfall.jobs.recovery import roll_back
+from tests.support import MICROSECOND, PLAIN, Lake, assert_rows, day
 
 
 @settings(max_examples=3, deadline=None, database=None)
@@ -25,3 +33,65 @@ def test_both_jobs_load_rows_that_arrive_in_order_exactly_once(
 
     assert by_batch.batch()["e"].n_rows == by_stream.stream(day(3))["e"].n_rows == 0
     assert by_batch.ids("e") == by_stream.ids("e") == list(range(len(offsets)))
+
+
+class Rescanner:
+    """The batch job in plain Python, with no shortcuts: every run looks at every raw row."""
+
+    def __init__(self, lookback):
+        self.lookback = lookback
+        self.raw, self.table, self.watermark, self.before_runs = [], [], EPOCH, []
+
+    def run(self):
+        reach = self.lookback.window if self.lookback else timedelta(0)
+        bound = max(EPOCH, self.watermark - reach)
+        new = [row for row in self.raw if row[1] and row[1] > bound]
+        if self.lookback:
+            earliest = dict(sorted(new, reverse=True))
+            new = [row for row in earliest.items() if row[0] not in dict(self.table)]
+        if new:
+            self.before_runs.append((self.table, self.watermark))
+            self.table = self.table + new
+            self.watermark = max(self.watermark, *(time for _, time in new))
+
+    def roll_back(self):
+        self.table, self.watermark = self.before_runs.pop()
+
+
+def run_and_die_before_the_watermark_table(lake, spec):
+    def die(_):
+        raise InterruptedError
+
+    zone = CuratedZone(lake.spark, lake.zone.root)
+    zone.watermarks.catch_up = die
+    with suppress(InterruptedError):
+        load_batch(lake.raw, zone, [spec])
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_skipping_read_files_never_changes_the_result(lake, seed):
+    chance = random.Random(seed)
+    lookback = Lookback(timedelta(days=3), ["id"], "modified_at") if seed % 2 else None
+    spec, expected = EntitySpec("e", lookback=lookback), Rescanner(lookback)
+    for today in range(1, 13):
+        times = [None, *(day(today + chance.randrange(-5, 2)) for _ in range(3))]
+        rows = [(chance.randrange(30), time) for time in times]
+        lake.land("e", rows)
+        expected.raw += rows
+
+        mishap = chance.choice(["none", "none", "set", "roll back", "crash"])
+        if mishap == "set":
+            expected.watermark = day(today + chance.randrange(-8, 3))
+            lake.zone.watermarks.set({"e": expected.watermark})
+        elif mishap == "roll back" and expected.before_runs:
+            roll_back(lake.zone, "e")
+            expected.roll_back()
+        elif mishap == "crash":
+            run_and_die_before_the_watermark_table(lake, spec)
+            expected.run()
+        else:
+            lake.batch(spec)
+            expected.run()
+
+        assert_rows(lake.zone.table("e").read(like=PLAIN), expected.table)
+        assert mishap == "crash" or lake.watermarks().get("e", EPOCH) == expected.watermark
