@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import at, interval, seconds_between, slot_of
+from landfall.functions.times import EPOCH, at, interval, seconds_between, slot_of
 from landfall.operators.keyed import lookup
 from landfall.operators.ordered import look_along, max_before
 from landfall.sources.storage_log import data_file_writes, entity_writes
@@ -86,3 +86,36 @@ def freshness(log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AF
         F.count_if(landed_at > previous + interval(stale_after)).alias("n_long_gaps"),
         F.coalesce(last < at(as_of - stale_after), F.lit(True)).alias("is_stale"),
     )
+
+
+def watermark_findings(
+    log: DataFrame, watermarks: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AFTER
+) -> DataFrame:
+    """Judge each entity's stored watermark by what has landed; one ``finding`` per entity.
+
+    ``no_folder``: nothing of that exact name lands. ``never_loaded``: there is data but no
+    watermark. ``in_future``: the watermark blocks every load. ``behind``: files have been waiting
+    for longer than ``stale_after``. Otherwise ``ok``. The files that landed after the watermark
+    give the size of the backlog.
+    """
+    landed_at, mark = F.col("landed_at"), F.col("last_watermark")
+    marks = watermarks.select("entity", "last_watermark")
+    is_pending = F.col("is_data_file") & (landed_at > F.coalesce(mark, at(EPOCH)))
+    backlog = (
+        entity_writes(log.where(landed_at < at(as_of)))
+        .join(marks, "entity", "left")
+        .groupBy("entity")
+        .agg(
+            F.count_if(is_pending).alias("pending_files"),
+            F.sum(F.when(is_pending, F.col("size_bytes")).otherwise(0)).alias("pending_bytes"),
+            F.min(F.when(is_pending, landed_at)).alias("pending_since"),
+        )
+    )
+    finding = (
+        F.when(F.col("pending_files").isNull(), "no_folder")
+        .when(mark.isNull() & (F.col("pending_files") > 0), "never_loaded")
+        .when(mark > at(as_of), "in_future")
+        .when(F.col("pending_since") < at(as_of - stale_after), "behind")
+        .otherwise("ok")
+    )
+    return marks.join(backlog, "entity", "full").withColumn("finding", finding)

@@ -2,55 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from landfall.functions.frames import quoted
+from landfall.functions.frames import quoted, union_all
 from landfall.functions.schemas import leaf_columns
 
 
 def profile_columns(rows: DataFrame, period: Column) -> DataFrame:
     """Exact counts of rows, nulls and distinct values for every column, per ``period``.
 
-    Text columns also get ``n_blank`` and ``max_length``. All columns share one scan and one shuffle
-    of their distinct values, each value travelling in a slot of its own type rather than as text.
+    Text columns also get ``n_blank`` and ``max_length``. Columns of one type are counted together,
+    so each is read once and no value has to be turned into text.
     """
-    types = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
-    slots = [f"slot_{index}" for index in range(len(types))]
-    cells = [
-        F.struct(
-            F.lit(index).alias("column_no"),
-            *(
-                (F.col(quoted(field.name)) if kind == field.dataType else F.lit(None)).alias(slot)
-                for slot, kind in zip(slots, types)
-            ),
-        )
-        for index, field in enumerate(rows.schema)
-    ]
-    values = (
-        rows.select(period.alias("period"), F.inline(F.array(*cells)))
-        .groupBy("period", "column_no", *slots)
-        .agg(F.count("*").alias("n"))
-    )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    text = F.col(slots[0]).cast("string")
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    is_text = F.lit([field.dataType == StringType() for field in rows.schema])[F.col("column_no")]
-    return (
-        values.groupBy("period", "column_no")
-        .agg(
-            F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
-            F.sum("n").alias("n_rows"),
-            rows_where(is_null).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.when(is_text, rows_where(F.trim(text) == "")).alias("n_blank"),
-            F.max(F.length(text)).alias("max_length"),
-        )
-        .drop("column_no")
+    names_by_type = defaultdict(list)
+    for field in rows.schema:
+        names_by_type[field.dataType].append(field.name)
+    return union_all(
+        _profile_alike(rows, period, names, isinstance(data_type, StringType))
+        for data_type, names in names_by_type.items()
     )
 
 
@@ -65,3 +38,28 @@ def filled_columns(rows: DataFrame) -> DataFrame:
         for name, column in leaf_columns(rows.schema).items()
     ]
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _profile_alike(rows: DataFrame, period: Column, names: list[str], is_text: bool) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    n_blank = rows_where(F.trim("value") == "") if is_text else F.lit(None)
+    max_length = F.max(F.length("value")) if is_text else F.lit(None)
+    statistics = [
+        F.lit(names)[F.col("column_no")].alias("column_name"),
+        F.sum("count").alias("n_rows"),
+        rows_where(F.isnull("value")).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        n_blank.cast("bigint").alias("n_blank"),
+        max_length.cast("int").alias("max_length"),
+    ]
+    cells = F.posexplode(F.array(*map(quoted, names))).alias("column_no", "value")
+    return (
+        rows.select(period.alias("period"), cells)
+        .groupBy("period", "column_no", "value")
+        .count()
+        .groupBy("period", "column_no")
+        .agg(*statistics)
+        .drop("column_no")
+    )

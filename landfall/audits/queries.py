@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.audits.files import freshness, redeliveries, unmatched_files
+from landfall.audits.files import freshness, redeliveries, unmatched_files, watermark_findings
 from landfall.audits.loads import (
     load_history,
     lookback_gains,
@@ -121,6 +121,14 @@ def entity_freshness(
     return freshness(read_table(spark, sf_dir, "landing_files"), as_of)
 
 
+def watermark_health(
+    spark: SparkSession, sf_dir: str, as_of: datetime = QUARTER_CLOSE
+) -> DataFrame:
+    """Which watermarks are missing, orphaned, in the future or behind, and the backlog of each."""
+    log = read_table(spark, sf_dir, "landing_files")
+    return watermark_findings(log, read_table(spark, sf_dir, "entity_watermarks"), as_of)
+
+
 def approx_changed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many records each change feed touches per period, to choose how to load it."""
     return records_per_period(read_change_feeds(spark, sf_dir, "landed_at", "rec_id"))

@@ -60,8 +60,8 @@ def merge(
     load.declare(changes.schema, section)
     files = load.files_with(lambda stored: sharing_keys(stored, changes, keys), section)
     before = load.read(section, files)
-    both = before.unionByName(conform(combine(changes), before.schema))
-    load.rewrite(files, combine(both.repartitionByRange(*keys)), section)
+    both = before.unionByName(conform(combine(changes), before.schema)).repartitionByRange(*keys)
+    load.rewrite(files, combine(both) if files else both, section)
     return before
 
 

@@ -42,10 +42,19 @@ times AS (
     UNION ALL
     SELECT 'ledger_accounts' AS entity, 'modified_at' AS field, modified_at AS time
     FROM ledger_accounts
+),
+time_fields(entity, fields) AS (
+    VALUES ('ledger_postings', ['landed_at', 'modified_at']),
+        ('journal_lines', ['landed_at', 'modifieddatetime']),
+        ('stock_moves', ['landed_at', 'modified_at']),
+        ('debtor_snapshots', ['landed_at']),
+        ('ledger_accounts', ['landed_at', 'modified_at'])
 )
 SELECT d.entity, target,
     if(in_full, 'full', 'incremental') AS mode,
-    count(*) FILTER (in_full OR time > mark) AS n_rows,
+    count(time) FILTER (in_full OR time > mark) AS n_rows,
     if(in_full, NULL, greatest(mark, max(time))) AS last_watermark
-FROM due d JOIN times t ON t.entity = d.entity AND t.field = if(in_full, 'landed_at', d.field)
+FROM due d
+JOIN time_fields f ON f.entity = d.entity AND (in_full OR list_contains(fields, d.field))
+LEFT JOIN times t ON t.entity = d.entity AND t.field = if(in_full, 'landed_at', d.field)
 GROUP BY d.entity, target, in_full, mark
