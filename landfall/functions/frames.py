@@ -19,6 +19,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def other_columns(rows: DataFrame, *names: str) -> list[str]:
+    """The names of all columns but these. Like Spark itself, it ignores case."""
+    excluded = {name.lower() for name in names}
+    return [name for name in rows.columns if name.lower() not in excluded]
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of metadata rows, sent through Arrow so that no Python worker has to start."""
     struct = StructType.fromDDL(schema)

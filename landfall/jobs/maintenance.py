@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.schemas import conform
+from landfall.functions.schemas import conform, find_field
 from landfall.functions.times import floor_div, run_clock
 from landfall.jobs.intake import STREAM
 from landfall.operators.increments import in_period
@@ -137,7 +137,7 @@ def compact(
     """
 
     def change(load: Load) -> None:
-        if folder_name in load.read().columns:
+        if find_field(load.read().schema, folder_name):
             raise ValueError(f"the folder name {folder_name} is taken by a column")
         # Straight from the scan this number is a row's place in its files, which a retried task
         # reproduces. Unlike a hash of the values it also spreads rows that are all alike.

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.frames import quoted
+from landfall.functions.frames import other_columns, quoted
 from landfall.functions.schemas import conform
 from landfall.jobs.intake import files_to_read, note_files_read, require_mode, take_in
 from landfall.operators.keyed import sharing_keys
@@ -85,7 +85,7 @@ def current_rows(table: CuratedTable) -> DataFrame:
 
 
 def _highest_version(versions: DataFrame) -> DataFrame:
-    values = [quoted(name) for name in versions.columns if name not in (RECORD, "first_landed_at")]
+    values = map(quoted, other_columns(versions, RECORD, "first_landed_at"))
     return (
         versions.groupBy(RECORD)
         .agg(

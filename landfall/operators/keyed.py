@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, TimestampNTZType
 
-from landfall.functions.frames import quoted
+from landfall.functions.frames import other_columns, quoted
+from landfall.functions.schemas import find_field
 from landfall.functions.times import at
 
 # The most that keys sent to every executor may weigh; beyond that both sides are shuffled.
@@ -48,11 +49,11 @@ def sharing_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     lengths = (
         F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0))
         for key in keys
-        if not isinstance(changes.schema[key].dataType, (NumericType, DatetimeType))
+        if not isinstance(find_field(changes.schema, key).dataType, (NumericType, DatetimeType))
     )
     weight = F.sum(sum(lengths, F.lit(_BYTES_PER_KEY)))
     n_bytes, *bounds = changes.agg(weight, F.min(leading), F.max(leading)).first()
-    is_time = isinstance(changes.schema[keys[0]].dataType, TimestampNTZType)
+    is_time = isinstance(find_field(changes.schema, keys[0]).dataType, TimestampNTZType)
     low, high = (at(bound) if is_time and bound else F.lit(bound) for bound in bounds)
     wanted = changes.select([F.col(key).alias(f"_{key}") for key in keys])
     wanted = F.broadcast(wanted) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else wanted.distinct()
@@ -76,9 +77,9 @@ def collapse_copies(rows: DataFrame, loaded_at: str) -> DataFrame:
     The earliest is kept, and a null time, from before rows were stamped, is earliest of all.
     """
     earliest = F.when(F.count(loaded_at) == F.count("*"), F.min(loaded_at))
-    kept_time = [earliest.alias(loaded_at)] if loaded_at in rows.columns else []
+    kept_time = [earliest.alias(loaded_at)] if find_field(rows.schema, loaded_at) else []
     return (
-        rows.groupBy(*(quoted(name) for name in rows.columns if name != loaded_at))
+        rows.groupBy(*map(quoted, other_columns(rows, loaded_at)))
         .agg((F.count("*") - 1).alias("n_removed"), *kept_time)
         .select(*map(quoted, rows.columns), "n_removed")
     )

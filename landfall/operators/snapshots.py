@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.frames import quoted
+from landfall.functions.frames import other_columns, quoted
 from landfall.functions.times import day_of
 from landfall.operators.keyed import first_per_key, lookup
 from landfall.operators.ordered import look_along, next_row
@@ -31,7 +31,7 @@ def changes_between_exports(exports: DataFrame, key: str) -> DataFrame:
 
     An update lists its ``changed_columns``. Values compare exactly, nested ones included.
     """
-    compared = [name for name in exports.columns if name not in (key, LANDED_AT)]
+    compared = other_columns(exports, key, LANDED_AT)
     records = without_repeats(exports, key).select(
         key, LANDED_AT, F.struct(*map(quoted, compared)).alias("now")
     )

@@ -2,7 +2,8 @@
 
 A change feed has one row per delivered version: ``rec_id`` names the record, ``rec_version``
 counts its changes from 1, ``landed_at`` is when the row arrived, and ``is_deleted``, where a feed
-has it, marks a deletion. Versions may come twice, out of order or never.
+has it, marks a deletion. Versions may come twice, out of order or never. Times are UTC, as
+``timestamp_ntz``.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.frames import other_columns
 from landfall.functions.times import at
 from landfall.plans.spec import DEFAULT_TIME_FIELD, EntitySpec
 from landfall.plans.watermarks import with_watermarks
@@ -23,7 +24,7 @@ _PERIODS = {"hourly": "HOUR", "daily": "DAY", "weekly": "WEEK", "monthly": "MONT
 
 def entity_settings(config: DataFrame) -> DataFrame:
     """One row per named ``entity``. Where its rows differ, it ``is_conflict`` and must not load."""
-    settings = F.struct(*(name for name in config.columns if name != "entity_name"))
+    settings = F.struct(other_columns(config, "entity_name"))
     return (
         config.where(F.col("entity_name").isNotNull())
         .groupBy(F.col("entity_name").alias("entity"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.frames import evaluated_once
+from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, text_as, text_kind
 
 # Possessive quantifiers keep matching linear and off the stack, however long a record is.
@@ -28,7 +28,7 @@ def typed_records(files: DataFrame, schema: StructType) -> DataFrame:
     null. ``reasons`` is empty unless the record has the wrong number of fields or a value that
     does not fit.
     """
-    kept = [name for name in files.columns if name != "content"]
+    kept = other_columns(files, "content")
     places = [F.array_position("header", name.lower()).cast("int") - 1 for name in schema.names]
     records = _records(
         _with_header(files).select(
@@ -58,7 +58,7 @@ def csv_cells(files: DataFrame) -> DataFrame:
 
     The header gives rows too, marked ``in_header`` and without a value.
     """
-    kept = [name for name in files.columns if name != "content"]
+    kept = other_columns(files, "content")
     return (
         _records(_with_header(files).select(*kept, "header", "records"))
         .where(F.size("fields") == F.size("header"))

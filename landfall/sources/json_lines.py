@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from landfall.functions.frames import evaluated_once
+from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, json_as, json_is_filled, json_kind
 
 # A JSON path and the type that the value there must have.
@@ -27,7 +27,7 @@ def is_not_blank(text: str) -> Column:
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Split each file's ``content`` into ``line_no`` and ``text``, leaving out blank lines."""
-    kept = [name for name in files.columns if name != "content"]
+    kept = other_columns(files, "content")
     lines = files.select(*kept, F.posexplode(F.split("content", "\n")).alias("line_no", "text"))
     return lines.where(is_not_blank("text")).withColumn("line_no", F.col("line_no") + 1)
 
@@ -84,7 +84,7 @@ def rescued_records(lines: DataFrame, schema: StructType) -> DataFrame:
         "rescued", F.map_filter("members", is_rescued)
     )
     return records.select(
-        *(name for name in lines.columns if name != "text"),
+        *other_columns(lines, "text"),
         "record.*",
         F.sort_array(F.map_keys("rescued")).alias("rescued_keys"),
         F.when(F.size("rescued") > 0, F.to_json("rescued")).alias("rescued_data"),
@@ -100,7 +100,7 @@ def object_keys(lines: DataFrame) -> DataFrame:
 
 def json_cells(lines: DataFrame) -> DataFrame:
     """One row per top-level key of each JSON object: its ``field_name`` and variant ``value``."""
-    kept = [name for name in lines.columns if name != "text"]
+    kept = other_columns(lines, "text")
     return _with_members(lines).select(*kept, F.explode("members").alias("field_name", "value"))
 
 
@@ -138,7 +138,7 @@ def child_rows(
             for name, (path, data_type) in wanted.items()
         ]
 
-    kept = [name for name in lines.columns if name != "text"]
+    kept = other_columns(lines, "text")
     elements = F.try_variant_get("object", array_path, "array<variant>")
     return (
         with_objects(lines)

@@ -16,7 +16,7 @@ def literal_path(path: str) -> str:
 
 def path_of(file_uri: str) -> str:
     """The plain path of a file that a scan names by its URI."""
-    return unquote(file_uri).replace("file:///", "file:/", 1)
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(file_uri))
 
 
 def folder_name(name: str) -> str:

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.storage.filesystem import literal_path
+from landfall.storage.filesystem import FileSystem, literal_path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``.
+    """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
-    Only a single-machine session may fall back to a temporary folder: on a cluster, files on a
-    local disk are lost with the executor that wrote them.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/landfall/{purpose}-{uuid4().hex}"
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but removed again at the end of the block."""
+    root = _scratch_root(spark)
+    fs = FileSystem(spark, root)
+    path = f"{root}/" + fs.new_name(f"{purpose}-")
+    try:
+        yield path
+    finally:
+        fs.discard(path)
 
 
 def write_measured(rows: DataFrame, path: str, *folders: str, **metrics: Column) -> dict:
@@ -52,3 +55,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     size of the rows.
     """
     return materialize_measured(rows, purpose)[0]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """Only a single-machine session may fall back to a temporary folder of that machine.
+
+    On a cluster, files on a local disk are lost with the executor that wrote them.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/landfall"

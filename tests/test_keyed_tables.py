@@ -112,6 +112,14 @@ def test_a_merge_rewrites_only_the_files_of_its_keys_and_takes_new_columns(spark
     assert_rows(counts, [(1, None, 790), (2, "new", 20)])
 
 
+def test_column_names_may_come_in_any_case_and_with_dots(lake, table):
+    for version, key in enumerate(["REC_ID", "Rec_Id"], start=1):
+        schema = f"{key} bigint, REC_VERSION bigint, landed_at timestamp_ntz, `a.b` int"
+        lake.land("e", [(1, version, day(version), version)], schema)
+        apply_new_files(lake.raw, EntitySpec("e"), table, merge_versions)
+    assert_rows(current_rows(table).select("rec_id", "`a.b`"), [(1, 2)])
+
+
 def test_a_version_is_appended_once_across_restarts(feed, table):
     schema = "rec_id bigint, rec_version bigint, landed_at timestamp_ntz"
     first, resent = [(1, 1, day(2)), (1, 1, day(1))], [(1, 1, day(400)), (1, 2, day(400))]
