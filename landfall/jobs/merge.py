@@ -7,15 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.frames import other_columns, quoted
+from landfall.functions.frames import other_columns, quoted, union_all
 from landfall.functions.schemas import conform
 from landfall.jobs.intake import files_to_read, note_files_read, require_mode, take_in
-from landfall.operators.keyed import sharing_keys
+from landfall.operators.keyed import ChangedKeys
 from landfall.operators.mapping import map_columns
 from landfall.operators.versions import LANDED_AT, RECORD, is_deletion, newest_first
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawZone
-from landfall.storage.table import ROWS, Commit, CuratedTable, Load
+from landfall.storage.table import FEW_FILES, ROWS, Commit, CuratedTable, Load
 
 MERGE = "merge"
 
@@ -55,13 +55,18 @@ def merge(
     ``combine`` reduces any rows to at most one per key, in the same columns, and must not care how
     they were grouped before. The changes are reduced first, so a hot key is one row by the time it
     meets the table. Only files that hold a changed key are rewritten, and they are written in key
-    ranges, so that changes to recent records go on touching few files.
+    ranges, so that changes to recent records go on touching few files. Where a few changes are
+    scattered over many files, the other rows of those files are copied without being shuffled.
     """
     load.declare(changes.schema, section)
-    files = load.files_with(lambda stored: sharing_keys(stored, changes, keys), section)
+    changed = ChangedKeys(changes, keys)
+    files = load.files_with(changed.found_in, section)
     before = load.read(section, files)
-    both = before.unionByName(conform(combine(changes), before.schema)).repartitionByRange(*keys)
-    load.rewrite(files, combine(both) if files else both, section)
+    affected, copied = before, []
+    if len(files) > FEW_FILES and changed.are_few:
+        affected, copied = changed.found_in(before), [changed.removed_from(before)]
+    both = affected.unionByName(conform(combine(changes), before.schema)).repartitionByRange(*keys)
+    load.rewrite(files, union_all([combine(both) if files else both, *copied]), section)
     return before
 
 

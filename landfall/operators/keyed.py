@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, TimestampNTZType
 
@@ -39,27 +40,52 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def sharing_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in an increment. Nulls match.
+class ChangedKeys:
+    """The keys of an increment, for finding their rows in a large table. Nulls match.
 
-    The increment is measured first. Its range of the leading key lets the scan skip row groups,
-    and if it is small its keys are broadcast, so that the table is not shuffled at all.
+    The increment is measured once, when first needed. Its range of the leading key lets the scan
+    skip row groups, and if it is small its keys are broadcast, so that the table is not shuffled.
     """
-    leading = F.col(keys[0])
-    lengths = (
-        F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0))
-        for key in keys
-        if not isinstance(find_field(changes.schema, key).dataType, (NumericType, DatetimeType))
-    )
-    weight = F.sum(sum(lengths, F.lit(_BYTES_PER_KEY)))
-    n_bytes, *bounds = changes.agg(weight, F.min(leading), F.max(leading)).first()
-    is_time = isinstance(find_field(changes.schema, keys[0]).dataType, TimestampNTZType)
-    low, high = (at(bound) if is_time and bound else F.lit(bound) for bound in bounds)
-    wanted = changes.select([F.col(key).alias(f"_{key}") for key in keys])
-    wanted = F.broadcast(wanted) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else wanted.distinct()
-    return stored.where(leading.between(low, high) | leading.isNull()).join(
-        wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_semi"
-    )
+
+    def __init__(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        self._changes, self._keys = changes, keys
+        self._types = [find_field(changes.schema, key).dataType for key in keys]
+
+    @property
+    def are_few(self) -> bool:
+        """Whether the keys are light enough to send to every executor."""
+        return (self._measured.n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        is_time = isinstance(self._types[0], TimestampNTZType)
+        bounds = (self._measured.low, self._measured.high)
+        low, high = (at(bound) if is_time and bound else F.lit(bound) for bound in bounds)
+        leading = F.col(self._keys[0])
+        return self._join(stored.where(leading.between(low, high) | leading.isNull()), "left_semi")
+
+    def removed_from(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have none of the keys."""
+        return self._join(stored, "left_anti")
+
+    @cached_property
+    def _measured(self) -> Row:
+        lengths = (
+            F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0))
+            for key, data_type in zip(self._keys, self._types)
+            if not isinstance(data_type, (NumericType, DatetimeType))
+        )
+        return self._changes.agg(
+            F.sum(sum(lengths, F.lit(_BYTES_PER_KEY))).alias("n_bytes"),
+            F.min(self._keys[0]).alias("low"),
+            F.max(self._keys[0]).alias("high"),
+        ).first()
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        wanted = self._changes.select([F.col(key).alias(f"_{key}") for key in self._keys])
+        wanted = F.broadcast(wanted) if self.are_few else wanted.distinct()
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        return stored.join(wanted, same_key, how)
 
 
 def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: str) -> DataFrame:
@@ -67,7 +93,7 @@ def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order
     firsts = first_per_key(rows, keys, order)
     if stored is None:
         return firsts
-    known = sharing_keys(stored.select(*keys), rows, keys).toDF(*(f"_{key}" for key in keys))
+    known = ChangedKeys(rows, keys).found_in(stored.select(*keys)).toDF(*(f"_{k}" for k in keys))
     return firsts.join(known.distinct(), [F.col(k) == F.col(f"_{k}") for k in keys], "left_anti")
 
 

@@ -10,6 +10,7 @@ import pytest
 from landfall import EntitySpec
 from landfall.jobs.merge import apply_new_files, current_rows, merge_versions
 from landfall.ledger.balances import update_balances
+from landfall.operators import keyed
 from landfall.storage import table as storage
 from landfall.streaming.monitors import (
     file_register,
@@ -75,6 +76,13 @@ def live(rows):
     return [row for row in latest.values() if not row[3]]
 
 
+@pytest.fixture(params=[0, keyed.MAX_BROADCAST_BYTES], ids=["many changes", "few changes"])
+def many_files(request, monkeypatch, configure):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", request.param)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.mark.usefixtures("many_files")
 def test_current_records_do_not_depend_on_the_order_of_arrival(feed, table):
     deliveries = shuffled_postings()
     feed(keep_current_records, POSTING, *deliveries)
@@ -83,6 +91,7 @@ def test_current_records_do_not_depend_on_the_order_of_arrival(feed, table):
     assert_rows(current_rows(table).drop("last_load_id"), expected)
 
 
+@pytest.mark.usefixtures("many_files")
 def test_balances_equal_a_recount_after_every_run(lake, table):
     seen = []
     for rows in shuffled_postings():

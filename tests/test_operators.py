@@ -182,14 +182,18 @@ def test_counting_nearby_events_equals_a_range_join(spark):
 
 
 @pytest.mark.parametrize("limit", [0, keyed.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
-def test_sharing_keys_matches_nulls_and_times(spark, monkeypatch, limit):
+def test_changed_keys_match_nulls_and_times(spark, monkeypatch, limit):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
     schema = "hour timestamp_ntz, kind string"
     shared = [(None, "a"), (day(2), None), (day(3), "b")]
-    stored = frame(spark, schema, [*shared, (day(1), "a"), (day(2), "a"), (None, None)])
+    others = [(day(1), "a"), (day(2), "a"), (None, None)]
+    stored = frame(spark, schema, shared + others)
     changes = frame(spark, schema, [*shared, *shared, (day(2.5), "new")])
-    assert_rows(keyed.sharing_keys(stored, changes, ["hour", "kind"]), shared)
-    assert_rows(keyed.sharing_keys(stored, changes.limit(0), ["hour", "kind"]), [])
+    changed = keyed.ChangedKeys(changes, ["hour", "kind"])
+    assert changed.are_few == bool(limit)
+    assert_rows(changed.found_in(stored), shared)
+    assert_rows(changed.removed_from(stored), others)
+    assert_rows(keyed.ChangedKeys(changes.limit(0), ["hour", "kind"]).found_in(stored), [])
 
 
 def test_a_rule_can_look_up_a_master_table_with_the_same_column_names(spark):
