@@ -6,9 +6,11 @@ WITH expected AS (
 counted AS (
     SELECT rec_id, rec_version, item_no, quantity, cost, modified_at,
         count(*) FILTER (is_raw) AS n_raw, count(*) FILTER (NOT is_raw) AS n_curated
-    FROM (SELECT rec_id, rec_version, item_no, quantity, cost, modified_at, true AS is_raw FROM expected
+    FROM (SELECT rec_id, rec_version, item_no, quantity, cost, modified_at, true AS is_raw
+          FROM expected
           UNION ALL
-          SELECT rec_id, rec_version, item_no, quantity, cost, modified_at, false FROM curated_moves)
+          SELECT rec_id, rec_version, item_no, quantity, cost, modified_at, false
+          FROM curated_moves)
     GROUP BY ALL
 )
 SELECT modified_at::DATE AS day,

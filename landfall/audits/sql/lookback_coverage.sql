@@ -1,10 +1,13 @@
 -- The versions that nightly runs load and lose under each length of lookback.
 WITH feeds AS (
-    SELECT 'ledger_postings' AS entity, modified_at AS time, rec_id, rec_version, landed_at FROM ledger_postings
+    SELECT 'ledger_postings' AS entity, modified_at AS time, rec_id, rec_version, landed_at
+    FROM ledger_postings
     UNION ALL
-    SELECT 'journal_lines' AS entity, modifieddatetime AS time, rec_id, rec_version, landed_at FROM journal_lines
+    SELECT 'journal_lines' AS entity, modifieddatetime AS time, rec_id, rec_version, landed_at
+    FROM journal_lines
     UNION ALL
-    SELECT 'stock_moves' AS entity, modified_at AS time, rec_id, rec_version, landed_at FROM stock_moves
+    SELECT 'stock_moves' AS entity, modified_at AS time, rec_id, rec_version, landed_at
+    FROM stock_moves
 ),
 dated AS (
     SELECT *, landed_at::DATE AS night FROM feeds

@@ -5,13 +5,15 @@ WITH expected AS (
 ),
 in_raw AS (
     SELECT rec_id, rec_version, count(*) AS n,
-        list_sort(list(DISTINCT to_json((item_no, quantity, cost::VARCHAR, modified_at)))) AS contents
+        list_sort(list(DISTINCT to_json((item_no, quantity, cost::VARCHAR, modified_at))))
+            AS contents
     FROM expected
     GROUP BY ALL
 ),
 in_curated AS (
     SELECT rec_id, rec_version, count(*) AS n,
-        list_sort(list(DISTINCT to_json((item_no, quantity, cost::VARCHAR, modified_at)))) AS contents
+        list_sort(list(DISTINCT to_json((item_no, quantity, cost::VARCHAR, modified_at))))
+            AS contents
     FROM curated_moves
     GROUP BY ALL
 )

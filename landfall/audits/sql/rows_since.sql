@@ -5,6 +5,7 @@ WITH stored_mark AS (
 SELECT 'stock_moves' AS entity,
     coalesce(mark, TIMESTAMP '1970-01-01') AS last_watermark,
     mark IS NULL AS first_run,
-    (SELECT count(*) FROM curated_moves WHERE mark IS NULL OR processing_time > mark) AS n_processed,
+    (SELECT count(*) FROM curated_moves WHERE mark IS NULL OR processing_time > mark)
+        AS n_processed,
     (SELECT count(*) FROM curated_moves) AS total_rows
 FROM stored_mark

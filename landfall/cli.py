@@ -69,7 +69,7 @@ class Commands:
 
     def hand_over(self) -> DataFrame:
         """Move one entity from the batch job to the stream job."""
-        hand_over_to_stream(self.raw, self.zone, self._spec())
+        hand_over_to_stream(self.raw, self.zone, self._spec(), self.args.checkpoint_lost)
         return self.history()
 
     def set_watermark(self) -> DataFrame:
@@ -154,6 +154,7 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
     "--workers": {"type": int, "default": DEFAULT_WORKERS, "help": "entities to load at a time"},
     "--keep-loads": {"type": int, "default": 30, "help": "loads to keep readable (default: 30)"},
+    "--checkpoint-lost": {"action": "store_true", "help": "renew a streamed entity's checkpoint"},
     "--max-slices": {"type": int, "help": "stop after this many months"},
 }
 _RUN_ARGUMENTS = ["raw", "curated", "--settings", "--config", "--clock", "--workers"]
@@ -161,7 +162,7 @@ _COMMANDS = {
     Commands.batch: _RUN_ARGUMENTS,
     Commands.stream: _RUN_ARGUMENTS,
     Commands.slices: ["raw", "curated", "entity", "--settings", "--max-slices"],
-    Commands.hand_over: ["raw", "curated", "entity", "--settings"],
+    Commands.hand_over: ["raw", "curated", "entity", "--settings", "--checkpoint-lost"],
     Commands.set_watermark: ["curated", "entity", "time"],
     Commands.roll_back: ["curated", "entity", "--settings"],
     Commands.recover_watermarks: ["curated", "entities", "--settings"],

@@ -9,7 +9,8 @@ WITH RECURSIVE live AS (
 members AS (
     SELECT account_id, account_id AS member FROM ledger_accounts
     UNION
-    SELECT m.account_id, a.account_id FROM members m JOIN ledger_accounts a ON a.parent_id = m.member
+    SELECT m.account_id, a.account_id
+    FROM members m JOIN ledger_accounts a ON a.parent_id = m.member
 )
 SELECT m.account_id,
     count(DISTINCT member) AS n_accounts,

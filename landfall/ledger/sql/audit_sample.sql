@@ -10,7 +10,8 @@ coded AS (
     SELECT *, upper(replace(trim(company, ' '), 'ß', 'SS')) AS company_code FROM live
 )
 SELECT company_code,
-    (row_number() OVER (PARTITION BY company_code ORDER BY sha256(rec_id::VARCHAR), rec_id))::INTEGER
+    (row_number() OVER (PARTITION BY company_code
+        ORDER BY sha256(rec_id::VARCHAR), rec_id))::INTEGER
         AS position,
     rec_id, rec_version, amount,
     count(*) OVER (PARTITION BY company_code) AS group_size

@@ -1,8 +1,8 @@
 """Following links from record to record, to any depth and through loops.
 
 Every ``node`` has at most one ``link``. Both operators jump by doubling: after k passes each node
-knows what lies 2^k links ahead. A path of a million links takes at most twenty passes, each over
-one row per node, and no ancestor and descendant are ever paired up.
+knows what lies at least 2^k links ahead. A path of a million links takes at most twenty passes,
+each over one row per node, and no ancestor and descendant are ever paired up.
 """
 
 from __future__ import annotations

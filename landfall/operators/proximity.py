@@ -34,7 +34,7 @@ def count_nearby(
 
     stays = in_slots.groupBy(key, "slot", counted).agg(
         F.max(F.when(at_home, moment)).alias("until"),
-        F.min(F.when(~at_home, moment - width)).alias("since")
+        F.min(F.when(~at_home, moment - width)).alias("since"),
     )
     returns_at = F.when(F.col("since").isNotNull(), F.greatest("since", F.col("until") + 1))
     turns = F.stack(F.lit(2), F.col("until"), F.lit(1), F.lit(0), returns_at, F.lit(0), F.lit(1))

@@ -16,7 +16,8 @@ entities AS (
 judged AS (
     SELECT *,
         CASE
-            WHEN NOT EXISTS (FROM entity_config c WHERE c.entity_name = e.entity) THEN 'unconfigured'
+            WHEN NOT EXISTS (FROM entity_config c WHERE c.entity_name = e.entity)
+                THEN 'unconfigured'
             WHEN s.entity_name IS NULL THEN 'conflict'
             WHEN is_active IS NOT TRUE THEN 'inactive'
             WHEN target_schema IS NULL OR target_table IS NULL THEN 'no_target'

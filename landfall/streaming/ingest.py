@@ -27,7 +27,7 @@ from landfall.sources.raw_zone import RawZone, file_names
 from landfall.storage.control import Mark
 from landfall.storage.table import Load
 from landfall.storage.zone import CuratedZone
-from landfall.streaming.sink import apply_once, drain
+from landfall.streaming.sink import apply_once, drain, note_position
 
 # The most files in one micro-batch. A larger backlog is worked off in several, each published by
 # itself, so a run that is cut short keeps what it has done.
@@ -93,16 +93,26 @@ def load_stream(
     return as_report(zone.spark, outcomes)
 
 
-def hand_over_to_stream(raw: RawZone, zone: CuratedZone, spec: EntitySpec) -> None:
+def hand_over_to_stream(
+    raw: RawZone, zone: CuratedZone, spec: EntitySpec, checkpoint_lost: bool = False
+) -> None:
     """Move an entity from batch loads to the stream job without loading its old files again.
 
     Every file that has landed counts as seen, so run the batch job one last time first. The table
     changes hands only once the checkpoint holds all of these files; batch runs are refused after.
+
+    With ``checkpoint_lost`` it gives a streamed entity a new checkpoint in the same way. What had
+    landed since that entity's last run then has to be backfilled.
     """
     table = zone.table(spec.name, spec.target)
-    require_mode(table.head(), BATCH)
-    drain(raw.arrivals(spec), zone.checkpoint(spec.name, spec.target), lambda *_: None)
-    table.update("handover", lambda load: load.state.update(mode=STREAM))
+    require_mode(table.head(), STREAM if checkpoint_lost else BATCH)
+    query_id = drain(raw.arrivals(spec), zone.checkpoint(spec.name, spec.target), lambda *_: None)
+
+    def change_hands(load: Load) -> None:
+        load.state["mode"] = STREAM
+        note_position(load, query_id)
+
+    table.update("handover", change_hands)
 
 
 def _append_files(

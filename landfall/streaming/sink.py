@@ -11,8 +11,15 @@ from landfall.jobs.merge import Apply
 from landfall.storage.table import Commit, CuratedTable, Load
 
 
-def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], object]) -> None:
-    """Pass everything that is available to ``on_batch``, then stop. Its errors are raised as is."""
+class ForeignCheckpoint(RuntimeError):
+    """A table has been fed under another checkpoint, so this one would load its rows again."""
+
+
+def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], object]) -> str:
+    """Pass everything that is available to ``on_batch``, then stop. Its errors are raised as is.
+
+    Returns the id of the query, which stays the same for as long as the checkpoint lives.
+    """
     errors: list[Exception] = []
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
@@ -32,23 +39,31 @@ def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int
         raise
     finally:
         query.stop()
+    return query.id
+
+
+def note_position(load: Load, query_id: str, last_batch: int = -1) -> None:
+    """Record with a load which query feeds the table, and how far it has got."""
+    load.state["stream_position"] = (query_id, last_batch)
 
 
 def apply_once(table: CuratedTable, batch: DataFrame, batch_id: int, apply: Apply) -> Commit | None:
     """Apply a micro-batch to a table as one load, unless the table has taken it already.
 
     The batch number is published with the load. If the job dies before Spark has noted the batch
-    as done, the restart offers it again and it is recognized.
+    as done, the restart offers it again and it is recognized. A stream whose checkpoint has been
+    lost starts again from the first file, and is refused.
     """
-    # A query keeps its id for as long as its checkpoint lives.
     query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
     def work(load: Load) -> Commit | None:
-        taken = load.state.get("stream_batches", {})
-        if taken.get(query_id, -1) >= batch_id:
+        fed_by, last_batch = load.state.get("stream_position", (query_id, -1))
+        if fed_by != query_id:
+            raise ForeignCheckpoint(f"{table.location} has been fed under another checkpoint")
+        if batch_id <= last_batch:
             return None
         apply(load, batch)
-        load.state["stream_batches"] = {**taken, query_id: batch_id}
+        note_position(load, query_id, batch_id)
         return load.publish("stream")
 
     return table.transact(work)

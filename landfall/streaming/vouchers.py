@@ -16,7 +16,7 @@ from landfall.streaming.sink import drain_into
 DELIVERY_TOLERANCE = timedelta(hours=1)
 
 _POSTINGS = "postings"
-# Arrival times are stored as integers: Parquet cannot skip row groups by ``timestamp_ntz``.
+# Arrival times are stored as integers: Spark cannot skip row groups by ``timestamp_ntz``.
 _LANDED = "landed_micros"
 _LINE = ["rec_id", "rec_version", _LANDED, "voucher"]
 
@@ -39,8 +39,8 @@ def match_vouchers(
 
     def match_batch(load: Load, batch: DataFrame) -> None:
         first, last = batch.agg(F.min(landed), F.max(landed)).fillna(0).first()
-        is_line = F.col("rec_version").isNotNull()
-        load.append(batch.where(~is_line).drop("rec_version"), _POSTINGS)
+        is_line = F.col("is_line").isNotNull()
+        load.append(batch.where(~is_line).select("rec_id", _LANDED, "voucher"), _POSTINGS)
         candidates = load.read(_POSTINGS).where(landed.between(first - 2 * reach, last + 2 * reach))
 
         is_affected = landed.between(first - reach, last + reach)
@@ -54,7 +54,8 @@ def match_vouchers(
         load.rewrite(files, union_all([counted, *settled]))
 
     common = ["rec_id", to_micros(F.col("landed_at")).alias(_LANDED), "voucher"]
-    both = union_all([lines.select(*common, "rec_version"), postings.select(*common)])
+    marked_lines = lines.select(*common, "rec_version", F.lit(True).alias("is_line"))
+    both = union_all([marked_lines, postings.select(*common)])
     drain_into(both.where(F.col("voucher").isNotNull()), table, checkpoint, match_batch)
 
 

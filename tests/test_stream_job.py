@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql.types import StructType
 
-from landfall import EntitySpec
+from landfall import EntitySpec, load_stream
 from landfall.functions.times import EPOCH
 from landfall.storage.table import Load
 from landfall.streaming.ingest import hand_over_to_stream
@@ -47,6 +47,32 @@ def test_a_broken_entity_stops_no_other_and_goes_on_once_mended(lake):
     assert lake.stream(day(3))["corrupt"].n_rows == 1
 
 
+def test_raw_files_may_be_archived_whether_they_loaded_or_not(lake, tmp_path):
+    loaded = lake.land("e", [(1, None)])
+    lake.stream(day(1))
+    lake.land("e", [(2, None)])
+    refused = lake.land("e", [("3",)], "id string")
+    assert lake.stream(day(2))["e"].status == "failed"
+
+    for file in (loaded, refused):
+        file.rename(tmp_path / file.name)
+    assert lake.stream(day(3))["e"].status == "loaded"
+    assert lake.ids("e") == [1, 2]
+
+
+def test_a_lost_checkpoint_is_noticed_instead_of_loading_everything_again(lake, tmp_path):
+    spec = EntitySpec("e")
+    lake.land("e", [(1, None)])
+    lake.stream(day(1))
+    lake.zone.checkpoint = lambda *_: str(tmp_path / "empty checkpoint")
+    assert "another checkpoint" in load_stream(lake.raw, lake.zone, [spec]).first().error
+
+    hand_over_to_stream(lake.raw, lake.zone, spec, checkpoint_lost=True)
+    lake.land("e", [(2, None)])
+    load_stream(lake.raw, lake.zone, [spec])
+    assert lake.ids("e") == [1, 2]
+
+
 def test_a_stopped_run_keeps_its_finished_batches(lake):
     for number in range(4):
         lake.land("e", [(number, None)])
