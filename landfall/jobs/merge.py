@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.frames import other_columns, quoted, union_all
 from landfall.functions.schemas import conform
 from landfall.jobs.intake import files_to_read, note_files_read, require_mode, take_in
-from landfall.operators.keyed import ChangedKeys
+from landfall.operators.keyed import KeySet
 from landfall.operators.mapping import map_columns
 from landfall.operators.versions import LANDED_AT, RECORD, is_deletion, newest_first
 from landfall.plans.spec import EntitySpec
@@ -59,7 +59,7 @@ def merge(
     scattered over many files, the other rows of those files are copied without being shuffled.
     """
     load.declare(changes.schema, section)
-    changed = ChangedKeys(changes, keys)
+    changed = KeySet(changes, keys)
     files = load.files_with(changed.found_in, section)
     before = load.read(section, files)
     affected, copied = before, []

@@ -40,16 +40,16 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-class ChangedKeys:
-    """The keys of an increment, for finding their rows in a large table. Nulls match.
+class KeySet:
+    """The keys of some rows, such as an increment, for finding them in a large table. Nulls match.
 
-    The increment is measured once, when first needed. Its range of the leading key lets the scan
-    skip row groups, and if it is small its keys are broadcast, so that the table is not shuffled.
+    They are measured once, when first needed. The range of the leading key lets the scan skip row
+    groups, and if the keys are few they are broadcast, so that the table is not shuffled.
     """
 
-    def __init__(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        self._changes, self._keys = changes, keys
-        self._types = [find_field(changes.schema, key).dataType for key in keys]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
+        self._types = [find_field(rows.schema, key).dataType for key in keys]
 
     @property
     def are_few(self) -> bool:
@@ -75,14 +75,14 @@ class ChangedKeys:
             for key, data_type in zip(self._keys, self._types)
             if not isinstance(data_type, (NumericType, DatetimeType))
         )
-        return self._changes.agg(
+        return self._rows.agg(
             F.sum(sum(lengths, F.lit(_BYTES_PER_KEY))).alias("n_bytes"),
             F.min(self._keys[0]).alias("low"),
             F.max(self._keys[0]).alias("high"),
         ).first()
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        wanted = self._changes.select([F.col(key).alias(f"_{key}") for key in self._keys])
+        wanted = self._rows.select([F.col(key).alias(f"_{key}") for key in self._keys])
         wanted = F.broadcast(wanted) if self.are_few else wanted.distinct()
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
         return stored.join(wanted, same_key, how)
@@ -93,7 +93,7 @@ def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order
     firsts = first_per_key(rows, keys, order)
     if stored is None:
         return firsts
-    known = ChangedKeys(rows, keys).found_in(stored.select(*keys)).toDF(*(f"_{k}" for k in keys))
+    known = KeySet(rows, keys).found_in(stored.select(*keys)).toDF(*(f"_{k}" for k in keys))
     return firsts.join(known.distinct(), [F.col(k) == F.col(f"_{k}") for k in keys], "left_anti")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.schemas import find_field
 from landfall.functions.times import EPOCH, at, floor_div, interval
-from landfall.operators.keyed import first_per_key, lookup
-from landfall.operators.ordered import look_along, max_before, next_row, previous_row
+from landfall.operators.keyed import KeySet, first_per_key, lookup
+from landfall.operators.ordered import Look, look_along, max_before, next_row, previous_row
 
 RECORD = "rec_id"
 VERSION = "rec_version"
@@ -69,11 +69,9 @@ def validity_intervals(history: DataFrame, time_field: str = "modified_at") -> D
     before a lower one, so a record's intervals never overlap. A deletion only ends an interval.
     """
     time = F.when(F.col(time_field) > at(EPOCH), F.col(time_field)).otherwise(F.col(LANDED_AT))
-    versions = look_along(
+    versions = _along_versions(
+        history,
         distinct_versions(history).withColumn("_time", time),
-        [RECORD],
-        VERSION,
-        _version_block(history),
         _latest_before=max_before("_time"),
         _next=next_row("_time"),
     )
@@ -92,11 +90,9 @@ def column_changes(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Deletions carry no values and are passed over.
     """
-    versions = look_along(
+    versions = _along_versions(
+        history,
         distinct_versions(history).where(~is_deletion(history)),
-        [RECORD],
-        VERSION,
-        _version_block(history),
         _before=previous_row(VERSION, *columns),
     )
     comparisons = [
@@ -121,13 +117,11 @@ def column_changes(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_versions(history: DataFrame) -> DataFrame:
     """Each run of versions that never arrived, and when a higher version gave the gap away."""
-    versions = look_along(
+    versions = _along_versions(
+        history,
         history.where(F.col(VERSION) >= 1)
         .groupBy(*VERSION_KEY)
         .agg(F.min(LANDED_AT).alias("noticed_at")),
-        [RECORD],
-        VERSION,
-        _version_block(history),
         _below=max_before(VERSION),
     )
     return versions.select(
@@ -159,11 +153,19 @@ def split_superseded(history: DataFrame, oldest_kept: DataFrame) -> tuple[DataFr
     return judged.where(is_kept).drop("_oldest_kept"), judged.where(~is_kept).drop("_oldest_kept")
 
 
-def _version_block(history: DataFrame) -> Column | None:
-    """How to cut up a record's versions, or ``None`` if every record fits into one block.
+def _along_versions(history: DataFrame, versions: DataFrame, **looks: Look) -> DataFrame:
+    """Look along each record's distinct ``versions``, in blocks if it has very many.
 
-    Parquet statistics answer the check, so it costs next to nothing.
+    Usually no record has, and Parquet statistics say so at next to no cost. If a few have, only
+    those take the costlier way.
     """
-    if history.where(~F.col(VERSION).between(0, VERSIONS_PER_BLOCK)).isEmpty():
-        return None
-    return floor_div(F.col(VERSION), VERSIONS_PER_BLOCK)
+    beyond_one_block = history.where(~F.col(VERSION).between(0, VERSIONS_PER_BLOCK))
+    if beyond_one_block.isEmpty():
+        return look_along(versions, [RECORD], VERSION, None, **looks)
+    block = floor_div(F.col(VERSION), VERSIONS_PER_BLOCK)
+    busy = KeySet(beyond_one_block.select(RECORD).distinct(), [RECORD])
+    if not busy.are_few:
+        return look_along(versions, [RECORD], VERSION, block, **looks)
+    ordinary = look_along(busy.removed_from(versions), [RECORD], VERSION, None, **looks)
+    in_blocks = look_along(busy.found_in(versions), [RECORD], VERSION, block, **looks)
+    return ordinary.unionByName(in_blocks)

@@ -39,9 +39,13 @@ def test_looking_along_blocks_equals_a_plain_window(spark):
     assert_rows(in_blocks, look_along(data, ["key"], "place", None, **looks))
 
 
-@pytest.fixture(params=[2, versions.VERSIONS_PER_BLOCK], ids=["many blocks", "one block"])
+@pytest.fixture(params=["no busy record", "one busy record", "many busy records"])
 def history(request, spark, monkeypatch):
-    monkeypatch.setattr(versions, "VERSIONS_PER_BLOCK", request.param)
+    if request.param == "one busy record":
+        monkeypatch.setattr(versions, "VERSIONS_PER_BLOCK", 4)
+    elif request.param == "many busy records":
+        monkeypatch.setattr(versions, "VERSIONS_PER_BLOCK", 2)
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 0)
     rows = [
         (1, 1, "a", None, day(5), day(6)),
         (1, 1, "resent", None, day(1), day(30)),
@@ -189,11 +193,11 @@ def test_changed_keys_match_nulls_and_times(spark, monkeypatch, limit):
     others = [(day(1), "a"), (day(2), "a"), (None, None)]
     stored = frame(spark, schema, shared + others)
     changes = frame(spark, schema, [*shared, *shared, (day(2.5), "new")])
-    changed = keyed.ChangedKeys(changes, ["hour", "kind"])
+    changed = keyed.KeySet(changes, ["hour", "kind"])
     assert changed.are_few == bool(limit)
     assert_rows(changed.found_in(stored), shared)
     assert_rows(changed.removed_from(stored), others)
-    assert_rows(keyed.ChangedKeys(changes.limit(0), ["hour", "kind"]).found_in(stored), [])
+    assert_rows(keyed.KeySet(changes.limit(0), ["hour", "kind"]).found_in(stored), [])
 
 
 def test_a_rule_can_look_up_a_master_table_with_the_same_column_names(spark):
