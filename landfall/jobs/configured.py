@@ -7,13 +7,12 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landfall.concurrency import DEFAULT_WORKERS
-from landfall.functions.frames import has_rows
-from landfall.functions.times import at, run_clock
+from landfall.functions.frames import local_frame
+from landfall.functions.times import run_clock
 from landfall.jobs.batch import load_batch
-from landfall.jobs.report import LOADED, NO_NEW_DATA
+from landfall.jobs.report import FAILED
 from landfall.plans.config import due_specs
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawZone
@@ -36,7 +35,7 @@ def run_configured_batch(
     """
     now = run_clock(clock)
     report = load_batch(raw, zone, _due(zone, config, now, settings), workers)
-    _record_run(zone, report, now)
+    _record_run(raw, zone, report, now)
     return report
 
 
@@ -51,7 +50,7 @@ def run_configured_stream(
     """Like ``run_configured_batch``, but incremental entities catch up on their unseen files."""
     now = run_clock(clock)
     report = load_stream(raw, zone, _due(zone, config, now, settings), now, workers=workers)
-    _record_run(zone, report, now)
+    _record_run(raw, zone, report, now)
     return report
 
 
@@ -70,8 +69,12 @@ def _due(
     ]
 
 
-def _record_run(zone: CuratedZone, report: DataFrame, now: datetime) -> None:
-    """Note when the entities ran. One that failed or was skipped stays due."""
-    done = report.where(F.col("status").isin(LOADED, NO_NEW_DATA))
-    if has_rows(done):
-        zone.last_processed.upsert(done.select("entity", at(now).alias("last_processed_timestamp")))
+def _record_run(raw: RawZone, zone: CuratedZone, report: DataFrame, now: datetime) -> None:
+    """Note when the entities ran. One that failed, or has no folder yet, stays due."""
+    done = [
+        (row.entity, now)
+        for row in report.collect()
+        if row.status != FAILED and raw.has_folder(row.entity)
+    ]
+    if done:
+        zone.last_processed.upsert(local_frame(zone.spark, done, zone.last_processed.schema))

@@ -44,7 +44,9 @@ def test_configured_runs_route_entities_and_remember_when_they_ran(lake, run):
         row("a", "hourly", table="shared"),
         row("b", incremental=False, table="shared"),
         row("no_folder"),
+        row("empty"),
     ]
+    (lake.raw_path / "empty").mkdir()
     for number, entity in enumerate(("a", "b", "unconfigured")):
         lake.land(entity, [(number, day(1)), (-1, day(1))])
     settings = [EntitySpec(name, rules={"negative": "id < 0"}) for name in ("a", "b")]
@@ -53,7 +55,8 @@ def test_configured_runs_route_entities_and_remember_when_they_ran(lake, run):
         report = run(lake.raw, lake.zone, frame(lake.spark, CONFIG, config), clock, settings)
         return {name: outcome.status for name, outcome in by_entity(report).items()}
 
-    assert statuses(day(2)) == {"a": "loaded", "b": "loaded", "no_folder": "skipped"}
+    first = {"a": "loaded", "b": "loaded", "no_folder": "skipped", "empty": "skipped"}
+    assert statuses(day(2)) == first
     assert statuses(day(2.5)) == {"a": "no_new_data", "no_folder": "skipped"}
     assert statuses(day(3))["b"] == "loaded"
     lake.zone.publish_view(Target("books", "shared"))
