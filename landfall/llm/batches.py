@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.expressions import text_or_empty
@@ -17,6 +17,8 @@ SLICE_BYTES = 2 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -58,12 +60,22 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """These rows, in this order; a row may be taken many times."""
-        lengths = self.lengths[rows]
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
         offsets = offsets_of(lengths)
-        sources = np.repeat(self.offsets[rows] - offsets[:-1], lengths)
+        sources = np.repeat(starts - offsets[:-1], lengths)
         sources += np.arange(offsets[-1])
         return Ragged(self.values[sources], offsets)
 
+    def head(self, n_rows: int) -> Ragged:
+        """The first rows."""
+        return Ragged(self.values[: self.offsets[n_rows]], self.offsets[: n_rows + 1])
+
+    def followed_by(self, other: Ragged) -> Ragged:
+        """These rows and then the other's."""
+        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def joined(self, offsets: np.ndarray) -> Ragged:
         """Concatenate the rows between each two offsets."""
         return Ragged(self.values, self.offsets[offsets])
@@ -91,6 +103,11 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
 
+def as_list(strings: pa.Array) -> list:
+    """Arrow strings as Python objects, many times faster than by ``to_pylist``."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to ``limit`` at most. A larger row runs alone."""
     offsets, first = offsets_of(sizes), 0
@@ -100,6 +117,16 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = end
 
 
+def keep_batches_small() -> None:
+    """Lower the session's limit on the bytes of an Arrow batch, unless somebody has set one.
+
+    By default both the JVM and a Python worker hold several copies of 64 MB of text.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES - SLICE_BYTES // 8)
+
+
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column computed from slices of whole texts, as UTF-8 bytes. Null counts as empty."""
 
@@ -108,6 +135,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
             for part in slices(Ragged.of_bytes(texts).lengths):
                 yield compute(texts[part])
 
+    keep_batches_small()
     return F.arrow_udf(over_batches, result)(text_or_empty(text).cast("binary"))
 
 

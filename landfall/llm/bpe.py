@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +23,13 @@ from landfall.functions.frames import evaluated_once
 from landfall.llm.batches import (
     SLICE_BYTES,
     Ragged,
+    as_list,
     distinct,
-    encode_by_chunk,
+    keep_batches_small,
     map_texts,
-    offsets_of,
     slices,
 )
+from landfall.llm.chunks import ChunkEncoder
 
 # The split pattern that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,8 +79,8 @@ class PairTable:
 class Vocabulary:
     """Ranked byte strings, whose ranks are their ids, and the pattern that splits a text.
 
-    No match of the pattern may reach from a word into the space after it, which holds for the
-    patterns in common use. There are no special tokens: their spellings are ordinary text.
+    No match of the pattern may reach from a word into the space or the mark after it, which holds
+    for the patterns in common use. There are no special tokens: their spellings are ordinary text.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -106,9 +106,9 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text."""
-        return encode_by_chunk(texts, self._encode_chunks)
+    def encoder(self) -> ChunkEncoder:
+        """A function from texts to their token ids, for one task to use on all its slices."""
+        return ChunkEncoder(self._encode_chunks)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each row of ids. An id outside the vocabulary becomes U+FFFD."""
@@ -119,9 +119,12 @@ class Vocabulary:
 
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
         split = self._pattern.findall
-        matches = [split(chunk.decode(errors="replace")) for chunk in chunks.to_pylist()]
-        pieces, indexes = distinct(pa.array(chain.from_iterable(matches), pa.large_binary()))
-        return self._encode_pieces(pieces).take(indexes).joined(offsets_of(list(map(len, matches))))
+        matches, ends = [], [0]
+        for chunk in as_list(chunks):
+            matches += split(chunk.decode("utf-8", "replace"))
+            ends.append(len(matches))
+        pieces, indexes = distinct(pa.array(matches, pa.large_binary()))
+        return self._encode_pieces(pieces).take(indexes).joined(np.array(ends))
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """A piece that is a token stays whole; the others are merged up from their bytes."""
@@ -194,7 +197,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Every row stays, repeated or not, and nothing is shuffled.
     Columns that already have these two names are replaced.
     """
-    ids = map_texts("text", lambda texts: vocabulary.encode(texts).to_lists(), "array<int>")
+    encode = vocabulary.encoder()
+    ids = map_texts("text", lambda texts: encode(texts).to_lists(), "array<int>")
     encoded = docs.withColumn("token_ids", evaluated_once(ids))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -213,9 +217,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = lists[part].flatten().fill_null(-1).to_numpy()
                 yield vocabulary.decode(Ragged.of_lengths(ids, lengths[part])).cast(pa.binary())
 
+    keep_batches_small()
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
 def encoded_length(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of tokens in a text; zero for null."""
-    return map_texts(text, lambda texts: pa.array(vocabulary.encode(texts).lengths), "long")
+    encode = vocabulary.encoder()
+    return map_texts(text, lambda texts: pa.array(encode(texts).lengths), "long")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import Ragged, slices, split_words
+from landfall.llm.batches import Ragged, as_list, keep_batches_small, slices, split_words
 from landfall.llm.expressions import text_or_empty
 from landfall.llm.relations import labelled_sample
 from landfall.llm.text_statistics import RATIOS, measure
@@ -147,6 +147,7 @@ def _over_features(
                 texts, *given = batch[part].flatten()
                 yield finish(_features(texts, given, n_buckets))
 
+    keep_batches_small()
     given = (F.col(name).try_cast("double").alias(f"m{i}") for i, name in enumerate(metadata))
     return compute(F.struct(text_or_empty("text").cast("binary").alias("text"), *given))
 
@@ -154,7 +155,7 @@ def _over_features(
 def _features(texts: pa.Array, metadata: Sequence[pa.Array], n_buckets: int) -> pa.StructArray:
     """Hashed lower-case words, weighted by the root of their share, and numbers on a log scale."""
     vocabulary, words = split_words(texts)
-    hashes = np.fromiter(map(zlib.crc32, map(bytes.lower, vocabulary.to_pylist())), np.int64)
+    hashes = np.fromiter(map(zlib.crc32, map(bytes.lower, as_list(vocabulary))), np.int64)
     cells = words.owners * n_buckets + (hashes % n_buckets)[words.values]
     cells, counts = np.unique(cells, return_counts=True)
     owners, buckets = np.divmod(cells, n_buckets)
