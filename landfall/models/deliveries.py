@@ -6,7 +6,6 @@ for a share, the ``n`` rows that it was taken over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +17,21 @@ from landfall.operators.validation import ahead_of
 from landfall.operators.versions import LANDED_AT, is_late
 from landfall.sources.storage_log import data_file_writes
 
-BASELINE_DAYS = 28
-# A metric is judged once its baseline holds this many comparable days.
-MIN_BASELINE = 6
+# A baseline holds up to this many comparable days. A metric is judged once it has a few, though
+# more leniently until the baseline is full.
+BASELINE_DAYS = 20
+MIN_BASELINE = 3
+FULL_BASELINE = 6
 # How many robust standard deviations make a day unusual. Each day is tested on many metrics.
 UNUSUAL_SCORE = 4.5
 
+_BASELINE_WEEKS = 8
+_BASELINE_MONTHS = 12
+# A month end may bring the largest rise of the last year's times a margin, and some rise in any
+# case. A rise beyond the maximum was a fault, and teaches no more than the maximum.
+_MONTH_END_MARGIN = 1.5
+_MIN_MONTH_END_RISE = 3
+_MAX_MONTH_END_RISE = 20
 _CLOCK_TOLERANCE = timedelta(hours=1)
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -60,52 +68,76 @@ def file_metrics(log: DataFrame) -> DataFrame:
 def flag_unusual_days(metrics: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """One row per entity and day: its most deviant metric, and whether the day ``is_unusual``.
 
-    A metric is compared with the median and quartiles of the four weeks before, so a past outage
-    does not blur the baseline and a lasting change soon becomes normal. Counts are compared among
-    working days or among weekend days, and may be high on the last day of a month. ``reasons``
-    lists all metrics beyond the threshold.
+    A delivery is compared with the median and quartiles of the entity's last deliveries, however
+    far apart they are, so a past outage does not blur the baseline and a lasting change soon
+    becomes normal. Counts are compared among working days or among weekend days. On the last day
+    of a month they may rise by a factor learned from earlier month ends. A silent day is compared
+    with recent days of its kind and of its weekday. ``reasons`` lists all metrics beyond the
+    threshold. A day that has none, but a metric with too short a history, reads null.
     """
-    is_count = F.col("n").isNull()
-    has_delivered = is_count & (F.col("value") > 0)
+    value, is_count = F.col("value"), F.col("n").isNull()
+    is_silent, is_weekend = is_count & (value == 0), is_count & (F.weekday("day") >= 5)
+    is_month_end = is_count & (F.col("day") == F.last_day("day"))
     # On these scales chance alone gives a known spread, the least that a baseline can have.
-    level = F.when(is_count, F.sqrt("value")).otherwise(F.asin(F.sqrt("value")))
+    level = F.when(is_count, F.sqrt(value)).otherwise(F.asin(F.sqrt(value)))
     chance = 0.5 / F.sqrt(F.coalesce("n", F.lit(1)))
-    recent = (
-        Window.partitionBy("entity", "metric", is_count & (F.weekday("day") >= 5))
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(-BASELINE_DAYS, -1)
-    )
 
-    def usual(value: Column, statistic: Callable[[Column], Column]) -> Column:
-        # Silence is judged against all days, but a delivery only against other deliveries.
-        when_delivering = statistic(F.when(has_delivered, value)).over(recent)
-        return F.when(has_delivered, when_delivering).otherwise(statistic(value).over(recent))
-
-    baseline = _with_silent_days(metrics).withColumns(
-        {
-            "quartiles": usual(level, lambda values: F.percentile(values, [0.25, 0.5, 0.75])),
-            "expected": usual(F.col("value"), lambda values: F.percentile(values, 0.5)),
-            "n_days": usual(F.col("value"), F.count),
-        }
+    def earlier(n_days: int, *alike: Column) -> Window:
+        window = Window.partitionBy("entity", "metric", *alike).orderBy("day")
+        return window.rowsBetween(-n_days, -1)
+
+    def baseline(window: Window) -> Column:
+        return F.struct(
+            F.percentile(level, [0.25, 0.5, 0.75]).over(window).alias("quartiles"),
+            F.percentile(value, 0.5).over(window).alias("expected"),
+            F.count("*").over(window).alias("n_days"),
+        )
+
+    def verdict(name: str, uplift: Column) -> Column:
+        usual = F.col(name)
+        low, middle, high = (usual["quartiles"][index] for index in range(3))
+        caution = F.greatest(FULL_BASELINE / usual["n_days"], F.lit(1)) ** 2
+        spread = F.greatest((high - low) / _NORMAL_IQR, chance) * caution
+        score = F.greatest(middle - level, level / F.sqrt(uplift) - middle, F.lit(0)) / spread
+        return F.when(usual["n_days"] >= MIN_BASELINE, F.array(score, usual["expected"]))
+
+    rise = F.least(F.try_divide(value, "deliveries.expected"), F.lit(_MAX_MONTH_END_RISE))
+    rise = F.when(F.col("deliveries.n_days") >= MIN_BASELINE, rise)
+    known_rise = F.max(rise).over(earlier(_BASELINE_MONTHS, is_month_end & ~is_silent))
+    allowed_rise = F.greatest(known_rise * _MONTH_END_MARGIN, F.lit(_MIN_MONTH_END_RISE))
+    no_rise = F.lit(1)
+    scored = (
+        _with_silent_days(metrics)
+        .withColumns(
+            {
+                "deliveries": baseline(earlier(BASELINE_DAYS, is_weekend, is_silent)),
+                "days": baseline(earlier(BASELINE_DAYS, is_weekend)),
+                "weekdays": baseline(earlier(_BASELINE_WEEKS, F.weekday("day"))),
+            }
+        )
+        .withColumn("uplift", F.when(is_month_end, allowed_rise).otherwise(no_rise))
+        .withColumn(
+            "verdict",
+            F.when(is_silent, F.greatest(verdict("days", no_rise), verdict("weekdays", no_rise)))
+            .otherwise(verdict("deliveries", F.col("uplift"))),
+        )
+        .withColumns({"score": F.col("verdict")[0], "expected": F.col("verdict")[1]})
     )
-    low, middle, high = (F.col("quartiles")[index] for index in range(3))
-    score = F.abs(level - middle) / F.greatest((high - low) / _NORMAL_IQR, chance)
-    is_closing_rush = is_count & (level > middle) & (F.col("day") == F.last_day("day"))
-    is_judged = (F.col("n_days") >= MIN_BASELINE) & ~is_closing_rush
-    scored = baseline.withColumn("score", F.when(is_judged, score))
 
-    finding = F.struct("score", "metric", F.col("value").alias("observed"), "expected")
+    finding = F.struct("score", "metric", value.alias("observed"), "expected")
     reasons = F.array_sort(F.collect_list(F.when(F.col("score") >= threshold, F.col("metric"))))
+    is_unusual = F.when(F.size("reasons") > 0, True).when(F.col("is_judged"), False)
     return (
         scored.groupBy("entity", "day")
         .agg(
             F.max(F.when(F.col("score").isNotNull(), finding)).alias("worst"),
             reasons.alias("reasons"),
+            F.every(F.col("score").isNotNull()).alias("is_judged"),
         )
         .select(
             "entity",
             "day",
-            (F.size("reasons") > 0).alias("is_unusual"),
+            is_unusual.alias("is_unusual"),
             "worst.*",
             F.nullif(F.array_join("reasons", ","), F.lit("")).alias("reasons"),
         )

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.times import day_of
+from landfall.functions.times import micros_between
 from landfall.operators.keyed import first_per_key
 from landfall.storage.scratch import materialize
 
-# How many days before and after an old field was last seen its successor may first appear.
-OVERLAP_DAYS = 7
-PAUSE_DAYS = 31
 MIN_SCORE = 0.4
 
 # What each kind of evidence counts for. Any two can reach ``MIN_SCORE``, but none alone:
 # unrelated fields often share a shape, and related ones may share no value.
 _WEIGHTS = {"name_similarity": 0.35, "shape_similarity": 0.3, "value_similarity": 0.35}
+# The most that a score loses if a pause, or an overlap, fills the whole time of the two fields.
+# Entities do pause, but fields that live side by side are seldom the same.
+_PAUSE_COST = 0.2
+_OVERLAP_COST = 0.7
 _FIELD = ["entity", "field_name"]
 
 
@@ -25,34 +26,30 @@ def suggest_renames(cells: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
 
     A field is described by the letter triples of its name, by the shapes of its values (``R-132``
     has the shape ``a-9``) and by the values themselves. Two fields are as similar as these
-    distributions overlap. They meet only through a feature that they share on a day when one could
-    have replaced the other, and each field ends up in at most one suggestion. ``mapping`` is an
-    expression for the entity's column mapping that reads both as one column.
+    distributions overlap, and they meet only through a feature that they share. No pause or
+    overlap rules a rename out; its share of the two fields' time lowers ``timing``, a factor of the
+    score. Each field ends up in at most one suggestion. ``mapping`` is an expression for the
+    entity's column mapping that reads both as one column.
     """
     changed = materialize(_changed_fields(cells), "changed-fields")
-    features = _feature_shares(cells, changed)
-    last_day = day_of("last_seen_at")
-    old = features.where("has_vanished").select(
-        "entity",
-        "evidence",
-        "feature",
-        F.explode(F.sequence(last_day - OVERLAP_DAYS, last_day + PAUSE_DAYS)).alias("day"),
-        F.struct("field_name", "first_seen_at", "last_seen_at", "share").alias("old"),
-    )
-    new = features.where("has_appeared").select(
-        "entity",
-        "evidence",
-        "feature",
-        day_of("first_seen_at").alias("day"),
-        F.struct("field_name", "first_seen_at", "last_seen_at", "share").alias("new"),
-    )
+    features = materialize(_feature_shares(cells, changed), "field-features")
+    shared = ["entity", "evidence", "feature"]
+    field = F.struct("field_name", "first_seen_at", "last_seen_at", "share")
+    old = features.where("has_vanished").select(*shared, field.alias("old"))
+    new = features.where("has_appeared").select(*shared, field.alias("new"))
 
+    pause = F.try_divide(
+        micros_between(F.col("old.last_seen_at"), F.col("new.first_seen_at")),
+        micros_between(F.col("old.first_seen_at"), F.col("new.last_seen_at")),
+    )
+    timing = F.round(1 - F.greatest(_PAUSE_COST * pause, -_OVERLAP_COST * pause), 4)
+    evidence = sum(F.col(name) * weight for name, weight in _WEIGHTS.items())
     overlap = F.least("old.share", "new.share")
     similarities = {
         name: F.sum(F.when(F.col("evidence") == name, overlap).otherwise(0)) for name in _WEIGHTS
     }
     candidates = (
-        old.join(new, ["entity", "evidence", "feature", "day"])
+        old.join(new, shared)
         .where("old.first_seen_at < new.first_seen_at AND old.last_seen_at < new.last_seen_at")
         .groupBy(
             "entity",
@@ -60,9 +57,10 @@ def suggest_renames(cells: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
             F.col("new.field_name").alias("new_field"),
             F.col("old.last_seen_at").alias("old_last_seen_at"),
             F.col("new.first_seen_at").alias("new_first_seen_at"),
+            timing.alias("timing"),
         )
         .agg(*(F.round(similarity, 4).alias(name) for name, similarity in similarities.items()))
-        .withColumn("score", F.round(sum(F.col(name) * w for name, w in _WEIGHTS.items()), 4))
+        .withColumn("score", F.round(evidence * F.col("timing"), 4))
         .where(F.col("score") >= min_score)
     )
     successors = first_per_key(candidates, ["entity", "old_field"], F.desc("score"), "new_field")

@@ -155,9 +155,33 @@ def test_broken_days_are_flagged_and_quiet_weekends_are_not(spark):
     )
 
 
+def test_rare_deliveries_and_month_ends_are_judged_and_unjudged_days_say_so(spark):
+    metrics = []
+    for number in range(1, 92):
+        today = day(number).date()
+        n_rows = {31: 250, 60: 100_000, 91: 280}.get(number, 100)
+        metrics.append(("daily", today, "n_rows", float(n_rows), None))
+        if number % 7 == 1 and number != 78:
+            n_rows = 100_000 if number == 50 else 100
+            metrics.append(("weekly", today, "n_rows", float(n_rows), None))
+            metrics.append(("weekly", today, "null_share:note", float(number == 50), n_rows))
+    schema = "entity string, day date, metric string, value double, n bigint"
+    days = flag_unusual_days(frame(spark, schema, metrics))
+    assert_rows(
+        days.where("is_unusual").select("entity", "day", "reasons"),
+        [
+            ("daily", date(2024, 2, 29), "n_rows"),
+            ("weekly", day(50).date(), "n_rows,null_share:note"),
+            ("weekly", day(78).date(), "n_rows"),
+        ],
+    )
+    unjudged = days.where("entity = 'daily' AND is_unusual IS NULL").select("day")
+    assert_rows(unjudged, [(day(number).date(),) for number in (1, 2, 3, 6, 7, 13)])
+
+
 def test_the_february_outage_is_among_few_flagged_days(spark):
     data_dir = export_dir("sf0.1")
-    days = models.unusual_deliveries(spark, data_dir).toPandas()
+    days = models.unusual_deliveries(spark, data_dir).fillna({"is_unusual": False}).toPandas()
     flagged = set(days[days.is_unusual & (days.day == date(2024, 2, 14))].entity)
     assert {"ledger_postings", "journal_lines", "stock_moves"} <= flagged
     assert days.is_unusual.mean() < 0.03
@@ -180,6 +204,23 @@ def test_renames_are_told_from_fields_that_merely_come_and_go(spark):
     )
 
 
+def test_neither_a_long_pause_nor_an_overlap_hides_a_rename(spark):
+    days = {
+        "pause": (range(1, 21), range(111, 131)),
+        "overlap": (range(1, 61), range(30, 91)),
+        "quarterly": ([1], [92]),
+    }
+    cells = [
+        (entity, day(number), name, f"C-{number % 7}")
+        for entity, spans in days.items()
+        for name, span in zip(("cust_no", "cust_number"), spans)
+        for number in span
+    ]
+    schema = "entity string, landed_at timestamp_ntz, field_name string, value string"
+    found = suggest_renames(frame(spark, schema, cells)).select("entity", "old_field", "new_field")
+    assert_rows(found, [(entity, "cust_no", "cust_number") for entity in days])
+
+
 def test_the_rename_in_the_export_is_found(spark):
     data_dir = export_dir("sf0.1")
     found = models.suggest_column_renames(spark, data_dir)
