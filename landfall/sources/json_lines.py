@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, json_as, json_is_filled, json_kind
@@ -164,7 +164,7 @@ def _declared_values(lines: DataFrame, schema: StructType) -> DataFrame:
     def member(name: str) -> Column:
         return F.try_element_at("members", F.lit(name))
 
-    record = F.struct(*(json_as(member(f.name), f.dataType).alias(f.name) for f in schema))
+    record = F.struct(*(_typed(member(f.name), f).alias(f.name) for f in schema))
     unfit = [
         F.when(json_is_filled(member(name)) & F.col("record")[name].isNull(), name)
         for name in schema.names
@@ -174,3 +174,18 @@ def _declared_values(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("record", evaluated_once(record))
         .withColumn("unfit", F.array_compact(F.array(*unfit)))
     )
+
+
+def _typed(value: Column, field: StructField) -> Column:
+    """A member of the line in ``text`` as the field's type.
+
+    A variant holds a number with an exponent or over 38 digits as a double. Where a decimal could
+    hold it more exactly, it is read again from its own digits.
+    """
+    typed = json_as(value, field.dataType)
+    if not isinstance(field.dataType, DecimalType):
+        return typed
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    is_rounded = is_double & F.abs(value.try_cast("double")).between(1e-40, 1e39)
+    literal = F.from_json("text", StructType().add(field.name, field.dataType))[field.name]
+    return F.when(is_rounded, literal).otherwise(typed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,25 @@ log = logging.getLogger(__name__)
 SCHEMAS_FOLDER = "schemas"
 _PATH_PATTERN = rf"^{SCHEMAS_FOLDER}/([^/]+)_schema\.json\z"
 
+# The types of Spark's JSON form. These are not the names of SQL: it has "long", but no "bigint".
+_TIME_UNIT = "(?:day|hour|minute|second)"
+_SIMPLE_TYPES = "|".join(
+    (
+        "string|binary|boolean|decimal|float|double|byte|short|integer|long",
+        "date|timestamp|timestamp_ntz|void|variant|interval",
+        r"(?:char|varchar|time)\( *[0-9]+ *\)",
+        r"decimal\( *[0-9]+ *, *-?[0-9]+ *\)",
+        f"interval {_TIME_UNIT}(?: to {_TIME_UNIT})?",
+        "interval (?:year|month|year to month)",
+        r"string +collate +[A-Za-z0-9_]+",
+    )
+)
+# The members of an array and of a map that are types, and the flag that each has to have.
+_CONTAINERS = {
+    "array": (("elementType",), "containsNull"),
+    "map": (("keyType", "valueType"), "valueContainsNull"),
+}
+
 
 def schema_file_path(entity: str) -> str:
     """Where an entity's schema file lies, relative to the raw zone."""
@@ -27,9 +47,9 @@ def parse_schema_file(entity: str, content: str) -> StructType | None:
     """The schema in a file, or ``None`` (infer instead) if it is invalid or has no fields."""
     try:
         document = json.loads(content)
-        if document["type"] == "struct" and document["fields"]:
+        if document["type"] == "struct" and document["fields"] and _is_type(document):
             return StructType.fromJson(document)
-        problem = "it is not a struct with fields"
+        problem = "it is not a struct with fields of valid types"
     except (ValueError, KeyError, TypeError, AttributeError, AssertionError) as error:
         problem = repr(error)
     log.warning("Ignoring the schema file of %s: %s", entity, problem)
@@ -47,17 +67,8 @@ def declared_fields(schema_files: DataFrame) -> DataFrame:
 
     A file that cannot be used gives a single row with position 0 and source ``inferred``.
     """
-
-    def text(value: Column | str, path: str) -> Column:
-        return json_as(F.variant_get(value, path, "variant"), StringType())
-
-    def type_name(field: Column | str) -> Column:
-        return F.coalesce(text(field, "$.type"), text(field, "$.type.type"))
-
-    fields = F.try_variant_get("object", "$.fields", "array<variant>")
-    is_valid = (text("object", "$.type") == "struct") & F.forall(
-        fields, lambda field: text(field, "$.name").isNotNull() & type_name(field).isNotNull()
-    )
+    fields = _fields_of("object")
+    is_valid = (_text("object", "$.type") == "struct") & _holds_type(F.col("object"), "content")
     listed = with_objects(schema_files.where(F.col("path").rlike(_PATH_PATTERN)), "content").select(
         F.regexp_extract("path", _PATH_PATTERN, 1).alias("entity"),
         F.posexplode_outer(F.when(is_valid, fields)).alias("index", "field"),
@@ -66,8 +77,8 @@ def declared_fields(schema_files: DataFrame) -> DataFrame:
         "entity",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
         F.when(F.col("index").isNull(), "inferred").otherwise("declared").alias("schema_source"),
-        text("field", "$.name").alias("field_name"),
-        type_name("field").alias("field_type"),
+        _text("field", "$.name").alias("field_name"),
+        F.coalesce(_text("field", "$.type"), _text("field", "$.type.type")).alias("field_type"),
         json_as(F.variant_get("field", "$.nullable", "variant"), BooleanType()).alias("nullable"),
     )
 
@@ -108,3 +119,50 @@ def schema_drift(json_files: DataFrame, schema_files: DataFrame) -> DataFrame:
         "first_landed_at",
         "last_landed_at",
     )
+
+
+def _is_type(value: object) -> bool:
+    """Whether parsed JSON is a type, with all the types nested in it."""
+    if not isinstance(value, dict):
+        return isinstance(value, str) and re.fullmatch(_SIMPLE_TYPES, value) is not None
+    if value["type"] == "struct":
+        fields = value["fields"]
+        return isinstance(fields, list) and all(
+            isinstance(field["name"], str) and _is_type(field["type"]) for field in fields
+        )
+    members, flag = _CONTAINERS[value["type"]]
+    return isinstance(value[flag], bool) and all(_is_type(value[name]) for name in members)
+
+
+def _holds_type(root: Column, source: str) -> Column:
+    """``_is_type`` for a variant. Expressions cannot recurse, so it goes down level by level."""
+
+    def member(value: Column, name: str) -> Column:
+        return F.variant_get(value, f"$.{name}", "variant")
+
+    def nested_types(value: Column) -> Column:
+        """The types directly inside a type; null if it is none."""
+        kind, fields = _text(value, "$.type"), _fields_of(value)
+        are_named = F.forall(fields, lambda field: _text(field, "$.name").isNotNull())
+        inside = F.when(_text(value, "$").rlike(rf"^(?:{_SIMPLE_TYPES})\z"), F.array()).when(
+            (kind == "struct") & are_named, F.transform(fields, lambda f: member(f, "type"))
+        )
+        for container, (members, flag) in _CONTAINERS.items():
+            has_flag = json_as(member(value, flag), BooleanType()).isNotNull()
+            types = F.array(*(member(value, name) for name in members))
+            inside = inside.when((kind == container) & has_flag, types)
+        return inside
+
+    most_levels = F.sequence(F.lit(0), F.regexp_count(source, F.lit("[{]")))
+    left = F.aggregate(
+        most_levels, F.array(root), lambda types, _: F.flatten(F.transform(types, nested_types))
+    )
+    return left.isNotNull()
+
+
+def _text(value: Column | str, path: str) -> Column:
+    return json_as(F.variant_get(value, path, "variant"), StringType())
+
+
+def _fields_of(struct: Column | str) -> Column:
+    return F.try_variant_get(struct, "$.fields", "array<variant>")
