@@ -102,8 +102,7 @@ def watermark_findings(
     marks = watermarks.select("entity", "last_watermark")
     is_pending = F.col("is_data_file") & (landed_at > F.coalesce(mark, at(EPOCH)))
     backlog = (
-        entity_writes(log.where(landed_at < at(as_of)))
-        .join(marks, "entity", "left")
+        lookup(entity_writes(log.where(landed_at < at(as_of))), marks, ["entity"])
         .groupBy("entity")
         .agg(
             F.count_if(is_pending).alias("pending_files"),

@@ -12,6 +12,7 @@ from landfall.ledger.postings import COMPANY_CODE, money_total
 from landfall.operators.keyed import lookup
 from landfall.operators.links import roll_up, trace_to_origin
 from landfall.operators.versions import is_deletion, live_records, newest_first
+from landfall.storage.scratch import materialize
 
 
 def unbalanced(postings: DataFrame) -> DataFrame:
@@ -95,7 +96,9 @@ def sample_per_company(postings: DataFrame, size: int) -> DataFrame:
     An auditor can draw the same sample in the source system. Each task keeps only its own first
     ``size`` records per company before the shuffle, so a large company is never sorted whole.
     """
-    records = live_records(postings).withColumn("company_code", F.expr(COMPANY_CODE))
+    company = F.expr(COMPANY_CODE).alias("company_code")
+    records = live_records(postings).select(company, "rec_id", "rec_version", "amount")
+    records = materialize(records, "live-postings")
     by_digest = Window.partitionBy("company_code").orderBy(
         F.sha2(F.col("rec_id").cast("string"), 256), "rec_id"
     )

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.frames import union_all
-from landfall.storage.scratch import materialize, materialize_measured
+from landfall.storage.scratch import materialize, materialize_measured, stores_result
 
 # Jumps that share one shuffle of the known paths. Three make a path four times as long.
 _JUMPS_PER_PASS = 3
 
 
+@stores_result
 def trace_to_origin(nodes: DataFrame) -> DataFrame:
     """Follow the path from every node that has a link: ``status``, ``origin`` and ``depth``.
 
@@ -41,6 +42,8 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
 
     is_open = F.col("status").isNull()
     links_jumped = F.when(is_open, F.col("ahead.depth")).otherwise(0)
+    # A path that has ended asks for itself, or all that share an origin would meet in one task.
+    asked = F.when(is_open, F.col("origin")).otherwise(F.col("node"))
     ended = []
     while True:
         paths, counts = materialize_measured(paths, "paths", n_open=F.count_if(is_open))
@@ -50,11 +53,11 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
         if counts["n_open"] in (0, counts["n_rows"]):
             return union_all([*ended, still_open.select("node", F.lit("loop").alias("status"))])
         ahead = union_all([*ended[:-1], paths]).select(
-            F.col("node").alias("origin"), F.struct("status", "origin", "depth").alias("ahead")
+            F.col("node").alias("asked"), F.struct("status", "origin", "depth").alias("ahead")
         )
         paths = still_open
         for _ in range(_JUMPS_PER_PASS):
-            paths = paths.join(ahead, "origin", "left").select(
+            paths = paths.join(ahead, asked == F.col("asked"), "left").select(
                 "node",
                 F.coalesce("status", "ahead.status").alias("status"),
                 F.when(is_open, F.col("ahead.origin")).otherwise(F.col("origin")).alias("origin"),
@@ -62,6 +65,7 @@ def trace_to_origin(nodes: DataFrame) -> DataFrame:
             )
 
 
+@stores_result
 def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum the measures of each node and of all nodes whose path leads to it, each counted once.
 

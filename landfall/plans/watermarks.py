@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.frames import evaluated_once
 from landfall.functions.times import EPOCH, at, parse_watermark_text, seconds_between, slot_of
+from landfall.operators.keyed import lookup
 from landfall.operators.ordered import look_along, previous_row
 from landfall.storage.control import WatermarkTable
 from landfall.storage.scratch import materialize
@@ -17,7 +18,7 @@ from landfall.storage.scratch import materialize
 def with_watermarks(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Add each ``entity``'s ``last_watermark``: the epoch on a ``first_run``, without one."""
     stored = F.col("last_watermark")
-    return rows.join(watermarks.select("entity", "last_watermark"), "entity", "left").withColumns(
+    return lookup(rows, watermarks.select("entity", "last_watermark"), ["entity"]).withColumns(
         {"last_watermark": F.coalesce(stored, at(EPOCH)), "first_run": stored.isNull()}
     )
 

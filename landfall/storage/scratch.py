@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate, ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +15,16 @@ from pyspark.sql import functions as F
 
 from landfall.storage.filesystem import FileSystem, literal_path
 
+Options = ParamSpec("Options")
+Operator = Callable[Concatenate[DataFrame, Options], DataFrame]
+
+# The folder that takes the working tables while a function with ``stores_result`` runs.
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_working_folder.get() or _scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -30,6 +39,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         fs.discard(path)
 
 
+@contextmanager
+def temporary_tables(
+    spark: SparkSession, purpose: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize``, whose tables are removed at the end of the block."""
+    with ExitStack() as folders:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = folders.enter_context(temporary_folder(spark, purpose))
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+        yield store
+
+
 def write_measured(rows: DataFrame, path: str, *folders: str, **metrics: Column) -> dict:
     """Write Parquet to a new path, and measure ``n_rows`` and ``metrics`` in the same pass."""
     seen = Observation()
@@ -57,6 +81,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize_measured(rows, purpose)[0]
 
 
+def stores_result(operator: Operator[Options]) -> Operator[Options]:
+    """Have an operator ``materialize`` its result, and remove the tables it made on the way."""
+    purpose = operator.__name__.strip("_")
+
+    @wraps(operator)
+    def stored(rows: DataFrame, *args: Options.args, **options: Options.kwargs) -> DataFrame:
+        with temporary_folder(rows.sparkSession, purpose) as folder:
+            outer = _working_folder.set(folder)
+            try:
+                result = operator(rows, *args, **options)
+            finally:
+                _working_folder.reset(outer)
+            return materialize(result, purpose)
+
+    return stored
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """Only a single-machine session may fall back to a temporary folder of that machine.
 

@@ -1,5 +1,6 @@
 """Curated tables, control tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall import CuratedTable, Target
 from landfall.concurrency import in_parallel
 from landfall.functions.schemas import IncompatibleSchema
-from landfall.storage.scratch import scratch_folder
+from landfall.storage.scratch import materialize, scratch_folder, stores_result
 from landfall.storage.table import LOAD_ID, ConcurrentLoad, MissingTable
 from tests.support import assert_rows, column, day, frame, land
 
@@ -137,3 +138,15 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_disk_on_a_cluster(
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
+
+
+def test_an_operator_that_stores_its_result_leaves_no_working_table(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/*"))
+
+    @stores_result
+    def doubled(rows):
+        return materialize(rows, "pass").union(materialize(rows, "pass"))
+
+    assert column(doubled(ids(spark, 1)), "id") == [1, 1]
+    assert [path.name.split("-")[0] for path in set(root.glob("*/*")) - before] == ["doubled"]
