@@ -27,6 +27,17 @@ def find_field(schema: T.StructType, name: str) -> T.StructField | None:
     return next((field for field in schema if field.name.lower() == name.lower()), None)
 
 
+def holds_variant(data_type: T.DataType) -> bool:
+    """Whether values of the type have a variant in them, which Spark cannot compare."""
+    if isinstance(data_type, T.StructType):
+        return any(holds_variant(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return holds_variant(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return holds_variant(data_type.valueType)
+    return isinstance(data_type, T.VariantType)
+
+
 def widen(stored: T.StructType | None, delivered: T.StructType) -> T.StructType:
     """The schema under which both older rows and a delivery can be read without rewriting either.
 

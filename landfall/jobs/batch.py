@@ -20,22 +20,28 @@ from landfall.functions.times import EPOCH
 from landfall.jobs.intake import (
     BATCH,
     READ_FILES,
+    SOURCE_SCHEMA,
+    STREAM,
+    TIME_FIELD,
     discover,
     files_to_read,
-    note_files_read,
     require_mode,
     take_in,
 )
-from landfall.jobs.report import LOADED, NO_NEW_DATA, Outcome, as_report, run_isolated
-from landfall.operators.increments import has_time_field, newer_than, utc_time
+from landfall.jobs.report import LOADED, NO_NEW_DATA, Outcome, as_report, run_loads
+from landfall.operators.increments import has_time_field, newer_than, newest_time, utc_time
 from landfall.operators.keyed import unseen
 from landfall.operators.mapping import map_columns, stamp
 from landfall.plans.spec import EntitySpec
-from landfall.sources.raw_zone import RawZone, file_names
+from landfall.sources.file_list import FileList
+from landfall.sources.raw_zone import RawZone
 from landfall.storage.control import Mark, mark_in_force
-from landfall.storage.table import BAD_RECORDS, QUARANTINE, ROWS, Load
+from landfall.storage.table import BAD_RECORDS, QUARANTINE, ROWS, Commit, CuratedTable, Load
 from landfall.storage.zone import CuratedZone
 
+# Where a full load notes the field by which it took its watermark, until an increment follows.
+_REFRESHED_BY = "refreshed_by"
+
 
 def run_batch(
     spark: SparkSession,
@@ -60,11 +66,13 @@ def load_batch(
     stored = zone.watermarks.lookup(spec.name for spec in specs)
 
     def load_entity(spec: EntitySpec, outcome: Outcome) -> None:
+        table, mark = zone.table(spec.name, spec.target), stored.get(spec.name)
+        if spec.incremental:
+            resume_after_full_load(table, spec, mark)
         step = load_increment if spec.incremental else load_in_full
-        table = zone.table(spec.name, spec.target)
-        table.transact(partial(step, raw, spec, stored.get(spec.name), outcome))
+        table.transact(partial(step, raw, spec, mark, outcome))
 
-    outcomes = run_isolated(zone.spark, specs, load_entity, workers)
+    outcomes = run_loads(raw, zone, specs, load_entity, workers)
     moved = [spec for spec, outcome in zip(specs, outcomes) if spec.incremental and outcome.ran]
     zone.watermarks.catch_up({spec.name: zone.table(spec.name, spec.target) for spec in moved})
     return as_report(zone.spark, outcomes)
@@ -80,26 +88,27 @@ def load_increment(
     if not raw.has_folder(spec.name):
         return
     lower_bound = max(EPOCH, mark.time - spec.lookback.window) if spec.lookback else mark.time
-    new_files, old_files = files_to_read(load, raw.listing(spec), lower_bound)
-    if new_files or load.base.load_id:
+    files = files_to_read(load, raw.listing(spec), lower_bound)
+    if files or load.base.load_id:
         outcome.status = NO_NEW_DATA
-    if not new_files and not old_files:
+    if not files:
         return
 
-    intake = take_in(load, raw, spec, new_files + old_files)
-    increment = newer_than(intake.rows, spec.time_field, lower_bound)
-    if has_rows(increment):
+    with take_in(load, raw, spec, files) as intake:
+        increment = newer_than(intake.rows, spec.time_field, lower_bound)
         if spec.lookback:
-            loaded = load.read() if load.has() else None
-            increment = unseen(increment, loaded, spec.lookback.keys, spec.lookback.earliest_by)
-        mark = append_and_advance(load, spec, increment, mark)
-    if new_files and intake.rejects:
-        # The rejects of a file are set aside by the run that first reads it, and by no other.
-        first_seen = take_in(load, raw, spec, new_files) if old_files else intake
-        first_seen.set_aside(load)
-    if load.n_rows or load.n_set_aside:
-        note_files_read(load, new_files, covered_to=mark.time)
-        publish_batch(load, mark, outcome)
+            # The candidates are measured, looked up and ranked, but read from raw only once.
+            increment = intake.store(increment)
+        if has_rows(increment):
+            if spec.lookback:
+                loaded = load.read() if load.has() else None
+                increment = unseen(increment, loaded, spec.lookback.keys, spec.lookback.earliest_by)
+            mark = append_and_advance(load, spec, increment, mark)
+        if files.totals.n_new:
+            intake.set_aside(load)
+        if load.n_rows or load.n_set_aside:
+            intake.note_files_read(load)
+            publish_batch(load, mark, outcome)
 
 
 def load_in_full(
@@ -110,41 +119,69 @@ def load_in_full(
     load: Load,
     clock: datetime | None = None,
 ) -> None:
-    """Replace an entity's table with all that is in its folder, stamped if there is a clock.
+    """Replace an entity's table with all that is in its folder.
 
-    An empty folder means that the export has not come, and leaves the table alone.
+    The stream job passes its clock, with which the rows are stamped. Either job refuses the
+    other's table. An empty folder means that the export has not come, and leaves the table alone.
     """
-    files = file_names(raw.listing(spec)) if raw.has_folder(spec.name) else []
-    if not files:
+    mode = STREAM if clock else BATCH
+    require_mode(load.base, mode)
+    if not raw.has_folder(spec.name) or not (files := FileList(raw.listing(spec))):
         return
     for section in (ROWS, QUARANTINE, BAD_RECORDS, READ_FILES):
         load.clear(section)
-    load.state = {"mode": BATCH, "last_run": {"load_id": load.load_id}}
-    intake = take_in(load, raw, spec, files)
-    if has_time_field(intake.rows, spec.time_field):
+    for key in (SOURCE_SCHEMA, TIME_FIELD):
+        load.state.pop(key, None)
+    load.state.update(mode=mode, last_run={"load_id": load.load_id})
+    mark = Mark(request=stored.request if stored else None)
+    with take_in(load, raw, spec, files) as intake:
+        if mode == BATCH and has_time_field(intake.rows, spec.time_field):
+            load.state[TIME_FIELD] = spec.time_field.lower()
+            mark = append_and_advance(load, spec, intake.rows, mark)
+        else:
+            mapped = map_columns(intake.rows, spec.mapping)
+            load.append(stamp(mapped, clock) if clock else mapped)
+        intake.set_aside(load)
         # Should the entity become incremental, it goes on from here instead of starting over.
-        start = Mark(request=stored.request if stored else None)
-        append_and_advance(load, spec, intake.rows, start, clock).store_in(load)
-    else:
-        _append_mapped(load, spec, intake.rows, clock)
-    intake.set_aside(load)
+        intake.note_files_read(load)
+    if mode == BATCH:
+        mark.store_in(load)
+        load.state[_REFRESHED_BY] = load.state.get(TIME_FIELD)
     outcome.add_load(load.publish("full"))
     outcome.status = LOADED
 
 
+def resume_after_full_load(table: CuratedTable, spec: EntitySpec, stored: Mark | None) -> None:
+    """Take the watermark from the table's rows, if the full load did not know the time field.
+
+    A watermark that somebody has set since that load stands.
+    """
+    time_field = spec.time_field.lower()
+
+    def is_needed(head: Commit) -> bool:
+        return (
+            head.state.get("mode") == BATCH
+            and head.state.get(_REFRESHED_BY, time_field) != time_field
+            and mark_in_force(stored, head) == mark_in_force(None, head)
+        )
+
+    def resume(load: Load) -> None:
+        if is_needed(load.base):
+            request = mark_in_force(stored, load.base).request
+            Mark(newest_time(load.read(), spec.stored_time_field), request).store_in(load)
+            load.state[_REFRESHED_BY] = time_field
+            load.publish("resume")
+
+    table.transact(resume)
+
+
 def claim_for_batch(load: Load, spec: EntitySpec) -> None:
     """Mark a table as fed by batch loads on the spec's time field."""
     require_mode(load.base, BATCH)
-    time_field = spec.time_field.lower()
-    if load.state.get("time_field") != time_field:
-        # What is known about the files already read holds for the former field only.
-        load.clear(READ_FILES)
-    load.state.update(mode=BATCH, time_field=time_field)
+    load.state.update({"mode": BATCH, TIME_FIELD: spec.time_field.lower()})
 
 
-def append_and_advance(
-    load: Load, spec: EntitySpec, rows: DataFrame, mark: Mark, clock: datetime | None = None
-) -> Mark:
+def append_and_advance(load: Load, spec: EntitySpec, rows: DataFrame, mark: Mark) -> Mark:
     """Append rows and return the mark after them.
 
     The newest time is observed during the write, so it costs no second pass and describes exactly
@@ -152,7 +189,7 @@ def append_and_advance(
     """
     seen = Observation()
     observed = rows.observe(seen, F.max(utc_time(rows, spec.time_field)).alias("newest"))
-    if not _append_mapped(load, spec, observed, clock):
+    if not load.append(map_columns(observed, spec.mapping)):
         return mark
     return Mark(max(mark.time, seen.get["newest"] or mark.time), mark.request)
 
@@ -160,12 +197,8 @@ def append_and_advance(
 def publish_batch(load: Load, mark: Mark, outcome: Outcome) -> None:
     """Publish a load's rows and watermark in one step, with what a rollback has to know."""
     mark.store_in(load)
+    load.state.pop(_REFRESHED_BY, None)
     started_from = outcome.previous_watermark.isoformat()
     load.state["last_run"] = {"load_id": load.load_id, "started_from": started_from}
     outcome.add_load(load.publish("incremental"))
     outcome.last_watermark = mark.time
-
-
-def _append_mapped(load: Load, spec: EntitySpec, rows: DataFrame, clock: datetime | None) -> int:
-    mapped = map_columns(rows, spec.mapping)
-    return load.append(stamp(mapped, clock) if clock else mapped)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,22 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.frames import local_frame
+from landfall.functions.frames import has_rows, union_all
 from landfall.functions.times import EPOCH, at
+from landfall.jobs.erasure import without_erased
+from landfall.operators.increments import utc_time
+from landfall.operators.keyed import surplus
 from landfall.operators.validation import split_by_rules
 from landfall.plans.spec import EntitySpec
-from landfall.sources.raw_zone import RAW_FILE_SCHEMA, RawFile, RawZone, file_names
+from landfall.sources.file_list import FILE_KEY, ORIGIN, FileList, origin_path
+from landfall.sources.formats import Store
+from landfall.sources.raw_zone import RawZone
+from landfall.storage.scratch import temporary_tables
 from landfall.storage.table import BAD_RECORDS, QUARANTINE, Commit, Load
 
 BATCH = "batch"
 STREAM = "stream"
 
-# Where a load keeps the schema of the raw files for the next run.
+# Where a load keeps the schema of the raw files for the next run, and the field it went by.
 SOURCE_SCHEMA = "source_schema"
+TIME_FIELD = "time_field"
 
 # The section of a table that lists the raw files which its loads have read.
 READ_FILES = "read_files"
-_NAMES_PER_TASK = 1_000_000
 # Every load adds a small part to that list and reads all parts, so they are merged now and then.
 _MAX_LIST_PARTS = 30
 
@@ -40,15 +47,60 @@ class WrongMode(RuntimeError):
 
 @dataclass(frozen=True)
 class Intake:
-    """The sound rows of some files, and the rest by the section that they belong in."""
+    """The sound rows of some files, and the rest by the section that they belong in.
 
-    rows: DataFrame
+    ``located`` and the ``rejects`` still have each row's ``ORIGIN``.
+    """
+
+    files: FileList
+    located: DataFrame
     rejects: Mapping[str, DataFrame]
+    store: Store
+
+    @property
+    def rows(self) -> DataFrame:
+        """The sound rows in the entity's own columns."""
+        return self.located.drop(ORIGIN)
 
     def set_aside(self, load: Load) -> None:
-        """Write the rejects with a load, so that they are published exactly when its rows are."""
+        """Write the rejects with a load, so that they are published exactly when its rows are.
+
+        Each is set aside once: not again when a rewind reopens its file, nor when the file grows.
+        """
+        new_files = self.files.listing.where("is_new")
         for section, rows in self.rejects.items():
-            load.append(rows, section)
+            if self.files.totals.n_new < self.files.totals.n_files:
+                rows = rows.join(new_files, ORIGIN, "left_semi")
+            if load.has(section) and load.has(READ_FILES):
+                changed = new_files.join(load.read(READ_FILES), "path", "left_semi")
+                if has_rows(changed):
+                    again = rows.join(changed, ORIGIN, "left_semi").drop(ORIGIN)
+                    others = rows.join(changed, ORIGIN, "left_anti")
+                    rows = union_all([others, surplus(again, load.read(section))])
+            load.append(rows.drop(ORIGIN), section)
+
+    def note_files_read(self, load: Load) -> None:
+        """Record the files with a load, each ``covered_to`` the newest time of its own rows."""
+        is_fresh_list = _has_other_time_field(load)
+        files = self.files.listing if is_fresh_list else self.files.listing.where("is_new")
+        parts = [files.withColumn("covered_to", at(EPOCH))]
+        if TIME_FIELD in load.state:
+            time = utc_time(self.located, load.state[TIME_FIELD])
+            parts.append(self.located.select(ORIGIN, time.alias("covered_to")))
+        facts = ["size_bytes", "file_micros", "covered_to"]
+        noted = (
+            union_all(parts)
+            .groupBy(ORIGIN)
+            .agg(*(F.max(name).alias(name) for name in facts))
+            .where(F.col("size_bytes").isNotNull())
+            .select(origin_path().alias("path"), *facts)
+        )
+        if is_fresh_list or not load.has(READ_FILES):
+            load.replace(noted, READ_FILES)
+        elif len(load.base.paths[READ_FILES]) >= _MAX_LIST_PARTS:
+            load.replace(load.read(READ_FILES).unionByName(noted).hint("rebalance"), READ_FILES)
+        else:
+            load.append(noted, READ_FILES)
 
 
 def discover(raw: RawZone, settings: Iterable[EntitySpec] = ()) -> list[EntitySpec]:
@@ -63,59 +115,49 @@ def require_mode(commit: Commit, mode: str) -> None:
         raise WrongMode(f"the table is fed by {commit.state['mode']} loads, not by {mode} loads")
 
 
-def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: Sequence[RawFile]) -> Intake:
-    """Read files and check their rows. The schema is kept with the load for the next run."""
+@contextmanager
+def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: FileList) -> Iterator[Intake]:
+    """Read files and check their rows, leaving out erased records.
+
+    The schema is kept with the load for the next run. What the intake stores lasts for the block.
+    """
     saved = load.state.get(SOURCE_SCHEMA)
     known = StructType.fromJson(saved) if saved else None
-    delivery = raw.read(spec, files, known)
-    load.state[SOURCE_SCHEMA] = delivery.rows.schema.jsonValue()
-
-    # Each task writes a file, so a flood of tiny raw files must not get a flood of tasks.
-    n_tasks = max(
-        raw.spark.sparkContext.defaultParallelism,
-        sum(file.size_bytes for file in files) // _BYTES_PER_TASK,
-        len(files) // _FILES_PER_TASK,
-    )
-    rows, rejects = delivery.rows.coalesce(n_tasks), {}
-    if delivery.bad_records is not None:
-        rejects[BAD_RECORDS] = delivery.bad_records.coalesce(n_tasks)
-    if spec.rules:
-        rows, rejects[QUARANTINE] = split_by_rules(rows, spec.rules)
-    return Intake(rows, rejects)
-
-
-def files_to_read(
-    load: Load, listing: DataFrame, newer_than: datetime = datetime.max
-) -> tuple[list[RawFile], list[RawFile]]:
-    """The files that no load has read, and those read before that may hold rows above a time.
-
-    Once a file has been loaded, none of its rows lies above the watermark of that load. So a run
-    opens only new files, and its cost follows the increment rather than the history. Old files come
-    back when the watermark is set back or a lookback reaches behind it. Storage times would not do
-    for this: an upload may carry a time that is months old.
+    with temporary_tables(raw.spark, "intake") as store:
+        delivery = raw.read(spec, files, known, store)
+        load.state[SOURCE_SCHEMA] = delivery.rows.drop(ORIGIN).schema.jsonValue()
+
+        # Each task writes a file, so a flood of tiny raw files must not get a flood of tasks.
+        n_tasks = max(
+            raw.spark.sparkContext.defaultParallelism,
+            files.totals.n_bytes // _BYTES_PER_TASK,
+            files.totals.n_files // _FILES_PER_TASK,
+        )
+        rows, rejects = without_erased(load, delivery.rows.coalesce(n_tasks)), {}
+        if delivery.bad_records is not None:
+            rejects[BAD_RECORDS] = delivery.bad_records.coalesce(n_tasks)
+        if spec.rules:
+            rows, rejects[QUARANTINE] = split_by_rules(rows, spec.rules)
+        yield Intake(files, rows, rejects, store)
+
+
+def files_to_read(load: Load, listing: DataFrame, newer_than: datetime = datetime.max) -> FileList:
+    """The files that no load has read, and those read before that hold rows above a time.
+
+    So a run opens only new files, and its cost follows the increment rather than the history. An
+    old file comes back when a rewind or a lookback reaches behind its newest row, or when the
+    entity's time field changes. Storage times would not do for this: an upload may carry a time
+    that is months old.
     """
     if not load.has(READ_FILES):
-        return file_names(listing), []
-    is_new = F.col("covered_to").isNull()
-    pending = (
-        listing.join(load.read(READ_FILES), list(RawFile._fields), "left")
-        .where(is_new | (F.col("covered_to") > at(newer_than)))
-        .select(is_new, *RawFile._fields)
-        .collect()
-    )
-    return (
-        sorted(RawFile(*file) for first_time, *file in pending if first_time),
-        sorted(RawFile(*file) for first_time, *file in pending if not first_time),
-    )
-
-
-def note_files_read(load: Load, files: Sequence[RawFile], covered_to: datetime = EPOCH) -> None:
-    """Record with a load that it has taken all it ever would from these files, up to a time."""
-    if not files:
-        return
-    names = local_frame(load.table.spark, files, RAW_FILE_SCHEMA)
-    noted = names.withColumn("covered_to", at(covered_to))
-    if load.has(READ_FILES) and len(load.base.paths[READ_FILES]) >= _MAX_LIST_PARTS:
-        load.replace(load.read(READ_FILES).unionByName(noted).hint("rebalance"), READ_FILES)
-    else:
-        load.append(noted.coalesce(1 + len(files) // _NAMES_PER_TASK), READ_FILES)
+        return FileList(listing)
+    covered_to = F.col("covered_to")
+    files = listing.join(load.read(READ_FILES), FILE_KEY, "left")
+    if not _has_other_time_field(load):
+        files = files.where(covered_to.isNull() | (covered_to > at(newer_than)))
+    return FileList(files.withColumn("is_new", covered_to.isNull()).drop("covered_to"))
+
+
+def _has_other_time_field(load: Load) -> bool:
+    """Whether the times in the list of read files are those of another field than the load's."""
+    return load.state.get(TIME_FIELD) != load.base.state.get(TIME_FIELD)

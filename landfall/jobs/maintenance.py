@@ -1,7 +1,7 @@
 """Mending and tidying curated tables.
 
 Each job is one commit: readers keep seeing the old rows until the new ones are complete, and the
-watermark and stream position are carried over.
+watermark and stream position are carried over. None brings an erased record back.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.schemas import conform, find_field
 from landfall.functions.times import floor_div, run_clock
+from landfall.jobs.erasure import without_erased
 from landfall.jobs.intake import STREAM
 from landfall.operators.increments import in_period
 from landfall.operators.keyed import collapse_copies, lookup, unseen
@@ -40,7 +41,7 @@ def backfill(table: CuratedTable, raw_rows: DataFrame, clock: datetime | None =
 
     def work(load: Load) -> DataFrame:
         stored = load.read()
-        lost = unseen(raw_rows, stored, VERSION_KEY, LANDED_AT)
+        lost = unseen(without_erased(load, raw_rows), stored, VERSION_KEY, LANDED_AT)
         n_rows = load.append(conform(stamp(lost, run_clock(clock)), stored.schema))
         appended = load.written()
         if n_rows:
@@ -67,7 +68,7 @@ def reload_period(
         is_stale = in_period(load.read(), time_field, start, end)
         files = load.files_with(lambda rows: rows.where(is_stale))
         kept = load.read(paths=files).where(~is_stale)
-        fresh = raw_rows.where(in_period(raw_rows, time_field, start, end))
+        fresh = without_erased(load, raw_rows.where(in_period(raw_rows, time_field, start, end)))
         load.rewrite(files, kept.unionByName(conform(stamp(fresh, run_clock(clock)), kept.schema)))
 
     return table.update("reload", change)
@@ -100,7 +101,7 @@ def remove_copies(table: CuratedTable) -> DataFrame:
     """Drop the rows that were loaded more than once; returns the kept rows with ``n_removed``."""
 
     def work(load: Load) -> DataFrame:
-        kept = collapse_copies(load.read(), PROCESSING_TIME)
+        kept = materialize(collapse_copies(load.read(), PROCESSING_TIME), "repair")
         load.replace(kept.drop("n_removed"))
         load.publish("repair")
         return kept

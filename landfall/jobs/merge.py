@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from landfall.functions.frames import other_columns, quoted, union_all
 from landfall.functions.schemas import conform
-from landfall.jobs.intake import files_to_read, note_files_read, require_mode, take_in
-from landfall.operators.keyed import KeySet
+from landfall.jobs.intake import files_to_read, require_mode, take_in
+from landfall.operators.keyed import KeySet, unseen
 from landfall.operators.mapping import map_columns
-from landfall.operators.versions import LANDED_AT, RECORD, is_deletion, newest_first
+from landfall.operators.versions import LANDED_AT, RECORD, VERSION_KEY, is_deletion, newest_first
 from landfall.plans.spec import EntitySpec
 from landfall.sources.raw_zone import RawZone
 from landfall.storage.table import FEW_FILES, ROWS, Commit, CuratedTable, Load
 
 MERGE = "merge"
 
+# The section in which ``append_with_history`` keeps each version once.
+HISTORY = "history"
+
 # Applies newly landed rows to a load. The same function serves a batch run and a stream.
 Apply = Callable[[Load, DataFrame], object]
 
@@ -30,19 +33,25 @@ def apply_new_files(
 
     def work(load: Load) -> Commit | None:
         require_mode(load.base, MERGE)
-        files = files_to_read(load, raw.listing(spec))[0] if raw.has_folder(spec.name) else []
-        if not files:
+        if not raw.has_folder(spec.name) or not (files := files_to_read(load, raw.listing(spec))):
             return None
         load.state["mode"] = MERGE
-        intake = take_in(load, raw, spec, files)
-        apply(load, map_columns(intake.rows, spec.mapping))
-        intake.set_aside(load)
-        note_files_read(load, files)
+        with take_in(load, raw, spec, files) as intake:
+            apply(load, map_columns(intake.rows, spec.mapping))
+            intake.set_aside(load)
+            intake.note_files_read(load)
         return load.publish(MERGE)
 
     return table.transact(work)
 
 
+def append_with_history(load: Load, versions: DataFrame) -> None:
+    """Append all rows as delivered, and the earliest landed of each new version to ``HISTORY``."""
+    load.append(versions)
+    known = load.read(HISTORY) if load.has(HISTORY) else None
+    load.append(unseen(load.written(), known, VERSION_KEY, LANDED_AT), HISTORY)
+
+
 def merge(
     load: Load,
     changes: DataFrame,

@@ -27,6 +27,7 @@ from landfall.jobs.maintenance import (
 from landfall.jobs.report import LOADED, NO_NEW_DATA, raise_on_failure
 from landfall.jobs.slices import load_in_slices
 from landfall.ledger.postings import POSTING_MAPPING, posting_rules
+from landfall.operators.increments import MissingTimeField
 from landfall.operators.validation import AbsentFrom
 from landfall.operators.versions import VERSION_KEY
 from landfall.plans.spec import EntitySpec
@@ -50,7 +51,10 @@ _MARCH = datetime(2024, 3, 1)
 def configured_batch_load(
     spark: SparkSession, sf_dir: str, clock: datetime = QUARTER_CLOSE
 ) -> DataFrame:
-    """Load the export's entities that the configuration says are due; one row for each that ran."""
+    """Load the export's entities that the configuration says are due; one row for each that ran.
+
+    An incremental entity without its timestamp column does not run. Any other failure raises.
+    """
     report = _run_configured(working_zone(spark, sf_dir), sf_dir, clock)
     return report.where(F.col("status").isin(LOADED, NO_NEW_DATA)).select(
         "entity", "target", "mode", "n_rows", "last_watermark"
@@ -63,7 +67,7 @@ def route_targets(spark: SparkSession, sf_dir: str, clock: datetime = QUARTER_CL
     _run_configured(zone, sf_dir, clock)
     columns = "target string, column_name string, n_rows bigint, n_filled bigint"
     found = (
-        filled_columns(zone.read_target(target)).withColumn("target", F.lit(str(target)))
+        filled_columns(spark.table(target.sql_name)).withColumn("target", F.lit(str(target)))
         for target in zone.targets()
     )
     return union_all([local_frame(spark, [], columns), *found])
@@ -185,9 +189,7 @@ def _run_configured(zone: CuratedZone, data_dir: str, clock: datetime) -> DataFr
     config = read_table(zone.spark, data_dir, "entity_config")
     held = config.where(F.col("entity_name").isin(*ENTITY_TABLES))
     report = run_configured_batch(_raw(zone.spark, data_dir), zone, held, clock)
-    for target in zone.targets():
-        zone.publish_view(target)
-    return report
+    return raise_on_failure(report, excused=MissingTimeField)
 
 
 def _load(spark: SparkSession, data_dir: str, spec: EntitySpec) -> CuratedTable:

@@ -8,15 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.concurrency import in_parallel
+from landfall.concurrency import DEFAULT_WORKERS
 from landfall.functions.times import EPOCH, parse_watermark_text
 from landfall.jobs.intake import BATCH, require_mode
-from landfall.operators.increments import utc_time
+from landfall.jobs.report import Outcome, as_report, run_isolated
+from landfall.operators.increments import newest_time
 from landfall.plans.spec import EntitySpec
 from landfall.storage.control import Mark, mark_in_force
 from landfall.storage.table import Load
 from landfall.storage.zone import CuratedZone, Target
 
+RECOVERED = "recovered"
+
 
 class NothingToRollBack(RuntimeError):
     """The table's present state is not the direct result of a batch run."""
@@ -59,18 +62,23 @@ def roll_back(zone: CuratedZone, entity: str, target: Target | None = None) -> i
 
     undone = table.transact(undo)
     zone.watermarks.catch_up({entity: table})
+    zone.publish(target)
     return undone
 
 
 def recover_watermarks(zone: CuratedZone, specs: Sequence[EntitySpec]) -> DataFrame:
-    """Set each entity's watermark to the newest time in its curated rows; returns the new table."""
+    """Set each entity's watermark to the newest time in its curated rows.
+
+    Returns ``entity``, ``status``, ``last_watermark`` and ``error``. An entity whose table has no
+    ``stored_time_field`` fails, and keeps no other from being recovered.
+    """
 
-    def newest(spec: EntitySpec) -> tuple[str, datetime]:
+    def recover(spec: EntitySpec, outcome: Outcome) -> None:
         table = zone.table(spec.name, spec.target)
-        if table.head().schema() is None:
-            return spec.name, EPOCH
-        rows = table.read()
-        return spec.name, rows.agg(F.max(utc_time(rows, spec.time_field))).first()[0] or EPOCH
+        is_loaded = table.head().schema() is not None
+        newest = newest_time(table.read(), spec.stored_time_field) if is_loaded else EPOCH
+        outcome.status, outcome.last_watermark = RECOVERED, newest
 
-    zone.watermarks.set(dict(in_parallel(zone.spark, newest, specs)))
-    return zone.watermarks.read()
+    outcomes = run_isolated(zone.spark, specs, recover, DEFAULT_WORKERS)
+    zone.watermarks.set({o.entity: o.last_watermark for o in outcomes if o.status == RECOVERED})
+    return as_report(zone.spark, outcomes).select("entity", "status", "last_watermark", "error")

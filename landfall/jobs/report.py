@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.concurrency import in_parallel
 from landfall.functions.frames import local_frame
 from landfall.plans.spec import EntitySpec
+from landfall.sources.raw_zone import RawZone
 from landfall.storage.table import Commit
+from landfall.storage.zone import CuratedZone
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +25,8 @@ FAILED = "failed"
 
 REPORT_SCHEMA = """
     entity string, target string, mode string, status string, n_rows bigint, n_set_aside bigint,
-    previous_watermark timestamp_ntz, last_watermark timestamp_ntz, load_id bigint, error string
+    previous_watermark timestamp_ntz, last_watermark timestamp_ntz, load_id bigint, error string,
+    hidden_folders array<string>
 """
 
 
@@ -37,6 +40,7 @@ class Outcome:
 
     ``status`` is skipped while nothing has landed, failed with an ``error``, and otherwise loaded
     or no_new_data. ``load_id`` is the last load that the run published, if any.
+    ``hidden_folders`` hold files that do not load because of the folder's name.
     """
 
     entity: str
@@ -49,6 +53,7 @@ class Outcome:
     last_watermark: datetime | None = None
     load_id: int | None = None
     error: str | None = None
+    hidden_folders: list[str] | None = None
 
     @classmethod
     def of(cls, spec: EntitySpec) -> Outcome:
@@ -95,14 +100,35 @@ def run_isolated(
     return in_parallel(spark, attempt, specs, workers)
 
 
+def run_loads(
+    raw: RawZone,
+    zone: CuratedZone,
+    specs: Sequence[EntitySpec],
+    load: Callable[[EntitySpec, Outcome], None],
+    workers: int,
+) -> list[Outcome]:
+    """Like ``run_isolated``; it also renews each target's name, and reports hidden folders."""
+
+    def load_and_publish(spec: EntitySpec, outcome: Outcome) -> None:
+        load(spec, outcome)
+        zone.publish(spec.target)
+        if hidden := raw.hidden_folders(spec.name, any_depth=outcome.status == SKIPPED):
+            outcome.hidden_folders = hidden
+            log.warning("%s: rename these folders to load them: %s", spec.name, ", ".join(hidden))
+
+    return run_isolated(zone.spark, specs, load_and_publish, workers)
+
+
 def as_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """The outcomes as a table."""
     return local_frame(spark, [astuple(outcome) for outcome in outcomes], REPORT_SCHEMA)
 
 
-def raise_on_failure(report: DataFrame) -> DataFrame:
-    """Pass a report on, or raise if any entity in it has failed."""
+def raise_on_failure(report: DataFrame, excused: type[Exception] | None = None) -> DataFrame:
+    """Pass a report on, or raise if any entity in it has failed for another reason than that."""
     failures = report.where(report.status == FAILED).collect()
+    if excused:
+        failures = [row for row in failures if not row.error.startswith(f"{excused.__name__}:")]
     if failures:
         raise LoadFailed("; ".join(f"{row.entity}: {row.error}" for row in failures))
     return report

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from collections.abc import Iterator
+from datetime import date, datetime, time
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.jobs.batch import append_and_advance, claim_for_batch, publish_batch
-from landfall.jobs.intake import SOURCE_SCHEMA, files_to_read, note_files_read, take_in
+from landfall.jobs.batch import (
+    append_and_advance,
+    claim_for_batch,
+    publish_batch,
+    resume_after_full_load,
+)
+from landfall.jobs.intake import SOURCE_SCHEMA, TIME_FIELD, Intake, files_to_read, take_in
 from landfall.jobs.report import Outcome, as_report
 from landfall.operators.increments import in_period, newer_than, utc_time
-from landfall.operators.validation import split_by_rules
 from landfall.plans.spec import EntitySpec
-from landfall.sources.raw_zone import RawFile, RawZone
+from landfall.sources.file_list import ORIGIN, FileList
+from landfall.sources.raw_zone import RawZone
 from landfall.storage.control import Mark, mark_in_force
-from landfall.storage.filesystem import path_of
-from landfall.storage.table import FILE, ConcurrentLoad, Load
+from landfall.storage.table import ConcurrentLoad, Load
 from landfall.storage.zone import CuratedZone
 
 
@@ -36,53 +39,53 @@ def load_in_slices(
         raise ValueError("only a plain incremental load can be cut into slices")
     table = zone.table(spec.name, spec.target)
     stored = zone.watermarks.lookup([spec.name]).get(spec.name)
+    resume_after_full_load(table, spec, stored)
+    outcomes = []
     with table.begin() as planning:
         claim_for_batch(planning, spec)
         mark = mark_in_force(stored, planning.base)
-        new_files, old_files = files_to_read(planning, raw.listing(spec), mark.time)
-        files_by_month = _files_by_month(planning, raw, spec, new_files + old_files, mark)
+        if files := files_to_read(planning, raw.listing(spec), mark.time):
+            with take_in(planning, raw, spec, files) as whole:
+                for outcome in islice(_slices(raw, spec, planning, whole, mark), max_slices):
+                    zone.watermarks.catch_up({spec.name: table})
+                    zone.publish(spec.target)
+                    outcomes.append(outcome)
+    return as_report(zone.spark, outcomes)
 
-    months = sorted(files_by_month)
-    outcomes = []
-    for load_id, month in enumerate(months[:max_slices], start=planning.load_id):
+
+def _slices(
+    raw: RawZone, spec: EntitySpec, planning: Load, whole: Intake, mark: Mark
+) -> Iterator[Outcome]:
+    """Publish one month after the other. The last also takes the rejects and the list of files."""
+    pending = newer_than(whole.located, spec.time_field, mark.time)
+    month = F.trunc(utc_time(pending, spec.time_field).cast("date"), "month").alias("month")
+    files_by_month = whole.store(pending.select(month, ORIGIN).distinct())
+    months = sorted(row.month for row in files_by_month.select("month").distinct().collect())
+
+    for load_id, (first_day, next_month) in enumerate(
+        zip(months, [*months[1:], None]), start=planning.load_id
+    ):
         outcome = Outcome.of(spec)
         outcome.start_from(mark.time)
-        with table.begin() as load:
+        with planning.table.begin() as load:
             if load.load_id != load_id:
-                raise ConcurrentLoad(f"{table.location} changed between two slices; start again")
-            claim_for_batch(load, spec)
-            load.state[SOURCE_SCHEMA] = planning.state[SOURCE_SCHEMA]
-            rows = take_in(load, raw, spec, files_by_month[month]).rows
-            in_month = rows.where(in_period(rows, spec.time_field, *_month_bounds(month)))
-            mark = append_and_advance(
-                load, spec, newer_than(in_month, spec.time_field, mark.time), mark
-            )
-            if month == months[-1] and new_files:
-                take_in(load, raw, spec, new_files).set_aside(load)
-                note_files_read(load, new_files, covered_to=mark.time)
+                raise ConcurrentLoad(f"{load.table.location} changed between two slices")
+            load.state.update({key: planning.state[key] for key in ("mode", SOURCE_SCHEMA)})
+            own = files_by_month.where(F.col("month") == first_day)
+            files = FileList(whole.files.listing.join(own, ORIGIN, "left_semi"))
+            with take_in(load, raw, spec, files) as part:
+                rows = newer_than(part.rows, spec.time_field, mark.time)
+                if next_month:
+                    bounds = _midnight(first_day), _midnight(next_month)
+                    rows = rows.where(in_period(rows, spec.time_field, *bounds))
+                mark = append_and_advance(load, spec, rows, mark)
+            if not next_month:
+                load.state[TIME_FIELD] = planning.state[TIME_FIELD]
+                whole.set_aside(load)
+                whole.note_files_read(load)
             publish_batch(load, mark, outcome)
-        zone.watermarks.catch_up({spec.name: table})
-        outcomes.append(outcome)
-    return as_report(zone.spark, outcomes)
-
-
-def _files_by_month(
-    load: Load, raw: RawZone, spec: EntitySpec, files: Sequence[RawFile], mark: Mark
-) -> dict[date, list[RawFile]]:
-    if not files:
-        return {}
-    # The file is noted before the rules, which may join other tables.
-    unchecked = take_in(load, raw, replace(spec, rules={}), files).rows
-    sound, _ = split_by_rules(unchecked.withColumn(FILE, F.input_file_name()), spec.rules)
-    rows = newer_than(sound, spec.time_field, mark.time)
-    month = F.trunc(utc_time(rows, spec.time_field).cast("date"), "month")
-    by_path = {file.path: file for file in files}
-    by_month = defaultdict(list)
-    for first_day, uri in rows.select(month, FILE).distinct().collect():
-        by_month[first_day].append(by_path[path_of(uri)])
-    return by_month
+        yield outcome
 
 
-def _month_bounds(first_day: date) -> tuple[datetime, datetime]:
-    start = datetime.combine(first_day, time.min)
-    return start, (start + timedelta(days=31)).replace(day=1)
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min)

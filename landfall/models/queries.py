@@ -15,7 +15,7 @@ from landfall.models.lateness import LatenessModel
 from landfall.models.renames import suggest_renames
 from landfall.models.volume import daily_volumes, forecast
 from landfall.operators.versions import VERSION_KEY, distinct_versions, is_late
-from landfall.sources.csv_files import csv_cells
+from landfall.sources.csv_files import csv_cells, split_contents
 from landfall.sources.json_lines import json_cells, numbered_lines
 from landfall.sources.tables import CHANGE_FEEDS, read_change_feeds, read_table, read_text_files
 from landfall.storage.scratch import materialize
@@ -65,7 +65,7 @@ def suggest_column_renames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of JSON and CSV entities that seem to have been renamed, each with a mapping."""
     cells = [
         json_cells(numbered_lines(read_text_files(spark, sf_dir, "json"))),
-        csv_cells(read_text_files(spark, sf_dir, "csv")),
+        csv_cells(split_contents(read_text_files(spark, sf_dir, "csv"))),
     ]
     columns = ["entity", "landed_at", "field_name", F.col("value").cast("string")]
     return suggest_renames(union_all(part.select(columns) for part in cells))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from landfall.functions.frames import quoted
 from landfall.functions.schemas import find_field
-from landfall.functions.times import as_utc, at
+from landfall.functions.times import EPOCH, as_utc, at
 
 
 class MissingTimeField(ValueError):
@@ -46,6 +46,11 @@ def utc_time(rows: DataFrame, time_field: str) -> Column:
     return as_utc(F.col(quoted(field.name)), field.dataType)
 
 
+def newest_time(rows: DataFrame, time_field: str) -> datetime:
+    """The watermark that loading these rows would have left: their newest time, or the epoch."""
+    return rows.agg(F.greatest(F.max(utc_time(rows, time_field)), at(EPOCH))).first()[0]
+
+
 def _time_field(rows: DataFrame, name: str) -> StructField:
     if not has_time_field(rows, name):
         raise MissingTimeField(f"there is no timestamp column named {name}")

@@ -7,16 +7,21 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DatetimeType, NumericType, TimestampNTZType
+from pyspark.sql.types import DatetimeType, NumericType, StructField, TimestampNTZType
 
 from landfall.functions.frames import other_columns, quoted
-from landfall.functions.schemas import find_field
+from landfall.functions.schemas import conform, find_field, holds_variant
 from landfall.functions.times import at
 
 # The most that keys sent to every executor may weigh; beyond that both sides are shuffled.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a key of numbers and times takes up in a hash table. Other values add their own length.
 _BYTES_PER_KEY = 64
+# JSON text cuts times to milliseconds unless told otherwise.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -104,8 +109,32 @@ def collapse_copies(rows: DataFrame, loaded_at: str) -> DataFrame:
     """
     earliest = F.when(F.count(loaded_at) == F.count("*"), F.min(loaded_at))
     kept_time = [earliest.alias(loaded_at)] if find_field(rows.schema, loaded_at) else []
+    compared = [rows.schema[name] for name in other_columns(rows, loaded_at)]
+    as_text = [field.name for field in compared if holds_variant(field.dataType)]
+    originals = [F.first(quoted(name)).alias(name) for name in as_text]
     return (
-        rows.groupBy(*map(quoted, other_columns(rows, loaded_at)))
-        .agg((F.count("*") - 1).alias("n_removed"), *kept_time)
+        rows.groupBy(*map(_comparable, compared))
+        .agg((F.count("*") - 1).alias("n_removed"), *kept_time, *originals)
         .select(*map(quoted, rows.columns), "n_removed")
     )
+
+
+def surplus(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows, less one copy for each equal stored row. Unlike ``exceptAll`` it takes any type."""
+    columns = [quoted(name) for name in rows.columns]
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(
+        conform(stored, rows.schema).withColumn("_sign", F.lit(-1))
+    )
+    return (
+        signed.groupBy(*map(_comparable, rows.schema))
+        .agg(F.first(F.struct(*columns)).alias("_row"), F.sum("_sign").alias("_n"))
+        .where(F.col("_n") > 0)
+        .select("_row", F.explode(F.sequence(F.lit(1), "_n")))
+        .select("_row.*")
+    )
+
+
+def _comparable(field: StructField) -> Column:
+    """A column as something to group by: itself, or its JSON text if it holds a variant."""
+    column = F.col(quoted(field.name))
+    return F.to_json(F.struct(column), _EXACT_TIMES) if holds_variant(field.dataType) else column

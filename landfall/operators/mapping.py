@@ -30,6 +30,17 @@ def map_columns(rows: DataFrame, mapping: ColumnMapping | None) -> DataFrame:
     return rows.select([expression(value).alias(name) for name, value in mapping.items()])
 
 
+def mapped_name(mapping: ColumnMapping | None, column: str) -> str:
+    """What a raw column is called after a mapping that merely renames it; else its own name."""
+    renames = () if mapping is None or callable(mapping) else mapping.items()
+    names = (
+        name
+        for name, value in renames
+        if isinstance(value, str) and value.strip("` ").lower() == column.lower()
+    )
+    return next(names, column)
+
+
 def stamp(rows: DataFrame, clock: datetime) -> DataFrame:
     """Record on every row when it was loaded. One clock serves a whole run, retries included."""
     return rows.withColumn(PROCESSING_TIME, at(clock))

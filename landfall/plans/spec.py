@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql.types import StructType
 
-from landfall.operators.mapping import ColumnMapping
+from landfall.operators.mapping import ColumnMapping, mapped_name
 from landfall.operators.validation import Rule
 from landfall.storage.zone import Target
 
@@ -39,6 +39,8 @@ class EntitySpec:
         rules: Conditions that send a row to quarantine, by the name to report.
         mapping: Renames and transformations on the way to the table.
         lookback: An overlap for batch loads. A mapping has to leave its keys as they are.
+        curated_time_field: The table's column for the modification time, if the mapping does more
+            than rename it.
     """
 
     name: str
@@ -51,3 +53,9 @@ class EntitySpec:
     rules: Mapping[str, Rule] = field(default_factory=dict)
     mapping: ColumnMapping | None = None
     lookback: Lookback | None = None
+    curated_time_field: str | None = None
+
+    @property
+    def stored_time_field(self) -> str:
+        """The column of the curated table that holds the modification time."""
+        return self.curated_time_field or mapped_name(self.mapping, self.time_field)

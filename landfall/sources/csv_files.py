@@ -2,13 +2,15 @@
 
 Spark's CSV reader takes one header for all files, matches columns by position and cannot tell a
 short record from empty fields. Exports reorder and add columns from file to file, so records and
-fields are cut with Spark's string functions instead. A quoted field may span lines, which makes a
-file the unit of parallelism, as it is for any multi-line CSV reader.
+fields are cut with Spark's string functions instead.
+
+``join_lines`` and ``split_contents`` give one row per record: its ``text``, whether it is
+``in_header``, and its file's lower-cased ``header``, in which a repeated name is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,55 +18,121 @@ from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, text_as, text_kind
 
 # Possessive quantifiers keep matching linear and off the stack, however long a record is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_RECORD_COLUMNS = ("text", "in_header", "header")
+
 
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The records of files of any size, straight from a scan of their lines.
 
-def typed_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """Turn each file's ``content`` into rows of ``text``, typed ``record`` and ``reasons``.
+    ``lines`` has ``text``, the ``block_start`` of the scan's split, and columns that name the file.
+    A quoted field may span lines, so one task goes through each file in order, as in any
+    multi-line CSV reader. It holds one record at a time and spills the rest.
+    """
+    kept = other_columns(lines, "text", "block_start")
+    text, place = F.col("text"), F.col("place")
+    in_order = Window.partitionBy(*kept).orderBy("block_start", "number")
+    so_far, before, whole = (
+        in_order.rowsBetween(Window.unboundedPreceding, end)
+        for end in (0, -1, Window.unboundedFollowing)
+    )
+
+    # A line that ends in quotes or not, however it starts, settles the matter. Any other line
+    # either keeps the state that it starts in or flips it.
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    flips = (if_outside & ~if_inside).cast("int")
+    settled = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("n_flips"))
+    flips_since = F.col("n_flips") - flips + F.ifnull(F.last(settled, True).over(before), F.lit(0))
+    # A quote that nothing closes opens no field.
+    goes_on = (flips_since % 2 == 1) & (place <= F.col("last_closing"))
+    is_blank = text.isin("", "\r")
+    records = (
+        lines.withColumn("number", F.monotonically_increasing_id())
+        .withColumns(
+            {
+                "place": F.struct("block_start", "number"),
+                "if_outside": text.rlike(_ENDS_IN_QUOTES),
+                "if_inside": F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
+            }
+        )
+        .withColumns(
+            {
+                "n_flips": F.sum(flips).over(so_far),
+                "last_closing": F.max(F.when(text.rlike(f'^{_QUOTED_TEXT}"'), place)).over(whole),
+                "header_place": F.min(F.when(~is_blank, place)).over(whole),
+            }
+        )
+        .withColumn("goes_on", goes_on)
+        .withColumn("start", F.last(F.when(~F.col("goes_on"), place), True).over(so_far))
+        .groupBy(*kept, "start", (F.col("start") == F.col("header_place")).alias("in_header"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("lines"))
+        .withColumn("text", F.array_join("lines", "\n"))
+        .where(~is_blank)
+        .select(*kept, "in_header", _without_return(text).alias("text"))
+    )
+    names = _names(F.when(F.col("in_header"), F.ltrim(text, F.lit(_BYTE_ORDER_MARK))))
+    header = F.first("header", True).over(Window.partitionBy(*kept))
+    return _with_header(records, names).withColumn("header", header)
+
+
+def split_contents(files: DataFrame) -> DataFrame:
+    """The records of files that a table already holds, each whole in one ``content`` value."""
+    records = F.regexp_extract_all(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+    names = _names(_without_return(F.get("records", 0)))
+    return (
+        _with_header(files.withColumn("records", evaluated_once(records)), names)
+        .select("*", F.posexplode("records").alias("record_no", "line"))
+        .select(
+            *other_columns(files, "content"),
+            _without_return(F.col("line")).alias("text"),
+            (F.col("record_no") == 0).alias("in_header"),
+            "header",
+        )
+    )
+
+
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records below the headers, as ``text``, typed ``record`` and ``reasons``.
 
     Header names match in any order and case. Empty fields and columns that a header lacks read
     null. ``reasons`` is empty unless the record has the wrong number of fields or a value that
     does not fit.
     """
-    kept = other_columns(files, "content")
-    places = [F.array_position("header", name.lower()).cast("int") - 1 for name in schema.names]
-    records = _records(
-        _with_header(files).select(
-            *kept, "records", F.size("header").alias("width"), F.array(*places).alias("places")
-        )
-    ).where(F.col("record_no") > 0)
-
+    places = (F.array_position("header", name.lower()).cast("int") - 1 for name in schema.names)
+    texts = F.array(*(_unquoted(F.get("fields", place)) for place in places))
     indexed = list(enumerate(schema))
-    texts = F.array(*(_unquoted(F.get("fields", F.col("places")[i])) for i, _ in indexed))
     record = F.struct(*(text_as(F.col("texts")[i], f.dataType).alias(f.name) for i, f in indexed))
     unfit = [
         F.when(F.col("texts")[i].isNotNull() & F.col("record")[f.name].isNull(), f"unfit_{f.name}")
         for i, f in indexed
     ]
-    reasons = F.when(F.size("fields") != F.col("width"), "field_count").otherwise(
+    reasons = F.when(F.size("fields") != F.size("header"), "field_count").otherwise(
         F.concat_ws(",", *unfit)
     )
+    kept = other_columns(records, *_RECORD_COLUMNS)
     return (
-        records.withColumn("texts", evaluated_once(texts))
+        _with_fields(records.where(~F.col("in_header")))
+        .withColumn("texts", evaluated_once(texts))
         .withColumn("record", evaluated_once(record))
         .select(*kept, "text", "record", reasons.alias("reasons"))
     )
 
 
-def csv_cells(files: DataFrame) -> DataFrame:
+def csv_cells(records: DataFrame) -> DataFrame:
     """One row per field of each well-formed record: its ``field_name`` and ``value``.
 
     The header gives rows too, marked ``in_header`` and without a value.
     """
-    kept = other_columns(files, "content")
     return (
-        _records(_with_header(files).select(*kept, "header", "records"))
+        _with_fields(records)
         .where(F.size("fields") == F.size("header"))
         .select(
-            *kept,
-            (F.col("record_no") == 0).alias("in_header"),
+            *other_columns(records, *_RECORD_COLUMNS),
+            "in_header",
             F.inline(F.arrays_zip("header", "fields")).alias("field_name", "value"),
         )
         .where(F.col("field_name").isNotNull())
@@ -72,10 +140,10 @@ def csv_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_csv_fields(files: DataFrame) -> DataFrame:
+def infer_csv_fields(records: DataFrame) -> DataFrame:
     """The type and usage of every column per ``entity``, judged from all well-formed records."""
     return (
-        csv_cells(files)
+        csv_cells(records)
         .groupBy("entity", "field_name", text_kind(F.col("value")).alias("kind"))
         .agg(F.count_if("in_header").alias("n_files"), F.count("value").alias("n_values"))
         .groupBy("entity", "field_name")
@@ -87,33 +155,23 @@ def infer_csv_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``records`` and lower-cased ``header``, in which a repeated name is null."""
-    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    first_record = _without_return(F.get("records", 0))
+def _names(header_text: Column) -> Column:
+    return F.transform(
+        _fields(header_text), lambda cell: F.lower(F.coalesce(_unquoted(cell), F.lit("")))
+    )
 
-    def as_name(cell: Column) -> Column:
-        return F.lower(F.coalesce(_unquoted(cell), F.lit("")))
 
+def _with_header(rows: DataFrame, names: Column) -> DataFrame:
     def first_use(name: Column, index: Column) -> Column:
         return F.when(F.array_position("names", name) == index + 1, name)
 
-    return (
-        files.withColumn("records", evaluated_once(records))
-        .withColumn("names", F.transform(_fields(first_record), as_name))
-        .withColumn("header", F.transform("names", first_use))
-    )
+    named = rows.withColumn("names", names)
+    return named.withColumn("header", F.transform("names", first_use)).drop("names")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0: its ``text`` and still quoted ``fields``."""
-    return (
-        files.select("*", F.posexplode("records").alias("record_no", "line"))
-        .withColumn("text", _without_return(F.col("line")))
-        .withColumn("fields", evaluated_once(_fields(F.col("text"))))
-        .drop("records", "line")
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``, still quoted."""
+    return records.withColumn("fields", evaluated_once(_fields(F.col("text"))))
 
 
 def _without_return(line: Column) -> Column:

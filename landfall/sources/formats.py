@@ -1,4 +1,4 @@
-"""Reading a given set of raw files, whichever format they are in.
+"""Reading exactly a given list of raw files, whichever format they are in.
 
 A declared schema wins: other columns are dropped and missing ones read null. Otherwise the schema
 is inferred from all of the files and added to the one known from earlier runs.
@@ -6,32 +6,39 @@ is inferred from all of the files and added to the one known from earlier runs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, VariantType
 
-from landfall.functions.frames import in_one_wave
+from landfall.concurrency import in_parallel
+from landfall.functions.frames import quoted, union_all
 from landfall.functions.schemas import find_field, widen
 from landfall.functions.values import TEXT_KINDS
 from landfall.sources import csv_files, json_lines
+from landfall.sources.file_list import ORIGIN, FileList
+from landfall.sources.folder_columns import fill_from_folders, folder_keys, with_folder_fields
 from landfall.storage.filesystem import literal_path
 
 # Under an inferred schema: the text of a record in which some value did not fit its column.
 RESCUED_TEXT = "_rescued_text"
 
+# Text with more distinct field names than this uses ids as keys, and needs a declared schema.
+MAX_INFERRED_FIELDS = 2_000
+
 _TEXT_FORMATS = {"json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
 _COMPRESSION_SUFFIXES = (".gz", ".bz2")
 # Nested JSON is kept whole, so that it can change shape without any of it being lost.
 _JSON_KINDS = {**TEXT_KINDS, "struct": VariantType(), "array": VariantType()}
-# Up to this many paths Spark looks up by itself; for more it starts a job with a task per path.
-_FEW_PATHS = 32
-# An entity's top folder may hold its whole history, and is only listed again for this many files.
-_MANY_PATHS = 1_000
+_REASONS = "_reasons"
+
+# Keeps rows somewhere, so that using them twice does not compute them twice.
+Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,111 +56,97 @@ class FileSet:
     spark: SparkSession
     entity: str
     folder: str
-    paths: Sequence[str]
+    files: FileList
     time_field: str
     declared: StructType | None = None
     known: StructType | None = None
+    store: Store | None = None
 
     def read(self, file_format: str | None = None) -> Delivery:
-        """Read the files in the given format, or else in the one that their names show."""
+        """Read the files in the given format, or else in the one that their names show.
+
+        Every row has its ``ORIGIN``. With a ``store``, text is parsed once for rows and rejects.
+        """
         readers = {"parquet": self._read_parquet, "json": self._read_json, "csv": self._read_csv}
-        formats = {file_format} if file_format else set(map(_format_of, self.paths))
-        if len(formats) != 1 or not formats <= readers.keys():
+        formats = {file_format} if file_format else set(map(_format_of, self._paths()))
+        if len(formats) != 1 or not formats <= readers.keys() or not self.files:
             raise ValueError(f"expected files in one of {list(readers)}, found {sorted(formats)}")
         return readers[formats.pop()]()
 
     def _read_parquet(self) -> Delivery:
-        reader = self._reader("parquet").option("mergeSchema", True)
-        if self._has_column_folders():
-            reader = reader.options(basePath=self.folder, recursiveFileLookup=False)
-        schema = self.declared or widen(self.known, self._footer_schema(reader))
-        return Delivery(self._open(reader.schema(schema)))
+        schema = self.declared or self._parquet_schema()
+        rows = self._scan(self._reader("parquet").schema(schema))
+        return Delivery(fill_from_folders(rows, self.folder, self._folder_keys))
 
     def _read_json(self) -> Delivery:
-        lines = self._open_text("text", lineSep="\n").where(json_lines.is_not_blank("text"))
+        lines = self._lines().where(json_lines.is_not_blank("text")).drop("block_start")
         schema = self.declared or self._text_schema(
             json_lines.infer_json_fields(lines).where("n_present > n_null"), _JSON_KINDS
         )
         return self._sort_records(json_lines.typed_records(lines, schema, closed=not self.declared))
 
     def _read_csv(self) -> Delivery:
-        files = self._open_text("content", wholetext=True)
+        records = csv_files.join_lines(self._lines().drop("landed_at"))
         schema = self.declared or self._text_schema(
-            csv_files.infer_csv_fields(files).where("n_values > 0"), TEXT_KINDS
+            csv_files.infer_csv_fields(records).where("n_values > 0"), TEXT_KINDS
         )
-        return self._sort_records(csv_files.typed_records(files, schema))
+        return self._sort_records(csv_files.typed_records(records, schema))
+
+    def _paths(self) -> Iterator[str]:
+        return chain.from_iterable(self.files.paths())
+
+    @cached_property
+    def _folder_keys(self) -> list[str]:
+        keys = (key for path in self._paths() for key in folder_keys(self.folder, path))
+        return list(dict.fromkeys(keys))
 
     def _reader(self, source: str) -> DataFrameReader:
         return self.spark.read.format(source).option("recursiveFileLookup", True)
 
-    @cached_property
-    def _roots(self) -> Sequence[str]:
-        """What to hand to a reader: the files, or their folders if these hold nothing else.
+    def _scan(self, reader: DataFrameReader, **metadata: str) -> DataFrame:
+        wanted = {ORIGIN: "file_path", **metadata}
+        about_file = [F.col("_metadata")[field].alias(name) for name, field in wanted.items()]
+        scans = (_load(reader, paths) for paths in self.files.paths())
+        return union_all(scan.select("*", *about_file) for scan in scans)
 
-        Storage answers one request per named file, but lists a folder in bulk. A first load and a
-        day's own subfolder are therefore opened by folder.
-        """
-        folders = sorted({path.rpartition("/")[0] for path in self.paths})
-        side_by_side = len({folder.count("/") for folder in folders}) == 1
-        worth_a_look = _MANY_PATHS if self.folder in folders else _FEW_PATHS
-        if len(self.paths) > worth_a_look and side_by_side and self._fill(folders):
-            return folders
-        return self.paths
-
-    def _fill(self, folders: Sequence[str]) -> bool:
-        return in_one_wave(_load(self._reader("binaryFile"), folders)).count() == len(self.paths)
-
-    def _open(self, reader: DataFrameReader) -> DataFrame:
-        """Read exactly these files, even if another one lands beside them meanwhile."""
-        rows = _load(reader, self._roots)
-        is_exact = self._roots is self.paths or self._fill(self._roots)
-        return rows if is_exact else _load(reader, self.paths)
-
-    def _open_text(self, column: str, **options: object) -> DataFrame:
-        return self._open(self._reader("text").options(**options)).select(
-            F.lit(self.entity).alias("entity"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias(column),
+    def _lines(self) -> DataFrame:
+        reader = self._reader("text").option("lineSep", "\n")
+        lines = self._scan(
+            reader, landed_at="file_modification_time", block_start="file_block_start"
         )
+        return lines.withColumnRenamed("value", "text").withColumn("entity", F.lit(self.entity))
 
-    def _has_column_folders(self) -> bool:
-        """Whether all files lie in the same ``name=value`` folders, which then give columns.
+    def _parquet_schema(self) -> StructType:
+        footers = chain.from_iterable(map(self._footer_schemas, self.files.paths()))
+        return with_folder_fields(reduce(widen, footers, self.known), self._folder_keys)
 
-        In a mixed layout Spark's own discovery would silently leave out the other files.
-        """
-        layouts = set()
-        for path in self.paths:
-            subfolders = path.removeprefix(self.folder).split("/")[1:-1]
-            if not subfolders or not all("=" in name for name in subfolders):
-                return False
-            layouts.add(tuple(name.partition("=")[0] for name in subfolders))
-        return len(layouts) == 1
-
-    def _footer_schema(self, reader: DataFrameReader, part: Sequence[str] = ()) -> StructType:
-        """The merged schema of the Parquet footers, of all files or of a ``part`` of them.
-
-        Spark cannot merge integers of different widths, so such a set of files is halved until it
-        can. An export changes its types at one point in time, which takes few halvings to find.
+    def _footer_schemas(self, paths: Sequence[str]) -> list[StructType]:
+        """Schemas that between them have every column of these Parquet files.
+
+        Spark merges the footers in one job, unless integers differ in width. Then it is shown
+        one file of each distinct layout instead.
         """
-        paths = part or self.paths
+        reader = self._reader("parquet").option("mergeSchema", True)
         try:
-            return _load(reader, part or self._roots).schema
+            return [_load(reader, paths).schema]
         except Py4JJavaError as error:
-            if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
-        return widen(*(self._footer_schema(reader, half) for half in halves))
+        return [_load(reader, [path]).schema for path in _one_per_layout(self.spark, paths)]
 
     def _text_schema(self, fields: DataFrame, types: Mapping[str, DataType]) -> StructType:
         """The known columns, and the inferred ``fields`` that are new.
 
         A guess from one day's text may differ from the next day's, so known columns keep their
         types, and a field gets none before it has a value. The modification time is a timestamp
-        whatever it looks like.
+        whatever it looks like, and a field that also names folders is text.
         """
-        schema = StructType([field for field in self.known or [] if field.name != RESCUED_TEXT])
-        for name, kind in sorted(fields.select("field_name", "inferred_type").collect()):
+        found = fields.select("field_name", "inferred_type").take(MAX_INFERRED_FIELDS + 1)
+        if len(found) > MAX_INFERRED_FIELDS:
+            raise ValueError(f"over {MAX_INFERRED_FIELDS} distinct field names; declare a schema")
+        known = StructType([field for field in self.known or [] if field.name != RESCUED_TEXT])
+        schema = with_folder_fields(known, self._folder_keys)
+        for name, kind in sorted(found):
             if find_field(schema, name) is None:
                 is_time = name.lower() == self.time_field.lower()
                 schema.add(name, TimestampNTZType() if is_time else types[kind])
@@ -166,15 +159,27 @@ class FileSet:
         guess, so the record loads with a null there and keeps its text. Without a readable
         modification time it could not load by watermark, and is bad either way.
         """
-        reasons = F.col("reasons")
-        is_row, columns = reasons == "", ["record.*"]
+        columns = [quoted(name) for name in records.schema["record"].dataType.names]
+        text_if_unfit = F.when(F.col("reasons") != "", F.col("text")).alias(RESCUED_TEXT)
+        parsed = records.select("record.*", text_if_unfit, F.col("reasons").alias(_REASONS), ORIGIN)
+        parsed = self.store(parsed) if self.store else parsed
+
+        reasons = F.col(_REASONS)
+        is_row = reasons == ""
         if not self.declared:
             unfit_time = f"unfit_{self.time_field.lower()}"
             lacks_time = F.array_contains(F.split(F.lower(reasons), ","), unfit_time)
             is_row |= reasons.startswith("unfit_") & ~lacks_time
-            columns.append(F.when(reasons != "", F.col("text")).alias(RESCUED_TEXT))
-        bad_records = records.where(~is_row).select("entity", "path", "text", "reasons")
-        return Delivery(records.where(is_row).select(columns), bad_records)
+            columns.append(RESCUED_TEXT)
+        rows = parsed.where(is_row).select(*columns, ORIGIN)
+        bad_records = parsed.where(~is_row).select(
+            F.lit(self.entity).alias("entity"),
+            F.col(ORIGIN).alias("path"),
+            F.col(RESCUED_TEXT).alias("text"),
+            reasons.alias("reasons"),
+            ORIGIN,
+        )
+        return Delivery(fill_from_folders(rows, self.folder, self._folder_keys), bad_records)
 
 
 def _load(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
@@ -185,3 +190,18 @@ def _format_of(path: str) -> str:
     if path.endswith(_COMPRESSION_SUFFIXES):
         path = path.rpartition(".")[0]
     return _TEXT_FORMATS.get(path.rpartition(".")[2].lower(), "parquet")
+
+
+def _one_per_layout(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """One of the Parquet files for each distinct schema. Only their footers are read."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    parquet = getattr(spark._jvm, "org.apache.parquet")
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout(path: str) -> int:
+        footer = read_footer(settings, as_path(path), schema_only)
+        return hash(footer.getFileMetaData().getSchema().toString())
+
+    return list(dict(zip(in_parallel(spark, layout, paths), paths)).values())

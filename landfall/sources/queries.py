@@ -56,8 +56,8 @@ def scan_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every CSV record under the common fields, with any ``reasons`` to set it aside."""
-    files = read_text_files(spark, sf_dir, "csv")
-    records = csv_files.typed_records(files, StructType.fromDDL(TEXT_RECORD))
+    texts = csv_files.split_contents(read_text_files(spark, sf_dir, "csv"))
+    records = csv_files.typed_records(texts, StructType.fromDDL(TEXT_RECORD))
     return records.select("entity", "file_id", "record.*", "reasons")
 
 
@@ -69,7 +69,8 @@ def infer_json_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns and types of every CSV entity, from all of its files."""
-    return csv_files.infer_csv_fields(read_text_files(spark, sf_dir, "csv"))
+    records = csv_files.split_contents(read_text_files(spark, sf_dir, "csv"))
+    return csv_files.infer_csv_fields(records)
 
 
 def split_json_child_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from pyspark.sql.types import StructType
 from landfall.functions.frames import in_one_wave
 from landfall.functions.times import from_micros
 from landfall.plans.spec import EntitySpec
-from landfall.sources.formats import Delivery, FileSet
+from landfall.sources.file_list import ORIGIN, FileList, as_listing
+from landfall.sources.formats import Delivery, FileSet, Store
 from landfall.sources.schema_files import SCHEMAS_FOLDER, parse_schema_file, schema_file_path
 from landfall.sources.storage_log import inventory
 from landfall.storage.filesystem import FileSystem, literal_path
@@ -24,22 +23,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 # Spark's file source ignores files much older than the newest it has seen, and uploads keep the
 # times of their originals.
 _ANY_FILE_AGE = "365000d"
-
-
-class RawFile(NamedTuple):
-    """A data file. Overwriting it changes its size or time, and so makes it another file."""
-
-    path: str
-    size_bytes: int
-    file_micros: int
-
-
-RAW_FILE_SCHEMA = "path string, size_bytes bigint, file_micros bigint"
-
-
-def file_names(listing: DataFrame) -> list[RawFile]:
-    """Fetch a listing in order to scan it; Spark holds the same names to plan any scan."""
-    return sorted(RawFile(*row) for row in in_one_wave(listing).collect())
+# The folders in which writers keep unfinished files or their own state.
+_WRITERS_FOLDERS = ("_temporary", "_spark_metadata", ".spark-staging")
 
 
 class RawZone:
@@ -55,7 +40,8 @@ class RawZone:
         """The top-level folders but that of the schemas. Raises if the zone is unreachable."""
         if not self.fs.sees_all_names():
             log.warning("Folders and files with non-ASCII names will be missed; set LANG=C.UTF-8")
-        folders = (name for name in self.fs.folders(self.root) if name != SCHEMAS_FOLDER)
+        folders = self.fs.folders(self.root, with_hidden=True)
+        folders = [name for name in folders if name != SCHEMAS_FOLDER]
         return [name.removesuffix(self.suffix) for name in folders if name.endswith(self.suffix)]
 
     def folder(self, entity: str) -> str:
@@ -74,12 +60,28 @@ class RawZone:
         return parse_schema_file(entity, self.fs.read_text(path)) if self.fs.exists(path) else None
 
     def listing(self, spec: EntitySpec) -> DataFrame:
-        """The entity's data files at any depth, in the columns of ``RawFile``. None is opened."""
-        return self._list(self.folder(spec.name), spec.file_pattern)
+        """The entity's data files at any depth, as ``as_listing`` describes them."""
+        return self._list([self.folder(spec.name)], spec.file_pattern)
+
+    def hidden_folders(self, entity: str, any_depth: bool = False) -> list[str]:
+        """The subfolders that hold something but do not load, as they start with ``_`` or ``.``.
+
+        Such names mark unfinished uploads. Looking at ``any_depth`` lists the whole tree again.
+        """
+        folder = self.folder(entity)
+        level, found = literal_path(folder), []
+        while True:
+            for path in self.fs.matching_folders(f"{level}/[_.]*"):
+                is_writers = path.rpartition("/")[2].startswith(_WRITERS_FOLDERS)
+                if not is_writers and self.fs.has_match(f"{literal_path(path)}/*"):
+                    found.append(path.removeprefix(f"{folder}/"))
+            level += "/[^_.]*"
+            if not any_depth or not self.fs.has_match(level):
+                return found
 
     def inventory(self) -> DataFrame:
         """The number and size of the data files of each entity that has any, by storage times."""
-        writes = self._list(self.root).select(
+        writes = self._list([self.folder(name) for name in self.entities()]).select(
             F.expr(f"substring(path, {len(self.root) + 2})").alias("path"),
             "size_bytes",
             from_micros(F.col("file_micros")).alias("landed_at"),
@@ -97,30 +99,29 @@ class RawZone:
         )
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _as_raw_files(reader.load(literal_path(self.folder(spec.name))))
+        return as_listing(reader.load(literal_path(self.folder(spec.name))))
 
     def scan(self, spec: EntitySpec) -> Delivery:
         """Everything that has landed for an entity."""
-        return self.read(spec, file_names(self.listing(spec)))
+        found = self.read(spec, FileList(self.listing(spec)))
+        bad_records = None if found.bad_records is None else found.bad_records.drop(ORIGIN)
+        return Delivery(found.rows.drop(ORIGIN), bad_records)
 
     def read(
-        self, spec: EntitySpec, files: Sequence[RawFile], known: StructType | None = None
+        self,
+        spec: EntitySpec,
+        files: FileList,
+        known: StructType | None = None,
+        store: Store | None = None,
     ) -> Delivery:
         """Some of an entity's files, given the schema that is ``known`` from earlier runs."""
-        paths = [file.path for file in sorted(files, key=lambda file: file.file_micros)]
         declared = spec.schema or self.declared_schema(spec.name)
         folder = self.folder(spec.name)
-        file_set = FileSet(self.spark, spec.name, folder, paths, spec.time_field, declared, known)
-        return file_set.read(spec.file_format)
+        return FileSet(
+            self.spark, spec.name, folder, files, spec.time_field, declared, known, store
+        ).read(spec.file_format)
 
-    def _list(self, folder: str, pattern: str = "*") -> DataFrame:
+    def _list(self, folders: list[str], pattern: str = "*") -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return in_one_wave(_as_raw_files(reader.format("binaryFile").load(literal_path(folder))))
-
-
-def _as_raw_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        "path",
-        F.col("length").alias("size_bytes"),
-        F.unix_micros("modificationTime").alias("file_micros"),
-    )
+        files = reader.format("binaryFile").load([literal_path(folder) for folder in folders])
+        return in_one_wave(as_listing(files))

@@ -13,8 +13,13 @@ from pyspark.sql.types import StructType
 from landfall.functions.frames import local_frame
 from landfall.functions.schemas import conform
 from landfall.functions.times import EPOCH
+from landfall.storage.names import publish_view
 from landfall.storage.table import ROWS, Commit, CuratedTable, Load
 
+# The session setting for the watermark table's name in the catalog. Empty text gives it none.
+WATERMARK_NAME_SETTING = "spark.landfall.watermarkTable"
+DEFAULT_WATERMARK_NAME = "incremental_control"
+
 
 class ControlTable:
     """A stored table keyed by ``entity``. It is created, empty, the first time it is used."""
@@ -99,6 +104,7 @@ class WatermarkTable(ControlTable):
             self._upsert(load, marks.withColumn("request", F.lit(load.attempt)))
 
         self.table.update("upsert", change)
+        self.publish()
 
     def set(self, watermarks: Mapping[str, datetime]) -> None:
         """Like ``upsert``, for times that the caller holds already."""
@@ -108,6 +114,13 @@ class WatermarkTable(ControlTable):
 
         if watermarks:
             self.table.update("upsert", change)
+        self.publish()
+
+    def publish(self) -> None:
+        """Let SQL read the present watermarks by name. Every change ends with this."""
+        if name := self.spark.conf.get(WATERMARK_NAME_SETTING, DEFAULT_WATERMARK_NAME):
+            self.create_if_missing()
+            publish_view(self.spark, name.split("."), [self.table], ["entity", "last_watermark"])
 
     def lookup(self, entities: Iterable[str]) -> dict[str, Mark]:
         """The stored marks of the named entities, read in one job."""
@@ -129,6 +142,7 @@ class WatermarkTable(ControlTable):
                 load.publish("upsert")
 
         self.table.transact(change)
+        self.publish()
 
     def _marks(self, commit: Commit, entities: Iterable[str]) -> dict[str, Mark]:
         """Commits never change, so a run that asks the same one twice reads it once."""

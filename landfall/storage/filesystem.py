@@ -55,11 +55,20 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
-    def folders(self, path: str) -> list[str]:
-        """The names of the folders directly under a path, hidden ones left out."""
+    def folders(self, path: str, with_hidden: bool = False) -> list[str]:
+        """The names of the folders directly under a path. Hidden ones start with ``_`` or ``.``."""
         entries = self._hadoop.listStatus(self._path(path))
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if with_hidden or not name.startswith(("_", ".")))
+
+    def matching_folders(self, pattern: str) -> list[str]:
+        """The paths of the folders that match a glob pattern."""
+        entries = self._hadoop.globStatus(self._path(pattern)) or ()
+        return [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob pattern."""
+        return bool(self._hadoop.globStatus(self._path(pattern)))
 
     def read_text(self, path: str) -> str:
         """The whole of a small text file."""

@@ -16,9 +16,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.frames import quoted, union_all
+from landfall.functions.frames import union_all
 from landfall.storage.control import ControlTable, WatermarkTable
 from landfall.storage.filesystem import FileSystem, folder_name
+from landfall.storage.names import publish_view, sql_name
 from landfall.storage.table import CuratedTable, MissingTable
 
 _SCHEMA_SUFFIX = ".db"
@@ -33,6 +34,11 @@ class Target(NamedTuple):
     def __str__(self) -> str:
         return f"{self.schema}.{self.table}"
 
+    @property
+    def sql_name(self) -> str:
+        """The name as the catalog has it, which differs only if it has unusual characters."""
+        return sql_name(*self)
+
 
 class CuratedZone:
     """Curated tables and job state under one root."""
@@ -67,13 +73,7 @@ class CuratedZone:
 
     def targets(self) -> list[Target]:
         """The targets that anything has been loaded into."""
-        named = (
-            Target(unquote(schema.removesuffix(_SCHEMA_SUFFIX)), unquote(table))
-            for schema in self._folders("")
-            if schema.endswith(_SCHEMA_SUFFIX)
-            for table in self._folders(schema)
-        )
-        return [target for target in named if self.entities(target)]
+        return [target for target in self._target_names() if self.entities(target)]
 
     def read_target(self, target: Target) -> DataFrame:
         """The rows of every entity that has been routed to a target."""
@@ -82,9 +82,34 @@ class CuratedZone:
             raise MissingTable(f"nothing has been loaded into {target}")
         return union_all(self.table(entity, target).read() for entity in entities)
 
-    def publish_view(self, target: Target) -> None:
-        """Let SQL in this session read the target's present rows as the view "schema.table"."""
-        self.read_target(target).createOrReplaceTempView(quoted(str(target)))
+    def publish(self, target: Target | None) -> None:
+        """Make a target's name in the session's catalog show its present rows.
+
+        The jobs do this themselves. Call it after changing a table directly, as maintenance does.
+        Catalogs ignore case, so targets that differ only in case are read as one.
+        """
+        if target is not None:
+            alike = (other for other in self._target_names() if other.sql_name == target.sql_name)
+            tables = [
+                self.table(unquote(folder), other)
+                for other in alike
+                for folder in self._folders(_target_folder(other))
+            ]
+            publish_view(self.spark, target, tables)
+
+    def publish_all(self) -> None:
+        """Name the watermark table and every target, for a session whose catalog starts empty."""
+        self.watermarks.publish()
+        for target in self._target_names():
+            self.publish(target)
+
+    def _target_names(self) -> list[Target]:
+        return [
+            Target(unquote(schema.removesuffix(_SCHEMA_SUFFIX)), unquote(table))
+            for schema in self._folders("")
+            if schema.endswith(_SCHEMA_SUFFIX)
+            for table in self._folders(schema)
+        ]
 
     def _folders(self, relative: str) -> list[str]:
         path = f"{self.root}/{relative}"

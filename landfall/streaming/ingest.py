@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.concurrency import DEFAULT_WORKERS
 from landfall.functions.times import run_clock
 from landfall.jobs.batch import load_in_full
-from landfall.jobs.intake import BATCH, STREAM, discover, require_mode, take_in
-from landfall.jobs.report import NO_NEW_DATA, Outcome, as_report, run_isolated
+from landfall.jobs.intake import BATCH, READ_FILES, STREAM, discover, require_mode, take_in
+from landfall.jobs.report import NO_NEW_DATA, Outcome, as_report, run_loads
 from landfall.operators.mapping import map_columns, stamp
 from landfall.plans.spec import EntitySpec
-from landfall.sources.raw_zone import RawZone, file_names
+from landfall.sources.file_list import FileList
+from landfall.sources.raw_zone import RawZone
 from landfall.storage.control import Mark
 from landfall.storage.table import Load
 from landfall.storage.zone import CuratedZone
@@ -87,7 +88,7 @@ def load_stream(
         if outcome.ran:
             outcome.last_watermark = now
 
-    outcomes = run_isolated(zone.spark, specs, load_entity, workers)
+    outcomes = run_loads(raw, zone, specs, load_entity, workers)
     moved = [spec for spec, outcome in zip(specs, outcomes) if spec.incremental and outcome.ran]
     zone.watermarks.set({spec.name: now for spec in moved})
     return as_report(zone.spark, outcomes)
@@ -110,6 +111,7 @@ def hand_over_to_stream(
 
     def change_hands(load: Load) -> None:
         load.state["mode"] = STREAM
+        load.clear(READ_FILES)
         note_position(load, query_id)
 
     table.update("handover", change_hands)
@@ -120,7 +122,10 @@ def _append_files(
 ) -> None:
     require_mode(load.base, STREAM)
     load.state["mode"] = STREAM
-    if files := file_names(arrivals):
-        intake = take_in(load, raw, spec, files)
-        load.append(stamp(map_columns(intake.rows, spec.mapping), now))
-        intake.set_aside(load)
+    if load.has(READ_FILES):
+        # A full load has taken these files, without the checkpoint seeing them.
+        arrivals = arrivals.join(load.read(READ_FILES), "path", "left_anti")
+    if files := FileList(arrivals):
+        with take_in(load, raw, spec, files) as intake:
+            load.append(stamp(map_columns(intake.rows, spec.mapping), now))
+            intake.set_aside(load)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from landfall.jobs.erasure import without_erased
 from landfall.jobs.merge import Apply
 from landfall.storage.table import Commit, CuratedTable, Load
 
@@ -73,6 +74,10 @@ def drain_into(stream: DataFrame, table: CuratedTable, checkpoint: str, apply: A
     """Apply each available micro-batch to the table exactly once, then stop.
 
     What a job has to remember lives in the table rather than in a state store, so it is bounded by
-    neither memory nor a limit on lateness.
+    neither memory nor a limit on lateness. Records that have been erased from it are left out.
     """
-    drain(stream, checkpoint, lambda batch, batch_id: apply_once(table, batch, batch_id, apply))
+
+    def apply_rest(load: Load, rows: DataFrame) -> None:
+        apply(load, without_erased(load, rows))
+
+    drain(stream, checkpoint, lambda batch, number: apply_once(table, batch, number, apply_rest))

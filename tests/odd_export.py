@@ -235,3 +235,8 @@ class OddExport:
                 for n, text in enumerate(_WATERMARK_TEXTS * 5)
             ],
         )
+        self._table(
+            "erasure_requests",
+            "request_id bigint, rec_id bigint, requested_at timestamp_ntz",
+            [(n, self._any(7, self.chance.randrange(130)), self._time()) for n in range(60)],
+        )

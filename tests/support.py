@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -12,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,7 +63,9 @@ def by_entity(report: DataFrame) -> dict[str, Row]:
 
 
 def export_dir(name: str) -> str:
-    """One of the ERP exports under ``TEST_DATA_DIR``."""
+    """One of the ERP exports under ``TEST_DATA_DIR``. Without that setting the test is skipped."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample exports")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -134,6 +138,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the ids of the block's Spark jobs once the block has ended."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _frozen(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -70,14 +70,13 @@ def test_a_flood_of_tiny_files_becomes_few_files(lake, monkeypatch):
 def test_a_file_that_lands_while_its_folder_is_being_opened_waits_its_turn(lake, monkeypatch):
     for number in range(40):
         lake.land("e/today", [(number, day(1))])
-    fill = FileSet._fill
+    read = FileSet.read
 
-    def land_after_the_check(file_set, folders):
-        is_filled = fill(file_set, folders)
+    def land_after_the_listing(file_set, file_format):
         lake.land("e/today", [(99, day(2))], name="straggler.parquet")
-        return is_filled
+        return read(file_set, file_format)
 
-    monkeypatch.setattr(FileSet, "_fill", land_after_the_check)
+    monkeypatch.setattr(FileSet, "read", land_after_the_listing)
     assert [lake.stream(day(3))["e"].n_rows for _ in range(2)] == [40, 1]
 
 
@@ -153,7 +152,7 @@ def test_every_folder_layout_loads_whole(lake):
     lake.land("mixed", [(2, day(1))])
     lake.batch()
 
-    assert_rows(lake.zone.table("by_day").read(), [(1, day(1), date(2024, 1, 5))])
+    assert_rows(lake.zone.table("by_day").read(), [(1, day(1), "2024-01-05")])
     assert (lake.ids("nested"), lake.ids("mixed")) == ([1], [1, 2])
 
 
@@ -302,3 +301,42 @@ def test_text_is_sliced_under_one_schema_and_with_rules_that_look_things_up(lake
 
     assert column(load_in_slices(lake.raw, lake.zone, spec), "n_rows") == [1, 1]
     assert column(lake.zone.table("e").read(), "rate") == [1.0, 1.5]
+
+
+def test_slices_take_the_last_day_of_the_calendar(lake):
+    never = datetime(9999, 12, 31, 23, 59, 59)
+    lake.land("e", [(1, day(1)), (2, never)])
+    slices = load_in_slices(lake.raw, lake.zone, EntitySpec("e"))
+    assert (column(slices, "last_watermark"), lake.ids("e")) == ([day(1), never], [1, 2])
+
+
+def test_a_lookback_reopens_only_the_files_that_reach_into_its_window(lake, monkeypatch):
+    spec = EntitySpec("e", lookback=Lookback(timedelta(days=7), ["id"], earliest_by="modified_at"))
+    for month in range(20):
+        lake.land("e", [(month, day(30 * month))], name=f"50% [+] maß {month}.parquet")
+    lake.batch(spec)
+    opened, read = [], FileSet.read
+
+    def record(file_set, file_format):
+        opened.extend(path.rpartition(" ")[2] for paths in file_set.files.paths() for path in paths)
+        return read(file_set, file_format)
+
+    monkeypatch.setattr(FileSet, "read", record)
+    assert lake.batch(spec)["e"].status == "no_new_data"
+    assert opened == ["19.parquet"]
+
+
+def test_the_rejects_of_a_file_that_grows_in_place_are_set_aside_once(lake):
+    spec = EntitySpec("c", schema=StructType.fromDDL(PLAIN), rules={"negative": "id < 0"})
+    # The broken records are made up for the test.
+    content = "id,modified_at\n1,2024-01-01 00:00:00\nbroken\n-1,\n"
+    lake.land_text("c/1.csv", content)
+    lake.batch(spec)
+    lake.land_text("c/1.csv", content + "2,2024-01-02 00:00:00\nbroken\n-2,\n")
+    lake.land_text("c/2.csv", "id,modified_at\nbroken\n-1,\n")
+
+    assert lake.batch(spec)["c"].n_set_aside == 4
+    table = lake.zone.table("c")
+    assert lake.ids("c") == [1, 2]
+    assert column(table.read(BAD_RECORDS), "text") == ["broken"] * 3
+    assert column(table.read(QUARANTINE), "id") == [-2, -1, -1]

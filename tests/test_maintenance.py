@@ -67,6 +67,13 @@ def test_copies_are_removed_from_a_table_without_stamps(spark, table):
     assert_rows(remove_copies(table), [(1, 1), (None, 0)])
 
 
+def test_copies_are_removed_from_a_table_of_nested_json(lake, table):
+    lake.land_text("e/1.json", '{"box": {"a": 1, "b": 2}}\n{"box": {"b": 2, "a": 1}}\n{"box": {}}')
+    lake.stream(day(1))
+    kept = remove_copies(table).selectExpr("to_json(box) AS box", "n_removed")
+    assert_rows(kept, [('{"a":1,"b":2}', 1), ("{}", 0)])
+
+
 def test_a_purge_keeps_what_was_current_at_the_cutoff(spark, table):
     kept = [(1, 2, None, day(2)), (1, 2, None, day(9)), (1, 3, None, day(5)), (2, 1, None, day(9))]
     table.append(frame(spark, RAW, [*kept, (1, 1, None, day(1)), (1, 1, None, day(9))]))

@@ -1,5 +1,8 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
+from datetime import timezone
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,10 @@ from landfall import EntitySpec
 from landfall.audits import queries as audits
 from landfall.ledger import queries as ledger
 from landfall.operators import queries as operators
+from landfall.operators.increments import newer_than
 from landfall.operators.versions import oldest_versions_to_keep, split_superseded
 from landfall.storage.table import ROWS, Load
-from tests.support import day, executed_plan, export_dir
+from tests.support import arrow_table, day, executed_plan, export_dir
 
 
 def test_a_load_is_one_scan_with_a_pushed_filter_and_no_shuffle(lake, monkeypatch):
@@ -30,6 +34,17 @@ def test_a_load_is_one_scan_with_a_pushed_filter_and_no_shuffle(lake, monkeypatc
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_an_increment_skips_the_row_groups_below_the_watermark(lake):
+    rows = [(n, day(1 + n / 100).replace(tzinfo=timezone.utc)) for n in range(2000)]
+    path = lake.land("e", [])
+    pq.write_table(arrow_table("id bigint, modified_at timestamp", rows), path, row_group_size=100)
+    increment = newer_than(lake.raw.scan(EntitySpec("e")).rows, "modified_at", day(19.5))
+
+    assert len(increment.collect()) == 149
+    scan = increment._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark):
     plan = executed_plan(operators.current_records(spark, export_dir("sf0.001")))
     _, before_shuffle = plan.split("Exchange")

@@ -1,21 +1,23 @@
 """Every ready-made query that has a statement in SQL, against that statement run by DuckDB."""
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import landfall
+from landfall.catalog import ready_made_queries
 from landfall.jobs.queries import route_targets
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
-STATEMENTS = sorted(Path(landfall.__file__).parent.glob("*/sql/*.sql"))
+QUERIES = ready_made_queries()
+STATEMENTS = sorted(
+    path for path in Path(landfall.__file__).parent.glob("*/sql/*.sql") if path.stem in QUERIES
+)
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_query_matches_its_sql(spark, data_dir, statement):
-    queries = import_module(f"landfall.{statement.parent.parent.name}.queries")
-    result = getattr(queries, statement.stem)(spark, data_dir)
+    result = QUERIES[statement.stem](spark, data_dir)
     assert_matches_sql(result, statement.read_text("utf-8"), data_dir)
 
 

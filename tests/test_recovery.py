@@ -130,3 +130,19 @@ def test_watermarks_are_rebuilt_from_the_curated_rows(lake, tmp_path):
     assert lake.watermarks() == {"e": day(10), "copied": day(7), "never_loaded": EPOCH}
     load_batch(lake.raw, lake.zone, specs)
     assert (lake.ids("e"), lake.ids("copied")) == ([1, 2], [1, 2, 3])
+
+
+def test_recovery_follows_mappings_and_goes_on_after_an_entity_without_times(lake, tmp_path):
+    specs = [
+        EntitySpec("timeless", mapping={"id": "id"}),
+        EntitySpec("renamed", mapping={"changed_at": "modified_at"}),
+        EntitySpec("derived", mapping={"t": "nvl(modified_at, NULL)"}, curated_time_field="t"),
+    ]
+    for spec in specs:
+        lake.land(spec.name, [(1, day(7))])
+    load_batch(lake.raw, lake.zone, specs)
+    lake.zone.watermarks = WatermarkTable(lake.spark, str(tmp_path / "new watermarks"))
+
+    report = recover_watermarks(lake.zone, specs)
+    assert [row.status for row in report.collect()] == ["failed", "recovered", "recovered"]
+    assert lake.watermarks() == {"renamed": day(7), "derived": day(7)}

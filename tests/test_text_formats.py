@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from landfall.sources import csv_files, json_lines, queries
 from landfall.sources.schema_files import declared_fields, parse_schema_file
 from tests import text_records as plain
-from tests.support import assert_rows, day, executed_plan, export_dir, frame, run_sql
+from tests.support import assert_rows, day, executed_plan, export_dir, frame, land_text, run_sql
 
 RECORD = "id bigint, amount decimal(18,2), note string"
 
@@ -28,6 +28,23 @@ def lines(spark, *texts):
     return json_lines.numbered_lines(files(spark, "\n".join(texts)))
 
 
+@pytest.fixture(params=["table", "storage"])
+def csv_records(request, spark, tmp_path, configure):
+    """The records of some files, which a table holds or which are scanned in many splits."""
+
+    def from_storage(*contents):
+        configure({"spark.sql.files.maxPartitionBytes": str(max(map(len, contents)) // 7 + 1)})
+        for number, content in enumerate(contents):
+            land_text(tmp_path / f"{number}.csv", content)
+        scan = spark.read.text(str(tmp_path), lineSep="\n")
+        columns = ["_metadata.file_path", "_metadata.file_block_start AS block_start"]
+        return csv_files.join_lines(scan.selectExpr("'e' AS entity", "value AS text", *columns))
+
+    if request.param == "storage":
+        return from_storage
+    return lambda *contents: csv_files.split_contents(files(spark, *contents))
+
+
 def test_a_json_line_is_good_only_if_it_is_one_object_whose_values_fit(spark):
     expected = {
         '{"id": 1, "amount": 1.005, "note": "x", "other": []}': "",
@@ -44,6 +61,21 @@ def test_a_json_line_is_good_only_if_it_is_one_object_whose_values_fit(spark):
     assert tuple(records.where("line_no = 1").first().record) == (1, Decimal("1.01"), "x")
 
 
+def test_amounts_keep_every_digit_however_they_are_spelled(spark):
+    expected = {
+        "1.23456789012345678e15": Decimal("1234567890123456.78"),
+        "9.99999999999999999e15": Decimal("9999999999999999.99"),
+        "9.999999999999999995E+15": None,
+        f"0.004{'9' * 45}": Decimal(0),
+        "-1005e-3": Decimal("-1.01"),
+        "1e-999999999": Decimal(0),
+        "1e300": None,
+    }
+    texts = [f'{{"amount": "first", "note": "{text}", "amount": {text}}}' for text in expected]
+    records = json_lines.typed_records(lines(spark, *texts), StructType.fromDDL(RECORD))
+    assert_rows(records.select("record.note", "record.amount"), expected.items())
+
+
 def test_a_json_line_is_parsed_once_however_it_is_filtered(spark):
     records = json_lines.typed_records(lines(spark, "{}"), StructType.fromDDL(RECORD))
     good = records.where("reasons = ''").select("record.*").where("id > 0")
@@ -84,14 +116,14 @@ def test_child_rows_survive_odd_elements(spark):
     )
 
 
-def test_each_csv_file_is_read_by_its_own_header(spark):
+def test_each_csv_file_is_read_by_its_own_header(csv_records):
     contents = [
         '\N{BYTE ORDER MARK}\r\n"NOTE",Id,id\r\n"a,""b""\r\n\r\nc",1,x\r\n\r\n"",2,\r\n',
         "id,amount\n 3,1\n4\n5,1,\n6,-0.005",
         "id\n",
         "",
     ]
-    records = csv_files.typed_records(files(spark, *contents), StructType.fromDDL(RECORD))
+    records = csv_files.typed_records(csv_records(*contents), StructType.fromDDL(RECORD))
     assert_rows(
         records.where("reasons = ''").select("record.*"),
         [(1, None, 'a,"b"\r\n\r\nc'), (2, None, None), (6, Decimal("-0.01"), None)],
@@ -103,7 +135,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_any_text_survives_being_written_as_csv(spark, quoting):
+def test_any_text_survives_being_written_as_csv(csv_records, quoting):
     chance = random.Random(1)
 
     def text(length):
@@ -114,15 +146,22 @@ def test_any_text_survives_being_written_as_csv(spark, quoting):
     content = io.StringIO()
     csv.writer(content, quoting=quoting).writerows([("a", "b"), *rows])
     schema = StructType.fromDDL("a string, b string")
-    records = csv_files.typed_records(files(spark, content.getvalue()), schema)
+    records = csv_files.typed_records(csv_records(content.getvalue()), schema)
     assert_rows(records.select("record.*"), rows)
 
 
-def test_one_odd_value_changes_an_inferred_type(spark):
+def test_a_stray_or_unclosed_quote_spoils_no_other_record(csv_records):
+    content = 'a,b\n1,5" disk\n2,"x\n",3,"\ny"\n"two\nlines",4\n5,"cut off\n6,end\n'
+    records = csv_files.typed_records(csv_records(content), StructType.fromDDL("a string"))
+    expected = ['1,5" disk', '2,"x\n",3,"\ny"', '"two\nlines",4', '5,"cut off', "6,end"]
+    assert_rows(records.select("text"), [(text,) for text in expected])
+
+
+def test_one_odd_value_changes_an_inferred_type(csv_records):
     content = "n,x,d,t,mixed,none\n1,1,2024-01-01,2024-01-01 10:00:00,2024-01-01,\n"
     odd = "MIXED,x\n2024-01-01 10:00:00,99999999999999999999\nshort\n"
     assert_rows(
-        csv_files.infer_csv_fields(files(spark, content, odd, "n\n")).drop("entity"),
+        csv_files.infer_csv_fields(csv_records(content, odd, "n\n")).drop("entity"),
         [
             ("n", "long", 2, 1),
             ("x", "double", 2, 2),
@@ -148,11 +187,32 @@ def test_the_field_report_and_the_loader_agree_on_which_schema_files_count(spark
         "nameless": json.dumps({"type": "struct", "fields": [field, {"type": "long"}]}),
         "other_type": json.dumps({"type": "record", "fields": [field]}),
     }
+
+    def nested(inner):
+        listed = {"type": "array", "elementType": inner, "containsNull": True}
+        member = {"type": "struct", "fields": [field | {"type": listed}]}
+        return {"type": "map", "keyType": "string", "valueType": member, "valueContainsNull": False}
+
+    types = {
+        "valid_decimal": "decimal(18, 2)",
+        "valid_nested": nested("varchar(3)"),
+        "sql_name": "bigint",
+        "upper_case": "LONG",
+        "nested_sql_name": nested("int"),
+        "nested_null": nested(None),
+        "bare_container": "array",
+        "no_flag": {"type": "array", "elementType": "long"},
+        "python_class": {"type": "udt", "pyClass": "os.system"},
+    }
+    for name, data_type in types.items():
+        typed = field | {"type": data_type, "metadata": {"type": "anything"}}
+        contents[name] = json.dumps({"type": "struct", "fields": [typed]})
     rows = [(f"schemas/{name}_schema.json", content) for name, content in contents.items()]
     report = declared_fields(frame(spark, "path string, content string", rows))
-    expected = [(name, "declared" if name == "valid" else "inferred") for name in contents]
+    valid_names = [name for name in contents if name.startswith("valid")]
+    expected = [(name, "declared" if name in valid_names else "inferred") for name in contents]
     assert_rows(report.select("entity", "schema_source"), expected)
-    assert [name for name in contents if parse_schema_file(name, contents[name])] == ["valid"]
+    assert [name for name in contents if parse_schema_file(name, contents[name])] == valid_names
 
 
 @pytest.mark.parametrize(
