@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,3 +28,16 @@ def ready_made_queries() -> dict[str, Query]:
 def purpose(query: Query) -> str:
     """What a query returns, in one line."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def query_arguments(query: Query, as_of: datetime, given: Mapping[str, str]) -> dict[str, object]:
+    """A query's optional parameters from text. Its ``as_of`` or ``clock`` is that time."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if unknown := given.keys() - defaults.keys():
+        raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
+    arguments: dict[str, object] = dict.fromkeys(defaults.keys() & {"as_of", "clock"}, as_of)
+    for name, text in given.items():
+        kind = type(defaults[name])
+        arguments[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return arguments

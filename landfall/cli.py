@@ -15,13 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.catalog import purpose, ready_made_queries
+from landfall.catalog import purpose, query_arguments, ready_made_queries
 from landfall.concurrency import DEFAULT_WORKERS
 from landfall.functions.frames import local_frame, quoted
 from landfall.functions.schemas import find_field
-from landfall.functions.times import as_utc
+from landfall.functions.times import as_utc, run_clock
 from landfall.jobs.batch import run_batch
 from landfall.jobs.configured import run_configured_batch, run_configured_stream
+from landfall.jobs.erasure import erase, files_to_destroy
 from landfall.jobs.maintenance import compact, release_quarantine
 from landfall.jobs.recovery import recover_watermarks, roll_back, set_watermark
 from landfall.jobs.report import FAILED
@@ -91,6 +92,7 @@ class Commands:
         if all(spec.name != self.args.entity for spec in self.settings):
             raise SystemExit("release needs --settings for the entity, or every row would pass")
         release_quarantine(self._table(), self._spec())
+        self.zone.publish(self._spec().target)
         return self.history()
 
     def compact(self) -> DataFrame:
@@ -101,8 +103,21 @@ class Commands:
             raise SystemExit(f"the table has no column {self.args.column}")
         day = as_utc(F.col(quoted(column.name)), column.dataType).cast("date")
         compact(table, f"{column.name}_month", F.trunc(day, "month"), [quoted(column.name)])
+        self.zone.publish(self._spec().target)
         return self.history()
 
+    def erase(self) -> DataFrame:
+        """Erase requested records from one entity's table, and list the files left to destroy."""
+        requests = self.spark.read.parquet(self.args.requests).select(*self.args.keys)
+        erase(self._table(), requests, self._spec().mapping)
+        self.zone.publish(self._spec().target)
+        return files_to_destroy(self._table())
+
+    def sql(self) -> DataFrame:
+        """Run a statement on the targets and the watermark table, by their names."""
+        self.zone.publish_all()
+        return self.spark.sql(self.args.statement)
+
     def inventory(self) -> DataFrame:
         """List the entities of a raw zone with the number and size of their files."""
         return self.raw.inventory().orderBy("entity")
@@ -127,7 +142,10 @@ class Commands:
 
     def query(self) -> DataFrame:
         """Run a ready-made query on an export and write its result as Parquet."""
-        result = ready_made_queries()[self.args.name](self.spark, self.args.export)
+        query = ready_made_queries()[self.args.name]
+        given = dict(assignment.split("=", 1) for assignment in self.args.set)
+        arguments = query_arguments(query, run_clock(self.args.as_of), given)
+        result = query(self.spark, self.args.export, **arguments)
         written = [(self.args.output, write_measured(result, self.args.output)["n_rows"])]
         return local_frame(self.spark, written, "output string, n_rows bigint")
 
@@ -149,6 +167,11 @@ _ARGUMENTS = {
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the queries command"},
     "export": {"help": "folder that holds the tables as <table>.parquet"},
     "output": {"help": "a folder that does not exist yet"},
+    "requests": {"help": "Parquet table that names the records to erase"},
+    "keys": {"nargs": "+", "help": "the columns that identify a record"},
+    "statement": {"help": "a SQL query with a small result"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time to judge by (default: now)"},
+    "--set": {"action": "append", "default": [], "help": "a parameter of the query, as name=value"},
     "--settings": {"help": "JSON file with per-entity settings"},
     "--config": {"help": "Parquet configuration table; loads what is due instead of every folder"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
@@ -168,12 +191,14 @@ _COMMANDS = {
     Commands.recover_watermarks: ["curated", "entities", "--settings"],
     Commands.release: ["curated", "entity", "--settings"],
     Commands.compact: ["curated", "entity", "column", "--settings"],
+    Commands.erase: ["curated", "entity", "requests", "keys", "--settings"],
+    Commands.sql: ["curated", "statement"],
     Commands.inventory: ["raw"],
     Commands.watermarks: ["curated"],
     Commands.history: ["curated", "entity", "--settings"],
     Commands.obsolete: ["curated", "entity", "--settings", "--keep-loads"],
     Commands.queries: [],
-    Commands.query: ["name", "export", "output"],
+    Commands.query: ["name", "export", "output", "--as-of", "--set"],
 }
 
 

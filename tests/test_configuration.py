@@ -7,10 +7,12 @@ import pytest
 
 from landfall import EntitySpec, Lookback, Target, run_configured_batch, run_configured_stream
 from landfall.cli import main
+from landfall.jobs.queries import configured_batch_load
+from landfall.jobs.report import LoadFailed
 from landfall.plans.config import due
 from landfall.plans.settings_file import parse_settings
 from tests.odd_export import CONFIG
-from tests.support import MICROSECOND, assert_rows, by_entity, column, day, frame, land_text
+from tests.support import MICROSECOND, assert_rows, by_entity, column, day, frame, land, land_text
 
 
 def row(name, frequency="daily", last_run=None, active=True, incremental=True, table=None):
@@ -59,8 +61,15 @@ def test_configured_runs_route_entities_and_remember_when_they_ran(lake, run):
     assert statuses(day(2)) == first
     assert statuses(day(2.5)) == {"a": "no_new_data", "no_folder": "skipped"}
     assert statuses(day(3))["b"] == "loaded"
-    lake.zone.publish_view(Target("books", "shared"))
-    assert column(lake.spark.sql("SELECT * FROM `books.shared`"), "id") == [0, 1]
+    assert column(lake.spark.table("books.shared"), "id") == [0, 1]
+
+
+def test_a_due_entity_that_cannot_be_read_fails_the_configured_load(spark, tmp_path):
+    land(tmp_path, CONFIG, [row("stock_moves")], "entity_config.parquet")
+    # Made-up content that is no Parquet file.
+    land_text(tmp_path / "stock_moves.parquet", "broken")
+    with pytest.raises(LoadFailed, match="stock_moves"):
+        configured_batch_load(spark, str(tmp_path))
 
 
 @pytest.mark.usefixtures("spark")
@@ -126,3 +135,30 @@ def test_ready_made_queries_from_the_command_line(spark, odd_export, tmp_path, c
     assert all(row["purpose"].endswith(".") for row in call("queries")[1])
     _, (written,) = call("query", "version_gaps", odd_export, tmp_path / "gaps")
     assert written["n_rows"] == spark.read.parquet(written["output"]).count() > 0
+
+
+def test_queries_take_parameters_and_judge_by_the_present_time(spark, odd_export, tmp_path, call):
+    def result(name, *options):
+        output = tmp_path / str(len(list(tmp_path.iterdir())))
+        call("query", name, odd_export, output, *options)
+        return spark.read.parquet(str(output))
+
+    def last_delivery(*options):
+        return result("entity_freshness", *options).agg({"last_landed_at": "max"}).first()[0]
+
+    assert last_delivery("--as-of", "2024-02-01") < day(32) < day(92) < last_delivery()
+    assert set(column(result("audit_sample", "--set", "size=2"), "position")) == {1, 2}
+    with pytest.raises(ValueError, match="takes"):
+        result("audit_sample", "--set", "sise=2")
+
+
+def test_erasing_and_asking_by_name_from_the_command_line(lake, tmp_path, call):
+    curated, settings = lake.zone.root, tmp_path / "settings.json"
+    land_text(settings, '{"e": {"target": "shop.orders"}}')
+    lake.land("e", [(1, day(1)), (2, day(2))])
+    requests = land(tmp_path / "requests", "id bigint", [(1,)])
+    call("batch", lake.raw.root, curated, "--settings", settings)
+
+    assert len(call("erase", curated, "e", requests, "id", "--settings", settings)[1]) == 1
+    lake.spark.sql("DROP VIEW shop.orders")
+    assert call("sql", curated, "SELECT id FROM shop.orders") == (0, [{"id": 2}])
