@@ -27,6 +27,7 @@ from landfall.llm import (
     url_filter,
 )
 from landfall.llm.pii_examples import starter_examples
+from landfall.llm.relations import salted_lookup
 from landfall.sources.tables import read_table
 from landfall.storage.scratch import scratch_folder
 
@@ -43,7 +44,7 @@ SITE_RULES = (
     ("allow", "org/fr/"),
 )
 
-# Words in a host name that mark a labelled page as unwanted, whatever its text is like.
+# Words in a host name that mark a page as unwanted, whatever its text is like.
 UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "bets", "casino", "poker", "pills", "ads", "spam")
 
 
@@ -144,18 +145,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """``url`` and ``blocked`` of the pages that show a labelled document.
+    """``url`` and ``blocked`` of the pages about which something is known.
 
-    The last number in a page's path is the document's id. The page counts as blocked if that
-    document is poor or toxic, or if its host has one of ``UNWANTED_HOST_WORDS``.
+    The last number in a page's path is the id of the document that it shows. A page is blocked if
+    that document is labelled poor or toxic, or if its host has one of ``UNWANTED_HOST_WORDS``.
     """
     numbers = F.regexp_extract_all(url_filter.path_of("url"), F.lit("[0-9]+"), 0)
     doc_id = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
     unwanted = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
-    is_bad = F.col("quality").eqNullSafe(0) | F.col("toxic").eqNullSafe(1)
+    is_bad = (F.col("quality") == 0) | F.col("toxic").eqNullSafe(1)
     blocked = is_bad | F.arrays_overlap(url_filter.url_tokens("url"), unwanted)
     shown = pages.select("url").distinct().select("url", doc_id)
-    return shown.join(labels, "doc_id").select("url", blocked.alias("blocked"))
+    verdicts = labels.select("doc_id", "quality", "toxic")
+    labelled = salted_lookup(shown, verdicts, "doc_id", F.col("url"))
+    return labelled.select("url", blocked.alias("blocked")).dropna(subset="blocked")
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.frames import evaluated_once
 from landfall.llm.expressions import ascii_lower, text_or_empty
 from landfall.llm.relations import salted_lookup, spare_name, stored_side
-from landfall.storage.scratch import materialize, materialize_measured
+from landfall.storage.scratch import materialize, materialize_measured, stores_result
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -59,6 +59,7 @@ def site_rules(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
     )
 
 
+@stores_result
 def mine_url_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
@@ -106,8 +107,10 @@ def mine_url_rules(
     return sound.join(longer, "tokens", "left_anti").select("tokens", "anchor", "support", confidence)
 
 
-def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFrame:
-    """Add, or replace, ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule`` for each ``url``.
+def judge_urls(
+    pages: DataFrame, stated: DataFrame, mined: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
+    """Add, or replace, each ``url``'s ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule``.
 
     A stated rule (``host``, ``path``, ``verdict``) fits its host and all subdomains where the path
     starts with its own. The longest fitting one decides and is named in ``rule``; ties go to the
@@ -116,6 +119,7 @@ def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFra
 
     A null URL, or one without ``://``, has an empty host and path. Every row stays, repeated or
     not. A stated rule without a host or verdict is ignored, and one without a path fits any.
+    ``id_column`` only serves to spread the rows of a very common URL over many tasks.
     """
     url, found = spare_name(pages, "address"), spare_name(pages, "found")
     addressed = pages.withColumn(url, text_or_empty("url"))
@@ -124,8 +128,7 @@ def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFra
     best = fits.groupBy(F.col("url").alias(url)).agg(
         F.struct(F.max("stated").alias("stated"), F.max("mined").alias("mined")).alias(found)
     )
-    spread_by = F.col("page_id" if "page_id" in pages.columns else url)
-    judged = salted_lookup(addressed, best, url, spread_by)
+    judged = salted_lookup(addressed, best, url, F.col(id_column))
     by_statement, by_mining = F.col(found)["stated"], F.col(found)["mined"]
     fallback = F.when(by_mining.isNotNull(), BLOCK).otherwise(ALLOW)
     columns = {
