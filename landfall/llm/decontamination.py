@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.frames import evaluated_once
 from landfall.llm.phrase_index import PositionalIndex, words_of
 from landfall.llm.relations import document_key, spare_name, stored_side
-from landfall.storage.scratch import materialize, temporary_folder
+from landfall.storage.scratch import materialize, scratch_folder, stores_result
 
 WINDOW_WORDS = 10
 
@@ -67,13 +67,14 @@ def search_index(index: PositionalIndex, windows: DataFrame, slop: int = 0) -> D
     )
 
 
+@stores_result
 def _index_and_search(
     docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int
 ) -> DataFrame:
     windows = materialize(benchmark_windows(benchmark, window_words), "benchmark-windows")
-    with temporary_folder(docs.sparkSession, "postings") as path:
-        index = PositionalIndex.build(docs, path, windows.select(F.explode("words").alias("word")))
-        return materialize(search_index(index, windows, slop), "contamination")
+    words = windows.select(F.explode("words").alias("word"))
+    index = PositionalIndex.build(docs, scratch_folder(docs.sparkSession, "postings"), words)
+    return search_index(index, windows, slop)
 
 
 def _passages(matches: DataFrame) -> DataFrame:

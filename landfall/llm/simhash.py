@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landfall.llm.batches import map_texts, whole_groups
 from landfall.llm.components import LINKS, Forest, connected_components
 from landfall.llm.relations import document_key, salted_lookup, spare_name, stored_side
-from landfall.storage.scratch import materialize, materialize_measured
+from landfall.storage.scratch import materialize, materialize_measured, stores_result
 
 N_BITS = 64
 HASH_SEED = 42
@@ -31,6 +31,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 1024
 
+# Comparing a fingerprint with this many unrelated ones costs less than shuffling it once more.
+_CHANCE_MEETINGS = 32
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a text: each bit is set if over half of its shingles' XXH64 have it.
@@ -83,9 +86,9 @@ class Ring:
 
         Every length finds the same links; a longer head has more keys and fewer chance meetings.
         """
-        for length in range(2, self.n_segments, 2):
+        for length in range(4, self.n_segments, 2):
             key_bits = (length - self.budget(length)) * N_BITS / self.n_segments
-            if n_fingerprints <= 2**key_bits:
+            if n_fingerprints <= _CHANCE_MEETINGS * 2**key_bits:
                 return length
         return max(1, self.n_segments - 1)
 
@@ -146,6 +149,7 @@ def drop_near_duplicates(
     return kept.dropDuplicates([key]).drop(key)
 
 
+@stores_result
 def link_fingerprints(
     fingerprints: DataFrame, ring: Ring, head_length: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -178,7 +182,6 @@ def _groups(
     copies = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
     copies, measured = materialize_measured(copies, "distinct-fingerprints")
     linked = link_fingerprints(copies, ring, ring.head_length(measured["n_rows"]), block_size)
-    linked = materialize(linked, "linked-fingerprints")
     totals = linked.groupBy("node").agg(F.min("rank").alias("best"), F.sum("n").alias("size"))
     groups = salted_lookup(linked, totals, "node", F.col("fingerprint")).select(
         "fingerprint",
