@@ -1,8 +1,8 @@
 """Encoding texts word by word, so that a task tokenises each distinct word only once.
 
-A text is cut before a space that follows a visible character, and before a closing mark that follows
-a letter. That changes nothing for a tokenizer whose tokens never reach from a word into the space
-or the mark after it. Where the bytes leave any doubt, there is no cut.
+A text is cut before a space that follows a visible character, and before a closing mark that
+follows a letter. That changes nothing for a tokenizer whose tokens never reach from a word into the
+space or the mark after it. Where the bytes leave any doubt, there is no cut.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ class ChunkEncoder:
         return self._ids_of(chunks).take(indexes).joined(np.searchsorted(cuts, data.offsets))
 
     def _ids_of(self, chunks: pa.Array) -> Ragged:
-        rows = np.fromiter(map(self._row_of.get, as_list(chunks), repeat(-1)), np.int64, len(chunks))
-        is_short = Ragged.of_bytes(chunks).lengths <= MAX_KNOWN_BYTES
-        to_keep, others = (np.flatnonzero((rows < 0) & (is_short == kept)) for kept in (True, False))
+        rows = np.fromiter(map(self._row_of.get, as_list(chunks), repeat(-1)), np.int64)
+        is_new, is_short = rows < 0, Ragged.of_bytes(chunks).lengths <= MAX_KNOWN_BYTES
+        to_keep, others = np.flatnonzero(is_new & is_short), np.flatnonzero(is_new & ~is_short)
         missing, n_known = np.concatenate([to_keep, others]), len(self._known)
         rows[missing] = n_known + np.arange(len(missing))
         table = self._known.followed_by(self._encode(chunks.take(missing)))

@@ -20,8 +20,8 @@ def contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an
     item, or all words of a shorter one. A document's word is hit if it lies in an occurrence of a
-    window, exact or within ``slop`` (see ``PositionalIndex.find``). ``passages`` are the runs of hit
-    words as ``start`` and ``end``, and ``item_ids`` the sorted items that they come from.
+    window, exact or within ``slop`` (see ``PositionalIndex.find``). ``passages`` are the runs of
+    hit words as ``start`` and ``end``, and ``item_ids`` the sorted items that they come from.
 
     Null and empty texts have no words, on either side. Rows with a null or repeated ``doc_id`` are
     each judged on their own text. An item without an id hits words but is not listed, and a
@@ -83,7 +83,8 @@ def _passages(matches: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reach, F.lit(True)).cast("int")
     numbered = matches.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
-    runs = numbered.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    runs = numbered.groupBy("doc", "run").agg(*bounds)
     return runs.groupBy("doc").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"),

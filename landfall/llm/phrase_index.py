@@ -23,6 +23,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Each document ends in this word, which no text has. Its posting holds the length and the key.
 _END = ""
 
+_POSTING = ["term", "doc", "position"]
+
 
 def words_of(text: Column | str) -> Column:
     """The words of a text as the index sees them, with A to Z lower-cased. Null has none."""
@@ -47,8 +49,8 @@ class PositionalIndex:
             document_key().alias("key"),
             F.concat(_raw_words("text"), F.array(F.lit(_END))).alias("words"),
         )
-        placed = numbered.select("doc", "key", F.posexplode_outer("words").alias("position", "word"))
-        postings = placed.select(
+        each_word = F.posexplode_outer("words").alias("position", "word")
+        postings = numbered.select("doc", "key", each_word).select(
             F.xxhash64(ascii_lower(F.col("word"))).alias("term"),
             "doc",
             "position",
@@ -69,7 +71,7 @@ class PositionalIndex:
     @property
     def postings(self) -> DataFrame:
         """``term``, ``doc`` and ``position``, which counts words from zero."""
-        return self.stored.select("term", "doc", "position")
+        return self.stored.select(_POSTING)
 
     @property
     def documents(self) -> DataFrame:
@@ -96,9 +98,8 @@ class PositionalIndex:
         wanted = places.join(plans, "phrase_id").select(
             *places.columns, F.size("terms").alias("length"), F.inline("terms")
         )
-        found = _positions_to_try(wanted, slop).join(
-            self.postings.join(in_question, "doc", "left_semi"), ["term", "doc", "position"]
-        )
+        lists = self.postings.join(in_question, "doc", "left_semi")
+        found = _positions_to_try(wanted, slop).join(lists, _POSTING)
         place = ["phrase_id", "doc", "base", "length"]
         if slop:
             found = found.groupBy(*place, "offset").agg(F.min("position").alias("position"))
@@ -136,7 +137,7 @@ class PositionalIndex:
         )
         second_terms = stored_side(leads.select("second.term").distinct(), "terms")
         second_lists = self.postings.join(second_terms, "term", "left_semi")
-        confirmed = _positions_to_try(proposed, slop).join(second_lists, ["term", "doc", "position"])
+        confirmed = _positions_to_try(proposed, slop).join(second_lists, _POSTING)
         places = confirmed.select("phrase_id", "doc", "base")
         return places.distinct() if slop else places
 

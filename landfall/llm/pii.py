@@ -32,7 +32,7 @@ _DIGIT = re.compile("[0-9]")
 
 
 class Span(NamedTuple):
-    """Personal data from ``start`` up to ``end``, in code points. Base spans come from a pattern."""
+    """Personal data from ``start`` up to ``end``, in code points. A pattern finds base spans."""
 
     kind: str
     start: int
@@ -156,7 +156,8 @@ def train_pii_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> P
         tags[inside] = 2 * kinds.index(span.kind) + 2
         tags[inside[:1]] -= 1
     shape = (N_FEATURES, 2 * len(kinds) + 1)
-    return PiiTagger(kinds, fit_chain(np.array(list(tokens.features())), tags, tokens.is_gap, shape))
+    features = np.array(list(tokens.features()))
+    return PiiTagger(kinds, fit_chain(features, tags, tokens.is_gap, shape))
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:

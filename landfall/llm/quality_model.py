@@ -62,7 +62,8 @@ class FactorisationMachine:
 
     def entries(self, features: pa.StructArray) -> Ragged:
         """Each document's features as pairs of number and value. No row is empty."""
-        scaled = np.nan_to_num((_numbers(features, len(self.centres)) - self.centres) / self.spreads)
+        numbers = _numbers(features, len(self.centres))
+        scaled = np.nan_to_num((numbers - self.centres) / self.spreads)
         lengths = features.field("buckets").value_lengths().to_numpy() + len(self.centres)
         rows = Ragged.of_lengths(np.empty(lengths.sum(), _ENTRY), lengths)
         places = np.arange(len(rows.values)) - rows.offsets[rows.owners]

@@ -102,9 +102,10 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     name = spare_name(docs, "statistics")
     statistics = F.col(name)
     reason = _reason(statistics, rules)
-    verdict = {"base_failed": _base_failed(statistics), "kept": reason.isNull(), "rejected_by": reason}
+    columns = {count: statistics[count] for count in COUNTS}
+    columns.update(base_failed=_base_failed(statistics), kept=reason.isNull(), rejected_by=reason)
     measured = docs.withColumn(name, evaluated_once(text_statistics("text")))
-    return measured.withColumns({count: statistics[count] for count in COUNTS} | verdict).drop(name)
+    return measured.withColumns(columns).drop(name)
 
 
 def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
@@ -144,7 +145,7 @@ def _grow(features: Features, is_bad: np.ndarray) -> tuple[Condition, ...]:
     """Add the best condition until only bad examples are covered, or none helps."""
     conditions = []
     while not is_bad.all():
-        splits = [split for name in features for split in _best_splits(name, features[name], is_bad)]
+        splits = [split for column in features.items() for split in _best_splits(*column, is_bad)]
         if not splits:
             break
         conditions.append(max(splits, key=operator.itemgetter(0))[1])
@@ -181,8 +182,8 @@ def _among(features: Features, rows: np.ndarray) -> Features:
 
 
 def _base_failed(statistics: Column) -> Column:
-    n_words = statistics["n_words"]
-    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    n_words, n_repeated = statistics["n_words"], statistics["n_repeat_words"]
+    return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
 
 
 def _reason(statistics: Column, rules: DecisionList) -> Column:

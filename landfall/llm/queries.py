@@ -84,7 +84,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """For every encoded length and usual context limit, what fits and what truncation leaves."""
     docs = read_table(spark, data_dir, "documents")
     histogram = token_counts.length_histogram(docs, byte_vocabulary(tokenizer_dir))
@@ -111,7 +113,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *digest, F.size(live).cast("long").alias("n_live"))
 
 
-def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as packed token files, and report each document as read back from them."""
     files = token_files.write_token_files(
         read_table(spark, data_dir, "documents"),
@@ -126,7 +130,7 @@ def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A quarter is held out, to judge the model by."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     labels = quality_labels(spark, data_dir).where(~held_out)
     model = quality_model.fit_quality_model(docs, labels, metadata=["n_chars"])
     return quality_model.score_quality(docs, model).select(
@@ -193,10 +197,12 @@ def _span_digest(spans: Column, base: Column, kinds: Sequence[str]) -> list[Colu
     """The number of base spans of each kind, their digest, and all spans as text."""
 
     def spelled(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(found, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def count_of(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(spelled(base), 256).alias("base_sha256")
     return [*map(count_of, kinds), digest, spelled(spans).alias("spans")]

@@ -82,8 +82,10 @@ def scan_secrets(
     scanned = materialize(_scan(docs, owner, repository), "secret-matches")
     candidates = materialize(_placed(scanned), "secret-candidates")
     holdings = candidates.select("digest", "owner", "repository").distinct()
-    ownership = holdings.groupBy("digest", "owner").count().groupBy("digest")
-    ownership = ownership.agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    by_owner = holdings.groupBy("digest", "owner").count()
+    ownership = by_owner.groupBy("digest").agg(
+        F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
+    )
 
     n_owners = F.col("n_owners")
     is_spread = (n_owners > 1) & (F.col("n_repositories") > max_shared_repositories)
@@ -117,10 +119,10 @@ def _scan(docs: DataFrame, owner: Column | str, repository: Column | str) -> Dat
 
 
 def _described(number: int, detector: Detector) -> Column:
-    found = F.col(detector.kind)
+    found, group = F.col(detector.kind), detector.group
 
     def describe(match: Column, before: Column) -> Column:
-        value = F.regexp_extract(match, detector.pattern, detector.group) if detector.group else match
+        value = F.regexp_extract(match, detector.pattern, group) if group else match
         is_secret = F.length(value) >= detector.min_length
         if detector.kind == "opaque":
             changes = F.regexp_count(value, F.lit(_CLASS_CHANGE))

@@ -105,11 +105,9 @@ class Ring:
 
     def prefixes(self) -> list[tuple[np.ndarray, int]]:
         """The longest prefix under each partial budget: its mask by chain start, and the budget."""
-        starts = range(self.n_segments)
-        return [
-            (np.array([self.mask(s, range(length)) for s in starts], np.uint64), self.budget(length))
-            for length in range(4, self.n_segments, 2)
-        ]
+        starts, lengths = range(self.n_segments), range(4, self.n_segments, 2)
+        masks = [[self.mask(start, range(length)) for start in starts] for length in lengths]
+        return list(zip(np.array(masks, np.uint64), map(self.budget, lengths)))
 
 
 def near_duplicate_groups(

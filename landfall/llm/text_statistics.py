@@ -33,8 +33,8 @@ def text_statistics(text: Column | str) -> Column:
     """A struct of ``COUNTS`` and ``RATIOS`` over a whole text; all zero for a null or blank one.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. ``n_symbols``
-    counts the characters of ``SYMBOLS``. ``n_dup_lines`` are lines with a word that equal an earlier
-    line. ``n_repeat_words`` are words within any three in a row that the text has more than once.
+    counts the characters of ``SYMBOLS``. ``n_dup_lines`` are lines with a word that equal an
+    earlier line. ``n_repeat_words`` are words within any three in a row that the text repeats.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -44,7 +44,8 @@ def length_profile(histogram: DataFrame, limits: Sequence[int] = ()) -> DataFram
     )
     counts = histogram.select("length", "n_docs").unionByName(asked).groupBy("length")
     counts = counts.agg(F.sum("n_docs").alias("docs")).withColumn("tokens", length * F.col("docs"))
-    sums = running_totals(counts, -length, -F.floor(length / _LENGTHS_PER_BLOCK), ["docs", "tokens"])
+    block = F.floor(length / _LENGTHS_PER_BLOCK)
+    sums = running_totals(counts, -length, -block, ["docs", "tokens"])
     longer, total = F.col("docs_before"), F.col("docs_total")
     cut_off = F.col("tokens_before") - length * longer
     return sums.select(
@@ -64,7 +65,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least ``length`` that so many documents fit; none if there are none."""
+    """For each ``share``, the least ``length`` that so many documents fit, if there are any."""
     if any(not 0 <= share <= 1 for share in shares):
         raise ValueError("shares lie between 0 and 1")
     exact = F.lit([Decimal(str(share)) for share in shares]).cast("array<decimal(13,12)>")

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.frames import evaluated_once
+from landfall.functions.frames import evaluated_once, union_all
 from landfall.llm.expressions import ascii_lower, text_or_empty
 from landfall.llm.relations import salted_lookup, spare_name, stored_side
 from landfall.storage.scratch import materialize, materialize_measured, stores_result
@@ -104,7 +104,8 @@ def mine_url_rules(
     nested = _fitting(sound.select(F.col("tokens").alias("present")), sound)
     longer = nested.where(F.size("present") > F.size("tokens")).select("present").toDF("tokens")
     confidence = (F.col("support") / F.col("n_urls")).alias("confidence")
-    return sound.join(longer, "tokens", "left_anti").select("tokens", "anchor", "support", confidence)
+    shortest = sound.join(longer, "tokens", "left_anti")
+    return shortest.select("tokens", "anchor", "support", confidence)
 
 
 def judge_urls(
@@ -124,7 +125,7 @@ def judge_urls(
     url, found = spare_name(pages, "address"), spare_name(pages, "found")
     addressed = pages.withColumn(url, text_or_empty("url"))
     urls = addressed.select(F.col(url).alias("url")).distinct()
-    fits = _stated_fits(urls, stated).unionByName(_mined_fits(urls, mined), allowMissingColumns=True)
+    fits = union_all([_stated_fits(urls, stated), _mined_fits(urls, mined)])
     best = fits.groupBy(F.col("url").alias(url)).agg(
         F.struct(F.max("stated").alias("stated"), F.max("mined").alias("mined")).alias(found)
     )
@@ -180,7 +181,5 @@ def _stated_fits(urls: DataFrame, stated: DataFrame) -> DataFrame:
     parsed = urls.select("url", host_of("url").alias("host"), path_of("url").alias("path"))
     met = parsed.withColumn("site", F.explode(F.array_distinct(suffixes))).join(rules, "site")
     rule = F.concat("site", "prefix")
-    ranked = F.struct(
-        F.length(rule).alias("length"), F.length("site").alias("site"), "verdict", rule.alias("rule")
-    )
+    ranked = F.struct(F.length(rule), F.length("site"), "verdict", rule.alias("rule"))
     return met.where(F.startswith("path", "prefix")).select("url", ranked.alias("stated"))

@@ -29,7 +29,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = ("key", "Salt", "statistics", "fingerprint", "node", "doc", "words", "row", "label")
+CLASHING_NAMES = "key Salt statistics fingerprint node doc words row label".split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu é ß".split()
 

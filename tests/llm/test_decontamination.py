@@ -65,7 +65,8 @@ def test_a_stored_index_finds_exact_and_nearby_matches(spark, tmp_path):
     phrases = frame(spark, "phrase_id bigint, words array<string>", listed)
 
     def found(slop):
-        return index.find(phrases, slop).join(index.documents, "doc").select("key.doc_id", "start", "end")
+        matches = index.find(phrases, slop).join(index.documents, "doc")
+        return matches.select("key.doc_id", "start", "end")
 
     assert_rows(found(0), [(0, 1, 4)])
     assert_rows(found(2), [(0, 1, 4), (1, 0, 4), (2, 0, 3)])

@@ -73,7 +73,8 @@ def test_any_text_encodes_as_the_library_does_and_decodes_to_itself(library, voc
 def test_pieces_of_every_length_merge_alike_and_ties_go_left(name):
     chance, library = random.Random(0), library_encoding(name)
     lengths = [*range(1, 40), 63, 64, 65, 255, 256, 257, 20_000]
-    texts = ["".join(chance.choices(some, k=n)) for n in lengths for some in ("a", "ethré", "=-", " ")]
+    alphabets = ("a", "ethré", "=-", " ")
+    texts = ["".join(chance.choices(alphabet, k=n)) for n in lengths for alphabet in alphabets]
     encoder = Vocabulary.load(tokenizer_file(name)).encoder()
     assert encoded(encoder, texts) == list(map(library.encode_ordinary, texts))
 

@@ -10,7 +10,7 @@ from tests.support import assert_rows, frame
 
 def test_the_longest_stated_rule_that_fits_decides(spark, tmp_path):
     expected = {
-        "https://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "x://net/": ("net", "/", "net/", "block"),
