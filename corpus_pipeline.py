@@ -28,7 +28,8 @@ from landfall.storage.scratch import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base check, or the rules learned from the labelled documents, reject."""
-    return drop_low_quality(docs, learn_quality_rules(docs, quality_labels(spark, sf_dir)))
+    labelled = read_table(spark, sf_dir, "documents")
+    return drop_low_quality(docs, learn_quality_rules(labelled, quality_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored as Parquet under ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents``, storing each as Parquet under ``spark.checkpoint.dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
