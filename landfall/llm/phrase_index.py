@@ -85,7 +85,8 @@ class PositionalIndex:
         ``phrases`` has a unique ``phrase_id`` and its ``words``; one without words is never found.
         A posting is adjusted by taking its word's offset in the phrase from its position. In an
         exact match all words have the same adjusted position. In a proximity match they lie
-        within ``slop`` of the lowest, so words may be inserted or swapped.
+        within ``slop`` of the lowest, so words may be inserted or swapped, and one word of the
+        text may stand for two equal ones that lie that close in the phrase.
 
         The rarest word of a phrase proposes the places, the next rarest rules out nearly all
         false ones, and the frequent words' lists are read only in the documents that remain.

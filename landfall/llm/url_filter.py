@@ -22,6 +22,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+_TOKENS_PER_GROUP = 3
+
 # The normal quantile of the one-sided 95% bound on a rule's confidence.
 _Z = 1.645
 
@@ -65,7 +67,7 @@ def mine_url_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.7,
     min_count: int = 5,
-    max_items: int = 8,
+    max_length: int = 3,
 ) -> DataFrame:
     """Rules that imply "blocked": ``tokens``, ``anchor``, ``support`` and ``confidence``.
 
@@ -73,28 +75,26 @@ def mine_url_rules(
     counts once, as blocked if any of its rows is. A rule's support is the blocked URLs with all its
     tokens: at least ``min_count``, and ``min_support`` of all blocked ones. Its confidence is their
     share of all URLs with these tokens, whose lower bound must reach ``min_confidence``, so that
-    luck among many candidates makes no rule. A rule that contains a shorter one is dropped. The
-    ``anchor`` is its rarest token. Without blocked URLs there are no rules.
-
-    FP-growth cannot limit a combination's length, and would list every subset of a long, common
-    URL. So each URL proposes combinations of its ``max_items`` most telling tokens, which bounds
-    them to ``2 ** max_items / min_support``. Both measures are then counted on all tokens.
+    luck among many candidates makes no rule. The result is every such rule of up to ``max_length``
+    tokens that contains no shorter one. Its ``anchor`` is its rarest token. Without blocked URLs
+    there are no rules.
     """
     urls = labelled.where(F.col("blocked").isNotNull()).groupBy("url")
     urls = urls.agg(F.bool_or("blocked").alias("blocked"))
     urls, measured = materialize_measured(
         urls.withColumn("present", url_tokens("url")), "labelled-urls", n=F.count_if("blocked")
     )
-    least = max(min_count, min_support * measured["n"])
+    least = max(1, min_count, min_support * measured["n"])
     measures = (F.count_if("blocked").alias("support"), F.count("*").alias("n_urls"))
     mentions = urls.select("url", "blocked", F.explode("present").alias("token"))
     frequent = mentions.groupBy("token").agg(*measures).where(F.col("support") >= least)
     frequent = stored_side(frequent, "frequent-tokens")
 
-    ranked = F.sort_array(F.collect_list(F.struct(-_confidence_bound(), "token")))["token"]
-    baskets = mentions.where("blocked").join(frequent, "token").groupBy("url")
-    baskets = baskets.agg(F.slice(ranked, 1, max_items).alias("items"))
-    members = _frequent_sets(baskets, least).withColumn("token", F.explode("tokens"))
+    # A token that is a rule by itself belongs in no longer one, so it gets a basket of its own.
+    alone = F.when(_confidence_bound() >= min_confidence, F.col("token"))
+    baskets = mentions.where("blocked").join(frequent, "token").groupBy("url", alone)
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    members = _frequent_sets(baskets, least, max_length).withColumn("token", F.explode("tokens"))
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("anchor")
     candidates = members.join(frequent, "token").groupBy("tokens").agg(rarest)
 
@@ -142,13 +142,27 @@ def judge_urls(
     return judged.withColumns(columns).drop(url, found)
 
 
-def _frequent_sets(baskets: DataFrame, least: float) -> DataFrame:
-    """The sorted ``tokens`` that at least so many baskets have."""
-    baskets, measured = materialize_measured(baskets, "url-baskets")
+def _frequent_sets(baskets: DataFrame, least: float, max_length: int) -> DataFrame:
+    """Sorted ``tokens``, among them all sets up to that length which so many baskets have.
+
+    FP-growth has no limit on length, and would list every subset of a long, common basket. So a
+    basket is cut into groups, and gives one small basket for each choice of ``max_length`` groups.
+    Each short set is in at least one of these, so its count can only be too high.
+    """
+    n_groups = F.ceil(F.size("tokens") / _TOKENS_PER_GROUP).cast("int")
+    small = baskets.withColumns({"items": F.array().cast("array<string>"), "group": F.lit(-1)})
+    for n_later in reversed(range(max_length)):
+        first = F.col("group") + 1
+        choices = F.sequence(first, F.greatest(first, n_groups - 1 - n_later))
+        chosen = F.slice("tokens", F.col("group") * _TOKENS_PER_GROUP + 1, _TOKENS_PER_GROUP)
+        small = small.withColumn("group", F.explode(choices))
+        small = small.withColumn("items", F.concat("items", chosen))
+    small, measured = materialize_measured(small.select("items"), "url-baskets")
     if measured["n_rows"] < least:
-        return baskets.select(F.col("items").alias("tokens")).limit(0)
-    model = FPGrowth(minSupport=max(least - 0.5, 0) / measured["n_rows"]).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+        return small.toDF("tokens").limit(0)
+    model = FPGrowth(minSupport=max(least - 0.5, 0) / measured["n_rows"]).fit(small)
+    short = model.freqItemsets.where(F.size("items") <= max_length)
+    return short.select(F.sort_array("items").alias("tokens"))
 
 
 def _confidence_bound() -> Column:

@@ -39,7 +39,7 @@ def test_combinations_are_mined_pruned_and_applied_to_unseen_urls(spark):
     wordy = "/".join(first + second for first in "abcdef" for second in "abcdef")
     labelled += [(f"http://casino.test/{wordy}/{number}", True) for number in range(3)]
     labelled += [("http://rare.test/", True)] * 50
-    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled)).cache()
+    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled))
     assert_rows(mined.select("tokens"), [(["host:casino"],), (["host:free", "path:pills"],)])
 
     expected = {
@@ -58,9 +58,13 @@ def test_combinations_are_mined_pruned_and_applied_to_unseen_urls(spark):
     )
 
 
-def test_a_long_common_url_does_not_have_all_its_subsets_listed(spark):
-    words = [first + second for first in "abcdefg" for second in "abcdefg"]
-    blocked = [(f"x://same/{'/'.join(words)}/{number}", True) for number in range(20)]
-    allowed = [(f"x://same/{number}", False) for number in range(40)]
-    mined = mine_url_rules(frame(spark, "url string, blocked boolean", blocked + allowed))
-    assert {(len(row.tokens), row.support) for row in mined.collect()} == {(1, 20)}
+def test_long_urls_lose_no_rule_though_their_subsets_are_not_all_listed(spark):
+    filler = "/".join(first + second for first in "bcdefg" for second in "abcdef")
+    paths = {"a/dz/z": True, "a/dz": False, "a/z": False, "dz/z": False}
+    labelled = [
+        (f"x://same/{filler}/{path}/{number}", blocked)
+        for path, blocked in paths.items()
+        for number in range(10)
+    ]
+    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled))
+    assert_rows(mined.drop("anchor"), [(["path:a", "path:dz", "path:z"], 10, 1.0)])
