@@ -68,8 +68,9 @@ def without_erased(load: Load, rows: DataFrame) -> DataFrame:
 def files_to_destroy(table: CuratedTable) -> DataFrame:
     """The ``path`` of every file of the table that still holds a row of an erased record.
 
-    All files are searched, also adopted ones and those of earlier states and crashed loads. The
-    present table needs none of those named.
+    All files are searched, also adopted ones and those of earlier states and unpublished loads.
+    The present table needs none of those named. The half-written files of a crashed task cannot
+    be read; their folders are among the table's ``obsolete_folders``.
     """
     head = table.head()
     found = [empty_frame(table.spark, StructType().add(ORIGIN, "string"))]

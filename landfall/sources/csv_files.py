@@ -1,82 +1,74 @@
 """CSV files (RFC 4180), each read by its own header.
 
 Spark's CSV reader takes one header for all files, matches columns by position and cannot tell a
-short record from empty fields. Exports reorder and add columns from file to file, so records and
-fields are cut with Spark's string functions instead.
+short record from empty fields. Exports reorder and add columns from file to file, so that reader
+only streams the records' texts, and their fields are cut with Spark's string functions.
 
-``join_lines`` and ``split_contents`` give one row per record: its ``text``, whether it is
+``scanned_records`` and ``split_contents`` give one row per record: its ``text``, whether it is
 ``in_header``, and its file's lower-cased ``header``, in which a repeated name is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, text_as, text_kind
+from landfall.operators.keyed import lookup
 
 # Possessive quantifiers keep matching linear and off the stack, however long a record is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD_COLUMNS = ("text", "in_header", "header")
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """The records of files of any size, straight from a scan of their lines.
+def record_reader(reader: DataFrameReader) -> DataFrameReader:
+    """Set a CSV reader to stream whole records, for ``scanned_records``.
 
-    ``lines`` has ``text``, the ``block_start`` of the scan's split, and columns that name the file.
-    A quoted field may span lines, so one task goes through each file in order, as in any
-    multi-line CSV reader. It holds one record at a time and spills the rest.
+    Under a schema of one field every longer record counts as malformed, and comes with its text.
+    A quoted field may span lines, so one task reads a file, holding one record at a time.
     """
-    kept = other_columns(lines, "text", "block_start")
-    text, place = F.col("text"), F.col("place")
-    in_order = Window.partitionBy(*kept).orderBy("block_start", "number")
-    so_far, before, whole = (
-        in_order.rowsBetween(Window.unboundedPreceding, end)
-        for end in (0, -1, Window.unboundedFollowing)
+    return reader.schema("only_field string, raw_text string").options(
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="raw_text",
+        columnPruning=False,
+        multiLine=True,
+        lineSep="\n",
+        escape='"',
+        inputBufferSize=1 << 16,
     )
 
-    # A line that ends in quotes or not, however it starts, settles the matter. Any other line
-    # either keeps the state that it starts in or flips it.
-    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
-    flips = (if_outside & ~if_inside).cast("int")
-    settled = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("n_flips"))
-    flips_since = F.col("n_flips") - flips + F.ifnull(F.last(settled, True).over(before), F.lit(0))
-    # A quote that nothing closes opens no field.
-    goes_on = (flips_since % 2 == 1) & (place <= F.col("last_closing"))
-    is_blank = text.isin("", "\r")
-    records = (
-        lines.withColumn("number", F.monotonically_increasing_id())
-        .withColumns(
-            {
-                "place": F.struct("block_start", "number"),
-                "if_outside": text.rlike(_ENDS_IN_QUOTES),
-                "if_inside": F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-            }
-        )
-        .withColumns(
-            {
-                "n_flips": F.sum(flips).over(so_far),
-                "last_closing": F.max(F.when(text.rlike(f'^{_QUOTED_TEXT}"'), place)).over(whole),
-                "header_place": F.min(F.when(~is_blank, place)).over(whole),
-            }
-        )
-        .withColumn("goes_on", goes_on)
-        .withColumn("start", F.last(F.when(~F.col("goes_on"), place), True).over(so_far))
-        .groupBy(*kept, "start", (F.col("start") == F.col("header_place")).alias("in_header"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("lines"))
-        .withColumn("text", F.array_join("lines", "\n"))
-        .where(~is_blank)
-        .select(*kept, "in_header", _without_return(text).alias("text"))
+
+def scanned_records(scan: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The records of files of any size. The scan's other columns say which file each is from.
+
+    They are stored as they are read, so that any number of tasks can then join them to their
+    files' headers and cut their fields.
+    """
+    kept = other_columns(scan, "only_field", "raw_text")
+    field, text = _without_return(F.col("only_field")), F.col("text")
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    whole = F.coalesce("raw_text", F.when(field.rlike('^"|[,\n]'), quoted), field, F.lit('""'))
+    # A quote that nothing closes takes the rest of the file with it, which is cut up again here.
+    parts = F.when(text.contains("\n"), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    records = store(
+        scan.select(*kept, whole.alias("text"))
+        .withColumn("text", F.explode(F.coalesce(parts, F.array(text))))
+        .withColumn("text", _without_return(text))
+        .where(~text.isin("", _BYTE_ORDER_MARK))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    firsts = records.groupBy(*kept).agg(
+        F.min("number").alias("header_number"), F.min_by(text, "number").alias("text")
     )
-    names = _names(F.when(F.col("in_header"), F.ltrim(text, F.lit(_BYTE_ORDER_MARK))))
-    header = F.first("header", True).over(Window.partitionBy(*kept))
-    return _with_header(records, names).withColumn("header", header)
+    headers = _with_header(firsts, _names(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)))).drop("text")
+    in_header = (F.col("number") == F.col("header_number")).alias("in_header")
+    return lookup(records, headers, kept, "inner").select(*kept, "text", in_header, "header")
 
 
 def split_contents(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
@@ -24,6 +24,7 @@ from landfall.sources import csv_files, json_lines
 from landfall.sources.file_list import ORIGIN, FileList
 from landfall.sources.folder_columns import fill_from_folders, folder_keys, with_folder_fields
 from landfall.storage.filesystem import literal_path
+from landfall.storage.scratch import materialize
 
 # Under an inferred schema: the text of a record in which some value did not fit its column.
 RESCUED_TEXT = "_rescued_text"
@@ -79,14 +80,18 @@ class FileSet:
         return Delivery(fill_from_folders(rows, self.folder, self._folder_keys))
 
     def _read_json(self) -> Delivery:
-        lines = self._lines().where(json_lines.is_not_blank("text")).drop("block_start")
+        scan = self._scan(self._reader("text").option("lineSep", "\n"), "file_modification_time")
+        lines = scan.toDF("text", ORIGIN, "landed_at").withColumn("entity", F.lit(self.entity))
+        lines = lines.where(json_lines.is_not_blank("text"))
         schema = self.declared or self._text_schema(
             json_lines.infer_json_fields(lines).where("n_present > n_null"), _JSON_KINDS
         )
         return self._sort_records(json_lines.typed_records(lines, schema, closed=not self.declared))
 
     def _read_csv(self) -> Delivery:
-        records = csv_files.join_lines(self._lines().drop("landed_at"))
+        scan = self._scan(csv_files.record_reader(self._reader("csv")))
+        store = self.store or partial(materialize, purpose="csv-records")
+        records = csv_files.scanned_records(scan, store).withColumn("entity", F.lit(self.entity))
         schema = self.declared or self._text_schema(
             csv_files.infer_csv_fields(records).where("n_values > 0"), TEXT_KINDS
         )
@@ -103,18 +108,10 @@ class FileSet:
     def _reader(self, source: str) -> DataFrameReader:
         return self.spark.read.format(source).option("recursiveFileLookup", True)
 
-    def _scan(self, reader: DataFrameReader, **metadata: str) -> DataFrame:
-        wanted = {ORIGIN: "file_path", **metadata}
-        about_file = [F.col("_metadata")[field].alias(name) for name, field in wanted.items()]
-        scans = (_load(reader, paths) for paths in self.files.paths())
-        return union_all(scan.select("*", *about_file) for scan in scans)
-
-    def _lines(self) -> DataFrame:
-        reader = self._reader("text").option("lineSep", "\n")
-        lines = self._scan(
-            reader, landed_at="file_modification_time", block_start="file_block_start"
-        )
-        return lines.withColumnRenamed("value", "text").withColumn("entity", F.lit(self.entity))
+    def _scan(self, reader: DataFrameReader, *about_file: str) -> DataFrame:
+        metadata = F.col("_metadata")
+        added = [metadata["file_path"].alias(ORIGIN), *(metadata[name] for name in about_file)]
+        return union_all(_load(reader, paths).select("*", *added) for paths in self.files.paths())
 
     def _parquet_schema(self) -> StructType:
         footers = chain.from_iterable(map(self._footer_schemas, self.files.paths()))

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from landfall.sources import csv_files, json_lines, queries
 from landfall.sources.schema_files import declared_fields, parse_schema_file
+from landfall.storage.scratch import materialize
 from tests import text_records as plain
 from tests.support import assert_rows, day, executed_plan, export_dir, frame, land_text, run_sql
 
@@ -29,16 +30,15 @@ def lines(spark, *texts):
 
 
 @pytest.fixture(params=["table", "storage"])
-def csv_records(request, spark, tmp_path, configure):
-    """The records of some files, which a table holds or which are scanned in many splits."""
+def csv_records(request, spark, tmp_path):
+    """The records of some files, which a table holds or which pass through a tiny buffer."""
 
     def from_storage(*contents):
-        configure({"spark.sql.files.maxPartitionBytes": str(max(map(len, contents)) // 7 + 1)})
         for number, content in enumerate(contents):
             land_text(tmp_path / f"{number}.csv", content)
-        scan = spark.read.text(str(tmp_path), lineSep="\n")
-        columns = ["_metadata.file_path", "_metadata.file_block_start AS block_start"]
-        return csv_files.join_lines(scan.selectExpr("'e' AS entity", "value AS text", *columns))
+        reader = csv_files.record_reader(spark.read).option("inputBufferSize", 7)
+        scan = reader.csv(str(tmp_path)).selectExpr("*", "'e' AS entity", "_metadata.file_path")
+        return csv_files.scanned_records(scan, lambda rows: materialize(rows, "records"))
 
     if request.param == "storage":
         return from_storage
@@ -157,6 +157,13 @@ def test_a_stray_or_unclosed_quote_spoils_no_other_record(csv_records):
     assert_rows(records.select("text"), [(text,) for text in expected])
 
 
+def test_a_file_of_one_column_keeps_its_quoted_and_empty_values(csv_records):
+    content = 'a\r\nplain\r\n\r\n""\r\n"x,""y""\nz"\r\n5" disk\n"""q"\n #\n#'
+    records = csv_files.typed_records(csv_records(content), StructType.fromDDL("a string"))
+    expected = ["plain", None, 'x,"y"\nz', '5" disk', '"q', " #", "#"]
+    assert_rows(records.select("record.a", "reasons"), [(value, "") for value in expected])
+
+
 def test_one_odd_value_changes_an_inferred_type(csv_records):
     content = "n,x,d,t,mixed,none\n1,1,2024-01-01,2024-01-01 10:00:00,2024-01-01,\n"
     odd = "MIXED,x\n2024-01-01 10:00:00,99999999999999999999\nshort\n"
