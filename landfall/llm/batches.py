@@ -18,6 +18,8 @@ SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes its limit, which should not start a fifth slice.
+_BATCH_BYTES = 4 * SLICE_BYTES - SLICE_BYTES // 8
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def keep_batches_small() -> None:
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES - SLICE_BYTES // 8)
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
@@ -153,22 +155,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return vocabulary, Ragged(indexes, np.searchsorted(np.flatnonzero(begins), data.offsets))
 
 
-def encode_by_chunk(texts: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
-    """Token ids per text, with each distinct chunk encoded once.
-
-    Texts are cut before every space that follows a visible ASCII character. That changes nothing
-    for a tokenizer whose tokens never reach from one word into the space after it.
-    """
-    data = Ragged.of_bytes(texts)
-    before, after = data.values[:-1], data.values[1:]
-    is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[1:-1] = (after == 0x20) & (before > 0x20) & (before < 0x7F)
-    is_cut[data.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks, indexes = distinct(Ragged(data.values, cuts).to_binary())
-    return encode(chunks).take(indexes).joined(np.searchsorted(cuts, data.offsets))
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[dict[str, np.ndarray]]:
     """Regroup batches that are sorted by ``key``, so that no key is split between two."""
     held: dict[str, np.ndarray] = {}

@@ -12,7 +12,8 @@ trailer               seven zero bytes and a line feed, so any id can be read as
 ====================  =========================================================================
 
 Spark's own writer and committer make the files, so they can lie in any store that Spark reaches,
-and a lost executor leaves no partial one. A training job can map them and use ``Block`` as it is.
+and a lost executor leaves no partial one. That writer also gives them the suffix ``.txt``. A
+training job can map them into memory and use ``Block`` as it is.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landfall.llm.batches import Ragged, encode_by_chunk, offsets_of, slices
+from landfall.llm.batches import Ragged, as_list, keep_batches_small, offsets_of, slices
+from landfall.llm.chunks import ChunkEncoder
 from landfall.llm.expressions import text_or_empty
 from landfall.llm.relations import running_totals, stored_side
 from landfall.storage.filesystem import literal_path
@@ -38,7 +40,9 @@ from landfall.storage.scratch import materialize
 
 TEXT_BYTES_PER_TASK = 192 << 20
 BLOCKS_PER_FILE = 12
-MAX_CACHED_CHUNKS = 600_000
+
+# The library's working memory is some hundred times the text of one call.
+_BYTES_PER_CALL = 16 << 10
 
 _MAGIC = b"TOK1"
 _HEADER = "<4sIqqq"
@@ -102,7 +106,7 @@ class TokenFiles:
         return self._unpacked(self.blocks(), as_bytes)
 
     def fetch(self, doc_ids: Sequence[int], as_bytes: bool = False) -> DataFrame:
-        """Like ``read`` for a few documents. Only the files and blocks that hold them are opened."""
+        """Like ``read`` for a few documents. Only their own files and blocks are opened."""
         wanted = F.lit(list(doc_ids)).cast("array<long>")
         first, last = F.col("first_doc_id"), F.col("last_doc_id")
         blocks = self.blocks().where(F.exists(wanted, lambda doc_id: doc_id.between(first, last)))
@@ -140,18 +144,20 @@ def write_token_files(
     first, and rows that share one are all written, in the order of a hash of their texts. Other
     columns are ignored, and an empty table gives an empty dataset.
 
-    With ``by_word``, a task encodes each distinct word once (see ``encode_by_chunk``). Turn it off
+    With ``by_word``, a task encodes each distinct word once (see ``ChunkEncoder``). Turn it off
     for a tokenizer whose tokens span words, or that marks the start of a text.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     if not 0 <= end_id < 1 << 31:
         raise ValueError("end_id must be a token id")
     n_bits = max(1, end_id, *Tokenizer.from_str(definition).get_vocab().values()).bit_length()
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
+    spark, text = docs.sparkSession, text_or_empty("text").cast("binary")
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = max(n_bytes // text_bytes_per_task + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(n_bytes // text_bytes_per_task + 1, spark.sparkContext.defaultParallelism)
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranked = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    keep_batches_small()
     blocks = ranked.withColumn("rank", F.monotonically_increasing_id()).mapInArrow(
         partial(_write_blocks, definition, by_word, end_id, n_bits), "block binary"
     )
@@ -159,7 +165,7 @@ def write_token_files(
     writer = blocks.select(F.col("block").cast("string")).write
     writer.option("maxRecordsPerFile", BLOCKS_PER_FILE).text(f"{path}/shards", "none", "\n")
 
-    files = TokenFiles(docs.sparkSession, path)
+    files = TokenFiles(spark, path)
     listed = materialize(files.contents().mapInArrow(_list_blocks, _BLOCKS), "token-blocks")
     task = F.shiftright("rank", 33)
     placed = running_totals(listed, F.col("rank"), task, ["n_tokens"])
@@ -168,47 +174,29 @@ def write_token_files(
     return files
 
 
-class _CachingEncoder:
-    """Encodes with the ``tokenizers`` library, and remembers a bounded number of chunks."""
-
-    _CHUNKS_PER_CALL = 2048
-    _MAX_CACHED_BYTES = 64
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, chunks: pa.Array) -> Ragged:
-        spelled = chunks.to_pylist()
-        encoded = list(map(self._known.get, spelled))
-        missing = (index for index, ids in enumerate(encoded) if ids is None)
-        while indexes := list(islice(missing, self._CHUNKS_PER_CALL)):
-            for index, ids in zip(indexes, self._encode([spelled[index] for index in indexes])):
-                encoded[index] = ids
-                is_short = len(spelled[index]) <= self._MAX_CACHED_BYTES
-                if is_short and len(self._known) < MAX_CACHED_CHUNKS:
-                    self._known[spelled[index]] = ids
-        octets = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
-        return Ragged(octets.values.view(np.uint32), octets.offsets // 4)
-
-    def _encode(self, chunks: list[bytes]) -> list[bytes]:
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        octets = np.array(encoding.ids, np.uint32).view(np.uint8)
-        return Ragged.of_lengths(octets, 4 * lengths).to_binary().to_pylist()
+def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> Ragged:
+    """The ids of each string. The library takes them as the separate words of one sequence."""
+    ids, lengths = [], []
+    for part in slices(Ragged.of_bytes(strings).lengths, _BYTES_PER_CALL):
+        words = [string.decode("utf-8", "replace") for string in as_list(strings[part])]
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).tolist()
+    return Ragged.of_lengths(np.array(ids, np.int32), lengths)
 
 
 def _write_blocks(
     definition: str, by_word: bool, end_id: int, n_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = _CachingEncoder(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(_encode_each, tokenizer)
+    encode = ChunkEncoder(encode) if by_word else encode
     for batch in batches:
         for part in slices(Ragged.of_bytes(batch["text"]).lengths):
             doc_ids, texts, ranks = batch[part].columns
-            encoded = encode_by_chunk(texts, encode) if by_word else encode(texts)
+            encoded = encode(texts)
             ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
             directory = np.empty(len(texts), _DIRECTORY)
             directory["doc_id"] = doc_ids.fill_null(0).to_numpy()
