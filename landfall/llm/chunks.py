@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from landfall.llm.batches import Ragged, as_list, distinct
+from landfall.llm.batches import Ragged, distinct
 
-# What a task remembers, in about 120 bytes per chunk. Other chunks are encoded once per slice.
+# What a task remembers, in about 50 bytes per chunk. Other chunks are encoded once per slice.
 MAX_KNOWN_CHUNKS = 800_000
 MAX_KNOWN_BYTES = 32
 
@@ -36,8 +36,8 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[pa.Array], Ragged]) -> None:
         self._encode = encode
-        self._row_of: dict[bytes, int] = {}
-        self._known = Ragged.of_lengths(np.empty(0, np.int32), [])
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = Ragged.of_lengths(np.empty(0, np.int32), [])
 
     def __call__(self, texts: pa.Array) -> Ragged:
         data = Ragged.of_bytes(texts)
@@ -46,16 +46,18 @@ class ChunkEncoder:
         return self._ids_of(chunks).take(indexes).joined(np.searchsorted(cuts, data.offsets))
 
     def _ids_of(self, chunks: pa.Array) -> Ragged:
-        rows = np.fromiter(map(self._row_of.get, as_list(chunks), repeat(-1)), np.int64)
+        places = pc.index_in(self._known, chunks)
+        rows = np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         is_new, is_short = rows < 0, Ragged.of_bytes(chunks).lengths <= MAX_KNOWN_BYTES
         to_keep, others = np.flatnonzero(is_new & is_short), np.flatnonzero(is_new & ~is_short)
         missing, n_known = np.concatenate([to_keep, others]), len(self._known)
         rows[missing] = n_known + np.arange(len(missing))
-        table = self._known.followed_by(self._encode(chunks.take(missing)))
+        table = self._known_ids.followed_by(self._encode(chunks.take(missing)))
 
         to_keep = to_keep[: MAX_KNOWN_CHUNKS - n_known]
-        self._row_of.update(zip(as_list(chunks.take(to_keep)), count(n_known)))
-        self._known = table.head(len(self._row_of))
+        self._known = pa.concat_arrays([self._known, chunks.take(to_keep)])
+        self._known_ids = table.head(len(self._known))
         return table.take(rows)
 
 

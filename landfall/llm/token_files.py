@@ -123,11 +123,15 @@ class TokenFiles:
     def _unpacked(
         self, blocks: DataFrame, as_bytes: bool, names: Sequence[str] | None = None
     ) -> DataFrame:
-        places = blocks.groupBy("file").agg(F.collect_list(F.array("offset", "start")).alias("at"))
+        place = F.struct("offset", "n_bytes", "start")
+        places = blocks.groupBy("file").agg(F.collect_list(place).alias("places"))
         files = self.contents(names).join(stored_side(places, "block-offsets"), "file")
+        own_bytes = F.substring("content", F.col("offset") + 1, F.col("n_bytes")).alias("block")
+        cut = files.select("content", F.inline("places")).select("start", own_bytes)
         ids = "binary" if as_bytes else "array<int>"
         schema = f"doc_id long, start long, n_tokens long, token_ids {ids}"
-        return files.mapInArrow(partial(_read_documents, as_bytes), schema)
+        keep_batches_small()
+        return cut.mapInArrow(partial(_read_documents, as_bytes), schema)
 
 
 def write_token_files(
@@ -228,14 +232,12 @@ def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_documents(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stored, places in zip(batch["content"], batch["at"].to_pylist()):
-            for offset, start in places:
-                block = Block(memoryview(stored.as_buffer()), offset)
-                ids, offsets = block.ids(), offsets_of(block.directory["n_tokens"])
-                if as_bytes:
-                    column = Ragged(ids.view(np.uint8), 4 * offsets).to_binary().cast(pa.binary())
-                else:
-                    column = Ragged(ids.astype(np.int32), offsets).to_lists()
-                columns = [block.doc_ids(), start + offsets[:-1], np.diff(offsets), column]
-                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "token_ids"])
+    for start, stored in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        block = Block(memoryview(stored.as_buffer()))
+        ids, offsets = block.ids(), offsets_of(block.directory["n_tokens"])
+        if as_bytes:
+            column = Ragged(ids.view(np.uint8), 4 * offsets).to_binary().cast(pa.binary())
+        else:
+            column = Ragged(ids.astype(np.int32), offsets).to_lists()
+        columns = [block.doc_ids(), start.as_py() + offsets[:-1], np.diff(offsets), column]
+        yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "token_ids"])
