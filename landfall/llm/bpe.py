@@ -30,6 +30,7 @@ from landfall.llm.batches import (
     slices,
 )
 from landfall.llm.chunks import ChunkEncoder
+from landfall.llm.relations import spare_name
 
 # The split pattern that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,7 +113,7 @@ class Vocabulary:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each row of ids. An id outside the vocabulary becomes U+FFFD."""
-        spellings = Ragged.of_bytes(self._tokens.fill_null("�".encode()))
+        spellings = Ragged.of_bytes(self._tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
         known = (ids.values >= 0) & (ids.values < self._padding)
         spelled = spellings.take(np.where(known, ids.values, self._padding))
         return spelled.joined(ids.offsets).to_binary()
@@ -221,6 +222,22 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker per task."""
+    encode = vocabulary.encoder()
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        fields = [ids.to_lists(), vocabulary.decode(ids).cast(pa.binary())]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    name = spare_name(docs, "coded")
+    coded = map_texts("text", both_ways, "ids array<int>, decoded binary")
+    ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
+    columns = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": decoded}
+    return docs.withColumn(name, evaluated_once(coded)).withColumns(columns).drop(name)
+
+
 def encoded_length(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of tokens in a text; zero for null."""
     encode = vocabulary.encoder()

@@ -177,10 +177,9 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of ``bpe_round_trip`` for any documents, and their ``token_ids``."""
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_documents(docs.select("doc_id", "text"), vocabulary)
+    coded = bpe.encode_and_decode(docs.select("doc_id", "text"), byte_vocabulary(tokenizer_dir))
     spelled = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return coded.select(
         "doc_id",
         "n_tokens",
         F.sha2(spelled, 256).alias("ids_sha256"),
