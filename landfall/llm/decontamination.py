@@ -45,8 +45,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     """Each distinct pair of ``item_id`` and window ``words``; equal windows share ``phrase_id``."""
     items = benchmark.select("item_id", evaluated_once(words_of("text")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.slice("words", first, window_words))
-    cut = items.where(F.size("words") > 0).select("item_id", F.explode(windows).alias("words"))
+    places = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
+    cut = places.select("item_id", F.slice("words", F.col("first"), window_words).alias("words"))
     return cut.distinct().withColumn("phrase_id", F.xxhash64("words"))
 
 
