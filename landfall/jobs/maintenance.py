@@ -6,11 +6,13 @@ watermark and stream position are carried over. None brings an erased record bac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from landfall.functions.schemas import conform, find_field
 from landfall.functions.times import floor_div, run_clock
@@ -27,8 +29,10 @@ from landfall.operators.versions import (
     split_superseded,
 )
 from landfall.plans.spec import DEFAULT_TIME_FIELD, EntitySpec
+from landfall.sources.file_list import percent_decoded
+from landfall.sources.folder_columns import NULL_FOLDER
 from landfall.storage.scratch import materialize, materialize_measured
-from landfall.storage.table import QUARANTINE, Commit, CuratedTable, Load
+from landfall.storage.table import FILE, LOAD_ID, QUARANTINE, Commit, CuratedTable, Load
 
 ROWS_PER_FILE = 1_000_000
 
@@ -163,3 +167,22 @@ def compact(
         load.replace(dealt.sortWithinPartitions(folder_name, *sort_by), folders=[folder_name])
 
     return table.update("compact", change)
+
+
+def read_compacted(
+    table: CuratedTable, folder_name: str, folder_value: Column, wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """The rows whose ``folder_value`` is ``wanted``, without opening the other values' folders.
+
+    Name and value are those given to ``compact``, and the value is a date, an integer or text.
+    Files loaded since then are read and filtered, and so is the folder of null and empty values.
+    """
+    rows = table.read(with_origin=True)
+    data_type = rows.select(folder_value).schema[0].dataType
+    if not isinstance(data_type, (DateType, IntegralType, StringType)):
+        raise ValueError(f"a {data_type.simpleString()} cannot be read back from a folder's name")
+    spelled = F.regexp_extract(FILE, f"/{re.escape(folder_name)}=([^/]*)/[^/]*$", 1)
+    # The writer has escaped the value once, and the file's URI escapes it again.
+    value = percent_decoded(percent_decoded(spelled)).try_cast(data_type)
+    may_hold_any = spelled.isin("", NULL_FOLDER) | value.isNull() | wanted(value)
+    return rows.where(may_hold_any & wanted(folder_value)).drop(FILE, LOAD_ID)

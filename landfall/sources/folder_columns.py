@@ -21,7 +21,7 @@ from landfall.functions.values import text_as
 from landfall.sources.file_list import origin_path, percent_decoded
 
 # What Spark and Hive call the folder of a null value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_keys(entity_folder: str, path: str) -> Iterator[str]:
@@ -56,7 +56,7 @@ def fill_from_folders(rows: DataFrame, entity_folder: str, keys: Iterable[str])
         complaint = F.concat(F.lit(f"not a {field.dataType.simpleString()}: folder {key}"), spelled)
         value = (
             F.when(spelled == "", F.col(quoted(field.name)))
-            .when(spelled == f"={_NULL_FOLDER}", None)
+            .when(spelled == f"={NULL_FOLDER}", None)
             .otherwise(F.coalesce(text_as(text, field.dataType), F.raise_error(complaint)))
         )
         rows = rows.withColumn(field.name, value)

@@ -9,6 +9,7 @@ from landfall.jobs.maintenance import (
     backfill,
     compact,
     purge_superseded,
+    read_compacted,
     release_quarantine,
     reload_period,
     remove_copies,
@@ -104,6 +105,36 @@ def test_compaction_sorts_within_files(lake, table):
         assert values == sorted(values)
 
 
+def files_opened(rows):
+    fresh = rows.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
+def test_reading_a_period_opens_only_its_folders_and_later_loads(spark, table):
+    table.append(frame(spark, VERSION, [(n, 1, day(n)) for n in range(1, 11)]))
+    date = F.col("modified_at").cast("date")
+    compact(table, "day", date)
+    table.append(frame(spark, VERSION, [(11, 1, day(4)), (12, 1, day(9))]).coalesce(1))
+
+    rows = read_compacted(table, "day", date, lambda d: d.between(day(3).date(), day(4).date()))
+    assert_rows(rows, [(3, 1, day(3)), (4, 1, day(4)), (11, 1, day(4))])
+    assert files_opened(rows) == 3
+    with pytest.raises(ValueError, match="folder's name"):
+        read_compacted(table, "day", F.col("modified_at"), F.isnull)
+
+
+def test_awkward_values_are_found_in_their_folders(spark, table):
+    kinds = [None, "", "a b", "a+b", "a/b=c:d", "100%", "%41", "A"]
+    table.append(frame(spark, "kind string", zip(kinds)))
+    compact(table, "part", F.col("kind"))
+    for kind in kinds:
+        rows = read_compacted(table, "part", F.col("kind"), F.lit(kind).eqNullSafe)
+        assert_rows(rows, [(kind,)])
+        assert files_opened(rows) == len({None, "", kind})
+
+
 def test_loading_goes_on_after_maintenance(lake, table):
     lake.land("e", [(1, day(1))])
     lake.batch()
