@@ -12,6 +12,7 @@ from pyspark.sql.types import DatetimeType, NumericType, StructField, TimestampN
 from landfall.functions.frames import other_columns, quoted
 from landfall.functions.schemas import conform, find_field, holds_variant
 from landfall.functions.times import at
+from landfall.session import FORCE_SKEW_SPLIT, use_recommended
 
 # The most that keys sent to every executor may weigh; beyond that both sides are shuffled.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -39,8 +40,10 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. ``values`` has usually just been grouped by the keys and would skip its shuffle, so the
-    join is on the keys packed into a struct, by which neither side is partitioned yet.
+    join is on the keys packed into a struct, by which neither side is partitioned yet. Unless the
+    session says otherwise, the split is also made where a later step must then shuffle again.
     """
+    use_recommended(rows.sparkSession, FORCE_SKEW_SPLIT)
     packed = values.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 

@@ -6,12 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, carries no statistics, so filters on it cannot skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next stage then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SPLIT: "true",
     # Looking up named files takes a task apiece, up to this many. The default is 10,000.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Recording the Python call site of every column expression costs milliseconds apiece.
@@ -29,3 +31,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def use_recommended(spark: SparkSession, setting: str) -> None:
+    """Give a caller's own session one of the recommended settings, unless it has set that one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])

@@ -11,7 +11,9 @@ from landfall.audits import queries as audits
 from landfall.ledger import queries as ledger
 from landfall.operators import queries as operators
 from landfall.operators.increments import newer_than
+from landfall.operators.keyed import lookup
 from landfall.operators.versions import oldest_versions_to_keep, split_superseded
+from landfall.session import FORCE_SKEW_SPLIT
 from landfall.storage.table import ROWS, Load
 from tests.support import arrow_table, day, executed_plan, export_dir
 
@@ -69,6 +71,16 @@ def test_a_hot_record_is_split_across_tasks_in_a_join_with_its_own_summary(spark
     assert "skew=true" in executed_plan(kept)
 
 
+@pytest.mark.parametrize(("own", "in_force"), [(None, "true"), ("false", "false")])
+def test_a_lookup_has_hot_keys_split_unless_the_session_forbids_it(spark, own, in_force):
+    session = spark.newSession()
+    session.conf.unset(FORCE_SKEW_SPLIT)
+    if own:
+        session.conf.set(FORCE_SKEW_SPLIT, own)
+    lookup(session.range(3), session.range(2), ["id"])
+    assert session.conf.get(FORCE_SKEW_SPLIT) == in_force
+
+
 @pytest.mark.parametrize(
     "query",
     [
