@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,3 +30,15 @@ def in_parallel(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[Item], object], item: Item) -> Iterator[None]:
+    """Apply ``work`` to an item while the block runs.
+
+    Both have ended when the block is left, even by an error. If both fail, the block's error wins.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(work), item)
+        yield
+        future.result()

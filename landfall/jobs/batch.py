@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.concurrency import DEFAULT_WORKERS
+from landfall.concurrency import DEFAULT_WORKERS, meanwhile
 from landfall.functions.frames import has_rows
 from landfall.functions.times import EPOCH
 from landfall.jobs.intake import (
@@ -99,15 +99,17 @@ def load_increment(
         if spec.lookback:
             # The candidates are measured, looked up and ranked, but read from raw only once.
             increment = intake.store(increment)
+        if files.totals.n_new:
+            intake.set_aside(load)
         if has_rows(increment):
             if spec.lookback:
                 loaded = load.read() if load.has() else None
                 increment = unseen(increment, loaded, spec.lookback.keys, spec.lookback.earliest_by)
-            mark = append_and_advance(load, spec, increment, mark)
-        if files.totals.n_new:
-            intake.set_aside(load)
-        if load.n_rows or load.n_set_aside:
+            with meanwhile(raw.spark, intake.note_files_read, load):
+                mark = append_and_advance(load, spec, increment, mark)
+        elif load.n_set_aside:
             intake.note_files_read(load)
+        if load.n_rows or load.n_set_aside:
             publish_batch(load, mark, outcome)
 
 
@@ -137,13 +139,14 @@ def load_in_full(
     with take_in(load, raw, spec, files) as intake:
         if mode == BATCH and has_time_field(intake.rows, spec.time_field):
             load.state[TIME_FIELD] = spec.time_field.lower()
-            mark = append_and_advance(load, spec, intake.rows, mark)
-        else:
-            mapped = map_columns(intake.rows, spec.mapping)
-            load.append(stamp(mapped, clock) if clock else mapped)
         intake.set_aside(load)
         # Should the entity become incremental, it goes on from here instead of starting over.
-        intake.note_files_read(load)
+        with meanwhile(raw.spark, intake.note_files_read, load):
+            if TIME_FIELD in load.state:
+                mark = append_and_advance(load, spec, intake.rows, mark)
+            else:
+                mapped = map_columns(intake.rows, spec.mapping)
+                load.append(stamp(mapped, clock) if clock else mapped)
     if mode == BATCH:
         mark.store_in(load)
         load.state[_REFRESHED_BY] = load.state.get(TIME_FIELD)
