@@ -27,7 +27,6 @@ from landfall.llm import (
     url_filter,
 )
 from landfall.llm.pii_examples import starter_examples
-from landfall.llm.relations import salted_lookup
 from landfall.sources.tables import read_table
 from landfall.storage.scratch import scratch_folder
 
@@ -44,9 +43,6 @@ SITE_RULES = (
     ("allow", "org/fr/"),
 )
 
-# Words in a host name that mark a page as unwanted, whatever its text is like.
-UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "bets", "casino", "poker", "pills", "ads", "spam")
-
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest ``doc_id`` among its near copies."""
@@ -141,28 +137,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by ``SITE_RULES`` or else by rules mined from labels."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    mined = url_filter.mine_url_rules(labelled_urls(pages, read_table(spark, data_dir, "labels")))
-    return url_filter.judge_urls(pages, url_filter.site_rules(spark, SITE_RULES), mined).drop("url")
-
-
-def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """``url`` and ``blocked`` of the pages about which something is known.
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether to allow or block each page, by ``SITE_RULES`` or else by mined rules.
 
-    The last number in a page's path is the id of the document that it shows. A page is blocked if
-    that document is labelled poor or toxic, or if its host has one of ``UNWANTED_HOST_WORDS``.
+    These are mined from ``labelled``, which has ``url`` and a boolean ``blocked``.
     """
-    numbers = F.regexp_extract_all(url_filter.path_of("url"), F.lit("[0-9]+"), 0)
-    doc_id = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
-    unwanted = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
-    is_bad = (F.col("quality") == 0) | F.col("toxic").eqNullSafe(1)
-    blocked = is_bad | F.arrays_overlap(url_filter.url_tokens("url"), unwanted)
-    shown = pages.select("url").distinct().select("url", doc_id)
-    verdicts = labels.select("doc_id", "quality", "toxic")
-    labelled = salted_lookup(shown, verdicts, "doc_id", F.col("url"))
-    return labelled.select("url", blocked.alias("blocked")).dropna(subset="blocked")
+    stated = url_filter.site_rules(pages.sparkSession, SITE_RULES)
+    mined = url_filter.mine_url_rules(labelled)
+    return url_filter.judge_urls(pages.select("page_id", "url"), stated, mined).drop("url")
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

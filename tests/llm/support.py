@@ -58,13 +58,12 @@ def with_extras(rows: Iterable[tuple]) -> list[tuple]:
     return [(*row, *["kept"] * len(CLASHING_NAMES)) for row in rows]
 
 
-def corpus(folder: Path, rows: Iterable[tuple], benchmark=(), labels=(), pages=()) -> str:
+def corpus(folder: Path, rows: Iterable[tuple], benchmark=(), labels=()) -> str:
     """Write the tables of a corpus folder."""
     described = [(*row, None, "web", None if row[1] is None else len(row[1])) for row in rows]
     land(folder, DOCUMENTS, described, "documents.parquet")
     land(folder, "item_id bigint, text string", benchmark, "benchmark.parquet")
     land(folder, "doc_id bigint, quality int, toxic int", labels, "labels.parquet")
-    land(folder, "page_id bigint, url string", pages, "pages.parquet")
     return str(folder)
 
 

@@ -35,7 +35,6 @@ def test_query_matches_its_sql(spark, statement):
         queries.secret_findings,
         queries.packed_tokens,
         queries.quality_scores,
-        queries.url_verdicts,
         corpus_pipeline.run,
     ],
 )

@@ -4,11 +4,13 @@ import random
 
 from landfall.llm import queries
 from landfall.llm.url_filter import judge_urls, mine_url_rules, site_rules
-from tests.llm.support import corpus
 from tests.support import assert_rows, frame
 
+PAGES = "page_id bigint, url string"
+LABELLED = "url string, blocked boolean"
 
-def test_the_longest_stated_rule_that_fits_decides(spark, tmp_path):
+
+def test_the_longest_stated_rule_that_fits_decides(spark):
     expected = {
         "http://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -25,8 +27,12 @@ def test_the_longest_stated_rule_that_fits_decides(spark, tmp_path):
         None: ("", "", None, "allow"),
     }
     pages = [*enumerate(expected), (3, "x://net/"), (None, "x://net/")]
-    verdicts = queries.url_verdicts(spark, corpus(tmp_path, [], pages=pages)).drop("mined_rule")
-    assert_rows(verdicts, [(page_id, *expected[url]) for page_id, url in pages])
+    verdicts = queries.judge_pages(frame(spark, PAGES, pages), frame(spark, LABELLED, []))
+    assert_rows(verdicts.drop("mined_rule"), [(page_id, *expected[url]) for page_id, url in pages])
+
+
+def test_no_pages_give_no_verdicts(spark):
+    assert queries.judge_pages(frame(spark, PAGES, []), frame(spark, LABELLED, [])).collect() == []
 
 
 def test_combinations_are_mined_pruned_and_applied_to_unseen_urls(spark):
@@ -39,7 +45,7 @@ def test_combinations_are_mined_pruned_and_applied_to_unseen_urls(spark):
     wordy = "/".join(first + second for first in "abcdef" for second in "abcdef")
     labelled += [(f"http://casino.test/{wordy}/{number}", True) for number in range(3)]
     labelled += [("http://rare.test/", True)] * 50
-    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled))
+    mined = mine_url_rules(frame(spark, LABELLED, labelled))
     assert_rows(mined.select("tokens"), [(["host:casino"],), (["host:free", "path:pills"],)])
 
     expected = {
@@ -66,5 +72,5 @@ def test_long_urls_lose_no_rule_though_their_subsets_are_not_all_listed(spark):
         for path, blocked in paths.items()
         for number in range(10)
     ]
-    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled))
+    mined = mine_url_rules(frame(spark, LABELLED, labelled))
     assert_rows(mined.drop("anchor"), [(["path:a", "path:dz", "path:z"], 10, 1.0)])
