@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall.llm.expressions import text_or_empty
 
 # A task holds a few dozen bytes of working arrays for each byte of a slice.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

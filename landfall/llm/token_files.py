@@ -38,7 +38,7 @@ from landfall.llm.relations import running_totals, stored_side
 from landfall.storage.filesystem import literal_path
 from landfall.storage.scratch import materialize
 
-TEXT_BYTES_PER_TASK = 192 << 20
+TEXT_BYTES_PER_TASK = 80 << 20
 BLOCKS_PER_FILE = 12
 
 # The library's working memory is some hundred times the text of one call.
@@ -57,8 +57,8 @@ _BLOCKS = (
 
 def pack(ids: np.ndarray, n_bits: int) -> bytes:
     """The ids side by side, ``n_bits`` each."""
-    octets = ids.astype("<u4").view(np.uint8)
-    bits = np.unpackbits(octets, bitorder="little").reshape(-1, 32)[:, :n_bits]
+    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    bits = np.unpackbits(octets, axis=1, count=n_bits, bitorder="little")
     return np.packbits(bits.ravel(), bitorder="little").tobytes()
 
 
