@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructField, StructType
 
 from landfall.functions.frames import evaluated_once, other_columns
 from landfall.functions.values import common_kind, json_as, json_is_filled, json_kind
@@ -19,6 +19,9 @@ from landfall.functions.values import common_kind, json_as, json_is_filled, json
 # A JSON path and the type that the value there must have.
 Extraction = tuple[str, DataType]
 
+# A value with an exponent of a thousand or more. Expanding it to a decimal could stall a task.
+_HUGE_EXPONENT = r'[:,\["]\s*+[+-]?[\d.]++[eE][+-]?0*+\d{4}'
+
 
 def is_not_blank(text: str) -> Column:
     """Whether a text column holds anything but white space."""
@@ -180,12 +183,36 @@ def _typed(value: Column, field: StructField) -> Column:
     """A member of the line in ``text`` as the field's type.
 
     A variant holds a number with an exponent or over 38 digits as a double. Where a decimal could
-    hold it more exactly, it is read again from its own digits.
+    hold it more exactly, at any depth, it is read again from its own digits.
     """
     typed = json_as(value, field.dataType)
-    if not isinstance(field.dataType, DecimalType):
+    if "decimal(" not in field.dataType.simpleString():
         return typed
-    is_double = F.schema_of_variant(value) == "DOUBLE"
-    is_rounded = is_double & F.abs(value.try_cast("double")).between(1e-40, 1e39)
+    held_as = F.schema_of_variant(value)
     literal = F.from_json("text", StructType().add(field.name, field.dataType))[field.name]
+    if isinstance(field.dataType, DecimalType):
+        is_rounded = (held_as == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-40, 1e39)
+    else:
+        is_rounded = held_as.rlike("DOUBLE|VARIANT") & ~F.col("text").rlike(_HUGE_EXPONENT)
+        literal = _with_decimals_of(typed, literal, field.dataType)
     return F.when(is_rounded, literal).otherwise(typed)
+
+
+def _with_decimals_of(typed: Column, exact: Column, data_type: DataType) -> Column:
+    """A nested value in which each decimal is taken from the same place in ``exact``."""
+    match data_type:
+        case DecimalType():
+            mended = exact
+        case ArrayType(elementType=inner):
+            mended = F.zip_with(typed, exact, lambda a, b: _with_decimals_of(a, b, inner))
+        case MapType(valueType=inner):
+            mended = F.map_zip_with(typed, exact, lambda _, a, b: _with_decimals_of(a, b, inner))
+        case StructType():
+            members = (
+                _with_decimals_of(typed[f.name], exact[f.name], f.dataType).alias(f.name)
+                for f in data_type
+            )
+            mended = F.when(typed.isNotNull(), F.struct(*members))
+        case _:
+            return typed
+    return F.coalesce(mended, typed)
