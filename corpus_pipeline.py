@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
-``labels`` and ``benchmark``. All but the last return the columns that they were given. Null and
-empty texts go in the first stage and repeated rows in the second, though each stage also takes them
-on its own, as its operator describes. An empty table passes through as an empty table.
+``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
+their names, and any column may hold nulls. Texts of any length are read whole, and an empty table
+passes through as an empty table.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -27,23 +27,36 @@ from landfall.storage.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base check, or the rules learned from the labelled documents, reject."""
+    """Drop what the base check, or the rules learned from the labelled documents, reject.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeats stay or go together.
+    """
     labelled = read_table(spark, sf_dir, "documents")
     return drop_low_quality(docs, learn_quality_rules(labelled, quality_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of exact and near copies."""
+    """Keep the smallest ``doc_id`` of each group of exact and near copies.
+
+    Null and blank texts form one group. Null ids come last, a hash of the text breaks ties, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay. Rows with a null or shared ``doc_id`` are judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date if it is there."""
+    """Replace personal data by markers, and bring ``n_chars`` up to date if it is there.
+
+    Every row stays, repeated or not. A null text stays null, and so has a null ``n_chars``.
+    """
     masked = redact_pii(docs, train_pii_tagger(starter_examples(spark)))
     if "n_chars" not in docs.columns:
         return masked
@@ -51,7 +64,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of the ids and of what they decode to."""
+    """Each document's token ids, with digests of the ids and of what they decode to.
+
+    Every row gives one row, with no ids for a null or empty text. Only ``doc_id`` is carried over.
+    """
     return encode_and_verify(docs)
 
 
