@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from landfall.llm import chunks, queries
 from landfall.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
 from landfall.llm.token_counts import length_quantiles, truncated_totals
-from landfall.llm.token_files import Block, write_token_files
+from landfall.llm.token_files import Block, pack, write_token_files
 from tests.llm.support import (
     DOCS,
     ODD_TEXTS,
@@ -131,6 +131,14 @@ def test_quantiles_and_truncation_from_stacked_histograms(spark):
     assert_rows(truncated_totals(histogram.limit(0), [8]), [(8, 0, 0, None, 0, 0, 0)])
 
 
+@given(st.integers(1, 31), st.lists(st.integers(0, 2**31 - 1)))
+def test_packing_equals_shifting_each_id_into_one_number(n_bits, values):
+    ids = [value % (1 << n_bits) for value in values]
+    whole = sum(token << place * n_bits for place, token in enumerate(ids))
+    n_bytes = math.ceil(len(ids) * n_bits / 8)
+    assert pack(np.array(ids, np.int32), n_bits) == whole.to_bytes(n_bytes, "little")
+
+
 def test_the_packed_report_equals_the_library_in_id_order(spark, tmp_path, word_ids):
     chance = random.Random(2)
     noise = ["".join(chance.choices(AWKWARD_CHARACTERS, k=60)) for _ in range(200)]
