@@ -99,7 +99,7 @@ def load_increment(
         if spec.lookback:
             # The candidates are measured, looked up and ranked, but read from raw only once.
             increment = intake.store(increment)
-        if files.totals.n_new:
+        if intake.files.totals.n_new:
             intake.set_aside(load)
         if has_rows(increment):
             if spec.lookback:

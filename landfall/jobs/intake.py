@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.frames import has_rows, union_all
+from landfall.functions.frames import has_rows, in_one_wave, union_all
 from landfall.functions.times import EPOCH, at
 from landfall.jobs.erasure import without_erased
 from landfall.operators.increments import utc_time
@@ -124,6 +124,9 @@ def take_in(load: Load, raw: RawZone, spec: EntitySpec, files: FileList) -> Iter
     saved = load.state.get(SOURCE_SCHEMA)
     known = StructType.fromJson(saved) if saved else None
     with temporary_tables(raw.spark, "intake") as store:
+        if files.is_long:
+            # Each use of the list would otherwise look up every file of the entity's history again.
+            files = FileList(store(in_one_wave(files.listing)))
         delivery = raw.read(spec, files, known, store)
         load.state[SOURCE_SCHEMA] = delivery.rows.drop(ORIGIN).schema.jsonValue()
 

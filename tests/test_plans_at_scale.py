@@ -5,8 +5,9 @@ from datetime import timezone
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from landfall import EntitySpec
+from landfall import EntitySpec, RawZone
 from landfall.audits import queries as audits
 from landfall.ledger import queries as ledger
 from landfall.operators import queries as operators
@@ -14,8 +15,9 @@ from landfall.operators.increments import newer_than
 from landfall.operators.keyed import lookup
 from landfall.operators.versions import oldest_versions_to_keep, split_superseded
 from landfall.session import FORCE_SKEW_SPLIT
+from landfall.sources import file_list
 from landfall.storage.table import ROWS, Load
-from tests.support import arrow_table, day, executed_plan, export_dir
+from tests.support import PLAIN, Lake, arrow_table, counted_jobs, day, executed_plan, export_dir
 
 
 def test_a_load_is_one_scan_with_a_pushed_filter_and_no_shuffle(lake, monkeypatch):
@@ -47,6 +49,52 @@ def test_an_increment_skips_the_row_groups_below_the_watermark(lake):
     assert scan.metrics().apply("numOutputRows").value() == 200
 
 
+def test_small_files_share_their_tasks_in_a_callers_own_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    lake = Lake(session, tmp_path)
+    wave = max(200, spark.sparkContext.defaultParallelism)
+    for number in range(2 * wave):
+        lake.land_text(f"c/{number}.csv", f"id,modified_at\n{number},{day(1)}")
+    lake.land_text("c/large.csv", "modified_at,id\n" + f"{day(1)},-1\n" * 10_000)
+    with counted_jobs(session) as jobs:
+        lake.batch(EntitySpec("c", schema=StructType.fromDDL(PLAIN)))
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(id_) for job in jobs for id_ in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 2 * wave
+    assert lake.ids("c") == [-1] * 10_000 + list(range(2 * wave))
+
+
+def test_a_load_does_not_list_the_raw_files_again_for_every_chunk(lake, monkeypatch):
+    lookups, listing = lake.spark.sparkContext.accumulator(0), RawZone.listing
+
+    def count(batches):
+        for batch in batches:
+            lookups.add(batch.num_rows)
+            yield batch
+
+    def counted_listing(raw, spec):
+        files = listing(raw, spec)
+        return files.coalesce(1).mapInArrow(count, files.schema)
+
+    monkeypatch.setattr(file_list, "FILES_PER_CHUNK", 2)
+    monkeypatch.setattr(RawZone, "listing", counted_listing)
+    for number in range(8):
+        lake.land_text(f"c/{number}.csv", f"id,modified_at\n{number},{day(1)}")
+    lake.batch(EntitySpec("c", schema=StructType.fromDDL(PLAIN)))
+
+    assert lake.ids("c") == list(range(8))
+    assert lookups.value <= 2 * 8
+
+
+def test_csv_records_are_not_broadcast_to_their_headers(lake):
+    lake.land_text("c/1.csv", f"id,modified_at\n1,{day(1)}")
+    plan = executed_plan(lake.raw.scan(EntitySpec("c", schema=StructType.fromDDL(PLAIN))).rows)
+    assert "LeftOuter, BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark):
     plan = executed_plan(operators.current_records(spark, export_dir("sf0.001")))
     _, before_shuffle = plan.split("Exchange")
